@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 from loadwarden.catalog.snapshot import OBJECT_ID, TABLE, CatalogSnapshot
 from loadwarden.functions.audit import names_audit_column
 from loadwarden.functions.names import fold
-from loadwarden.operators.joins import tiled_join
+from loadwarden.operators.joins import lookup, tiled_join
 from loadwarden.operators.similarity import similar_sets
 from loadwarden.scratch import materialize
 
 
+def copy_groups(snapshot: CatalogSnapshot, min_columns: int = 5) -> DataFrame:
+    """Each table that shares its layout, with the first table of that layout and the number of ``copies``.
+
+    Unlike the pairs, this has at most one row per table however large a group is.
+    """
+    tables = _table_layouts(snapshot, min_columns)
+    groups = tables.groupBy("layout").agg(F.min("table").alias("first"), F.count("*").alias("copies"))
+    return lookup(tables, groups.where(F.col("copies") > 1), "layout", "inner").select(
+        "table.*", *(F.col("first")[part].alias(f"first_{part}") for part in OBJECT_ID), "copies"
+    )
+
+
 def similar_table_pairs(snapshot: CatalogSnapshot, threshold: float = 0.8, min_columns: int = 5) -> DataFrame:
     """Every pair of tables whose layouts have a Jaccard ``similarity`` of ``threshold`` or more.
 

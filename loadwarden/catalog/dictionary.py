@@ -69,24 +69,31 @@ def column_lists(snapshot: CatalogSnapshot) -> DataFrame:
 
     A list is as long as its table is wide, which the source system limits.
     """
-    in_key = F.col("key_ordinal").isNotNull()
-    name = F.col("ColumnName")
-
-    def ordered(text: Column, keep: Column, *order: str) -> Column:
-        entry = F.when(keep, F.struct(*order, "column_id", text.alias("text")))
-        return F.sort_array(F.collect_list(entry))["text"]
-
+    entry = F.struct(
+        "column_id",
+        F.col("ColumnName").alias("name"),
+        F.concat_ws(" ", "ColumnName", declared_type(is_required(True))).alias("definition"),
+        "key_ordinal",
+    )
+    columns = F.col("columns")
+    key = F.transform(
+        F.filter(columns, lambda item: item["key_ordinal"].isNotNull()),
+        lambda item: F.struct(item["key_ordinal"], item.alias("item")),
+    )
     lists = {
-        "definitions": ordered(F.concat_ws(" ", name, declared_type(in_key)), F.lit(True)),
-        "key_columns": ordered(name, in_key, "key_ordinal"),
-        "other_columns": ordered(name, ~in_key),
-        "load_columns": F.concat(ordered(name, ~names_audit_column(name)), F.lit(list(AUDIT_COLUMNS))),
+        "definitions": columns["definition"],
+        "key_columns": F.sort_array(key)["item"]["name"],
+        "other_columns": F.filter(columns, lambda item: item["key_ordinal"].isNull())["name"],
+        "load_columns": F.concat(
+            F.filter(columns["name"], lambda name: ~names_audit_column(name)), F.lit(list(AUDIT_COLUMNS))
+        ),
     }
     return (
         columns_of_known_type(snapshot)
         .join(snapshot.objects(TABLE, VIEW), OBJECT_ID, "left_semi")
         .groupBy(*OBJECT_ID)
-        .agg(*(F.array_join(items, ",").alias(heading) for heading, items in lists.items()))
+        .agg(F.sort_array(F.collect_list(entry)).alias("columns"))
+        .select(*OBJECT_ID, *(F.array_join(items, ",").alias(heading) for heading, items in lists.items()))
     )
 
 

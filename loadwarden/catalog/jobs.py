@@ -74,3 +74,8 @@ def cross_database_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tables(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of tables that have nearly the same column names."""
     return copies.similar_table_pairs(CatalogSnapshot.read(spark, data_dir), threshold)
+
+
+def table_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that have exactly the same column names as others, each with the first of its group."""
+    return copies.copy_groups(CatalogSnapshot.read(spark, data_dir))

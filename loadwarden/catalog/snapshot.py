@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.functions.names import fold
-from loadwarden.operators.joins import lookup
+from loadwarden.operators.joins import lookup, matching
 from loadwarden.sources import read_table
 
 # The catalog's codes for kinds of objects.
@@ -89,15 +89,34 @@ class CatalogSnapshot:
         types = self.table("cat_types").withColumnRenamed("name", "type_name")
         return self.columns().join(types, ["database_id", "user_type_id"], "left")
 
+    def columns_at(self, addresses: DataFrame) -> DataFrame:
+        """The typed columns of the tables and views in a one-column table of addresses.
+
+        Each comes with its object's ``address`` and its own folded ``column_name``.
+        """
+        wanted = matching(self.located_objects(TABLE, VIEW), addresses.toDF("address"), "address")
+        columns = wanted.select(*OBJECT_ID, "address").join(self.typed_columns(), OBJECT_ID)
+        return columns.withColumn("column_name", fold("ColumnName"))
+
     def primary_indexes(self) -> DataFrame:
         """The ``index_id`` of each keyed object's primary index; the lowest if it has several."""
         primary = self.table("cat_indexes").where("is_primary_key")
         return primary.groupBy(*OBJECT_ID).agg(F.min("index_id").alias("index_id"))
 
     def described_columns(self) -> DataFrame:
-        """All typed columns with their ``key_ordinal`` in the primary index, null outside it."""
-        key_columns = self.table("cat_index_columns").join(self.primary_indexes(), [*OBJECT_ID, "index_id"])
-        return self.typed_columns().join(key_columns.drop("index_id"), [*OBJECT_ID, "column_id"], "left")
+        """All typed columns with their ``key_ordinal`` in the primary index, null outside it.
+
+        The key is joined per object rather than per column, so that one shuffle of the columns also
+        serves a later join or grouping by object.
+        """
+        keys = (
+            self.table("cat_index_columns")
+            .join(self.primary_indexes(), [*OBJECT_ID, "index_id"])
+            .groupBy(*OBJECT_ID)
+            .agg(F.map_from_entries(F.collect_list(F.struct("column_id", "key_ordinal"))).alias("ordinals"))
+        )
+        columns = self.typed_columns().join(keys, OBJECT_ID, "left")
+        return columns.withColumn("key_ordinal", F.try_element_at("ordinals", "column_id")).drop("ordinals")
 
     def with_key_flag(self, objects: DataFrame) -> DataFrame:
         """Add ``has_key``: whether the object has a primary index."""

@@ -10,7 +10,7 @@ class DefinitionError(LoadError):
 
 
 class SourceNotFound(LoadError):
-    """The named source table does not exist."""
+    """The named source table does not exist or cannot be opened."""
 
 
 class SourceChanged(LoadError):

@@ -63,3 +63,10 @@ def spark_type() -> Column:
     for target, sources in SPARK_TYPES.items():
         mapped = mapped.when(_is_type(*sources), target)
     return mapped
+
+
+def type_family() -> Column:
+    """A name shared by the types that differ only in size: ``exact`` for numbers, else the Spark type."""
+    mapped = spark_type()
+    is_exact = mapped.endswith("int") | mapped.startswith("decimal")
+    return F.when(is_exact, "exact").otherwise(F.coalesce(mapped, "type_name"))

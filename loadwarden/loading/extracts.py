@@ -46,7 +46,7 @@ def reload_extracts(warehouse: Warehouse, table: TableName, extracts: DataFrame)
     Rows are stamped with midnight of their extract's date. A rejected extract changes nothing and the
     next one is tried. The extracts are first split by date, so each attempt reads only its own rows.
     """
-    with temporary_copy(extracts.hint("rebalance", EXTRACT_DATE), partition_by=EXTRACT_DATE) as landed:
+    with temporary_copy(extracts, partition_by=EXTRACT_DATE) as landed:
         for day, rows in _by_date(landed):
             try:
                 stamped = stamp_audit_columns(rows, midnight(day))

@@ -46,12 +46,12 @@ def run_monitor(
     report = materialize(status_report(executions, project_pattern, package_pattern, execution_id), view)
     recent = report.where(since_week_start("end_time", now or datetime.now()))
     alerted = recent.where(recent.where(has_status(Status.FAILED)).exists())
-    errors = (
-        errors_of(alerted, messages)
-        .orderBy(F.desc("exec_id"), "event_message_id")
-        .select("exec_id", "package_name", "message_time", "message")
+    columns = ["exec_id", "package_name", "message_time", "message"]
+    # Sorting reads its input twice, so the few errors are taken out of the large message log first.
+    errors = materialize(errors_of(alerted, messages).select(*columns, "event_message_id"))
+    return MonitorResult(
+        report.orderBy(F.desc("exec_id")), errors.orderBy(F.desc("exec_id"), "event_message_id").select(columns)
     )
-    return MonitorResult(report.orderBy(F.desc("exec_id")), errors)
 
 
 def errors_of_failing_projects(

@@ -53,7 +53,7 @@ def failure_risk(executions: DataFrame, cutoff: datetime) -> DataFrame:
     for circumstance in ("server_name", "hour"):
         odds = excess_odds(F.count_if("failed"), F.count("*"), FAILURE_PRIOR_RUNS)
         rates = runs.where(in_training).groupBy(circumstance).agg(odds.alias(f"{circumstance}_odds"))
-        described = lookup(described, rates, circumstance)
+        described = lookup(described, materialize(rates), circumstance)
         features.append(F.zeroifnull(f"{circumstance}_odds"))
 
     has_both_outcomes = 0 < failures < total

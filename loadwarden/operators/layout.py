@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwarden.functions.names import column
+from loadwarden.scratch import materialize
 
 
 def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def with_file_positions(stored: DataFrame, key: Sequence[str]) -> DataFrame:
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("row_in_file")
     )
     # This window sees one row per file, no more than Spark lists to plan the scan.
-    files = (
+    files = materialize(
         located.groupBy("_file")
         .agg(F.min(F.struct(*map(column, key))).alias("lowest"))
         .select("_file", (F.row_number().over(Window.orderBy("lowest", "_file")) - 1).alias("file_no"))

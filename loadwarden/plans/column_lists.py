@@ -1,13 +1,10 @@
 """The comma-separated column lists of load requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.catalog.snapshot import OBJECT_ID, TABLE, VIEW, CatalogSnapshot
-from loadwarden.functions.names import fold
 from loadwarden.functions.text import clean_list, list_items
-from loadwarden.operators.joins import lookup
-from loadwarden.plans.requests import LOAD, each_once, local_source, named_target
+from loadwarden.plans.requests import LOAD, each_once
 
 
 def cleaned_lists(requests: DataFrame) -> DataFrame:
@@ -16,63 +13,16 @@ def cleaned_lists(requests: DataFrame) -> DataFrame:
     return each_once(requests).select("request_id", *(clean_list(name).alias(name) for name in lists))
 
 
-def column_pairs(requests: DataFrame) -> DataFrame:
-    """Which source column fills which target column in each load. Null shows where a list ends early."""
+def paired_items(requests: DataFrame) -> DataFrame:
+    """Each load once per ``item_no``, with the ``source_column`` and the ``target_column`` at that place.
+
+    Null shows where one list ends before the other.
+    """
     pairs = F.arrays_zip(
         list_items("source_columns").alias("source_column"), list_items("target_columns").alias("target_column")
     )
     return (
         each_once(requests, LOAD)
-        .select("request_id", F.posexplode(pairs).alias("place", "pair"))
-        .select("request_id", (F.col("place") + 1).alias("item_no"), "pair.*")
-    )
-
-
-def check_lists(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    """Count what would stop each load: unequal lists, unknown or repeated items and unlisted required columns."""
-    catalog = (
-        snapshot.located_objects(TABLE, VIEW)
-        .join(snapshot.columns(), OBJECT_ID)
-        .groupBy("address", fold("ColumnName").alias("item"))
-        .agg(F.count_if(~F.col("is_nullable")).alias("required"))
-    )
-
-    def side(table: Column, items: str, is_target: bool) -> Column:
-        names = F.transform(list_items(items), fold)
-        return F.struct(table.alias("address"), names.alias("items"), F.lit(is_target).alias("is_target"))
-
-    # An empty list still gives one row, with a null item, so that no request is lost.
-    sides = F.array(side(local_source(), "source_columns", False), side(named_target(), "target_columns", True))
-    items = (
-        each_once(requests, LOAD)
-        .select("request_id", named_target().alias("target"), F.inline(sides))
-        .withColumn("item", F.explode_outer("items"))
-        .groupBy("request_id", "target", "is_target", "address", "item")
-        .agg(F.count("item").alias("uses"))
-    )
-
-    def total(value: Column | str, where: Column) -> Column:
-        return F.sum(F.when(where, F.zeroifnull(value)).otherwise(0))
-
-    is_target, unknown = F.col("is_target"), F.col("required").isNull()
-    counts = (
-        lookup(items, catalog, ["address", "item"])
-        .groupBy("request_id", "target")
-        .agg(
-            total("uses", ~is_target).alias("source_items"),
-            total("uses", is_target).alias("target_items"),
-            total("uses", ~is_target & unknown).alias("unknown_source"),
-            total("uses", is_target & unknown).alias("unknown_target"),
-            total(F.col("uses") - 1, is_target & (F.col("uses") > 1)).alias("repeated_target"),
-            total("required", is_target).alias("listed_required"),
-        )
-    )
-    required = catalog.groupBy(F.col("address").alias("target")).agg(F.sum("required").alias("all_required"))
-    faults = F.greatest("unknown_source", "unknown_target", "repeated_target", "unlisted_required")
-    paired = (F.col("source_items") == F.col("target_items")) & (F.col("source_items") > 0)
-    return (
-        lookup(counts, required, "target")
-        .withColumn("unlisted_required", F.zeroifnull("all_required") - F.col("listed_required"))
-        .withColumn("loadable", paired & (faults == 0))
-        .drop("target", "all_required", "listed_required")
+        .select("*", F.posexplode(pairs).alias("place", "pair"))
+        .select(*requests.columns, (F.col("place") + 1).alias("item_no"), "pair.*")
     )

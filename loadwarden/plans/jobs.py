@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwarden.catalog import CatalogSnapshot
 from loadwarden.defaults import CLOCK
-from loadwarden.plans import column_lists, lineage, provisioning, requests, upkeep
+from loadwarden.plans import column_lists, lineage, preflight, provisioning, requests, upkeep
 from loadwarden.sources import read_table
 from loadwarden.warehouse import Warehouse
 
@@ -32,12 +32,23 @@ def clean_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source column fills which target column in each load."""
-    return column_lists.column_pairs(_requests(spark, data_dir))
+    pairs = column_lists.paired_items(_requests(spark, data_dir))
+    return pairs.select("request_id", "item_no", "source_column", "target_column")
 
 
 def load_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load's column lists fit each other and the catalog."""
-    return column_lists.check_lists(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
+    return preflight.check_lists(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
+
+
+def key_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of each load's key list that would keep the key from being added or filled."""
+    return preflight.check_keys(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
+
+
+def load_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column pairs of each load whose declared types let values fail or lose digits."""
+    return preflight.check_types(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
 
 
 def missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +83,11 @@ def stage_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.stage_clashes(_requests(spark, data_dir))
 
 
+def loader_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that would never take effect, because their target's loader reads another source."""
+    return upkeep.shadowed_requests(_requests(spark, data_dir))
+
+
 def mirror_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database, how many tables lack a key, have a mirror requested and have one in place."""
     return upkeep.coverage(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
@@ -92,6 +108,16 @@ def load_lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.origins(_requests(spark, data_dir))
 
 
+def column_lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original columns that each loaded column's values come from."""
+    return lineage.column_origins(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
+
+
+def tables_behind_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that are out of date because one of their sources was reloaded after them."""
+    return lineage.behind_sources(_requests(spark, data_dir), read_table(spark, data_dir, "event_messages"))
+
+
 def failure_downstream_impact(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Tables that may be out of date because they, or a table upstream, were named in an error this week."""
     messages = read_table(spark, data_dir, "event_messages")

@@ -2,15 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwarden.catalog.snapshot import CatalogSnapshot
+from loadwarden.functions.audit import names_audit_column
 from loadwarden.functions.logs import ERROR, is_event
-from loadwarden.functions.names import qualified_name
+from loadwarden.functions.names import fold, qualified_name
 from loadwarden.functions.times import since_week_start
+from loadwarden.monitoring.messages import load_reports
 from loadwarden.operators.graph import longest_paths, shortest_paths
-from loadwarden.operators.joins import lacking, matching
-from loadwarden.plans.requests import local_source, named_target
+from loadwarden.operators.joins import lacking, lookup, matching
+from loadwarden.plans.column_lists import paired_items
+from loadwarden.plans.requests import MIRROR, local_source, named_target
 from loadwarden.scratch import materialize
 
 
@@ -29,33 +33,77 @@ def load_waves(requests: DataFrame) -> DataFrame:
     )
 
 
+def _from_origins(edges: DataFrame) -> DataFrame:
+    """Each fed node's fields with those of every unfed node that reaches it, and the fewest ``hops``."""
+    sources = edges.select(F.col("source").alias("node")).distinct()
+    unfed = lacking(sources, edges.select(F.col("target").alias("node")), "node")
+    origin = [
+        F.col("origin")[name].alias(f"origin_{name.removesuffix('_name')}")
+        for name in edges.schema["source"].dataType.names
+    ]
+    reached = shortest_paths(edges, unfed.withColumn("origin", F.col("node")))
+    return reached.where(F.col("hops") > 0).select("node.*", *origin, "hops")
+
+
 def origins(requests: DataFrame) -> DataFrame:
     """Each loaded table with every unfed table that its data comes from, and the fewest loads between."""
+    return _from_origins(feeds(requests))
+
+
+def column_origins(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
+    """``origins`` for columns.
+
+    A load feeds the columns that its lists pair. A mirror feeds each business column that the catalog
+    lists for its source to the column of the same name.
+    """
+    tables = [local_source().alias("source"), named_target().alias("target")]
+    loaded = (
+        paired_items(requests)
+        .select(*tables, fold("source_column").alias("source_column"), fold("target_column").alias("target_column"))
+        .where((F.col("source_column") != "") & (F.col("target_column") != ""))
+    )
+    mirrors = requests.where(F.col("kind") == MIRROR).select(*tables).distinct()
+    mirrored = (
+        snapshot.columns_at(mirrors.select("source"))
+        .where(~names_audit_column("column_name"))
+        .join(mirrors, F.col("address") == F.col("source"))
+        .select("source", "target", "column_name", "column_name")
+    )
+    nodes = [
+        F.col(side).withField("column_name", F.col(f"{side}_column")).alias(side) for side in ("source", "target")
+    ]
+    return _from_origins(materialize(loaded.union(mirrored).select(*nodes).distinct()))
+
+
+def behind_sources(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Targets with a source that was reloaded after them, by the load reports in the message log.
+
+    ``loaded_at`` is null for a target that never reported a load. No run need have failed for this.
+    """
+    last_loads = materialize(load_reports(messages).groupBy("table_name").agg(F.max("message_time").alias("at")))
     edges = feeds(requests)
-    sources = edges.select(F.col("source").alias("node")).distinct()
-    unfed = lacking(sources, edges.select(F.col("target").alias("node")), "node")
+    for side in ("source", "target"):
+        named = edges.withColumn("table_name", _quoted(side))
+        edges = lookup(named, last_loads.toDF("table_name", f"{side}_loaded_at"), "table_name")
+    source_loaded, target_loaded = F.col("source_loaded_at"), F.col("target_loaded_at")
     return (
-        shortest_paths(edges, unfed.withColumn("origin", F.col("node")))
-        .where(F.col("hops") > 0)
-        .select(
-            "node.*",
-            F.col("origin.database_name").alias("origin_database"),
-            F.col("origin.schema_name").alias("origin_schema"),
-            F.col("origin.object_name").alias("origin_object"),
-            "hops",
-        )
+        edges.where(source_loaded.isNotNull() & (target_loaded.isNull() | (source_loaded > target_loaded)))
+        .groupBy("target", target_loaded.alias("loaded_at"))
+        .agg(F.count("*").alias("newer_sources"), F.max(source_loaded).alias("newest_source_load"))
+        .select("target.*", "loaded_at", "newer_sources", "newest_source_load")
     )
 
 
+def _quoted(address: str) -> Column:
+    """An address as log messages spell it, in lower case."""
+    return qualified_name(f"{address}.database_name", f"{address}.schema_name", f"{address}.object_name")
+
+
 def downstream_of_errors(requests: DataFrame, messages: DataFrame, now: datetime | None = None) -> DataFrame:
     """The targets named in an error this week and all tables fed from them, with the fewest loads between."""
     edges = feeds(requests)
     errors = messages.where(is_event(ERROR) & since_week_start("message_time", now or datetime.now()))
     named = errors.select(F.lower(F.regexp_extract("message", r"(?s)\A[^\[]*+(\[.*\])", 1)).alias("quoted"))
-    targets = (
-        edges.select(F.col("target").alias("node"))
-        .distinct()
-        .withColumn("quoted", qualified_name("node.database_name", "node.schema_name", "node.object_name"))
-    )
+    targets = edges.select(F.col("target").alias("node"), _quoted("target").alias("quoted")).distinct()
     hit = matching(targets, named, "quoted").select("node", F.lit(0).alias("origin"))
     return shortest_paths(edges, hit).select("node.*", "hops")

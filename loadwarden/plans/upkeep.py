@@ -7,7 +7,7 @@ from loadwarden.catalog.audits import business_columns
 from loadwarden.catalog.snapshot import OBJECT_ID, PROCEDURE, TABLE, VIEW, CatalogSnapshot, address, is_online
 from loadwarden.functions.names import STAGE_SCHEMA, fold, is_named, loader_name
 from loadwarden.operators.joins import flag_matches, lacking, lookup
-from loadwarden.plans.requests import MIRROR, each_once, named_source, named_target, requested_stage
+from loadwarden.plans.requests import MIRROR, each_once, local_source, named_source, named_target, requested_stage
 from loadwarden.scratch import materialize
 
 
@@ -25,6 +25,20 @@ def stage_clashes(requests: DataFrame) -> DataFrame:
     )
 
 
+def shadowed_requests(requests: DataFrame) -> DataFrame:
+    """Requests whose source is not that of the first request for their target.
+
+    A target has one loader and setup leaves an existing one alone, so these are skipped without an error.
+    """
+    feeds = each_once(requests).select("request_id", named_target().alias("target"), local_source().alias("source"))
+    firsts = feeds.groupBy("target").agg(F.min(F.struct("request_id", "source")).alias("first"))
+    return (
+        lookup(feeds, firsts, "target")
+        .where(F.col("source") != F.col("first.source"))
+        .select("request_id", "target.*", F.col("first.request_id").alias("first_request_id"))
+    )
+
+
 def orphan_stages(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """Stage tables that no mirror request uses, and whether their loader is still there too."""
     stages = snapshot.located_objects(TABLE).where(is_named("SchemaName", STAGE_SCHEMA))

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from loadwarden.functions.names import column
 from loadwarden.functions.text import list_where
 from loadwarden.quality.constraints import any_null
+from loadwarden.scratch import materialize
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: Sequence[str], per: str, amount: str) -> DataFrame:
@@ -52,9 +53,8 @@ def extract_changes(extracts: DataFrame, key: Sequence[str], date_column: str =
     values = [name for name in extracts.columns if name not in (date_column, *key)]
     # This window holds one row per date.
     calendar = Window.orderBy(day)
-    days = extracts.select(day).distinct().select(
-        day, F.lag(day).over(calendar).alias("_previous"), F.lead(day).over(calendar).alias("_next")
-    )
+    neighbours = {"_previous": F.lag(day).over(calendar), "_next": F.lead(day).over(calendar)}
+    days = materialize(extracts.select(day).distinct().withColumns(neighbours))
     comparisons = F.array(F.col("_next"), F.when(F.col("_previous").isNotNull(), day))
     sides = (
         extracts.where(~any_null(map(column, key)))

@@ -1,8 +1,9 @@
 """Hourly counts and bursts of errors from the stream of messages."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,24 +26,32 @@ def _daily_table(columns: str) -> TableSpec:
     return TableSpec.of(StructType.fromDDL(f"{columns}, {DAY} date"), partition_by=[DAY])
 
 
+def _within_ids_of(batch: DataFrame) -> Column:
+    """The batch's range of operations. Ids rise with time, so it lets a scan skip older files."""
+    return F.col("operation_id").between(*batch.agg(F.min("operation_id"), F.max("operation_id")).first())
+
+
 def maintain_hourly_counts(
     warehouse: Warehouse,
     messages: DataFrame,
-    executions: DataFrame,
+    read_executions: Callable[[], DataFrame],
     table: TableName = HOURLY_COUNTS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the number of errors and warnings per hour and project. ``executions`` is a plain table.
+    """Keep the number of errors and warnings per hour and project.
 
+    The run log is read anew for each batch, so that runs logged since the stream started are known.
     Messages of operations that are no run are counted under a null project.
     """
     columns = "hour_start timestamp_ntz, project_name string, errors bigint, warnings bigint, batch_id bigint"
     warehouse.ensure_table(table, _daily_table(columns))
-    projects = executions.select(
-        F.col("execution_id").alias("operation_id"), fold("project_name").alias("project_name")
-    )
 
     def count(batch: DataFrame, batch_id: int) -> None:
+        projects = (
+            read_executions()
+            .select(F.col("execution_id").alias("operation_id"), fold("project_name").alias("project_name"))
+            .where(_within_ids_of(batch))
+        )
         partials = (
             batch.groupBy("operation_id", "hour_start", F.col("hour_start").cast("date").alias(DAY))
             .agg(F.count_if(is_event(ERROR)).alias("errors"), F.count_if(is_event(WARNING)).alias("warnings"))
@@ -82,8 +91,7 @@ def maintain_error_bursts(
         ).agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("errors"))
         accumulate(warehouse, slots, partials, batch_id, first_time=F.min, last_time=F.max, errors=F.sum)
 
-        # Ids rise with time, so this range lets the scans skip the files of older days.
-        in_range = F.col("operation_id").between(*batch.agg(F.min("operation_id"), F.max("operation_id")).first())
+        in_range = _within_ids_of(batch)
         touched = matching(warehouse.read(slots).where(in_range), batch, "operation_id")
         with temporary_copy(_bursts(touched, gap_minutes).where(F.col("errors") >= min_errors)) as rebuilt:
             stored = warehouse.read(table)
@@ -92,7 +100,7 @@ def maintain_error_bursts(
             warehouse.replace_partitions(table, kept.unionByName(rebuilt), covering=[[day] for day in days])
 
     errors = messages.where(is_event(ERROR)).select("operation_id", "message_time")
-    return writer_for(errors, warehouse, table, every).foreachBatch(per_batch(warehouse, merge)).start()
+    return writer_for(errors, warehouse, slots, every).foreachBatch(per_batch(warehouse, merge)).start()
 
 
 def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -4,6 +4,8 @@ Each takes the files that have arrived, stops, and returns its stored table. Run
 ``warehouse``, it goes on with the files that are new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
@@ -45,8 +47,9 @@ def stream_hourly_error_counts(
 ) -> DataFrame:
     """Keep the number of errors and warnings per hour and project."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    logs = stream_table(spark, data_dir, "event_messages"), read_table(spark, data_dir, "executions")
-    incidents.maintain_hourly_counts(warehouse, *logs).awaitTermination()
+    messages = stream_table(spark, data_dir, "event_messages")
+    read_executions = partial(read_table, spark, data_dir, "executions")
+    incidents.maintain_hourly_counts(warehouse, messages, read_executions).awaitTermination()
     return warehouse.read(incidents.HOURLY_COUNTS).drop(BATCH_ID, DAY)
 
 

@@ -41,7 +41,7 @@ def maintain_from_extracts(
         warehouse.replace_partitions(target.stage, numbered(batch, batch_id), arranged=True)
         _load_newest_sound(warehouse, target, rejected)
 
-    return writer_for(extracts, warehouse, target, every).foreachBatch(refresh).start()
+    return writer_for(extracts, warehouse, target.stage, every).foreachBatch(refresh).start()
 
 
 def _load_newest_sound(warehouse: Warehouse, target: TableName, rejected: set[date]) -> None:

@@ -1,7 +1,7 @@
 """A table's name and rules as table properties, since Parquet tables have no constraints of their own."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql.types import StructType
@@ -10,13 +10,15 @@ from loadwarden.warehouse.definitions import ColumnSpec, TableName, TableSpec
 
 DEFINITION = "loadwarden.definition"
 PRIMARY_KEY = "loadwarden.primary_key"
+TABLE_ID = "loadwarden.table_id"
 
 
 def to_properties(name: TableName, spec: TableSpec) -> dict[str, str]:
     """The definition for ``from_properties``, and the key once more for people who describe the table."""
     definition = {
         "name": name,
-        "columns": {
+        "schema": spec.schema.toDDL(),
+        "rules": {
             item.name: {"required": item.required, "max_chars": item.max_chars, "padded": item.padded}
             for item in spec.columns
             if item != ColumnSpec(item.name, item.data_type)
@@ -32,11 +34,18 @@ def to_properties(name: TableName, spec: TableSpec) -> dict[str, str]:
 
 
 def from_properties(
-    properties: Mapping[str, str], schema: StructType, default_name: TableName
-) -> tuple[TableName, TableSpec]:
-    """Read a definition back. A table that was created by other means has columns but no rules."""
+    properties: Mapping[str, str], column_names: Sequence[str], read_schema: Callable[[], StructType]
+) -> tuple[TableName | None, TableSpec]:
+    """Read a table's name and definition back. A table made by other means has neither name nor rules.
+
+    ``read_schema`` makes Spark list the table's files, so it is called only if the catalog's
+    ``column_names`` are not the recorded ones.
+    """
     if DEFINITION not in properties:
-        return default_name, TableSpec.of(schema)
+        return None, TableSpec.of(read_schema())
     definition = json.loads(bytes.fromhex(properties[DEFINITION]))
-    columns = [ColumnSpec(item.name, item.dataType, **definition["columns"].get(item.name, {})) for item in schema]
+    schema = StructType.fromDDL(definition["schema"])
+    if set(schema.names) != set(column_names):
+        schema = read_schema()
+    columns = [ColumnSpec(item.name, item.dataType, **definition["rules"].get(item.name, {})) for item in schema]
     return TableName(*definition["name"]), TableSpec(columns, **definition["table"])

@@ -22,13 +22,13 @@ from loadwarden.functions.names import MAX_NAME_CHARS, backticked, column, fold_
 from loadwarden.operators.layout import cluster_by_key
 from loadwarden.scratch import scratch_path
 from loadwarden.warehouse.definitions import TableName, TableSpec
-from loadwarden.warehouse.properties import from_properties, to_properties
+from loadwarden.warehouse.properties import TABLE_ID, from_properties, to_properties
 
 log = logging.getLogger(__name__)
 
 Partition = tuple[str, ...]
 
-_VERSION_FOLDER = re.compile(r"(?P<version>v[0-9a-f]+)(?:-(?P<label>[\w.-]+))?")
+_VERSION_FOLDER = re.compile(r"(?P<version>v[0-9a-f]+)(?:-(?P<label>[\w.-]+))?", re.ASCII)
 _NEVER_LOADED = "new"
 
 
@@ -91,7 +91,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {self.identifier(table)} ({spec.schema.toDDL()}) USING parquet "
             f"{partitioned if spec.partition_by else ''} LOCATION {_text(folder.path)} "
-            f"TBLPROPERTIES {_pairs(to_properties(table, spec))}"
+            f"TBLPROPERTIES {_pairs(to_properties(table, spec) | {TABLE_ID: unique_token()})}"
         )
         return True
 
@@ -107,11 +107,12 @@ class Warehouse:
 
     def describe(self, table: TableName) -> StoredTable:
         """Read a table's columns, rules and location from the catalog."""
-        answer = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)} AS JSON").collect()
-        details = json.loads(answer[0][0])
-        name, spec = from_properties(details.get("table_properties", {}), self.read(table).schema, table)
+        details = self._details(table)
+        column_names = [item["name"] for item in details["columns"]]
+        name, spec = from_properties(details["table_properties"], column_names, lambda: self.read(table).schema)
         folder = _VERSION_FOLDER.fullmatch(details["location"].rsplit("/", 1)[-1])
-        return StoredTable(name, spec, details["location"], *(folder.groups() if folder else (None, None)))
+        version, label = folder.groups() if folder else (None, None)
+        return StoredTable(name or table, spec, details["location"], version, label)
 
     def tables(self) -> list[StoredTable]:
         """All tables of the warehouse."""
@@ -177,8 +178,26 @@ class Warehouse:
             self.spark.sql(f"{alter} DROP {', '.join(map(clause, sorted(emptied)))}")
 
     def progress_folder(self, table: TableName) -> str:
-        """Where the stream that feeds a table keeps its checkpoint."""
-        return f"{self._folder(table)}/progress"
+        """Where the stream that feeds a table keeps its checkpoint. A table made anew starts afresh."""
+        return f"{self._folder(table)}/progress-{self._details(table)['table_properties'][TABLE_ID]}"
+
+    def unused_folders(self, table: TableName) -> list[str]:
+        """The folders of a table's replaced versions and of killed loads, for a retention job to clear.
+
+        They are not removed here, since a reader may still use them. Ask while no load is running.
+        """
+        stored = self.describe(table)
+        in_use = [stored.location, *(self.read(table).inputFiles() if stored.spec.partition_by else [])]
+        names_in_use = {name for path in in_use for name in path.split("/")}
+        return [
+            f"{self._folder(table)}/{name}"
+            for name in subfolders(self.spark, self._folder(table))
+            if _VERSION_FOLDER.fullmatch(name) and name not in names_in_use
+        ]
+
+    def _details(self, table: TableName) -> dict:
+        [(answer,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)} AS JSON").collect()
+        return {"table_properties": {}} | json.loads(answer)
 
     def _database(self, schema: str) -> str:
         return f"{self.name}__{_plain(schema, MAX_NAME_CHARS - len(self.name) - 2)}"

@@ -1,19 +1,71 @@
-"""Helpers that compare a job's rows with expected ones."""
+"""Helpers that build small tables and compare a job's rows with expected ones."""
 
 import inspect
 import os
+import re
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from loadwarden.sources.schemas import SCHEMAS
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "decimal(19,4)": pa.decimal128(19, 4),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of an input table. Columns that a row does not give are null."""
+    columns = re.findall(r"(\w+) (\w+(?:\(.*?\))?)", SCHEMAS[name])
+    return pa.Table.from_pylist(rows, pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns]))
+
+
+def frame(spark, name: str, rows: list[dict]):
+    return spark.createDataFrame(rows, SCHEMAS[name])
+
+
+def write_tables(folder, **tables: list[dict]) -> str:
+    """Add one file to each of the named tables of a data folder."""
+    for name, rows in tables.items():
+        table_folder = Path(folder) / f"{name}.parquet"
+        table_folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark, values: dict):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_file(job) -> Path:
     return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
