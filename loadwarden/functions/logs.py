@@ -21,12 +21,19 @@ class Status(IntEnum):
     STOPPING = 8
     COMPLETED = 9
 
-    @property
-    def label(self) -> str:
-        """The name that reports show, such as ``Ended Unexpectedly``."""
-        return self.name.replace("_", " ").title()
-
 
+# The names that reports show for the status codes.
+STATUS_LABELS = {
+    Status.CREATED: "Created",
+    Status.RUNNING: "Running",
+    Status.CANCELLED: "Cancelled",
+    Status.FAILED: "Failed",
+    Status.PENDING: "Pending",
+    Status.ENDED_UNEXPECTEDLY: "Ended Unexpectedly",
+    Status.SUCCEEDED: "Succeeded",
+    Status.STOPPING: "Stopping",
+    Status.COMPLETED: "Completed",
+}
 UNFINISHED = (Status.CREATED, Status.RUNNING, Status.PENDING, Status.STOPPING)
 FINISHED = tuple(status for status in Status if status not in UNFINISHED)
 
@@ -62,7 +69,7 @@ def success_id() -> Column:
 
 def status_label() -> Column:
     """The name of the run's status; null for an unknown code."""
-    return F.coalesce(*(F.when(has_status(status), status.label) for status in Status))
+    return F.coalesce(*(F.when(has_status(status), label) for status, label in STATUS_LABELS.items()))
 
 
 def is_event(*names: str) -> Column:

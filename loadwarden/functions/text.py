@@ -34,11 +34,16 @@ def list_items(text: Column | str) -> Column:
     return F.when(cleaned != "", items).otherwise(F.array().cast("array<string>"))
 
 
+def clean_argument(text: str) -> str:
+    """``clean_list`` for a list given as an argument."""
+    return text.strip(WHITESPACE).removesuffix(",")
+
+
 def list_argument(items: str | Sequence[str]) -> list[str]:
     """Read an argument that may be a sequence or a list typed as for ``list_items``."""
     if not isinstance(items, str):
         return list(items)
-    cleaned = items.strip(WHITESPACE).removesuffix(",")
+    cleaned = clean_argument(items)
     return [item.strip(WHITESPACE) for item in cleaned.split(",")] if cleaned else []
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loadwarden.errors import DefinitionError, RowsRejected, SourceChanged
 from loadwarden.functions.names import fold_argument
-from loadwarden.functions.text import list_argument
+from loadwarden.functions.text import clean_argument, list_argument
 from loadwarden.operators.layout import cluster_by_key
 from loadwarden.quality.conversion import convert
 from loadwarden.quality.inspection import Inspection, agrees_with, inspect_rows
-from loadwarden.warehouse import TableName, TableSpec, Warehouse
+from loadwarden.warehouse import TableName, Warehouse
 from loadwarden.warehouse.definitions import resolve_names
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ def full_load(
     table: TableName,
     rows: DataFrame,
     *,
+    inspection: Inspection | None = None,
     label: str | None = None,
     arranged: bool = False,
     approve: Callable[[DataFrame], None] | None = None,
@@ -31,12 +32,13 @@ def full_load(
     """Replace the table from the source columns of the same names, or raise and leave it as it is.
 
     The rules are checked first, so a bad source costs a narrow scan rather than a full write, and the
-    sort by key never meets a heavily repeated key. The written files must then match the checked rows'
-    control totals, which catches a source that changed in between. The keyword arguments are those of
-    ``Warehouse.replace``.
+    sort by key never meets a heavily repeated key. An earlier ``inspection`` of the same rows by the same
+    rules saves that scan. The written files must then match the checked rows' control totals, which
+    catches a source that changed in between. The other keyword arguments go to ``Warehouse.replace``.
     """
     spec = warehouse.describe(table).spec
-    inspection = _passed_inspection(table, rows, spec)
+    inspection = inspection or inspect_rows(rows, spec)
+    _refuse_problems(table, inspection)
 
     def verify(written: DataFrame) -> None:
         if not agrees_with(inspection, written, spec):
@@ -53,16 +55,23 @@ def load_by_position(
     warehouse: Warehouse,
     table: TableName,
     source: DataFrame,
-    expressions: Sequence[str | Column],
+    expressions: str | Sequence[str | Column],
     target_columns: str | Sequence[str],
 ) -> Inspection:
-    """A ``full_load`` in which the nth expression fills the nth listed column. Unlisted columns get null."""
+    """A ``full_load`` in which the nth expression fills the nth listed column. Unlisted columns get null.
+
+    Either list may be typed as comma-separated text, with outer white space and one trailing comma.
+    """
+    if isinstance(expressions, str):
+        values = source.select(F.expr(f"struct({clean_argument(expressions)})").alias("row")).select("row.*")
+    else:
+        values = source.select(*(F.expr(value) if isinstance(value, str) else value for value in expressions))
     names = warehouse.describe(table).spec.names
     targets = resolve_names(list_argument(target_columns), names, str(table))
-    if not targets or len(targets) != len(expressions):
-        raise DefinitionError(f"{len(expressions)} expressions cannot fill {len(targets)} columns of {table}")
-    values = {name: F.expr(value) if isinstance(value, str) else value for name, value in zip(targets, expressions)}
-    return full_load(warehouse, table, source.select(*(values.get(name, F.lit(None)).alias(name) for name in names)))
+    if not targets or len(targets) != len(values.columns):
+        raise DefinitionError(f"{len(values.columns)} expressions cannot fill {len(targets)} columns of {table}")
+    unlisted = (F.lit(None).alias(name) for name in names if name not in targets)
+    return full_load(warehouse, table, values.toDF(*targets).select("*", *unlisted))
 
 
 def add_primary_key(
@@ -73,7 +82,7 @@ def add_primary_key(
     A key of that name that is there already gives a notice and false.
     """
     stored = warehouse.describe(table)
-    key_name = key_name or table.key_name
+    key_name = key_name or table.key_name()
     if stored.spec.key:
         if fold_argument(stored.spec.key_name) != fold_argument(key_name):
             raise DefinitionError(f"{table} already has the primary key {stored.spec.key_name}")
@@ -83,14 +92,12 @@ def add_primary_key(
     if not spec.key:
         raise DefinitionError("a primary key needs at least one column")
     rows = warehouse.read(table)
-    _passed_inspection(table, rows, spec)
+    _refuse_problems(table, inspect_rows(rows, spec))
     warehouse.replace(table, cluster_by_key(rows, spec.key), label=stored.label, arranged=True)
     warehouse.record_rules(table, spec)
     return True
 
 
-def _passed_inspection(table: TableName, rows: DataFrame, spec: TableSpec) -> Inspection:
-    inspection = inspect_rows(rows, spec)
+def _refuse_problems(table: TableName, inspection: Inspection) -> None:
     if inspection.problems:
         raise RowsRejected(table, inspection)
-    return inspection

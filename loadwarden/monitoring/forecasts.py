@@ -23,8 +23,11 @@ PACKAGE_PRIOR_RUNS = 8
 FAILURE_PRIOR_RUNS = 100
 DURATION_PRIOR_RUNS = 10
 
+# The duration expected when there is no history at all.
 UNTRAINED_SECONDS = 60.0
 
+_RUN = ("execution_id", "server_name", "start_time", "end_time")
+
 
 def failure_risk(executions: DataFrame, cutoff: datetime) -> DataFrame:
     """Each decided run started from ``cutoff`` on: whether it ``failed``, and its ``failure_probability``.
@@ -34,8 +37,8 @@ def failure_risk(executions: DataFrame, cutoff: datetime) -> DataFrame:
     """
     decided = executions.where(
         has_status(Status.FAILED, Status.ENDED_UNEXPECTEDLY, Status.SUCCEEDED) & F.col("start_time").isNotNull()
-    )
-    runs = materialize(_with_track_record(decided).withColumn("hour", F.hour("start_time")))
+    ).select(*_RUN, package(), F.hour("start_time").alias("hour"), (~succeeded()).alias("failed"))
+    runs = materialize(_with_track_record(decided, F.col("failed").cast("int")).drop("package"))
     in_training = (F.col("start_time") < wall_clock(cutoff)) & (F.col("end_time") < wall_clock(cutoff))
     failures, total = runs.where(in_training).agg(F.count_if("failed"), F.count("*")).first()
     base_rate = (failures + 1) / (total + 2)
@@ -46,8 +49,8 @@ def failure_risk(executions: DataFrame, cutoff: datetime) -> DataFrame:
         return F.log(odds) - base_odds
 
     features = [
-        excess_odds(F.col("earlier_failures"), F.col("earlier_runs"), PACKAGE_PRIOR_RUNS),
-        F.zeroifnull(F.col("previous_failed").cast("double") - base_rate),
+        excess_odds(F.col("earlier_total"), F.col("earlier_runs"), PACKAGE_PRIOR_RUNS),
+        F.zeroifnull(F.col("previous_outcome") - base_rate),
     ]
     described = runs
     for circumstance in ("server_name", "hour"):
@@ -63,26 +66,21 @@ def failure_risk(executions: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _with_track_record(runs: DataFrame) -> DataFrame:
-    """Add what was known of each run's package strictly before the run started."""
-    runs = runs.select(
-        "execution_id", package(), "server_name", "start_time", "end_time", (~succeeded()).alias("failed")
-    )
-    starts = runs.withColumns({"at": F.col("start_time"), "is_outcome": F.lit(False)})
+def _with_track_record(runs: DataFrame, outcome: Column) -> DataFrame:
+    """Add the count, total and last of the whole-number outcomes known of a run's package before its start."""
     # A run logged as ending before it started must not learn its own outcome.
-    outcomes = runs.where(F.col("end_time").isNotNull()).withColumns(
-        {"at": F.greatest("start_time", "end_time"), "is_outcome": F.lit(True)}
-    )
-    outcome = F.when(F.col("is_outcome"), F.col("failed"))
+    known_at = F.when(F.col("end_time").isNotNull(), F.greatest("start_time", "end_time"))
+    moments = runs.select("*", F.posexplode(F.array("start_time", known_at)).alias("is_outcome", "at"))
+    known = F.when(F.col("is_outcome") == 1, outcome)
     timeline = with_preceding(
-        starts.unionByName(outcomes),
+        moments.where(F.col("at").isNotNull()),
         ["package"],
         [epoch_micros("at"), "is_outcome", "execution_id"],
-        earlier_runs=Total(F.col("is_outcome").cast("int")),
-        earlier_failures=Total(outcome.cast("int")),
-        previous_failed=Latest(outcome),
+        earlier_runs=Total(F.col("is_outcome")),
+        earlier_total=Total(known),
+        previous_outcome=Latest(known),
     )
-    return timeline.where(~F.col("is_outcome")).drop("package", "at", "is_outcome")
+    return timeline.where(F.col("is_outcome") == 0).drop("at", "is_outcome")
 
 
 def _fit_log_odds(training: DataFrame, features: list[Column]) -> Column:
@@ -99,15 +97,13 @@ def expected_durations(executions: DataFrame, cutoff: datetime) -> DataFrame:
     """Each success started from ``cutoff`` on, with its ``actual_s`` and ``predicted_s``.
 
     The logarithm of a duration is the package's level plus effects of the server and the weekday, all
-    fitted by medians so that a few hanging runs do not move them. A new package takes the overall level.
+    fitted by medians so that a few hanging runs do not move them. A new package starts at the overall
+    level, and then goes by the mean of its own finished runs.
     """
     runs = executions.where(succeeded() & (F.col("start_time") < F.col("end_time"))).select(
-        "execution_id",
+        *_RUN,
         package(),
-        "server_name",
         F.dayofweek("start_time").alias("weekday"),
-        "start_time",
-        "end_time",
         (micros_between("start_time", "end_time") / MICROS_PER_SECOND).alias("actual_s"),
     )
     training = runs.where(F.col("end_time") < wall_clock(cutoff))
@@ -125,10 +121,19 @@ def expected_durations(executions: DataFrame, cutoff: datetime) -> DataFrame:
         explained += F.zeroifnull(f"{circumstance}_effect")
 
     level = _median(observed - explained).alias("level")
-    known_level = F.coalesce("level", adjusted.agg(level).scalar(), F.lit(math.log(UNTRAINED_SECONDS)))
-    return lookup(scored, adjusted.groupBy("package").agg(level), "package").select(
-        "execution_id", "actual_s", F.exp(known_level + explained).alias("predicted_s")
+    levelled = lookup(scored, adjusted.groupBy("package").agg(level), "package")
+    scored = _with_track_record(materialize(levelled), _hundredths(observed - explained))
+    known_level = F.coalesce(
+        "level",
+        F.try_divide("earlier_total", "earlier_runs") / 100,
+        adjusted.agg(level).scalar(),
+        F.lit(math.log(UNTRAINED_SECONDS)),
     )
+    return scored.select("execution_id", "actual_s", F.exp(known_level + explained).alias("predicted_s"))
+
+
+def _hundredths(logarithm: Column) -> Column:
+    return F.rint(logarithm * 100).cast("int")
 
 
 def _median(logarithm: Column) -> Column:
@@ -137,4 +142,4 @@ def _median(logarithm: Column) -> Column:
     Spark keeps one counter per distinct value, so rounding bounds a group's state to a few thousand
     counters. Unlike a quantile sketch, the result does not depend on how the rows are partitioned.
     """
-    return F.median(F.rint(logarithm * 100).cast("int")) / 100
+    return F.median(_hundredths(logarithm)) / 100

@@ -1,5 +1,6 @@
 WITH runs AS (
-  SELECT *, [lower(rtrim(folder_name, ' ')), lower(rtrim(project_name, ' ')), lower(rtrim(package_name, ' '))] AS package
+  SELECT *, [lower(rtrim(folder_name, ' ')), lower(rtrim(project_name, ' ')),
+             lower(rtrim(package_name, ' '))] AS package
   FROM executions
   WHERE starts_with(lower(package_name), 'masterpackage')
 ),

@@ -3,7 +3,8 @@ findings(id, finding) AS (
   SELECT execution_id, 'unknown_status' FROM executions WHERE status IS NULL OR status NOT BETWEEN 1 AND 9
   UNION SELECT execution_id, 'finished_without_end' FROM executions WHERE status IN (3, 4, 6, 7, 9) AND end_time IS NULL
   UNION SELECT execution_id, 'ends_before_start' FROM executions WHERE end_time < start_time
-  UNION SELECT execution_id, 'failed_without_error' FROM executions WHERE status = 4 AND execution_id NOT IN (FROM erring)
+  UNION SELECT execution_id, 'failed_without_error' FROM executions
+    WHERE status = 4 AND execution_id NOT IN (FROM erring)
   UNION SELECT execution_id, 'succeeded_with_error' FROM executions WHERE status = 7 AND execution_id IN (FROM erring)
   UNION SELECT execution_id, 'started_without_messages' FROM executions
         WHERE start_time IS NOT NULL AND execution_id NOT IN (SELECT operation_id FROM event_messages)

@@ -90,6 +90,8 @@ def daily_status(executions: DataFrame, first_day: date, last_day: date) -> Data
     Runs are first reduced to one row per package and day, so a window holds at most one row per reported
     day. Each row then stands until the package's next one.
     """
+    if first_day > last_day:
+        raise ValueError("the first day lies after the last")
     started = F.col("start_time").cast("date")
     per_day = (
         executions.where(started <= last_day)

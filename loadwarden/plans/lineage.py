@@ -66,7 +66,9 @@ def column_origins(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     mirrored = (
         snapshot.columns_at(mirrors.select("source"))
         .where(~names_audit_column("column_name"))
-        .join(mirrors, F.col("address") == F.col("source"))
+        .select(F.col("address").alias("source"), "column_name")
+        .distinct()
+        .join(mirrors, "source")
         .select("source", "target", "column_name", "column_name")
     )
     nodes = [

@@ -6,7 +6,8 @@ requests AS (
   SELECT DISTINCT request_id, kind,
          [lower(rtrim(coalesce(source_database, target_database), ' ')),
           lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target,
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target,
          coalesce(string_split(nullif(regexp_replace(trim(source_columns, E'\t\n\r '), ',$', ''), ''), ','), [])
            .list_transform(lambda item: lower(rtrim(trim(item, E'\t\n\r '), ' '))) AS sources,
          coalesce(string_split(nullif(regexp_replace(trim(target_columns, E'\t\n\r '), ',$', ''), ''), ','), [])

@@ -2,7 +2,8 @@ WITH RECURSIVE edges AS (
   SELECT DISTINCT
          [lower(rtrim(coalesce(source_database, target_database), ' ')),
           lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target
   FROM load_requests
 ),
 named AS (
@@ -13,7 +14,8 @@ named AS (
 paths(node, hops) USING KEY (node) AS (
   SELECT DISTINCT target, 0
   FROM edges
-  WHERE array_to_string(list_transform(target, lambda part: '[' || replace(part, ']', ']]') || ']'), '.') IN (FROM named)
+  WHERE array_to_string(list_transform(target, lambda part: '[' || replace(part, ']', ']]') || ']'), '.')
+        IN (FROM named)
   UNION ALL
   SELECT DISTINCT target, p.hops + 1
   FROM paths p JOIN edges ON source = p.node

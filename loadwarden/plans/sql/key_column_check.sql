@@ -9,7 +9,8 @@ known AS (
 ),
 loads AS (
   SELECT DISTINCT request_id,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS address,
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS address,
          coalesce(string_split(nullif(regexp_replace(trim(key_columns, E'\t\n\r '), ',$', ''), ''), ','), [])
            .list_transform(lambda item: lower(rtrim(trim(item, E'\t\n\r '), ' '))) AS keys,
          coalesce(string_split(nullif(regexp_replace(trim(target_columns, E'\t\n\r '), ',$', ''), ''), ','), [])

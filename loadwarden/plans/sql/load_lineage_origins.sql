@@ -2,7 +2,8 @@ WITH RECURSIVE edges AS (
   SELECT DISTINCT
          [lower(rtrim(coalesce(source_database, target_database), ' ')),
           lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target
   FROM load_requests
 ),
 paths(origin, node, hops) USING KEY (origin, node) AS (

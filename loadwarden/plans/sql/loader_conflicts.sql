@@ -2,7 +2,8 @@ WITH feeds AS (
   SELECT DISTINCT request_id,
          [lower(rtrim(coalesce(source_database, target_database), ' ')),
           lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS node
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS node
   FROM load_requests
 )
 SELECT request_id, node[1] AS database_name, node[2] AS schema_name, node[3] AS object_name,

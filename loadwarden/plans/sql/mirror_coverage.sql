@@ -4,8 +4,10 @@ WITH objects AS (
 ),
 mirrors AS (
   SELECT DISTINCT *, left(source_schema || '_' || source_object, 128) AS stage,
-         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target
+         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')),
+          lower(rtrim(source_object, ' '))] AS source,
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target
   FROM load_requests
   WHERE kind = 'mirror'
 ),
@@ -14,7 +16,8 @@ judged AS (
          NOT EXISTS (FROM cat_indexes i
                      WHERE is_primary_key AND i.database_id = o.database_id AND i.object_id = o.object_id) AS keyless,
          EXISTS (FROM mirrors WHERE source = o.address) AS requested,
-         EXISTS (FROM mirrors JOIN objects t ON t.address = target AND t.type = 'U' WHERE source = o.address) AS mirrored
+         EXISTS (FROM mirrors JOIN objects t ON t.address = target AND t.type = 'U'
+           WHERE source = o.address) AS mirrored
   FROM objects o
   WHERE type = 'U'
 )

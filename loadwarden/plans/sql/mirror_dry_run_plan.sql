@@ -4,8 +4,10 @@ WITH objects AS (
 ),
 mirrors AS (
   SELECT DISTINCT *, left(source_schema || '_' || source_object, 128) AS stage,
-         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target
+         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')),
+          lower(rtrim(source_object, ' '))] AS source,
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target
   FROM load_requests
   WHERE kind = 'mirror'
 ),

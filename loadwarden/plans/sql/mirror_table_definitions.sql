@@ -4,8 +4,10 @@ WITH objects AS (
 ),
 mirrors AS (
   SELECT DISTINCT *, left(source_schema || '_' || source_object, 128) AS stage,
-         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')), lower(rtrim(source_object, ' '))] AS source,
-         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')), lower(rtrim(target_object, ' '))] AS target
+         [lower(rtrim(source_database, ' ')), lower(rtrim(source_schema, ' ')),
+          lower(rtrim(source_object, ' '))] AS source,
+         [lower(rtrim(target_database, ' ')), lower(rtrim(target_schema, ' ')),
+          lower(rtrim(target_object, ' '))] AS target
   FROM load_requests
   WHERE kind = 'mirror'
 ),
@@ -29,7 +31,8 @@ business AS (
   LEFT JOIN keys USING (database_id, object_id, column_id)
   WHERE lower(rtrim(c.name, ' ')) NOT IN ('createetldate', 'createetlkey')
 ),
-widths AS (SELECT request_id, count(column_no)::INT AS width FROM found LEFT JOIN business USING (request_id) GROUP BY 1)
+widths AS (SELECT request_id, count(column_no)::INT AS width
+  FROM found LEFT JOIN business USING (request_id) GROUP BY 1)
 SELECT * FROM business
 UNION ALL SELECT request_id, width + 1, 'CreateETLDate', 'datetime2', NULL, false FROM widths
 UNION ALL SELECT request_id, width + 2, 'CreateETLKey', 'bigint', NULL, false FROM widths

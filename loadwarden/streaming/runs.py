@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwarden.functions.logs import ERROR, PACKAGE_COLUMNS, Status, has_status, is_event, package, success_id
 from loadwarden.monitoring.status import NO_SUCCESS_ID
-from loadwarden.streaming.sinks import per_batch, state_on_disk, upsert, writer_for
+from loadwarden.streaming.sinks import per_batch, state_settings, upsert, writer_for
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
 PACKAGE_STATUS = TableName("monitor", "package_status")
@@ -14,7 +14,11 @@ ALERTS = TableName("monitor", "alerts")
 
 
 def maintain_package_status(
-    warehouse: Warehouse, executions: DataFrame, table: TableName = PACKAGE_STATUS, every: str | None = None
+    warehouse: Warehouse,
+    executions: DataFrame,
+    table: TableName = PACKAGE_STATUS,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one row per package with its latest run, last success and number of runs.
 
@@ -31,7 +35,7 @@ def maintain_package_status(
     )
     warehouse.ensure_table(table, TableSpec.of(status.schema, key=PACKAGE_COLUMNS))
     writer = writer_for(status, warehouse, table, every).outputMode("update")
-    with state_on_disk(executions.sparkSession):
+    with state_settings(executions.sparkSession, state_partitions):
         return writer.foreachBatch(per_batch(warehouse, lambda rows, _: upsert(warehouse, table, rows))).start()
 
 
@@ -41,12 +45,14 @@ def alert_on_failed_runs(
     messages: DataFrame,
     table: TableName = ALERTS,
     every: str | None = None,
+    state_partitions: int | None = None,
     spread: int = 16,
 ) -> StreamingQuery:
     """Append one alert per error of a failed run, whichever of the two arrives first and however late.
 
     Since neither side ever expires, only errors and failed runs enter the state. A run's errors are
-    salted over ``spread`` keys, so that a looping run does not fill one task's state.
+    salted over ``spread`` keys, so that a looping run does not fill one task's state. The salt is
+    part of the state, so ``spread`` must stay the same across restarts.
     """
     errors = messages.where(is_event(ERROR)).select(
         F.col("operation_id").alias("exec_id"),
@@ -64,5 +70,5 @@ def alert_on_failed_runs(
         "event_message_id", "exec_id", "package_name", "message_time", "message"
     )
     warehouse.ensure_table(table, TableSpec.of(alerts.schema))
-    with state_on_disk(messages.sparkSession):
+    with state_settings(messages.sparkSession, state_partitions):
         return writer_for(alerts, warehouse, table, every).format("parquet").toTable(warehouse.identifier(table))

@@ -1,7 +1,7 @@
 """Writing micro-batches to warehouse tables so that a replayed batch changes nothing."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadwarden.operators.joins import lacking
 from loadwarden.scratch import temporary_copy
+from loadwarden.session import shuffle_partitions, temporary_settings
 from loadwarden.warehouse import TableName, Warehouse
 
 BATCH_ID = "batch_id"
@@ -38,17 +39,15 @@ def per_batch(warehouse: Warehouse, apply: Callable[[DataFrame, int], None]) ->
     return handle
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in this block keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def state_settings(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """The settings under which to start a stateful stream.
+
+    State goes to RocksDB unless the session names a store. Every batch opens all of the state's
+    ``partitions``, so by default there are no more than two per core. The first start fixes the number.
+    """
+    partitions = partitions or min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    store = spark.conf.get(_STATE_STORE, _ON_DISK)
+    return temporary_settings(spark, {_STATE_STORE: store, "spark.sql.shuffle.partitions": str(partitions)})
 
 
 def upsert(warehouse: Warehouse, table: TableName, changes: DataFrame) -> None:

@@ -4,7 +4,8 @@ WITH gaps AS (
   WHERE event_name = 'OnError'
   WINDOW in_time AS (PARTITION BY operation_id ORDER BY message_time)
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY operation_id ORDER BY message_time) AS burst FROM gaps)
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY operation_id ORDER BY message_time) AS burst
+  FROM gaps)
 SELECT operation_id, min(message_time) AS first_time, max(message_time) AS last_time, count(*) AS errors
 FROM numbered
 GROUP BY operation_id, burst

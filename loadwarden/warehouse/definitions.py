@@ -25,16 +25,17 @@ class TableName(NamedTuple):
         """The stage table through which this table is mirrored."""
         return TableName(STAGE_SCHEMA, f"{self.schema}_{self.table}"[:MAX_NAME_CHARS])
 
-    @property
-    def key_name(self) -> str:
-        """The default name of the table's primary key."""
-        return f"{KEY_PREFIX}{self.schema}_{self.table}"
-
     @property
     def loader_name(self) -> str:
         """The name of the loader that refills the table."""
         return f"{LOADER_PREFIX}{self.table}"
 
+    def key_name(self, prefix: str = KEY_PREFIX, suffix: str = "") -> str:
+        """A name for the table's primary key. A non-empty prefix or suffix is set off by an underscore."""
+        start = prefix and f"{prefix.removesuffix('_')}_"
+        end = suffix and f"_{suffix.removeprefix('_')}"
+        return f"{start}{self.schema}_{self.table}{end}"
+
 
 @dataclass(frozen=True)
 class ColumnSpec:

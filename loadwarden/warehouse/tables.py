@@ -5,12 +5,12 @@ folder, and one ``ALTER TABLE ... SET LOCATION`` makes them the table. Readers s
 new ones, and a reader that is under way keeps its folder. A table takes one writer at a time.
 """
 
+import dataclasses
 import hashlib
 import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import unquote
 
@@ -29,10 +29,10 @@ log = logging.getLogger(__name__)
 Partition = tuple[str, ...]
 
 _VERSION_FOLDER = re.compile(r"(?P<version>v[0-9a-f]+)(?:-(?P<label>[\w.-]+))?", re.ASCII)
-_NEVER_LOADED = "new"
+_NEVER_LOADED = "never-loaded"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A table as the catalog held it when it was asked.
 
@@ -81,7 +81,7 @@ class Warehouse:
             log.info("%s exists and is left as it is", table)
             return False
         if spec.key and not spec.key_name:
-            spec = replace(spec, key_name=table.key_name)
+            spec = dataclasses.replace(spec, key_name=table.key_name())
         folder = self._new_version(table, _NEVER_LOADED)
         schema_folder = folder.path.rsplit("/", 2)[0]
         self.spark.sql(

@@ -199,7 +199,8 @@ def _requests(random: Random, catalog: dict[str, list[dict]]) -> list[dict]:
     ]
 
     def column_list() -> str | None:
-        items = [_respelled(random, name) for name in random.choices([*COLUMNS, "", "gone"], k=random.randrange(4))]
+        names = random.choices([*COLUMNS, "", "gone"], k=random.choice([0, 1, 2, 9, 9, 9]))
+        items = [_respelled(random, name) for name in names]
         text = random.choice([",", " ,\r\n\t"]).join(items) + random.choice(["", "", ",", ",\r\n", ",,", " ,"])
         return _sometimes_null(random, text)
 

@@ -5,7 +5,6 @@ import os
 import re
 import uuid
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -50,18 +49,6 @@ def write_tables(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -8,9 +8,10 @@ from pyspark.sql.types import DecimalType, IntegerType, StringType
 
 from loadwarden.errors import DefinitionError, RowsRejected
 from loadwarden.loading import add_primary_key, full_load, jobs, load_by_position
+from loadwarden.session import temporary_settings
 from loadwarden.sources import read_table
 from loadwarden.warehouse import ColumnSpec, TableName, TableSpec
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 TABLE = TableName("dbo", "prices")
 PRICES = TableSpec(
@@ -67,9 +68,13 @@ def test_a_key_can_ignore_case_and_trailing_spaces(spark, warehouse):
         full_load(warehouse, folding, rows)
 
 
-def test_columns_are_filled_by_position_and_unlisted_ones_get_null(spark, prices):
-    load_by_position(prices, TABLE, raw(spark, ("x", "7", "1")), ["upper(ID)", "code"], "\tCODE, id,\r\n")
-    assert_same_rows(prices.read(TABLE), [(7, "X  ", None)])
+@pytest.mark.parametrize(
+    ("expressions", "code"),
+    [(["upper(ID)", "code"], "X  "), (" concat(ID, ','), code,\r\n", "x, "), ("code, code", "7  ")],
+)
+def test_columns_are_filled_by_position_and_unlisted_ones_get_null(spark, prices, expressions, code):
+    load_by_position(prices, TABLE, raw(spark, ("x", "7", "1")), expressions, "\tCODE, id,\r\n")
+    assert_same_rows(prices.read(TABLE), [(7, code, None)])
 
 
 @pytest.mark.parametrize("target_columns", ["id", "id,code,price", "id,code,,", "id,ID", "id,other", ""])
@@ -98,7 +103,7 @@ def test_a_key_is_checked_then_added_once(spark, warehouse):
 
 
 def test_files_hold_rising_and_separate_ranges_of_the_key(spark, odd_dir):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = jobs.cluster_by_key(spark, odd_dir).orderBy("file_no", "row_in_file").collect()
     source = read_table(spark, odd_dir, "ledger_lines").select("journal_id", "line_no", "amount")
     assert [row[:3] for row in placed] == source.orderBy("journal_id", "line_no").collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.functions import audit, datatypes, names, text, times
 from loadwarden.functions.patterns import matches_pattern
+from loadwarden.warehouse import TableName
 
 
 def value(spark, expression):
@@ -62,6 +63,7 @@ def test_unquoting_undoes_quoting(spark, cases):
 )
 def test_key_names(spark, prefix, suffix, expected):
     assert value(spark, names.key_name(F.lit("dbo"), F.lit("T"), string(prefix), string(suffix))) == expected
+    assert TableName("dbo", "T").key_name(*([] if prefix is None else [prefix, suffix])) == expected
 
 
 @pytest.mark.parametrize(

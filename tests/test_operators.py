@@ -12,7 +12,8 @@ from loadwarden.operators.graph import longest_paths, shortest_paths
 from loadwarden.operators.joins import flag_matches, lacking, lookup, matching, tiled_join
 from loadwarden.operators.ordered import Latest, Total, descending, with_preceding, with_row_number
 from loadwarden.operators.similarity import similar_sets
-from tests.support import assert_same_rows, physical_plan, settings
+from loadwarden.session import temporary_settings
+from tests.support import assert_same_rows, physical_plan
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "64",
@@ -37,13 +38,13 @@ def test_preceding_measures_equal_a_plain_window(spark, group):
     rows = skewed(spark, 6000).withColumn("tied", F.col("id") % 2)
     window = Window.partitionBy(*group).orderBy("tied", F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select("*", F.zeroifnull(F.sum("sparse").over(window)), F.last("sparse", True).over(window))
-    with settings(spark, MANY_TASKS):
+    with temporary_settings(spark, MANY_TASKS):
         measures = {"total": Total(F.col("sparse")), "latest": Latest(F.col("sparse"))}
         assert_same_rows(with_preceding(rows, group, ["tied", descending("id")], **measures), expected)
 
 
 def test_a_dominant_group_is_windowed_by_many_tasks_even_if_its_times_tie(spark):
-    with settings(spark, MANY_TASKS):
+    with temporary_settings(spark, MANY_TASKS):
         assert largest_task_share(with_row_number(skewed(spark, 90_000), ["key"], [F.lit(0), "id"], "n")) < 0.1
 
 
@@ -54,7 +55,7 @@ def test_lookup_lets_spark_split_a_dominant_key_joined_to_its_own_aggregate(spar
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     rows = skewed(spark, 200_000)
-    with settings(spark, MANY_TASKS | small_tasks):
+    with temporary_settings(spark, MANY_TASKS | small_tasks):
         joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("highest")), "key")
         totals = joined.groupBy("key").agg(F.count_if(F.col("id") <= F.col("highest")))
         assert sum(count for _, count in totals.collect()) == 200_000
@@ -72,7 +73,7 @@ def test_membership_joins_ignore_repeats_and_match_nulls(spark):
 def test_tiled_join_makes_each_pair_once_across_many_tasks(spark):
     left = skewed(spark, 1500).select(F.coalesce("key", F.lit(-1)).alias("key"), F.col("id").alias("a"))
     right = left.where("a < 900").toDF("key", "b")
-    with settings(spark, MANY_TASKS):
+    with temporary_settings(spark, MANY_TASKS):
         pairs = tiled_join(left, right, "key", tile_rows=40)
         assert_same_rows(pairs, left.join(right, "key"))
         assert largest_task_share(pairs) < 0.1

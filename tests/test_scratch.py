@@ -1,4 +1,4 @@
-"""Where intermediate results go, and what is removed afterwards."""
+"""Sessions, where intermediate results go, and what is removed afterwards."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +8,7 @@ import pytest
 
 from loadwarden.folders import NewFolder
 from loadwarden.scratch import materialize, shared_root, temporary_copy
+from loadwarden.session import build_session, shuffle_partitions, sibling_session, temporary_settings
 
 
 def cluster_session(configured: dict):
@@ -36,3 +37,11 @@ def test_a_temporary_copy_is_removed_after_its_block(spark):
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
+
+
+def test_a_sibling_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    build_session(settings={"spark.task.maxFailures": "7"})
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        sibling = sibling_session(spark, {"spark.sql.files.openCostInBytes": "5"})
+    assert shuffle_partitions(sibling) == 3
+    assert [session.conf.get("spark.sql.files.openCostInBytes", None) for session in (spark, sibling)] == [None, "5"]
