@@ -49,10 +49,10 @@ def _table_layouts(snapshot: CatalogSnapshot, min_columns: int) -> DataFrame:
     return materialize(
         snapshot.columns()
         .where(~names_audit_column("ColumnName"))
-        .join(snapshot.objects(TABLE), OBJECT_ID, "left_semi")
         .groupBy(*OBJECT_ID)
         .agg(F.sort_array(F.collect_set(fold("ColumnName"))).alias("items"))
         .where(F.size("items") >= min_columns)
+        .join(snapshot.objects(TABLE).select(OBJECT_ID), OBJECT_ID)
         .select(
             F.struct(*OBJECT_ID).alias("table"),
             "items",

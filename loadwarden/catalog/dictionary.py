@@ -27,9 +27,9 @@ def is_required(force_nullability: Column | bool) -> Column:
     return F.col("key_ordinal").isNotNull() | ~(F.lit(force_nullability) | F.col("is_nullable"))
 
 
-def columns_of_known_type(snapshot: CatalogSnapshot) -> DataFrame:
-    """The described columns that can be declared."""
-    return snapshot.described_columns().where(F.col("type_name").isNotNull())
+def columns_of_known_type(snapshot: CatalogSnapshot, objects: DataFrame) -> DataFrame:
+    """Those columns of the objects that can be declared."""
+    return snapshot.columns_of(objects).where(F.col("type_name").isNotNull())
 
 
 def schema_dictionary(
@@ -37,7 +37,7 @@ def schema_dictionary(
 ) -> DataFrame:
     """One row per column of the objects with this schema and name in any database. ``None`` means all."""
     objects = _named(_named(snapshot.objects_in_schemas(), "SchemaName", schema), "ObjectName", name)
-    return objects.join(columns_of_known_type(snapshot), OBJECT_ID).select(
+    return columns_of_known_type(snapshot, objects).select(
         *OBJECT_ID,
         "SchemaName",
         "ObjectName",
@@ -89,8 +89,7 @@ def column_lists(snapshot: CatalogSnapshot) -> DataFrame:
         ),
     }
     return (
-        columns_of_known_type(snapshot)
-        .join(snapshot.objects(TABLE, VIEW), OBJECT_ID, "left_semi")
+        columns_of_known_type(snapshot, snapshot.objects(TABLE, VIEW))
         .groupBy(*OBJECT_ID)
         .agg(F.sort_array(F.collect_list(entry)).alias("columns"))
         .select(*OBJECT_ID, *(F.array_join(items, ",").alias(heading) for heading, items in lists.items()))

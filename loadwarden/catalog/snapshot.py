@@ -56,6 +56,17 @@ class CatalogSnapshot:
         """The snapshot stored in a data folder."""
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    def narrowed(self, **ids: int) -> Self:
+        """The snapshot with every table filtered on those of the given id columns that it has."""
+
+        def load(name: str) -> DataFrame:
+            rows = self.table(name)
+            for id_column in ids.keys() & rows.columns:
+                rows = rows.where(F.col(id_column) == ids[id_column])
+            return rows
+
+        return type(self)(load)
+
     def databases(self) -> DataFrame:
         """Each database's ``database_id``, ``DbName`` and ``state``."""
         return self.table("cat_databases").withColumnRenamed("name", "DbName")
@@ -103,11 +114,11 @@ class CatalogSnapshot:
         primary = self.table("cat_indexes").where("is_primary_key")
         return primary.groupBy(*OBJECT_ID).agg(F.min("index_id").alias("index_id"))
 
-    def described_columns(self) -> DataFrame:
-        """All typed columns with their ``key_ordinal`` in the primary index, null outside it.
+    def columns_of(self, objects: DataFrame) -> DataFrame:
+        """Join distinct objects to their typed columns, each with its ``key_ordinal`` in the primary index.
 
-        The key is joined per object rather than per column, so that one shuffle of the columns also
-        serves a later join or grouping by object.
+        The keys are attached to the objects first, so the columns, by far the largest table, are
+        shuffled only once.
         """
         keys = (
             self.table("cat_index_columns")
@@ -115,7 +126,7 @@ class CatalogSnapshot:
             .groupBy(*OBJECT_ID)
             .agg(F.map_from_entries(F.collect_list(F.struct("column_id", "key_ordinal"))).alias("ordinals"))
         )
-        columns = self.typed_columns().join(keys, OBJECT_ID, "left")
+        columns = lookup(self.typed_columns(), objects.join(keys, OBJECT_ID, "left"), OBJECT_ID, "inner")
         return columns.withColumn("key_ordinal", F.try_element_at("ordinals", "column_id")).drop("ordinals")
 
     def with_key_flag(self, objects: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _folded_items(text: str) -> Column:
     return F.transform(list_items(text), fold)
 
 
-def _columns_of(requests: DataFrame, snapshot: CatalogSnapshot, *sides: Column) -> DataFrame:
+def _requested_columns(requests: DataFrame, snapshot: CatalogSnapshot, *sides: Column) -> DataFrame:
     """The catalog's columns of just those tables that loads name on the given sides."""
     return snapshot.columns_at(requests.where(F.col("kind") == LOAD).select(F.explode(F.array(*sides))))
 
@@ -27,7 +27,7 @@ def _columns_of(requests: DataFrame, snapshot: CatalogSnapshot, *sides: Column)
 def check_lists(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """Count what would stop each load: unequal lists, unknown or repeated items, unlisted required columns."""
     catalog = materialize(
-        _columns_of(requests, snapshot, local_source(), named_target())
+        _requested_columns(requests, snapshot, local_source(), named_target())
         .groupBy(*_COLUMN)
         .agg(F.count_if(~F.col("is_nullable")).alias("required"))
     )
@@ -80,7 +80,7 @@ def check_keys(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     length, or ``not_loaded`` because the target list leaves it null.
     """
     catalog = (
-        _columns_of(requests, snapshot, named_target())
+        _requested_columns(requests, snapshot, named_target())
         .groupBy(*_COLUMN)
         .agg(
             F.bool_or("is_nullable").alias("nullable"),
@@ -121,7 +121,7 @@ def check_types(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
         "is_nullable",
     )
     catalog = materialize(
-        _columns_of(requests, snapshot, local_source(), named_target())
+        _requested_columns(requests, snapshot, local_source(), named_target())
         .where(F.col("type_name").isNotNull())
         .groupBy(*_COLUMN)
         .agg(F.min_by(profile, F.struct(*OBJECT_ID, "column_id")).alias("profile"))

@@ -9,6 +9,7 @@ from loadwarden.functions.audit import LOAD_KEY, LOAD_TIME, names_audit_column
 from loadwarden.functions.names import STAGE_SCHEMA, key_name, loader_name
 from loadwarden.operators.joins import flag_matches, lacking, lookup, matching
 from loadwarden.plans.requests import LOAD, MIRROR, each_once, named_source, requested_key, requested_stage
+from loadwarden.scratch import materialize
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
 REGISTRY = TableName("catalog", "registry")
@@ -136,9 +137,10 @@ def mirror_requests(
 
 def mirror_columns(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """The columns of each requested mirror's stage and target: the source's, then the audit columns."""
-    mirrors = lookup(_mirrors(requests), snapshot.resolve(TABLE, VIEW), "address", "inner")
-    columns = columns_of_known_type(snapshot).where(~names_audit_column("ColumnName"))
-    business = mirrors.join(columns, OBJECT_ID).select(
+    found = lookup(_mirrors(requests), snapshot.resolve(TABLE, VIEW), "address", "inner")
+    mirrors = materialize(found.select("request_id", "force_nullability", *OBJECT_ID))
+    columns = columns_of_known_type(snapshot, mirrors.select(OBJECT_ID).distinct())
+    business = mirrors.join(columns.where(~names_audit_column("ColumnName")), OBJECT_ID).select(
         "request_id",
         F.lit(False).alias("is_audit"),
         "column_id",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loadwarden.functions.names import fold
+from loadwarden.functions.names import column, fold
 from loadwarden.quality.constraints import any_null
 from loadwarden.quality.conversion import Conversion, conversions
 from loadwarden.warehouse.definitions import TableSpec
@@ -17,7 +17,7 @@ from loadwarden.warehouse.definitions import TableSpec
 class Inspection:
     """What a source holds, measured against a table's rules.
 
-    ``bad_key_rows`` counts every row whose key has a null or is not its alone. ``nulls`` and ``unfit``
+    ``bad_key_rows`` counts every row whose key has a null or is repeated. ``nulls`` and ``unfit``
     count by column. ``checksum`` covers the keys, and which required values are null.
     """
 
@@ -45,20 +45,28 @@ def inspect_rows(rows: DataFrame, spec: TableSpec) -> Inspection:
     of the rows costs no more than any other.
     """
     columns = conversions(rows, spec)
-    nulls = {name: item.raw.isNull() for name, item in columns.items() if item.spec.required}
-    unfit = {name: item.unfit for name, item in columns.items() if item.can_fail}
-    faults = {f"fault_{number}": fault for number, fault in enumerate([*nulls.values(), *unfit.values()])}
-    key = {f"key_{number}": _comparable(columns[name], spec) for number, name in enumerate(spec.key)}
-
-    per_key = rows.groupBy(*(value.alias(name) for name, value in key.items())).agg(
-        *_control_totals(columns, spec), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+    required = [name for name, item in columns.items() if item.spec.required]
+    fallible = [name for name, item in columns.items() if item.can_fail]
+    faults = {f"null {name}": columns[name].raw.isNull() for name in required}
+    faults |= {f"unfit {name}": columns[name].unfit for name in fallible}
+    key = {f"key {name}": _comparable(columns[name], spec) for name in spec.key}
+
+    per_key = rows.groupBy(*(value.alias(label) for label, value in key.items())).agg(
+        *_control_totals(columns, spec), *(F.count_if(fault).alias(label) for label, fault in faults.items())
+    )
+    is_bad_key = ((F.col("rows") > 1) | any_null(map(column, key))) if key else F.lit(False)
+    totals = per_key.agg(
+        *(F.zeroifnull(F.sum(column(label))).alias(label) for label in ("rows", *faults)),
+        F.zeroifnull(F.bit_xor("checksum")).alias("checksum"),
+        F.zeroifnull(F.sum(F.when(is_bad_key, F.col("rows")))).alias("bad_key_rows"),
+    ).first()
+    return Inspection(
+        totals["rows"],
+        totals["checksum"],
+        totals["bad_key_rows"],
+        nulls={name: totals[f"null {name}"] for name in required},
+        unfit={name: totals[f"unfit {name}"] for name in fallible},
     )
-    is_bad_key = (F.col("rows") > 1) | any_null(map(F.col, key)) if key else F.lit(False)
-    [totals] = per_key.agg(
-        F.sum("rows"), F.bit_xor("checksum"), F.sum(F.when(is_bad_key, F.col("rows"))), *map(F.sum, faults)
-    ).collect()
-    count, checksum, bad_key_rows, *counts = (total or 0 for total in totals)
-    return Inspection(count, checksum, bad_key_rows, dict(zip(nulls, counts)), dict(zip(unfit, counts[len(nulls) :])))
 
 
 def agrees_with(inspection: Inspection, written: DataFrame, spec: TableSpec) -> bool:

@@ -98,8 +98,8 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        """The columns as Spark sees them."""
-        return StructType([StructField(item.name, item.data_type) for item in self.columns])
+        """The columns as Spark reads them from Parquet, where even nested fields may be null."""
+        return StructType([StructField(item.name, item.data_type) for item in self.columns]).toNullable()
 
     def with_audit_columns(self) -> Self:
         """This table with the audit columns once, at the end."""

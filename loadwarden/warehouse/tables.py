@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 Partition = tuple[str, ...]
 
 _VERSION_FOLDER = re.compile(r"(?P<version>v[0-9a-f]+)(?:-(?P<label>[\w.-]+))?", re.ASCII)
-_NEVER_LOADED = "never-loaded"
+_NEVER_LOADED = "as-created"
 
 
 @dataclasses.dataclass(frozen=True)
