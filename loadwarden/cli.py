@@ -10,6 +10,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from loadwarden.defaults import CLOCK
 from loadwarden.session import build_session
 from loadwarden.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's own arguments."""
+    """One command per job, with an option for each of the job's own arguments. Clocks default to now."""
     parser = argparse.ArgumentParser(prog="loadwarden", description="Load, check and monitor a data warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -51,7 +52,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--warehouse-name", default="dw", help="the prefix of its databases (default: dw)")
         return
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    default = datetime.now() if parameter.default is CLOCK else parameter.default
+    command.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -50,8 +50,11 @@ def qualified_name(*parts: Column | str) -> Column:
 
 
 def first_quoted_name(text: Column | str) -> Column:
-    """The dotted name that starts at a text's first bracket; empty text if its first part never closes."""
-    return F.regexp_extract(text, rf"\A[^\[]*+({_QUOTED_PART}(?:\.{_QUOTED_PART})*+)", 1)
+    """The dotted name that starts at a text's first bracket, as an array: empty if its first part never closes.
+
+    Exploding it filters and extracts in a single pass over the text.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"\A[^\[]*+({_QUOTED_PART}(?:\.{_QUOTED_PART})*+)"), 1)
 
 
 def name_parts(quoted_name: Column | str) -> Column:

@@ -29,7 +29,10 @@ def wall_clock(moment: datetime) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact number of microseconds from ``start`` to ``end``."""
-    return ((_time(end) - _time(start)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    span = _time(end) - _time(start)
+    seconds = span.cast("long")
+    fraction = span - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
 
 
 def epoch_micros(time: Column | str) -> Column:

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from loadwarden.functions.logs import ERROR, INFORMATION, is_event
 from loadwarden.functions.names import first_quoted_name, name_parts
-from loadwarden.functions.text import trim_whitespace
+from loadwarden.functions.text import WHITESPACE, trim_whitespace
 from loadwarden.functions.times import epoch_micros, since_week_start
 from loadwarden.operators.joins import lookup
 from loadwarden.operators.ordered import Latest, Total, descending, with_preceding
 from loadwarden.scratch import materialize
 
-_LOAD_REPORT = r"\AWrote ([0-9]{1,18}) rows to ([^\r\n]+)\.\z"
+_LOAD_REPORT = rf"\A[{WHITESPACE}]*+Wrote ([0-9]{{1,18}} rows to [^\r\n]+)\.[{WHITESPACE}]*+\z"
 
 
 def named_tables(messages: DataFrame) -> DataFrame:
     """The plain parts of the first quoted name in each message that has one, counted from the right."""
     levels = {"server_name": -4, "database_name": -3, "schema_name": -2, "object_name": -1}
     return (
-        messages.select("event_message_id", first_quoted_name("message").alias("quoted"))
-        .where(F.col("quoted") != "")
+        messages.select("event_message_id", F.explode(first_quoted_name("message")).alias("quoted"))
         .withColumn("parts", name_parts("quoted"))
         .select(
             "event_message_id",
@@ -62,13 +61,15 @@ def rank_error_signatures(messages: DataFrame, now: datetime | None = None) -> D
 
 def load_reports(messages: DataFrame) -> DataFrame:
     """The messages that read ``Wrote <n> rows to <table>.``, with the table and the number."""
-    text = trim_whitespace("message")
-    return messages.where(is_event(INFORMATION) & text.rlike(_LOAD_REPORT)).select(
-        "event_message_id",
-        "operation_id",
-        "message_time",
-        F.lower(F.regexp_extract(text, _LOAD_REPORT, 2)).alias("table_name"),
-        F.regexp_extract(text, _LOAD_REPORT, 1).try_cast("long").alias("rows_written"),
+    # Exploding the match, rather than filtering on it, reads each message once.
+    report = F.explode(F.regexp_extract_all("message", F.lit(_LOAD_REPORT), 1))
+    number = F.substring_index("report", " ", 1)
+    table = F.substr("report", F.length(number) + len(" rows to ") + 1)
+    return (
+        messages.where(is_event(INFORMATION))
+        .select("event_message_id", "operation_id", "message_time", report.alias("report"))
+        .withColumns({"table_name": F.lower(table), "rows_written": number.cast("long")})
+        .drop("report")
     )
 
 

@@ -98,5 +98,5 @@ def type_violations(rows: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -
         )
         for name, item in conversions(rows, spec).items()
     ]
-    found = rows.select(*map(column, per), F.inline(F.array_compact(F.array(*findings))))
+    found = rows.select(*map(column, per), F.inline(F.array(*findings))).where(F.col("problem").isNotNull())
     return found.groupBy(*map(column, found.columns)).agg(F.count("*").alias("row_count"))

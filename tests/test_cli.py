@@ -17,6 +17,11 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert (options.now, options.execution_id, options.project_pattern) == (datetime(2024, 2, 1, 8), 7, "%")
 
 
+def test_the_clock_defaults_to_the_present():
+    before = datetime.now()
+    assert before <= build_parser().parse_args(["mirror_table", "in"]).load_time <= datetime.now()
+
+
 def test_a_job_writes_its_result(spark, odd_dir, tmp_path):
     main(["table_inventory", odd_dir, "--no-user-only", "--databases", "sys_core", "--output", str(tmp_path / "out")])
     assert set(pq.read_table(tmp_path / "out")["DbName"].to_pylist()) == {"sys_core"}

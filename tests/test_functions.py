@@ -54,7 +54,8 @@ def test_lists_lose_one_trailing_comma(spark, raw, cleaned, items):
 def test_unquoting_undoes_quoting(spark, cases):
     rows = spark.createDataFrame(cases, "a string, b string, c string, d string")
     message = F.concat(F.lit("in "), names.qualified_name(*rows.columns), F.lit(". See [other]"))
-    assert [parts for (parts,) in rows.select(names.name_parts(names.first_quoted_name(message))).collect()] == cases
+    found = rows.select(names.name_parts(names.first_quoted_name(message)[0]))
+    assert [parts for (parts,) in found.collect()] == cases
 
 
 @pytest.mark.parametrize(
@@ -102,6 +103,7 @@ def test_patterns_can_respect_case(spark):
         ("2024-01-28 23:59:00", "2024-01-29 00:01:00", 2, 0),
         ("1969-12-31 23:59:30", "1970-01-01 00:00:10", 1, 0),
         ("2024-03-10 01:30:00", "2024-03-10 02:30:00", 60, 0),
+        ("9999-12-31 23:59:59.999999", "0001-01-01 00:00:00", -5_258_964_959, -521_722),
     ],
 )
 def test_boundaries_are_counted_whatever_the_time_zone(spark, start, end, minutes, weeks):
