@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadwarden.functions.logs import ERROR, Status, has_status, is_event
 from loadwarden.functions.names import fold
 from loadwarden.functions.times import since_week_start
-from loadwarden.monitoring.status import EVERY, MASTER_PACKAGES, latest_runs, status_report
+from loadwarden.monitoring.status import EVERY, MASTER_PACKAGES, latest_runs, newest_first, status_report
 from loadwarden.operators.joins import lookup, matching
 from loadwarden.operators.ordered import descending, with_row_number
 from loadwarden.scratch import materialize, temporary_copy
@@ -49,9 +49,7 @@ def run_monitor(
     columns = ["exec_id", "package_name", "message_time", "message"]
     # Sorting reads its input twice, so the few errors are taken out of the large message log first.
     errors = materialize(errors_of(alerted, messages).select(*columns, "event_message_id"))
-    return MonitorResult(
-        report.orderBy(F.desc("exec_id")), errors.orderBy(F.desc("exec_id"), "event_message_id").select(columns)
-    )
+    return MonitorResult(newest_first(report), errors.orderBy(F.desc("exec_id"), "event_message_id").select(columns))
 
 
 def errors_of_failing_projects(

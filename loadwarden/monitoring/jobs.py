@@ -29,7 +29,8 @@ def package_status_report(
     execution_id: int | None = None,
 ) -> DataFrame:
     """Each master package's latest run and, unless that succeeded, its last success."""
-    return status.status_report(_runs(spark, data_dir), project_pattern, package_pattern, execution_id)
+    report = status.status_report(_runs(spark, data_dir), project_pattern, package_pattern, execution_id)
+    return status.newest_first(report)
 
 
 def package_status_by_pattern(

@@ -49,7 +49,7 @@ def status_report(
     package_pattern: str = MASTER_PACKAGES,
     execution_id: int | None = None,
 ) -> DataFrame:
-    """Each package's latest run, newest first. The ``ls_`` columns show the last success if it is older.
+    """Each package's latest run. The ``ls_`` columns show the last success if it is older.
 
     ``execution_id`` narrows the finished report, so the id of a superseded run gives no row.
     """
@@ -81,7 +81,12 @@ def _report(latest: DataFrame) -> DataFrame:
         _unless_succeeded("success.execution_id", F.lit(NO_SUCCESS_ID)).alias("ls_exec_id"),
         _unless_succeeded("success.start_time", wall_clock(NO_SUCCESS_TIME)).alias("ls_start_time"),
         _unless_succeeded("success.end_time", wall_clock(NO_SUCCESS_TIME)).alias("ls_end_time"),
-    ).orderBy(F.desc("exec_id"))
+    )
+
+
+def newest_first(report: DataFrame) -> DataFrame:
+    """A report in the order in which it is shown."""
+    return report.orderBy(F.desc("exec_id"))
 
 
 def daily_status(executions: DataFrame, first_day: date, last_day: date) -> DataFrame:
