@@ -21,15 +21,14 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     links = _anchor_links(edges, chains)
     starts = chains.where(F.col("sources") == 0).select("node", F.lit(0).alias("depth"))
 
-    def settle(known: DataFrame) -> DataFrame:
-        arriving = lookup(links, known.withColumnRenamed("node", "source"), "source")
+    def settle(fed: DataFrame) -> DataFrame:
+        arriving = lookup(links, starts.unionByName(fed).withColumnRenamed("node", "source"), "source")
         complete = F.count("depth") == F.count("*")
-        depths = arriving.groupBy(F.col("target").alias("node")).agg(
+        return arriving.groupBy(F.col("target").alias("node")).agg(
             F.when(complete, F.max(F.col("depth") + F.col("length"))).alias("depth")
         )
-        return starts.unionByName(depths)
 
-    anchors = iterate(starts, settle, _exhausted(F.col("depth").isNull()))
+    anchors = starts.unionByName(iterate(starts.limit(0), settle, _exhausted(F.col("depth").isNull())))
     return lookup(chains, anchors.withColumnRenamed("node", "anchor"), "anchor").select(
         "node", (F.col("depth") + F.col("below")).alias("hops")
     )
@@ -41,34 +40,35 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` gives distinct pairs of a ``node`` of the graph and an ``origin``. Nodes that share an
     origin are searched as one, giving the distance from the nearest of them.
     """
-    starts = materialize(starts)
+    starts = materialize(starts.select("node", "origin", F.lit(0).alias("hops")))
     chains = _chains(edges, starts)
     links = _anchor_links(edges, chains)
 
+    def onward(reached: DataFrame) -> DataFrame:
+        stepped = reached.withColumnRenamed("node", "source").join(links, "source")
+        return stepped.select(F.col("target").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
+
     def relax(reached: DataFrame) -> DataFrame:
-        onward = (
-            reached.where("improved")
-            .withColumnRenamed("node", "source")
-            .join(links, "source")
-            .select(F.col("target").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
-        )
         return (
             reached.select("node", "origin", "hops", F.col("hops").alias("before"))
-            .unionByName(onward, allowMissingColumns=True)
+            .unionByName(onward(reached.where("improved")), allowMissingColumns=True)
             .groupBy("node", "origin")
             .agg(F.min("hops").alias("hops"), (~F.min("hops").eqNullSafe(F.min("before"))).alias("improved"))
         )
 
-    anchors = iterate(
-        starts.select("node", "origin", F.lit(0).alias("hops"), F.lit(True).alias("improved")),
+    # The starts are most of the anchors and cannot improve, so the passes do not carry them along.
+    beyond = iterate(
+        onward(starts).distinct().withColumn("improved", F.lit(True)),
         relax,
         lambda reached: reached.where("improved").isEmpty(),
     )
-    return tiled_join(
-        chains.select("anchor", "node", "below"),
-        anchors.select(F.col("node").alias("anchor"), "origin", "hops"),
-        "anchor",
-    ).select("node", "origin", (F.col("hops") + F.col("below")).alias("hops"))
+    anchors = materialize(
+        starts.unionByName(beyond.drop("improved"))
+        .groupBy(F.col("node").alias("anchor"), "origin")
+        .agg(F.min("hops").alias("hops"))
+    )
+    members = tiled_join(chains.drop("sources"), anchors, "anchor")
+    return members.select("node", "origin", (F.col("hops") + F.col("below")).alias("hops"))
 
 
 def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
@@ -81,34 +81,51 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
         edges.select(F.col("target").alias("node"), "source")
         .unionByName(edges.select(F.col("source").alias("node")), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.count("source").alias("sources"), F.max("source").alias("parent"))
+        .agg(
+            F.count("source").alias("sources"),
+            F.max("source").alias("parent"),
+            F.bool_or(F.col("source").isNull()).alias("feeds"),
+        )
     )
     is_anchor = F.col("sources") != 1
     if pinned is not None:
         nodes = flag_matches(nodes, pinned, "node", "pinned")
         is_anchor |= F.col("pinned")
-
-    def jump(chains: DataFrame) -> DataFrame:
-        above = chains.select(F.col("node").alias("anchor"), F.struct("anchor", "below", "found").alias("up"))
-        moved = lookup(chains.where(~F.col("found")), above, "anchor").select(
-            "node", "sources", "up.anchor", (F.col("below") + F.col("up.below")).alias("below"), "up.found"
+    pointers = materialize(
+        nodes.select(
+            "node",
+            "sources",
+            "feeds",
+            F.when(is_anchor, F.col("node")).otherwise(F.col("parent")).alias("anchor"),
+            F.when(is_anchor, 0).otherwise(1).alias("below"),
+            is_anchor.alias("found"),
         )
-        return chains.where("found").unionByName(moved)
-
-    start = nodes.select(
-        "node",
-        "sources",
-        F.when(is_anchor, F.col("node")).otherwise(F.col("parent")).alias("anchor"),
-        F.when(is_anchor, 0).otherwise(1).alias("below"),
-        is_anchor.alias("found"),
     )
-    chains = iterate(start, jump, _exhausted(~F.col("found")))
-    return chains.select("node", "sources", F.when(F.col("found"), F.col("anchor")).alias("anchor"), "below")
+
+    # Most nodes begin or end a chain. Only those in between take part in the passes.
+    is_inner = F.col("feeds") & ~F.col("found")
+    inner = iterate(pointers.where(is_inner), lambda state: _jump(state, state), _exhausted(~F.col("found")))
+    chains = inner.unionByName(_jump(pointers.where(~is_inner), inner))
+    anchor = F.when(F.col("found"), F.col("anchor"))
+    return materialize(chains.select("node", "sources", anchor.alias("anchor"), "below"))
+
+
+def _jump(pointers: DataFrame, inner: DataFrame) -> DataFrame:
+    """Move each open pointer on to where the node it names points. One that names no inner node has arrived."""
+    above = inner.select(F.col("node").alias("anchor"), F.struct("anchor", "below", "found").alias("up"))
+    moved = lookup(pointers.where(~F.col("found")), above, "anchor").withColumns(
+        {
+            "anchor": F.coalesce("up.anchor", "anchor"),
+            "below": F.col("below") + F.zeroifnull("up.below"),
+            "found": F.coalesce("up.found", F.lit(True)),
+        }
+    )
+    return pointers.where("found").unionByName(moved.drop("up"))
 
 
 def _anchor_links(edges: DataFrame, chains: DataFrame) -> DataFrame:
     """The edges into anchors, each extended back to the anchor above its source, with their ``length``."""
-    anchors = chains.where(F.col("below") == 0).select(F.col("node").alias("target"))
+    anchors = chains.where((F.col("below") == 0) & (F.col("sources") > 0)).select(F.col("node").alias("target"))
     into_anchors = lookup(edges, anchors, "target", "left_semi")
     return materialize(
         lookup(into_anchors, chains.withColumnRenamed("node", "source"), "source")

@@ -66,10 +66,9 @@ def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], finished: Callable[[DataFrame], bool]
 ) -> DataFrame:
     """Apply ``step`` at least once and until ``finished``, keeping only the newest state on disk."""
-    state, folder = _store(start, start.sparkSession)
-    while True:
+    state, folder = _store(step(start), start.sparkSession)
+    while not finished(state):
         previous = folder
         state, folder = _store(step(state), start.sparkSession)
         previous.remove()
-        if finished(state):
-            return state
+    return state
