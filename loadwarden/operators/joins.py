@@ -14,7 +14,7 @@ TILE_ROWS = 1000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table that has one row per key. Null keys match each other.
+    """Join many rows to a table that has one row per key, or a few. Null keys match each other.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
     after it relies on that partitioning. Joining on the plain key columns breaks this whenever

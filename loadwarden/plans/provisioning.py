@@ -1,6 +1,6 @@
 """The tables, keys and loaders that requests need, and which of them are still to be made."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwarden.catalog.dictionary import columns_of_known_type, is_required
@@ -8,6 +8,7 @@ from loadwarden.catalog.snapshot import OBJECT_ID, PRIMARY_KEY, PROCEDURE, TABLE
 from loadwarden.functions.audit import LOAD_KEY, LOAD_TIME, names_audit_column
 from loadwarden.functions.names import STAGE_SCHEMA, key_name, loader_name
 from loadwarden.operators.joins import flag_matches, lacking, lookup, matching
+from loadwarden.operators.ordered import with_row_number
 from loadwarden.plans.requests import LOAD, MIRROR, each_once, named_source, requested_key, requested_stage
 from loadwarden.scratch import materialize
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
@@ -138,26 +139,28 @@ def mirror_requests(
 def mirror_columns(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """The columns of each requested mirror's stage and target: the source's, then the audit columns."""
     found = lookup(_mirrors(requests), snapshot.resolve(TABLE, VIEW), "address", "inner")
-    mirrors = materialize(found.select("request_id", "force_nullability", *OBJECT_ID))
-    columns = columns_of_known_type(snapshot, mirrors.select(OBJECT_ID).distinct())
-    business = mirrors.join(columns.where(~names_audit_column("ColumnName")), OBJECT_ID).select(
-        "request_id",
-        F.lit(False).alias("is_audit"),
-        "column_id",
-        F.col("ColumnName").alias("column_name"),
-        "type_name",
-        "key_ordinal",
-        is_required(F.coalesce("force_nullability", F.lit(True))).alias("required"),
+    mirrors = materialize(found.select("request_id", "force_nullability", F.struct(*OBJECT_ID).alias("source")))
+    columns = _numbered_columns(snapshot, mirrors.select("source", "source.*").distinct())
+    required = is_required(F.coalesce("force_nullability", F.lit(True))).alias("required")
+    return lookup(mirrors, columns, "source", "inner").select(
+        "request_id", F.col("column_no").cast("int"), "column_name", "type_name", "key_ordinal", required
+    )
+
+
+def _numbered_columns(snapshot: CatalogSnapshot, sources: DataFrame) -> DataFrame:
+    """Each source's business and audit columns, numbered once however many requests name it."""
+    business = (
+        columns_of_known_type(snapshot, sources)
+        .withColumns({"column_name": F.col("ColumnName"), "is_audit": F.lit(False)})
+        .where(~names_audit_column("column_name"))
     )
     audit_types = F.map_from_arrays(F.lit(list(_AUDIT_TYPES)), F.lit(list(_AUDIT_TYPES.values())))
-    audit = mirrors.select(
-        "request_id",
+    audit = sources.select(
+        "source",
         F.lit(True).alias("is_audit"),
         F.posexplode(audit_types).alias("column_id", "column_name", "type_name"),
-        F.lit(False).alias("required"),
-    )
-    # This window holds the columns of one table.
-    number = F.row_number().over(Window.partitionBy("request_id").orderBy("is_audit", "column_id"))
-    return business.unionByName(audit, allowMissingColumns=True).select(
-        "request_id", number.alias("column_no"), "column_name", "type_name", "key_ordinal", "required"
+        F.lit(None).alias("key_ordinal"),
+        F.lit(True).alias("is_nullable"),
     )
+    columns = materialize(business.select(audit.columns).union(audit))
+    return with_row_number(columns, ["source"], ["is_audit", "column_id"], "column_no")

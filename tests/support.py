@@ -24,6 +24,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+SPARK_TYPE_NAMES = {"BLOB": "binary", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
 
 
 def data_folder(scale: str) -> str:
@@ -57,14 +58,16 @@ def sql_file(job) -> Path:
     return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The result's columns, with their types as Spark names them, and its rows."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def bag(rows) -> Counter:
@@ -87,7 +90,7 @@ def assert_matches_sql(job, result, data_dir: str) -> int:
     sql = sql_file(job).read_text(encoding="utf-8")
     columns, expected = run_sql(sql, data_dir)
     actual = list(map(tuple, result.collect()))
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(actual, expected)
     if sql.splitlines()[-1].startswith("ORDER BY"):
         assert actual == expected

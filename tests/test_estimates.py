@@ -108,6 +108,17 @@ def test_a_prediction_ignores_partitioning_and_all_that_was_unknown_at_the_start
     assert_same_rows(predictions(other_future), predictions(runs))
 
 
+def test_a_run_logged_as_ending_before_its_start_does_not_see_its_own_outcome(spark, sample_dir):
+    times = {"start_time": datetime(2024, 1, 25), "end_time": datetime(2024, 1, 10)}
+    twins = [
+        {"execution_id": -status, "folder_name": "f", "project_name": "p", "package_name": name, "status": status}
+        for name, status in {"failing": 4, "succeeding": 7}.items()
+    ]
+    runs = read_table(spark, sample_dir, "executions").union(frame(spark, "executions", [run | times for run in twins]))
+    first, second = failure_risk(runs, TRAINING_CUTOFF).where("execution_id < 0").collect()
+    assert first.failure_probability == second.failure_probability
+
+
 @pytest.mark.parametrize("model", [failure_risk, expected_durations])
 def test_models_score_every_run_even_without_training_data(spark, odd_dir, model):
     scores = [row[-1] for row in model(read_table(spark, odd_dir, "executions"), datetime(1900, 1, 1)).collect()]
