@@ -6,9 +6,7 @@ passes that grows with the logarithm of their length. Only the much smaller grap
 walked step by step. No depth is too great: every loop runs until nothing changes.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwarden.operators.joins import flag_matches, lookup, tiled_join
@@ -28,7 +26,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             F.when(complete, F.max(F.col("depth") + F.col("length"))).alias("depth")
         )
 
-    anchors = starts.unionByName(iterate(starts.limit(0), settle, _exhausted(F.col("depth").isNull())))
+    anchors = starts.unionByName(iterate(starts.limit(0), settle, F.col("depth").isNull(), until_stuck=True))
     return lookup(chains, anchors.withColumnRenamed("node", "anchor"), "anchor").select(
         "node", (F.col("depth") + F.col("below")).alias("hops")
     )
@@ -57,11 +55,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
 
     # The starts are most of the anchors and cannot improve, so the passes do not carry them along.
-    beyond = iterate(
-        onward(starts).distinct().withColumn("improved", F.lit(True)),
-        relax,
-        lambda reached: reached.where("improved").isEmpty(),
-    )
+    beyond = iterate(onward(starts).distinct().withColumn("improved", F.lit(True)), relax, F.col("improved"))
     anchors = materialize(
         starts.unionByName(beyond.drop("improved"))
         .groupBy(F.col("node").alias("anchor"), "origin")
@@ -104,7 +98,7 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
 
     # Most nodes begin or end a chain. Only those in between take part in the passes.
     is_inner = F.col("feeds") & ~F.col("found")
-    inner = iterate(pointers.where(is_inner), lambda state: _jump(state, state), _exhausted(~F.col("found")))
+    inner = iterate(pointers.where(is_inner), lambda state: _jump(state, state), ~F.col("found"), until_stuck=True)
     chains = inner.unionByName(_jump(pointers.where(~is_inner), inner))
     anchor = F.when(F.col("found"), F.col("anchor"))
     return materialize(chains.select("node", "sources", anchor.alias("anchor"), "below"))
@@ -132,16 +126,3 @@ def _anchor_links(edges: DataFrame, chains: DataFrame) -> DataFrame:
         .select(F.col("anchor").alias("source"), "target", (F.col("below") + 1).alias("length"))
         .distinct()
     )
-
-
-def _exhausted(is_open: Column) -> Callable[[DataFrame], bool]:
-    """A stop rule: no row is open any more, or the last pass closed none."""
-    previous = None
-
-    def finished(state: DataFrame) -> bool:
-        nonlocal previous
-        remaining = state.where(is_open).count()
-        done, previous = remaining in (0, previous), remaining
-        return done
-
-    return finished

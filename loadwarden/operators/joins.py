@@ -16,18 +16,29 @@ TILE_ROWS = 1000
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table that has one row per key, or a few. Null keys match each other.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-    after it relies on that partitioning. Joining on the plain key columns breaks this whenever
-    ``per_key`` is an aggregate over them. Joining on one struct of them keeps the split possible.
+    The join is on a hash of the key first and on the key itself second. Sorting then compares one number
+    instead of long names. It also lets adaptive execution split a skewed key, which it does only if both
+    sides come straight from a shuffle and nothing afterwards relies on that partitioning. A join on the
+    plain columns breaks this whenever ``per_key`` is an aggregate over them.
     """
-    names = [keys] if isinstance(keys, str) else list(keys)
-    key = F.struct(*(column(name).alias(f"part_{place}") for place, name in enumerate(names)))
-    right = per_key.withColumn("_lookup_key", key).drop(*names)
-    return rows.withColumn("_lookup_key", key).join(right, "_lookup_key", how).drop("_lookup_key")
+    renamed = {name: f"_lookup_{place}" for place, name in enumerate(_listed(keys))}
+    ours, theirs = list(map(column, renamed)), list(map(F.col, renamed.values()))
+    types, their_types = rows.schema.toNullable(), per_key.schema.toNullable()
+    # Equal values of different types have different hashes.
+    hashed = (
+        part if types[name].dataType == their_types[name].dataType else part.try_cast(types[name].dataType)
+        for name, part in zip(renamed, theirs)
+    )
+    same_key = [F.xxhash64(*ours) == F.xxhash64(*hashed), *(our.eqNullSafe(their) for our, their in zip(ours, theirs))]
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _listed(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
 
 
 def _distinct_keys(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    return rows.select(*map(column, [keys] if isinstance(keys, str) else keys)).distinct()
+    return rows.select(*map(column, _listed(keys))).distinct()
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: str | Sequence[str]) -> DataFrame:

@@ -80,10 +80,10 @@ def with_preceding(
     if not cuts:
         return _windowed(rows, group, numbers, measures)
 
-    position = F.array(group_hash, *numbers)
     is_cut = group_hash.isin(sorted({cut[0] for cut in cuts}))
-    piece = [*group, "_piece"]
-    pieces = rows.withColumn("_piece", F.when(is_cut, _cuts_up_to(position, cuts)).otherwise(0))
+    position = F.col("_position")
+    piece = ["_piece", *group]
+    pieces = _with_piece(rows.withColumn("_position", F.when(is_cut, F.array(group_hash, *numbers))), position, cuts)
     summaries = (
         pieces.where(is_cut)
         .groupBy(*piece)
@@ -98,7 +98,7 @@ def with_preceding(
         .withColumns(
             {name: measure.combine(F.col(f"_earlier_{name}"), F.col(name)) for name, measure in measures.items()}
         )
-        .drop("_piece", *carried)
+        .drop("_position", "_piece", *carried)
     )
 
 
@@ -112,7 +112,9 @@ def with_row_number(
 def _windowed(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], measures: dict[str, Total | Latest]
 ) -> DataFrame:
-    preceding = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # With a hash in front, sorting tells most groups apart by one number instead of by their names.
+    partition = [F.xxhash64(*group), *group] if group else []
+    preceding = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: measure.over(preceding) for name, measure in measures.items()})
 
 
@@ -139,12 +141,14 @@ def _cut_points(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int,
     ]
 
 
-def _cuts_up_to(position: Column, cuts: Sequence[tuple[int, ...]]) -> Column:
-    """How many of the ascending ``cuts`` lie at or before ``position``, found by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step - 1) <= position, found + step).otherwise(found),
-    )
+def _with_piece(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Add ``_piece``: how many of the ascending ``cuts`` lie at or before ``position``; 0 if that is null.
+
+    A binary search finds one bit per projection, which Spark compiles, unlike a loop over an array.
+    """
+    rows, piece = rows.withColumn("_piece", F.lit(0)), F.col("_piece")
+    for power in reversed(range(len(cuts).bit_length())):
+        step = 1 << power
+        middles = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), "array<array<bigint>>")
+        rows = rows.withColumn("_piece", 2 * piece + F.when(position >= F.get(middles, piece), 1).otherwise(0))
+    return rows

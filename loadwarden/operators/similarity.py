@@ -26,7 +26,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    ordered = materialize(_rarest_first(sets))
+    contents = materialize(sets.select("set_id", "items"))
+    ordered = materialize(_rarest_first(contents, ratio))
 
     size = F.col("size")
     shared_if_smaller = _times_rounded_up(size, 2 * ratio / (1 + ratio))
@@ -48,7 +49,6 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         .distinct()
     )
 
-    contents = ordered.select("set_id", "items")
     candidates = lookup(candidates, contents.toDF("set_a", "items_a"), "set_a")
     candidates = lookup(candidates, contents.toDF("set_b", "items_b"), "set_b")
     in_both = F.size(F.array_intersect("items_a", "items_b")).cast("long")
@@ -62,13 +62,19 @@ def _times_rounded_up(size: Column, ratio: Fraction) -> Column:
     return F.ceil(size.cast("long") * ratio.numerator / ratio.denominator).cast("int")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    items = sets.select("set_id", F.explode("items").alias("item"))
+def _rarest_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set's ``size`` and, as ``items``, the hashes of as many of its rarest items as a signature can use.
+
+    Items with equal hashes only add candidates, so they cannot cost a match.
+    """
+    items = sets.select("set_id", F.explode("items").alias("item")).withColumn("item", F.xxhash64("item"))
+    repeated = items.groupBy("item").count().where(F.col("count") > 1)
+    size = F.size("items")
     return (
-        lookup(items, items.groupBy("item").count(), "item")
+        lookup(items, repeated, "item")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
-        .withColumn("size", F.size("items"))
+        .withColumns({"size": size, "items": F.slice("items", 1, size - _times_rounded_up(size, ratio) + 2)})
     )
 
 
@@ -81,7 +87,7 @@ def _signatures(ordered: DataFrame, shared: Column, pairs: Column, singles: Colu
             front, lambda item, place: F.transform(F.slice(front, 1, place), lambda rarer: F.xxhash64(rarer, item))
         )
     )
-    of_singles = F.transform(F.slice("items", 1, reach), lambda item: F.xxhash64(item))
+    of_singles = F.slice("items", 1, reach)
     none = F.array().cast("array<bigint>")
     signatures = F.concat(F.when(pairs, of_pairs).otherwise(none), F.when(singles, of_singles).otherwise(none))
     return ordered.select(F.explode(signatures), F.struct("size", "set_id"))

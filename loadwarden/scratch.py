@@ -8,7 +8,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loadwarden.folders import NewFolder, unique_token
 
@@ -63,12 +64,20 @@ def temporary_copy(
 
 
 def iterate(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], finished: Callable[[DataFrame], bool]
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_open: Column, until_stuck: bool = False
 ) -> DataFrame:
-    """Apply ``step`` at least once and until ``finished``, keeping only the newest state on disk."""
-    state, folder = _store(step(start), start.sparkSession)
-    while not finished(state):
-        previous = folder
-        state, folder = _store(step(state), start.sparkSession)
-        previous.remove()
-    return state
+    """Apply ``step`` at least once and until no row ``is_open``, keeping only the newest state on disk.
+
+    With ``until_stuck``, a pass that leaves as many rows open as the one before also ends the loop. Open
+    rows are counted while a state is written, so the test costs no job of its own.
+    """
+    state, previous_folder, previously_open = start, None, None
+    while True:
+        written = Observation()
+        state, folder = _store(step(state).observe(written, F.count_if(is_open).alias("open")), start.sparkSession)
+        if previous_folder:
+            previous_folder.remove()
+        still_open = written.get["open"]
+        if not still_open or (until_stuck and still_open == previously_open):
+            return state
+        previous_folder, previously_open = folder, still_open
