@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loadwarden.catalog.snapshot import OBJECT_ID, TABLE, VIEW, CatalogSnapshot
 from loadwarden.functions.audit import AUDIT_COLUMNS, names_audit_column
-from loadwarden.functions.datatypes import declared_type, max_chars, spark_type
+from loadwarden.functions.datatypes import declared_type, max_chars, nullability, sized_type, spark_type
 from loadwarden.functions.names import is_named
+from loadwarden.sources import summary_table
 from loadwarden.warehouse import Warehouse
 
 # The dictionary's headings for the catalog's columns.
@@ -67,33 +68,39 @@ def _named(rows: DataFrame, name_column: str, wanted: str | None) -> DataFrame:
 def column_lists(snapshot: CatalogSnapshot) -> DataFrame:
     """Per table or view, its definitions and its key, other and load columns as comma-separated lists.
 
-    A list is as long as its table is wide, which the source system limits.
+    A list is as long as its table is wide, which the source system limits. Columns are folded before
+    anything is joined to them, so they are shuffled once and the joins see one row per table.
     """
-    entry = F.struct(
-        "column_id",
-        F.col("ColumnName").alias("name"),
-        F.concat_ws(" ", "ColumnName", declared_type(is_required(True))).alias("definition"),
-        "key_ordinal",
+    entry = F.struct("column_id", F.col("ColumnName").alias("name"), sized_type().alias("type"))
+    tables = (
+        snapshot.typed_columns()
+        .where(F.col("type_name").isNotNull())
+        .groupBy(*OBJECT_ID)
+        .agg(F.sort_array(F.collect_list(entry)).alias("columns"))
+        .join(snapshot.objects(TABLE, VIEW), OBJECT_ID, "left_semi")
+        .join(snapshot.primary_keys(), OBJECT_ID, "left")
     )
+
+    def ordinal(item: Column) -> Column:
+        return F.try_element_at("ordinals", item["column_id"])
+
+    def definition(item: Column) -> Column:
+        return F.concat_ws(" ", item["name"], item["type"], nullability(ordinal(item).isNotNull()))
+
     columns = F.col("columns")
     key = F.transform(
-        F.filter(columns, lambda item: item["key_ordinal"].isNotNull()),
-        lambda item: F.struct(item["key_ordinal"], item.alias("item")),
+        F.filter(columns, lambda item: ordinal(item).isNotNull()),
+        lambda item: F.struct(ordinal(item), item.alias("item")),
     )
     lists = {
-        "definitions": columns["definition"],
+        "definitions": F.transform(columns, definition),
         "key_columns": F.sort_array(key)["item"]["name"],
-        "other_columns": F.filter(columns, lambda item: item["key_ordinal"].isNull())["name"],
+        "other_columns": F.filter(columns, lambda item: ordinal(item).isNull())["name"],
         "load_columns": F.concat(
             F.filter(columns["name"], lambda name: ~names_audit_column(name)), F.lit(list(AUDIT_COLUMNS))
         ),
     }
-    return (
-        columns_of_known_type(snapshot, snapshot.objects(TABLE, VIEW))
-        .groupBy(*OBJECT_ID)
-        .agg(F.sort_array(F.collect_list(entry)).alias("columns"))
-        .select(*OBJECT_ID, *(F.array_join(items, ",").alias(heading) for heading, items in lists.items()))
-    )
+    return tables.select(*OBJECT_ID, *(F.array_join(items, ",").alias(heading) for heading, items in lists.items()))
 
 
 def type_mapping(snapshot: CatalogSnapshot) -> DataFrame:
@@ -117,7 +124,8 @@ def warehouse_columns(warehouse: Warehouse) -> DataFrame:
         for table in warehouse.tables()
         for number, item in enumerate(table.spec.columns, 1)
     ]
-    return warehouse.spark.createDataFrame(
+    return summary_table(
+        warehouse.spark,
         rows,
         "schema_name string, table_name string, column_no int, column_name string, key_ordinal int, "
         "required boolean",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.functions.names import fold
-from loadwarden.operators.joins import lookup, matching
+from loadwarden.operators.joins import flag_matches, lookup, matching
 from loadwarden.sources import read_table
 
 # The catalog's codes for kinds of objects.
@@ -97,8 +97,11 @@ class CatalogSnapshot:
 
     def typed_columns(self) -> DataFrame:
         """All columns with their ``type_name``, which is null if the type is unknown."""
+        return self._with_type_names(self.columns())
+
+    def _with_type_names(self, columns: DataFrame) -> DataFrame:
         types = self.table("cat_types").withColumnRenamed("name", "type_name")
-        return self.columns().join(types, ["database_id", "user_type_id"], "left")
+        return columns.join(types, ["database_id", "user_type_id"], "left")
 
     def columns_at(self, addresses: DataFrame) -> DataFrame:
         """The typed columns of the tables and views in a one-column table of addresses.
@@ -110,9 +113,25 @@ class CatalogSnapshot:
         return columns.withColumn("column_name", fold("ColumnName"))
 
     def primary_indexes(self) -> DataFrame:
-        """The ``index_id`` of each keyed object's primary index; the lowest if it has several."""
-        primary = self.table("cat_indexes").where("is_primary_key")
-        return primary.groupBy(*OBJECT_ID).agg(F.min("index_id").alias("index_id"))
+        """The indexes that are a primary key. An object may have several."""
+        return self.table("cat_indexes").where("is_primary_key")
+
+    def primary_keys(self) -> DataFrame:
+        """Each keyed object with the map ``ordinals`` from column id to place in its lowest primary index.
+
+        The source system limits the columns of an index, so the map is small.
+        """
+        entries = F.filter(
+            "entries", lambda entry: (entry["index_id"] == F.col("lowest")) & entry["pair"]["column_id"].isNotNull()
+        )
+        entry = F.struct("index_id", F.struct("column_id", "key_ordinal").alias("pair"))
+        return (
+            self.primary_indexes()
+            .join(self.table("cat_index_columns"), [*OBJECT_ID, "index_id"], "left")
+            .groupBy(*OBJECT_ID)
+            .agg(F.min("index_id").alias("lowest"), F.collect_list(entry).alias("entries"))
+            .select(*OBJECT_ID, F.map_from_entries(entries["pair"]).alias("ordinals"))
+        )
 
     def columns_of(self, objects: DataFrame) -> DataFrame:
         """Join distinct objects to their typed columns, each with its ``key_ordinal`` in the primary index.
@@ -120,16 +139,10 @@ class CatalogSnapshot:
         The keys are attached to the objects first, so the columns, by far the largest table, are
         shuffled only once.
         """
-        keys = (
-            self.table("cat_index_columns")
-            .join(self.primary_indexes(), [*OBJECT_ID, "index_id"])
-            .groupBy(*OBJECT_ID)
-            .agg(F.map_from_entries(F.collect_list(F.struct("column_id", "key_ordinal"))).alias("ordinals"))
-        )
-        columns = lookup(self.typed_columns(), objects.join(keys, OBJECT_ID, "left"), OBJECT_ID, "inner")
-        return columns.withColumn("key_ordinal", F.try_element_at("ordinals", "column_id")).drop("ordinals")
+        columns = lookup(self.columns(), objects.join(self.primary_keys(), OBJECT_ID, "left"), OBJECT_ID, "inner")
+        keyed = columns.withColumn("key_ordinal", F.try_element_at("ordinals", "column_id")).drop("ordinals")
+        return self._with_type_names(keyed)
 
     def with_key_flag(self, objects: DataFrame) -> DataFrame:
         """Add ``has_key``: whether the object has a primary index."""
-        keyed = lookup(objects, self.primary_indexes(), OBJECT_ID)
-        return keyed.withColumn("has_key", F.col("index_id").isNotNull()).drop("index_id")
+        return flag_matches(objects, self.primary_indexes(), OBJECT_ID, "has_key")

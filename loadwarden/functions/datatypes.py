@@ -46,15 +46,24 @@ def max_chars() -> Column:
     return F.when(_is_type(*ONE_BYTE_TEXT), length).when(_is_type(*TWO_BYTE_TEXT), (length / 2).cast("int"))
 
 
-def declared_type(required: Column) -> Column:
-    """The type as a table definition spells it, such as ``nvarchar(50) NOT NULL``."""
+def sized_type() -> Column:
+    """The type with its size, if it has one, such as ``nvarchar(50)``."""
     size = (
         F.when(_is_type(*ONE_BYTE_TEXT, *TWO_BYTE_TEXT), F.coalesce(max_chars().cast("string"), F.lit("MAX")))
         .when(_is_type(*EXACT_NUMBERS), _digits())
         .when(_is_type("datetime2"), F.col("scale").cast("string"))
     )
-    nullability = F.when(required, " NOT NULL").otherwise(" NULL")
-    return F.concat_ws("", "type_name", F.concat(F.lit("("), size, F.lit(")")), nullability)
+    return F.concat_ws("", "type_name", F.concat(F.lit("("), size, F.lit(")")))
+
+
+def nullability(required: Column) -> Column:
+    """How a table definition says whether a column takes nulls."""
+    return F.when(required, "NOT NULL").otherwise("NULL")
+
+
+def declared_type(required: Column) -> Column:
+    """The type as a table definition spells it, such as ``nvarchar(50) NOT NULL``."""
+    return F.concat_ws(" ", sized_type(), nullability(required))
 
 
 def spark_type() -> Column:

@@ -21,7 +21,7 @@ from loadwarden.loading.quarantine import load_with_quarantine
 from loadwarden.operators.joins import union_sources
 from loadwarden.operators.layout import with_file_positions
 from loadwarden.quality.conversion import BAD_COLUMNS, conform
-from loadwarden.sources import read_table
+from loadwarden.sources import read_table, summary_table
 from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, Warehouse
 
 BATCH_KEYS = {
@@ -102,7 +102,8 @@ def mirror_many_tables(
         )
         for source, source_rows, error in mirrors.mirror_many(warehouse, sources, load_time)
     ]
-    return spark.createDataFrame(
+    return summary_table(
+        spark,
         report,
         "source_name string, stage_name string, source_rows bigint, outcome string, stage_rows bigint, "
         "target_rows bigint",
@@ -180,7 +181,7 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         report.append((call_no, "created" if created else "exists", ",".join(stored.columns), stored.count()))
         if call_no == 1:
             full_loads.full_load(warehouse, table, ledger)
-    return spark.createDataFrame(report, "call_no int, outcome string, column_names string, row_count bigint")
+    return summary_table(spark, report, "call_no int, outcome string, column_names string, row_count bigint")
 
 
 def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +220,8 @@ def full_reload_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehous
         )
         for day, inspection, committed in extracts.reload_extracts(warehouse, table, _extracts(spark, data_dir))
     ]
-    return spark.createDataFrame(
+    return summary_table(
+        spark,
         report,
         "extract_date date, source_rows bigint, bad_key_rows bigint, null_holder_rows bigint, outcome string, "
         "live_extract_date date, target_rows bigint",

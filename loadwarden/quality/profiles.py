@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadwarden.functions.names import column
 from loadwarden.functions.text import trim_whitespace
 from loadwarden.quality.constraints import any_null
+from loadwarden.sources import summary_table
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per column.
 SKETCH_BITS = 14
@@ -79,8 +80,10 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str], max_width: int = 2)
         )
         for candidate in candidates
     ]
-    return rows.sparkSession.createDataFrame(
-        verdicts, "key_columns string, null_rows bigint, surplus_rows bigint, is_key boolean, is_minimal boolean"
+    return summary_table(
+        rows.sparkSession,
+        verdicts,
+        "key_columns string, null_rows bigint, surplus_rows bigint, is_key boolean, is_minimal boolean",
     )
 
 

@@ -2,5 +2,6 @@
 
 from loadwarden.sources.files import read_table, stream_table
 from loadwarden.sources.remote import RemoteDatabase
+from loadwarden.sources.summaries import summary_table
 
-__all__ = ["RemoteDatabase", "read_table", "stream_table"]
+__all__ = ["RemoteDatabase", "read_table", "stream_table", "summary_table"]
