@@ -1,11 +1,11 @@
 """The two audit columns that tell when a row was loaded."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.functions.names import fold, fold_argument
+from loadwarden.functions.names import column, fold, fold_argument
 from loadwarden.functions.times import wall_clock
 
 # The audit columns, in the order in which they end every mirrored table.
@@ -16,9 +16,9 @@ AUDIT_COLUMNS = (LOAD_TIME, LOAD_KEY)
 _FOLDED = [fold_argument(name) for name in AUDIT_COLUMNS]
 
 
-def date_key(day: date) -> Column:
-    """A date as the number yyyyMMdd."""
-    return F.lit(day.year * 10_000 + day.month * 100 + day.day).cast("long")
+def date_key(day: Column) -> Column:
+    """A date, or the date of a time, as the number yyyyMMdd."""
+    return (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("long")
 
 
 def names_audit_column(name: Column | str) -> Column:
@@ -39,4 +39,13 @@ def drop_audit_columns(rows: DataFrame) -> DataFrame:
 def stamp_audit_columns(rows: DataFrame, load_time: datetime) -> DataFrame:
     """End the rows with the load time, cut to milliseconds, and its date key, replacing older stamps."""
     cut = load_time.replace(microsecond=load_time.microsecond // 1000 * 1000)
-    return drop_audit_columns(rows).withColumns({LOAD_TIME: wall_clock(cut), LOAD_KEY: date_key(cut)})
+    return _stamped(rows, wall_clock(cut))
+
+
+def stamp_with_date(rows: DataFrame, date_column: str) -> DataFrame:
+    """``stamp_audit_columns`` with midnight of each row's own date as the load time."""
+    return _stamped(rows, column(date_column).cast("timestamp_ntz"))
+
+
+def _stamped(rows: DataFrame, load_time: Column) -> DataFrame:
+    return drop_audit_columns(rows).withColumns({LOAD_TIME: load_time, LOAD_KEY: date_key(load_time)})

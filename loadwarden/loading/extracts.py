@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from loadwarden.errors import DefinitionError, RowsRejected
-from loadwarden.functions.audit import LOAD_KEY, date_key, stamp_audit_columns
+from loadwarden.functions.audit import LOAD_KEY, date_key, stamp_with_date
 from loadwarden.functions.names import column
-from loadwarden.functions.times import midnight
 from loadwarden.loading.full_loads import full_load
 from loadwarden.operators.joins import lookup
 from loadwarden.quality.constraints import any_null
-from loadwarden.quality.inspection import Inspection
+from loadwarden.quality.inspection import Inspection, inspect_each
 from loadwarden.scratch import temporary_copy
 from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, Warehouse
 
@@ -35,26 +34,27 @@ class Attempt(NamedTuple):
     committed: bool
 
 
-def _by_date(landed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    for (day,) in sorted(landed.select(EXTRACT_DATE).distinct().collect()):
-        yield day, landed.where(F.col(EXTRACT_DATE) == day)
-
-
 def reload_extracts(warehouse: Warehouse, table: TableName, extracts: DataFrame) -> Iterator[Attempt]:
     """Try a full load from each extract in date order, yielding after every attempt.
 
     Rows are stamped with midnight of their extract's date. A rejected extract changes nothing and the
-    next one is tried. The extracts are first split by date, so each attempt reads only its own rows.
+    next one is tried. All extracts are inspected in one pass. Only the sound ones are then split by date,
+    so that each load reads just its own rows.
     """
-    with temporary_copy(extracts, partition_by=EXTRACT_DATE) as landed:
-        for day, rows in _by_date(landed):
+    day_column = F.col(EXTRACT_DATE)
+    inspections = inspect_each(stamp_with_date(extracts, EXTRACT_DATE), warehouse.describe(table).spec, EXTRACT_DATE)
+    sound = [day for day, inspection in inspections.items() if not inspection.problems]
+    with temporary_copy(extracts.where(day_column.isin(sound)), partition_by=EXTRACT_DATE) as landed:
+        stamped = stamp_with_date(landed, EXTRACT_DATE)
+        for day in sorted(inspections):
+            rows, inspection = stamped.where(day_column == day), inspections[day]
             try:
-                stamped = stamp_audit_columns(rows, midnight(day))
-                attempt = Attempt(day, full_load(warehouse, table, stamped, label=day.isoformat()), True)
+                full_load(warehouse, table, rows, inspection=inspection, label=day.isoformat())
             except RowsRejected as rejection:
                 log.warning("the extract of %s was rejected: %s", day, rejection)
-                attempt = Attempt(day, rejection.inspection, False)
-            yield attempt
+                yield Attempt(day, inspection, False)
+            else:
+                yield Attempt(day, inspection, True)
 
 
 def merge_extracts(
@@ -87,7 +87,8 @@ def merge_extracts(
     with temporary_copy(per_key, partition_by=EXTRACT_DATE) as landed:
         set_aside = landed.where("_set_aside").select(*map(column, dated_key))
         warehouse.replace_partitions(quarantine, lookup(extracts, set_aside, dated_key, "left_semi"))
-        for day, rows in _by_date(landed):
+        for (day,) in sorted(landed.select(EXTRACT_DATE).distinct().collect()):
+            rows = landed.where(F.col(EXTRACT_DATE) == day)
             merged = _merged(warehouse.read(table), rows, list(source.key), values, day)
             warehouse.replace(table, merged, label=day.isoformat())
 
@@ -101,7 +102,7 @@ def _merged(target: DataFrame, extract: DataFrame, key: list[str], values: list[
     old = F.col("_before")
     changed = F.struct(
         content.alias("content"),
-        F.coalesce(old[LOAD_KEY], date_key(day)).alias(LOAD_KEY),
+        F.coalesce(old[LOAD_KEY], date_key(F.lit(day))).alias(LOAD_KEY),
         F.lit(day).alias(CHANGED_ON),
     )
     after = F.when(F.col("_set_aside") | old["content"].eqNullSafe(content), old).otherwise(changed)

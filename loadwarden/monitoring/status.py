@@ -98,10 +98,11 @@ def daily_status(executions: DataFrame, first_day: date, last_day: date) -> Data
     if first_day > last_day:
         raise ValueError("the first day lies after the last")
     started = F.col("start_time").cast("date")
+    latest = F.struct(F.max("execution_id").alias("execution_id"), F.max_by("status", "execution_id").alias("status"))
     per_day = (
         executions.where(started <= last_day)
         .groupBy(package(), F.greatest(started, F.lit(first_day)).alias("day"))
-        .agg(F.max(F.struct("execution_id", "status")).alias("run"), F.max(success_id()).alias("success"))
+        .agg(latest.alias("run"), F.max(success_id()).alias("success"))
     )
     days = Window.partitionBy("package").orderBy("day")
     return (

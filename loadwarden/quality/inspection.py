@@ -1,6 +1,6 @@
 """The check that every load must pass: all of a table's rules in one aggregation."""
 
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,29 +44,42 @@ def inspect_rows(rows: DataFrame, spec: TableSpec) -> Inspection:
     Counts are added up per key before the shuffle, so a key that is null or repeated in a large share
     of the rows costs no more than any other.
     """
+    return _inspections(rows, spec, per=[])[()]
+
+
+def inspect_each(rows: DataFrame, spec: TableSpec, per: str) -> dict[Hashable, Inspection]:
+    """``inspect_rows`` for each of several loads, told apart by the column ``per``, in one aggregation."""
+    return {load: inspection for (load,), inspection in _inspections(rows, spec, [per]).items()}
+
+
+def _inspections(rows: DataFrame, spec: TableSpec, per: Sequence[str]) -> dict[tuple, Inspection]:
     columns = conversions(rows, spec)
     required = [name for name, item in columns.items() if item.spec.required]
     fallible = [name for name, item in columns.items() if item.can_fail]
     faults = {f"null {name}": columns[name].raw.isNull() for name in required}
     faults |= {f"unfit {name}": columns[name].unfit for name in fallible}
+    load = {f"load {name}": column(name) for name in per}
     key = {f"key {name}": _comparable(columns[name], spec) for name in spec.key}
 
-    per_key = rows.groupBy(*(value.alias(label) for label, value in key.items())).agg(
+    per_key = rows.groupBy(*(value.alias(label) for label, value in (load | key).items())).agg(
         *_control_totals(columns, spec), *(F.count_if(fault).alias(label) for label, fault in faults.items())
     )
     is_bad_key = ((F.col("rows") > 1) | any_null(map(column, key))) if key else F.lit(False)
-    totals = per_key.agg(
+    per_load = per_key.groupBy(*map(column, load)).agg(
         *(F.zeroifnull(F.sum(column(label))).alias(label) for label in ("rows", *faults)),
         F.zeroifnull(F.bit_xor("checksum")).alias("checksum"),
         F.zeroifnull(F.sum(F.when(is_bad_key, F.col("rows")))).alias("bad_key_rows"),
-    ).first()
-    return Inspection(
-        totals["rows"],
-        totals["checksum"],
-        totals["bad_key_rows"],
-        nulls={name: totals[f"null {name}"] for name in required},
-        unfit={name: totals[f"unfit {name}"] for name in fallible},
     )
+    return {
+        tuple(totals[label] for label in load): Inspection(
+            totals["rows"],
+            totals["checksum"],
+            totals["bad_key_rows"],
+            nulls={name: totals[f"null {name}"] for name in required},
+            unfit={name: totals[f"unfit {name}"] for name in fallible},
+        )
+        for totals in per_load.collect()
+    }
 
 
 def agrees_with(inspection: Inspection, written: DataFrame, spec: TableSpec) -> bool:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwarden.errors import RowsRejected
-from loadwarden.functions.audit import stamp_audit_columns
-from loadwarden.functions.times import midnight
+from loadwarden.functions.audit import stamp_with_date
 from loadwarden.loading.extracts import EXTRACT_DATE
 from loadwarden.loading.full_loads import full_load
 from loadwarden.streaming.sinks import BATCH_ID, writer_for
@@ -55,7 +54,7 @@ def _load_newest_sound(warehouse: Warehouse, target: TableName, rejected: set[da
             return
         rows = warehouse.read(target.stage).where(F.col(EXTRACT_DATE) == day)
         try:
-            full_load(warehouse, target, stamp_audit_columns(rows, midnight(day)), label=label)
+            full_load(warehouse, target, stamp_with_date(rows, EXTRACT_DATE), label=label)
             return
         except RowsRejected as rejection:
             log.warning("the extract of %s was rejected: %s", day, rejection)

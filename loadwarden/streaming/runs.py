@@ -27,11 +27,12 @@ def maintain_package_status(
     status = (
         executions.groupBy(package())
         .agg(
-            F.max(F.struct(F.col("execution_id").alias("exec_id"), "status", "end_time")).alias("latest"),
+            F.max("execution_id").alias("exec_id"),
+            *(F.max_by(name, "execution_id").alias(name) for name in ("status", "end_time")),
             F.coalesce(F.max(success_id()), F.lit(NO_SUCCESS_ID)).alias("last_success_id"),
             F.count("*").alias("runs"),
         )
-        .select("package.*", "latest.*", "last_success_id", "runs")
+        .select("package.*", "exec_id", "status", "end_time", "last_success_id", "runs")
     )
     warehouse.ensure_table(table, TableSpec.of(status.schema, key=PACKAGE_COLUMNS))
     writer = writer_for(status, warehouse, table, every).outputMode("update")

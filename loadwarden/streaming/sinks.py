@@ -16,7 +16,12 @@ BATCH_ID = "batch_id"
 DAY = "day"
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, a commit uploads only its changes, and a join opens one store per task, not four.
+_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def writer_for(stream: DataFrame, warehouse: Warehouse, table: TableName, every: str | None) -> DataStreamWriter:
@@ -46,8 +51,8 @@ def state_settings(spark: SparkSession, partitions: int | None) -> AbstractConte
     ``partitions``, so by default there are no more than two per core. The first start fixes the number.
     """
     partitions = partitions or min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-    store = spark.conf.get(_STATE_STORE, _ON_DISK)
-    return temporary_settings(spark, {_STATE_STORE: store, "spark.sql.shuffle.partitions": str(partitions)})
+    store = {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK
+    return temporary_settings(spark, store | {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def upsert(warehouse: Warehouse, table: TableName, changes: DataFrame) -> None:
