@@ -2,9 +2,9 @@
 
 from datetime import date, datetime
 
-from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
-from loadwarden.warehouse import ColumnSpec, TableName, TableSpec
+from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, declared_columns
 
 # A fixed clock makes a job's result repeatable. The functions behind the jobs default to the present.
 CLOCK = datetime(2024, 1, 31, 12)
@@ -14,19 +14,14 @@ TRAINING_CUTOFF = datetime(2024, 1, 17)
 LEDGER = TableName("gl", "ledger_lines")
 LEDGER_KEY = ("journal_id", "line_no")
 
+EXTRACTS = "account_extracts"
 ACCOUNTS = TableName("dbo", "accounts")
 ACCOUNT_KEY = ("account_code",)
-TYPED_ACCOUNTS = TableSpec(
-    [
-        ColumnSpec("account_code", StringType(), max_chars=12),
-        ColumnSpec("holder_name", StringType(), required=True, max_chars=40),
-        ColumnSpec("region_code", StringType(), max_chars=4, padded=True),
-        ColumnSpec("branch_no", IntegerType()),
-        ColumnSpec("balance", DecimalType(12, 2)),
-        ColumnSpec("opened_on", DateType()),
-    ],
-    key=ACCOUNT_KEY,
+ACCOUNT_DEFINITIONS = (
+    "account_code varchar(12) NOT NULL, holder_name nvarchar(40) NOT NULL, region_code char(4), branch_no int, "
+    "balance decimal(12,2), opened_on date"
 )
+TYPED_ACCOUNTS = TableSpec(declared_columns(ACCOUNT_DEFINITIONS), key=ACCOUNT_KEY)
 TEXT_ACCOUNTS = TableSpec(
     [ColumnSpec(item.name, StringType(), item.required) for item in TYPED_ACCOUNTS.columns], key=ACCOUNT_KEY
 )

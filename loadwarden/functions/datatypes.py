@@ -3,7 +3,7 @@
 The expressions read the columns ``type_name``, ``max_length``, ``precision`` and ``scale``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, types
 from pyspark.sql import functions as F
 
 # Source types by how their size is declared. Lengths are in bytes, and -1 means unlimited.
@@ -13,22 +13,26 @@ TWO_BYTE_TEXT = ("nchar", "nvarchar")
 PADDED_TEXT = ("char", "nchar")
 UNLIMITED = -1
 
+# The most digits of an exact number, and the most bytes of a text whose length is declared.
+MAX_DIGITS = 38
+MAX_TEXT_BYTES = 8000
+
 # The source types that each Spark type holds. A source "tinyint" is unsigned and a source "timestamp"
 # is a row version, not a time.
 SPARK_TYPES = {
-    "boolean": ("bit",),
-    "smallint": ("tinyint", "smallint"),
-    "int": ("int",),
-    "bigint": ("bigint",),
-    "float": ("real",),
-    "double": ("float",),
-    "decimal(19,4)": ("money",),
-    "decimal(10,4)": ("smallmoney",),
-    "date": ("date",),
-    "timestamp_ntz": ("datetime", "datetime2", "smalldatetime"),
-    "timestamp": ("datetimeoffset",),
-    "binary": ("binary", "varbinary", "image", "timestamp"),
-    "string": (*ONE_BYTE_TEXT, *TWO_BYTE_TEXT, "text", "ntext", "xml", "uniqueidentifier", "time"),
+    types.BooleanType(): ("bit",),
+    types.ShortType(): ("tinyint", "smallint"),
+    types.IntegerType(): ("int",),
+    types.LongType(): ("bigint",),
+    types.FloatType(): ("real",),
+    types.DoubleType(): ("float",),
+    types.DecimalType(19, 4): ("money",),
+    types.DecimalType(10, 4): ("smallmoney",),
+    types.DateType(): ("date",),
+    types.TimestampNTZType(): ("datetime", "datetime2", "smalldatetime"),
+    types.TimestampType(): ("datetimeoffset",),
+    types.BinaryType(): ("binary", "varbinary", "image", "timestamp"),
+    types.StringType(): (*ONE_BYTE_TEXT, *TWO_BYTE_TEXT, "text", "ntext", "xml", "uniqueidentifier", "time"),
 }
 
 
@@ -70,7 +74,7 @@ def spark_type() -> Column:
     """The Spark type that holds the column; null for a type without a mapping."""
     mapped = F.when(_is_type(*EXACT_NUMBERS), F.concat(F.lit("decimal("), _digits(), F.lit(")")))
     for target, sources in SPARK_TYPES.items():
-        mapped = mapped.when(_is_type(*sources), target)
+        mapped = mapped.when(_is_type(*sources), target.simpleString())
     return mapped
 
 

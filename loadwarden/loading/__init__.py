@@ -1,6 +1,7 @@
 """Full loads, mirrors and merges. A load that fails leaves its table as it was."""
 
 from loadwarden.loading.full_loads import add_primary_key, full_load, load_by_position
+from loadwarden.loading.loaders import ensure_loader, run_loader, set_up_load
 from loadwarden.loading.mirrors import load_stage, mirror, mirror_many, promote_stage, resume_mirror, set_up_mirror
 from loadwarden.loading.origins import Source, catalog_source, remote_source
 
@@ -8,6 +9,7 @@ __all__ = [
     "Source",
     "add_primary_key",
     "catalog_source",
+    "ensure_loader",
     "full_load",
     "load_by_position",
     "load_stage",
@@ -16,5 +18,7 @@ __all__ = [
     "promote_stage",
     "remote_source",
     "resume_mirror",
+    "run_loader",
+    "set_up_load",
     "set_up_mirror",
 ]

@@ -4,6 +4,7 @@ Each returns what it reads back from the stored tables. Without a ``warehouse``
 one in the cluster's shared folder.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 
@@ -13,16 +14,26 @@ from pyspark.sql.types import DateType, StructType
 
 from loadwarden.catalog import CatalogSnapshot
 from loadwarden.catalog.dictionary import warehouse_columns
-from loadwarden.defaults import ACCOUNT_KEY, ACCOUNTS, CLOCK, LEDGER, LEDGER_KEY, TEXT_ACCOUNTS, TYPED_ACCOUNTS
+from loadwarden.defaults import (
+    ACCOUNT_KEY,
+    ACCOUNTS,
+    CLOCK,
+    EXTRACTS,
+    LEDGER,
+    LEDGER_KEY,
+    TEXT_ACCOUNTS,
+    TYPED_ACCOUNTS,
+)
 from loadwarden.functions.audit import AUDIT_COLUMNS, LOAD_TIME
-from loadwarden.loading import extracts, full_loads, mirrors
+from loadwarden.functions.text import list_argument
+from loadwarden.loading import extracts, full_loads, loaders, mirrors
 from loadwarden.loading.origins import Source, catalog_source
 from loadwarden.loading.quarantine import load_with_quarantine
 from loadwarden.operators.joins import union_sources
 from loadwarden.operators.layout import with_file_positions
 from loadwarden.quality.conversion import BAD_COLUMNS, conform
 from loadwarden.sources import read_table, summary_table
-from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, Warehouse
+from loadwarden.warehouse import ColumnSpec, Loader, TableName, TableSpec, Warehouse
 
 BATCH_KEYS = {
     "ledger_lines": LEDGER_KEY,
@@ -42,7 +53,7 @@ def _in_dbo(spark: SparkSession, data_dir: str, table: str, key: tuple[str, ...]
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "account_extracts")
+    return read_table(spark, data_dir, EXTRACTS)
 
 
 def _mirrored(warehouse: Warehouse, source: Source, load_time: datetime) -> DataFrame:
@@ -51,18 +62,29 @@ def _mirrored(warehouse: Warehouse, source: Source, load_time: datetime) -> Data
 
 
 def mirror_table(
-    spark: SparkSession, data_dir: str, load_time: datetime = CLOCK, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = LEDGER.schema,
+    table: str = LEDGER.table,
+    key: str | Sequence[str] = LEDGER_KEY,
+    load_time: datetime = CLOCK,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Mirror the ledger through its stage into a keyed target with audit columns."""
-    return _mirrored(warehouse or Warehouse.scratch(spark), _ledger(spark, data_dir), load_time)
+    """Mirror a table through its stage into a keyed target with audit columns."""
+    source = Source(TableName(schema, table), read_table(spark, data_dir, table), list_argument(key))
+    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time)
 
 
 def mirror_keyless_source(
-    spark: SparkSession, data_dir: str, load_time: datetime = CLOCK, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = ACCOUNTS.schema,
+    table: str = EXTRACTS,
+    load_time: datetime = CLOCK,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Mirror the account extracts, which have no key, keeping repeated rows."""
-    source = _in_dbo(spark, data_dir, "account_extracts")
-    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time)
+    """Mirror a table that has no key, keeping repeated rows."""
+    return mirror_table(spark, data_dir, schema, table, (), load_time, warehouse)
 
 
 def mirror_from_catalog(
@@ -158,6 +180,27 @@ def full_load_by_position(spark: SparkSession, data_dir: str, warehouse: Warehou
     return warehouse.read(entries)
 
 
+def reload_by_stored_loader(
+    spark: SparkSession, data_dir: str, load_time: datetime = CLOCK, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Mirror the ledger, set up a table of debits and credits with its key and loader, and run that loader."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    mirrors.mirror(warehouse, _ledger(spark, data_dir), load_time, execute=True)
+    postings = TableName("rpt", "postings")
+    definitions = """
+        journal_no bigint NOT NULL, line_no int NOT NULL, account nvarchar(MAX) NULL,
+        debit money NULL, credit money NULL, loaded_at datetime2(3) NOT NULL,
+    """
+    loader = Loader(
+        warehouse.identifier(LEDGER),
+        f"journal_id, line_no, account_code, if(amount > 0, amount, NULL), if(amount < 0, -amount, NULL), {LOAD_TIME}",
+        "journal_no, line_no, account, debit, credit, loaded_at",
+    )
+    loaders.set_up_load(warehouse, postings, definitions, loader, "journal_no, line_no", execute=True)
+    loaders.run_loader(warehouse, postings)
+    return warehouse.read(postings)
+
+
 def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger without a key, give it one, and show the file and place of each row."""
     warehouse, rows = Warehouse.scratch(spark), _ledger(spark, data_dir).rows
@@ -190,7 +233,7 @@ def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     for source in (
         Source(LEDGER, _ledger(spark, data_dir).rows, ("line_no", "journal_id")),
         _in_dbo(spark, data_dir, "executions", ("execution_id",)),
-        _in_dbo(spark, data_dir, "account_extracts"),
+        _in_dbo(spark, data_dir, EXTRACTS),
     ):
         mirrors.set_up_mirror(warehouse, source)
     return warehouse_columns(warehouse)

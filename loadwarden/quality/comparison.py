@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from loadwarden.functions.names import column
 from loadwarden.functions.text import list_where
 from loadwarden.quality.constraints import any_null
-from loadwarden.scratch import materialize
+from loadwarden.sources import summary_table
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: Sequence[str], per: str, amount: str) -> DataFrame:
@@ -51,14 +51,10 @@ def extract_changes(extracts: DataFrame, key: Sequence[str], date_column: str =
     """
     day = column(date_column)
     values = [name for name in extracts.columns if name not in (date_column, *key)]
-    # This window holds one row per date.
-    calendar = Window.orderBy(day)
-    neighbours = {"_previous": F.lag(day).over(calendar), "_next": F.lead(day).over(calendar)}
-    days = materialize(extracts.select(day).distinct().withColumns(neighbours))
     comparisons = F.array(F.col("_next"), F.when(F.col("_previous").isNotNull(), day))
     sides = (
         extracts.where(~any_null(map(column, key)))
-        .join(days, date_column)
+        .join(_calendar(extracts, date_column), date_column)
         .select(
             F.posexplode(comparisons).alias("_side", date_column),
             *map(column, key),
@@ -84,3 +80,39 @@ def extract_changes(extracts: DataFrame, key: Sequence[str], date_column: str =
 
 def _only_row(on_side: Column) -> Column:
     return F.any_value(F.when(on_side, F.col("_row")), ignoreNulls=True)
+
+
+def _calendar(extracts: DataFrame, date_column: str) -> DataFrame:
+    """Each extract's date with the ``_previous`` and the ``_next`` one. Only the distinct dates are collected."""
+    days = sorted(day for (day,) in extracts.select(column(date_column)).distinct().collect())
+    neighbours = zip(days, [None, *days], [*days[1:], None])
+    calendar = summary_table(extracts.sparkSession, neighbours, "day date, _previous date, _next date")
+    return calendar.withColumnRenamed("day", date_column)
+
+
+def row_versions(extracts: DataFrame, key: Sequence[str], date_column: str = "extract_date") -> DataFrame:
+    """The history that full reloads overwrite: each version of each row, ``valid_from`` one extract's date.
+
+    ``valid_to`` is the date of the extract that changed or lacked the row, and null while it is current.
+    Null keys are left out. A key that repeats within an extract stays as it was before.
+    """
+    day, keys = column(date_column), list(map(column, key))
+    values = [name for name in extracts.columns if name not in (date_column, *key)]
+    sightings = (
+        extracts.where(~any_null(keys))
+        .join(_calendar(extracts, date_column), date_column)
+        .groupBy(day, "_next", *keys)
+        .agg(F.when(F.count("*") == 1, F.any_value(F.struct(*map(column, values)))).alias("_row"))
+    )
+    # These windows hold at most one row per extract. A life is a series of extracts that all have the key.
+    in_time, life = Window.partitionBy(*keys).orderBy(day), Window.partitionBy(*keys, "_life").orderBy(day)
+    whole_life = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        sightings.withColumn("_returns", F.lag("_next").over(in_time) != day)
+        .withColumn("_life", F.count_if("_returns").over(in_time))
+        .withColumn("_end", F.last("_next").over(whole_life))
+        .where(F.col("_row").isNotNull())
+        .withColumn("_before", F.lag("_row").over(life))
+        .where(~F.col("_row").eqNullSafe(F.col("_before")))
+        .select(*keys, "_row.*", day.alias("valid_from"), F.coalesce(F.lead(day).over(life), "_end").alias("valid_to"))
+    )

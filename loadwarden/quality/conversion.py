@@ -54,11 +54,24 @@ def conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Conversion]:
     }
 
 
+def is_spelled_as(text: Column, kind: type[DataType]) -> Column:
+    """Whether a text, ignoring outer spaces, is spelled as a whole number, a decimal or a date must be."""
+    return text.rlike(rf"\A *+{_SPELLINGS[kind]} *+\z")
+
+
+def text_as(text: Column, data_type: DataType) -> Column:
+    """A text converted to another type; null if it does not fit."""
+    value = text.try_cast(data_type)
+    for kind in _SPELLINGS:
+        if isinstance(data_type, kind):
+            return F.when(is_spelled_as(text, kind), value)
+    return value
+
+
 def _converted(raw: Column, raw_type: DataType, spec: ColumnSpec) -> Column:
-    value = raw if raw_type == spec.data_type else raw.try_cast(spec.data_type)
-    for kind, spelling in _SPELLINGS.items():
-        if isinstance(raw_type, StringType) and isinstance(spec.data_type, kind):
-            return F.when(raw.rlike(rf"\A *+{spelling} *+\z"), value)
+    value = raw
+    if raw_type != spec.data_type:
+        value = text_as(raw, spec.data_type) if isinstance(raw_type, StringType) else raw.try_cast(spec.data_type)
     if spec.max_chars is None:
         return value
     return F.when(F.length(value) <= spec.max_chars, F.rpad(value, spec.max_chars, " ") if spec.padded else value)

@@ -1,55 +1,94 @@
-"""Quality jobs over the sources in a data folder. Each date of the account extracts is one load."""
+"""Quality jobs over any table in a data folder.
+
+Lists of columns may be typed as comma-separated text. ``per`` names the columns that tell separate loads
+apart; if it is empty, the whole table is one load.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwarden.defaults import ACCOUNT_KEY, TYPED_ACCOUNTS
+from loadwarden.defaults import ACCOUNT_DEFINITIONS, ACCOUNT_KEY, EXTRACTS, LEDGER, TYPED_ACCOUNTS
+from loadwarden.functions.text import list_argument
 from loadwarden.quality import comparison, constraints, conversion, profiles
 from loadwarden.sources import read_table
+from loadwarden.warehouse import TableSpec, declared_columns
+
+Names = str | Sequence[str]
 
-PER_EXTRACT = ["extract_date"]
+PER_EXTRACT = ("extract_date",)
+REQUIRED_OF_ACCOUNTS = tuple(item.name for item in TYPED_ACCOUNTS.columns if item.required)
 LEDGER_CANDIDATES = ("journal_id", "line_no", "account_code", "amount", "posted_on", "entered_at", "row_version")
 
 
-def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "account_extracts")
+def key_violations(
+    spark: SparkSession, data_dir: str, table: str = EXTRACTS, key: Names = ACCOUNT_KEY, per: Names = PER_EXTRACT
+) -> DataFrame:
+    """The null and repeated keys of each load."""
+    return constraints.key_violations(read_table(spark, data_dir, table), list_argument(key), list_argument(per))
+
+
+def key_violations_collated(
+    spark: SparkSession, data_dir: str, table: str = EXTRACTS, code: str = ACCOUNT_KEY[0], per: Names = PER_EXTRACT
+) -> DataFrame:
+    """The codes of each load that collide when case and trailing spaces are ignored."""
+    return constraints.folded_key_collisions(read_table(spark, data_dir, table), code, list_argument(per))
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and repeated account codes of each extract."""
-    return constraints.key_violations(_extracts(spark, data_dir), ACCOUNT_KEY, PER_EXTRACT)
+def null_violations(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = EXTRACTS,
+    required: Names = REQUIRED_OF_ACCOUNTS,
+    per: Names = PER_EXTRACT,
+) -> DataFrame:
+    """The nulls in each load's required columns."""
+    return constraints.null_violations(read_table(spark, data_dir, table), list_argument(required), list_argument(per))
 
 
-def key_violations_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account codes of each extract that collide when case and trailing spaces are ignored."""
-    return constraints.folded_key_collisions(_extracts(spark, data_dir), "account_code", PER_EXTRACT)
+def type_violations(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = EXTRACTS,
+    definitions: str = ACCOUNT_DEFINITIONS,
+    per: Names = PER_EXTRACT,
+) -> DataFrame:
+    """The raw values of each load that are too long for their declared columns or do not convert."""
+    spec = TableSpec(declared_columns(definitions))
+    return conversion.type_violations(read_table(spark, data_dir, table), spec, list_argument(per))
 
 
-def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in each extract's required columns."""
-    required = [item.name for item in TYPED_ACCOUNTS.columns if item.required]
-    return constraints.null_violations(_extracts(spark, data_dir), required, PER_EXTRACT)
+def source_column_profile(
+    spark: SparkSession, data_dir: str, table: str = EXTRACTS, per: Names = PER_EXTRACT
+) -> DataFrame:
+    """A profile of each text column of each load."""
+    return profiles.profile_text(read_table(spark, data_dir, table), list_argument(per))
 
 
-def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values of each extract that are too long or do not convert."""
-    return conversion.type_violations(_extracts(spark, data_dir), TYPED_ACCOUNTS, PER_EXTRACT)
+def suggested_column_types(
+    spark: SparkSession, data_dir: str, table: str = EXTRACTS, per: Names = PER_EXTRACT
+) -> DataFrame:
+    """The narrowest declaration that takes every value of each text column of each load."""
+    return profiles.suggest_types(read_table(spark, data_dir, table), list_argument(per))
 
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each raw column of each extract."""
-    return profiles.profile_text(_extracts(spark, data_dir), TYPED_ACCOUNTS.names, PER_EXTRACT)
+def reload_diff(spark: SparkSession, data_dir: str, table: str = EXTRACTS, key: Names = ACCOUNT_KEY) -> DataFrame:
+    """The keys that each extract inserts, deletes or updates."""
+    return comparison.extract_changes(read_table(spark, data_dir, table), list_argument(key))
 
 
-def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that each extract inserts, deletes or updates."""
-    return comparison.extract_changes(_extracts(spark, data_dir), ACCOUNT_KEY)
+def extract_history(spark: SparkSession, data_dir: str, table: str = EXTRACTS, key: Names = ACCOUNT_KEY) -> DataFrame:
+    """Every version that each row has had across the extracts, with the dates between which it held."""
+    return comparison.row_versions(read_table(spark, data_dir, table), list_argument(key))
 
 
-def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which single columns and pairs of columns could be the ledger's primary key."""
-    return profiles.candidate_keys(read_table(spark, data_dir, "ledger_lines"), LEDGER_CANDIDATES)
+def candidate_keys(
+    spark: SparkSession, data_dir: str, table: str = LEDGER.table, columns: Names = LEDGER_CANDIDATES
+) -> DataFrame:
+    """Which of the columns, alone or in pairs, could be a table's primary key."""
+    return profiles.candidate_keys(read_table(spark, data_dir, table), list_argument(columns))
 
 
-def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct values in each column of the ledger."""
-    return profiles.estimate_distinct(read_table(spark, data_dir, "ledger_lines"))
+def approx_distinct_values(spark: SparkSession, data_dir: str, table: str = LEDGER.table) -> DataFrame:
+    """The estimated number of distinct values in each column of a table."""
+    return profiles.estimate_distinct(read_table(spark, data_dir, table))

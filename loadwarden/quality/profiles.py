@@ -3,25 +3,30 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
 
+from loadwarden.functions.datatypes import MAX_DIGITS, MAX_TEXT_BYTES, nullability
 from loadwarden.functions.names import column
 from loadwarden.functions.text import trim_whitespace
 from loadwarden.quality.constraints import any_null
+from loadwarden.quality.conversion import is_spelled_as, text_as
 from loadwarden.sources import summary_table
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per column.
 SKETCH_BITS = 14
 
 
-def profile_text(rows: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def _text_values(rows: DataFrame, per: Sequence[str]) -> DataFrame:
+    """One row per ``value`` of each text column, named in ``column_name``."""
+    texts = [column(name) for name, kind in rows.dtypes if kind == "string" and name not in per]
+    return rows.unpivot(list(map(column, per)), texts, "column_name", "value")
+
+
+def profile_text(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Nulls, blanks, padding, distinct values, greatest length and commonest value of each text column."""
-    frequencies = (
-        rows.unpivot(list(map(column, per)), list(map(column, columns)), "column_name", "value")
-        .groupBy(*map(column, per), "column_name", "value")
-        .count()
-    )
+    frequencies = _text_values(rows, per).groupBy(*map(column, per), "column_name", "value").count()
     value, count = F.col("value"), F.col("count")
     trimmed = trim_whitespace(value)
     kinds = {"null_count": value.isNull(), "blank_count": trimmed == "", "padded_count": ~trimmed.isin("", value)}
@@ -34,6 +39,50 @@ def profile_text(rows: DataFrame, columns: Sequence[str], per: Sequence[str] = (
     )
 
 
+def suggest_types(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """For each text column, the narrowest ``declared_type`` with which a load would take all its values.
+
+    The choices are int, bigint, decimal, date, varchar and nvarchar, in that order. It takes one scan and
+    shuffles only a few numbers per column.
+    """
+    value = F.col("value")
+
+    def all_fit(data_type: DataType) -> Column:
+        return F.count(text_as(value, data_type)) == F.count(value)
+
+    def most_digits(pattern: str) -> Column:
+        return F.max(F.length(F.regexp_extract(value, pattern, 1)))
+
+    measured = _text_values(rows, per).groupBy(*map(column, per), "column_name").agg(
+        (F.count(value) == F.count("*")).alias("required"),
+        F.max(F.length(value)).alias("chars"),
+        F.bool_or(F.octet_length(value) > F.length(value)).alias("is_wide"),
+        all_fit(IntegerType()).alias("is_int"),
+        all_fit(LongType()).alias("is_bigint"),
+        all_fit(DateType()).alias("is_date"),
+        F.bool_and(is_spelled_as(value, DecimalType)).alias("is_number"),
+        most_digits(r"\A *+[+-]?0*+([0-9]*+)").alias("whole_digits"),
+        most_digits(r"\.([0-9]*+)").alias("scale"),
+    )
+
+    def text_type(name: str, longest: int) -> Column:
+        chars = F.greatest("chars", F.lit(1))
+        return F.format_string(f"{name}(%s)", F.when(chars > longest, "MAX").otherwise(chars.cast("string")))
+
+    digits = F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
+    narrowest = (
+        F.when(F.col("chars").isNull(), text_type("varchar", MAX_TEXT_BYTES))
+        .when(F.col("is_int"), "int")
+        .when(F.col("is_bigint"), "bigint")
+        .when(F.col("is_number") & (digits <= MAX_DIGITS), F.format_string("decimal(%d,%d)", digits, "scale"))
+        .when(F.col("is_date"), "date")
+        .when(F.col("is_wide"), text_type("nvarchar", MAX_TEXT_BYTES // 2))
+        .otherwise(text_type("varchar", MAX_TEXT_BYTES))
+    )
+    declared = F.concat_ws(" ", narrowest, nullability(F.col("required")))
+    return measured.select(*map(column, per), "column_name", declared.alias("declared_type"))
+
+
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones, from a single scan."""
     summaries = [

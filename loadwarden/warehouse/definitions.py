@@ -48,6 +48,17 @@ class ColumnSpec:
     padded: bool = False
 
 
+class Loader(NamedTuple):
+    """How a table is refilled: the nth of the ``expressions`` over ``source`` fills the nth of the ``columns``.
+
+    ``source`` is the name of any table or view that Spark SQL finds. The lists are comma-separated.
+    """
+
+    source: str
+    expressions: str
+    columns: str
+
+
 def resolve_names(wanted: Iterable[str], available: Iterable[str], owner: str) -> list[str]:
     """Spell each wanted column as ``available`` does, ignoring case and trailing spaces."""
     spelling = {fold_argument(name): name for name in available}
@@ -67,7 +78,7 @@ class TableSpec:
 
     Key columns are always required, and compare exactly unless ``key_ignores_case``, which also ignores
     trailing spaces. Rows are stored in key order, or else by ``order_by``. ``source`` names the source
-    that a mirrored table belongs to.
+    that the table belongs to, and ``loader`` says how it is refilled if it is no mirror.
     """
 
     columns: Sequence[ColumnSpec]
@@ -77,6 +88,7 @@ class TableSpec:
     order_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     source: str | None = None
+    loader: Loader | None = None
 
     def __post_init__(self):
         names = resolve_names(self.names, self.names, "the table")
@@ -84,6 +96,7 @@ class TableSpec:
             object.__setattr__(self, setting, tuple(resolve_names(getattr(self, setting), names, "the table")))
         columns = (replace(item, required=item.required or item.name in self.key) for item in self.columns)
         object.__setattr__(self, "columns", tuple(columns))
+        object.__setattr__(self, "loader", self.loader and Loader(*self.loader))
 
     @classmethod
     def of(cls, schema: StructType, required: Sequence[str] = (), **settings) -> Self:

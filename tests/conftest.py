@@ -10,12 +10,15 @@ from tests.support import data_folder, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving shows up any arithmetic that depends on the session's time zone.
     session = build_session(
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries end sooner with the JVM's quick compiler and small memory pages.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving shows up any arithmetic that depends on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

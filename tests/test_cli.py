@@ -25,3 +25,14 @@ def test_the_clock_defaults_to_the_present():
 def test_a_job_writes_its_result(spark, odd_dir, tmp_path):
     main(["table_inventory", odd_dir, "--no-user-only", "--databases", "sys_core", "--output", str(tmp_path / "out")])
     assert set(pq.read_table(tmp_path / "out")["DbName"].to_pylist()) == {"sys_core"}
+
+
+def test_jobs_take_a_table_of_the_users_own(spark, tmp_path):
+    spark.sql("VALUES (1, 'a'), (1, 'b') AS parts(id, name)").write.parquet(str(tmp_path / "parts.parquet"))
+
+    def result(job: str, *options: str) -> list[dict]:
+        main([job, str(tmp_path), "--table", "parts", *options, "--output", str(tmp_path / job)])
+        return pq.read_table(tmp_path / job).to_pylist()
+
+    assert result("key_violations", "--key", "id", "--per", "") == [{"id": 1, "row_count": 2, "violation": "duplicate"}]
+    assert [row["name"] for row in result("mirror_table", "--key", "id, name")] == ["a", "b"]

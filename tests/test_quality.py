@@ -1,10 +1,15 @@
 """Checks and comparisons on shapes that the ready-made jobs do not use."""
 
+from datetime import date
 from decimal import Decimal
 
-from loadwarden.quality.comparison import reconcile
+from loadwarden.defaults import TYPED_ACCOUNTS
+from loadwarden.quality.comparison import reconcile, row_versions
 from loadwarden.quality.constraints import key_violations
-from loadwarden.quality.profiles import candidate_keys
+from loadwarden.quality.inspection import inspect_each, inspect_rows
+from loadwarden.quality.profiles import candidate_keys, suggest_types
+from loadwarden.sources import read_table
+from loadwarden.warehouse import TableSpec, declared_columns
 from tests.support import assert_same_rows
 
 
@@ -32,3 +37,37 @@ def test_keys_of_three_columns_are_found_and_a_unique_column_with_nulls_is_none(
         verdicts.where("key_columns IN ('a', 'a,b', 'a,d')").select("null_rows", "surplus_rows"),
         [(0, 6), (0, 4), (1, 0)],
     )
+
+
+def test_loads_inspected_together_get_the_verdicts_they_get_alone(spark, odd_dir):
+    extracts = read_table(spark, odd_dir, "account_extracts")
+    together = inspect_each(extracts, TYPED_ACCOUNTS, "extract_date")
+    for day in (date(2024, 1, 1), date(2024, 1, 2)):
+        assert together[day] == inspect_rows(extracts.where(extracts.extract_date == day), TYPED_ACCOUNTS)
+
+
+def test_suggested_types_are_the_narrowest_and_take_every_row(spark):
+    columns = {
+        "int NOT NULL": [" +007 ", "-2147483648"],
+        "bigint NULL": ["2147483648", None],
+        "decimal(5,3) NOT NULL": ["0012.5", "-0.125"],
+        "decimal(38,0) NULL": ["9" * 38, None],
+        "date NULL": ["0001-01-01", None],
+        "varchar(1) NULL": [None, None],
+        "varchar(10) NOT NULL": ["2023-02-29", ""],
+        "varchar(38) NOT NULL": ["9" * 38, "0.1"],
+        "nvarchar(MAX) NOT NULL": ["é", "x" * 4001],
+    }
+    schema = ", ".join(f"c{place} string" for place in range(len(columns)))
+    rows = spark.createDataFrame(list(zip(*columns.values())), schema)
+    suggested = sorted(suggest_types(rows).collect())
+    assert [row.declared_type for row in suggested] == list(columns)
+    assert not inspect_rows(rows, TableSpec(declared_columns(",".join(map(" ".join, suggested))))).problems
+
+
+def test_a_version_outlasts_a_repeated_key_but_not_an_absent_one(spark):
+    first, repeated, same, absent, back, changed = (date(2024, 1, day) for day in (1, 2, 5, 6, 9, 10))
+    seen = [(first, None), (repeated, "x"), (repeated, "y"), (same, None), (back, None), (changed, "")]
+    rows = [(day, 1, value) for day, value in seen] + [(absent, None, "z")]
+    versions = row_versions(spark.createDataFrame(rows, "extract_date date, id int, value string"), ["id"])
+    assert_same_rows(versions, [(1, None, first, absent), (1, None, back, changed), (1, "", changed, None)])
