@@ -7,7 +7,7 @@ from loadwarden.functions.logs import TASK_BEGIN, TASK_END, is_event, package, s
 from loadwarden.functions.names import fold
 from loadwarden.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between, week_start
 from loadwarden.operators.joins import lookup
-from loadwarden.operators.ordered import Latest, Total, with_preceding, with_row_number
+from loadwarden.operators.ordered import GroupTotal, Latest, Total, with_preceding, with_row_number
 
 
 def _timed_runs(executions: DataFrame) -> DataFrame:
@@ -18,11 +18,10 @@ def _timed_runs(executions: DataFrame) -> DataFrame:
 def slow_runs(executions: DataFrame, factor: int = 3, min_runs: int = 5) -> DataFrame:
     """Successes that took over ``factor`` times the exact median of a package with ``min_runs`` or more."""
     runs = _timed_runs(executions).select("execution_id", package(), "micros")
-    sizes = runs.groupBy("package").agg(F.count("*").alias("timed_runs")).where(F.col("timed_runs") >= min_runs)
-    ranked = with_row_number(runs, ["package"], ["micros", "execution_id"], "place")
+    ranked = with_row_number(runs, ["package"], ["micros", "execution_id"], "place", timed_runs=GroupTotal(F.lit(1)))
     # Twice the median is a whole number, so the comparison below needs no rounding.
     medians = (
-        lookup(ranked, sizes, "package", "inner")
+        ranked.where(F.col("timed_runs") >= min_runs)
         .where((2 * F.col("place") - F.col("timed_runs")).between(0, 2))
         .groupBy("package", "timed_runs")
         .agg((F.min("micros") + F.max("micros")).alias("twice_median"))

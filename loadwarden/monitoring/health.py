@@ -33,11 +33,17 @@ def stale_packages(executions: DataFrame, now: datetime | None = None) -> DataFr
         )
         .where(F.col("last_success_end").isNull() | ~since_week_start("last_success_end", now))
     )
-    is_later = F.col("last_success_id").isNull() | (F.col("execution_id") > F.col("last_success_id"))
+    # No success comes after the last one, so only the other runs need to be compared with it.
+    later = lookup(runs.where(success_id().isNull()), stale, "package", "inner").where(
+        F.col("last_success_id").isNull() | (F.col("execution_id") > F.col("last_success_id"))
+    )
     return (
-        lookup(runs, stale, "package", "inner")
-        .groupBy("package", "last_success_id", "last_success_end")
-        .agg(F.max("execution_id").alias("exec_id"), F.count_if(is_later).alias("runs_since"))
+        stale.unionByName(later, allowMissingColumns=True)
+        .groupBy(*stale.columns)
+        .agg(
+            F.coalesce(F.max("execution_id"), "last_success_id").alias("exec_id"),
+            F.count("execution_id").alias("runs_since"),
+        )
         .select(
             "package.*",
             "exec_id",

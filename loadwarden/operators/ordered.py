@@ -60,6 +60,20 @@ class Latest:
         return F.coalesce(own_piece, earlier_pieces)
 
 
+@dataclass(frozen=True)
+class GroupTotal(Total):
+    """The sum of a whole number over all rows of the group, which saves joining the group's total back."""
+
+    def over(self, preceding: WindowSpec) -> Column:
+        """The measure within one window."""
+        return super().over(preceding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    @staticmethod
+    def combine(all_pieces: Column, own_piece: Column) -> Column:
+        """The total of all pieces; a group that was not cut has only its own."""
+        return F.coalesce(all_pieces, own_piece)
+
+
 def descending(number: Column | str) -> Column:
     """Reverse the order of a whole number. Unlike negation, this cannot overflow."""
     return F.bitwise_not(number)
@@ -103,10 +117,11 @@ def with_preceding(
 
 
 def with_row_number(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, **measures: Total | Latest
 ) -> DataFrame:
     """Number each group's rows from 1. The arguments are those of ``with_preceding``."""
-    return with_preceding(rows, group, order, **{name: Total(F.lit(1))}).withColumn(name, F.col(name) + 1)
+    counted = with_preceding(rows, group, order, **{name: Total(F.lit(1))}, **measures)
+    return counted.withColumn(name, F.col(name) + 1)
 
 
 def _windowed(

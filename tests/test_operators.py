@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.operators.graph import longest_paths, shortest_paths
 from loadwarden.operators.joins import flag_matches, lacking, lookup, matching, tiled_join
-from loadwarden.operators.ordered import Latest, Total, descending, with_preceding, with_row_number
+from loadwarden.operators.ordered import GroupTotal, Latest, Total, descending, with_preceding, with_row_number
 from loadwarden.operators.similarity import similar_sets
 from loadwarden.session import temporary_settings
 from tests.support import assert_same_rows, physical_plan
@@ -38,8 +38,10 @@ def test_preceding_measures_equal_a_plain_window(spark, group):
     rows = skewed(spark, 6000).withColumn("tied", F.col("id") % 2)
     window = Window.partitionBy(*group).orderBy("tied", F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select("*", F.zeroifnull(F.sum("sparse").over(window)), F.last("sparse", True).over(window))
+    expected = expected.select("*", F.zeroifnull(F.sum("sparse").over(Window.partitionBy(*group))))
     with temporary_settings(spark, MANY_TASKS):
         measures = {"total": Total(F.col("sparse")), "latest": Latest(F.col("sparse"))}
+        measures["whole"] = GroupTotal(F.col("sparse"))
         assert_same_rows(with_preceding(rows, group, ["tied", descending("id")], **measures), expected)
 
 
@@ -70,6 +72,13 @@ def test_membership_joins_ignore_repeats_and_match_nulls(spark):
     assert_same_rows(flag_matches(rows, others, "a.b", "found"), [(1, True), (1, True), (2, False), (None, True)])
 
 
+def test_lookup_matches_equal_numbers_of_different_types(spark):
+    narrow = spark.createDataFrame([(1,), (2,), (None,)], "id int")
+    wide = spark.createDataFrame([(1,), (2**32 + 2,)], "id bigint")
+    assert_same_rows(matching(narrow, wide, "id"), [(1,)])
+    assert_same_rows(matching(wide, narrow, "id"), [(1,)])
+
+
 def test_tiled_join_makes_each_pair_once_across_many_tasks(spark):
     left = skewed(spark, 1500).select(F.coalesce("key", F.lit(-1)).alias("key"), F.col("id").alias("a"))
     right = left.where("a < 900").toDF("key", "b")

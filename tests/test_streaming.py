@@ -6,7 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from loadwarden.sources import read_table, stream_table
 from loadwarden.streaming import incidents, jobs, runs
@@ -117,3 +117,8 @@ def test_a_table_that_is_made_anew_is_filled_from_the_start(spark, warehouse, od
     packages = jobs.stream_package_status(spark, odd_dir, warehouse).count()
     spark.sql(f"DROP TABLE {warehouse.identifier(runs.PACKAGE_STATUS)}")
     assert jobs.stream_package_status(spark, odd_dir, warehouse).count() == packages > 0
+
+
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "executions")
