@@ -109,8 +109,8 @@ class CatalogSnapshot:
         Each comes with its object's ``address`` and its own folded ``column_name``.
         """
         wanted = matching(self.located_objects(TABLE, VIEW), addresses.toDF("address"), "address")
-        columns = wanted.select(*OBJECT_ID, "address").join(self.typed_columns(), OBJECT_ID)
-        return columns.withColumn("column_name", fold("ColumnName"))
+        columns = wanted.select(*OBJECT_ID, "address").join(self.columns(), OBJECT_ID)
+        return self._with_type_names(columns).withColumn("column_name", fold("ColumnName"))
 
     def primary_indexes(self) -> DataFrame:
         """The indexes that are a primary key. An object may have several."""

@@ -15,6 +15,7 @@ from loadwarden.functions.audit import LOAD_KEY, date_key, stamp_with_date
 from loadwarden.functions.names import column
 from loadwarden.loading.full_loads import full_load
 from loadwarden.operators.joins import lookup
+from loadwarden.operators.layout import align_by_key
 from loadwarden.quality.constraints import any_null
 from loadwarden.quality.inspection import Inspection, inspect_each
 from loadwarden.scratch import temporary_copy
@@ -90,25 +91,26 @@ def merge_extracts(
         for (day,) in sorted(landed.select(EXTRACT_DATE).distinct().collect()):
             rows = landed.where(F.col(EXTRACT_DATE) == day)
             merged = _merged(warehouse.read(table), rows, list(source.key), values, day)
-            warehouse.replace(table, merged, label=day.isoformat())
+            warehouse.replace(table, merged, label=day.isoformat(), arranged=True)
 
 
 def _merged(target: DataFrame, extract: DataFrame, key: list[str], values: list[str], day: date) -> DataFrame:
-    """The target after one extract, which has one row per key. Keys that it lacks fall away."""
-    content = F.struct(*map(column, values))
-    before = target.select(
-        *map(column, key), F.struct(content.alias("content"), LOAD_KEY, CHANGED_ON).alias("_before")
+    """The target, in key order, after one extract that has one row per key. Keys that it lacks fall away."""
+    content = F.struct(*map(column, values)).alias("content")
+    aligned = align_by_key(
+        key,
+        _old=target.select(*map(column, key), content, LOAD_KEY, CHANGED_ON),
+        _new=extract.select(*map(column, key), content, "_set_aside"),
     )
-    old = F.col("_before")
+    old, new = F.col("_old"), F.col("_new")
     changed = F.struct(
-        content.alias("content"),
+        new["content"].alias("content"),
         F.coalesce(old[LOAD_KEY], date_key(F.lit(day))).alias(LOAD_KEY),
         F.lit(day).alias(CHANGED_ON),
     )
-    after = F.when(F.col("_set_aside") | old["content"].eqNullSafe(content), old).otherwise(changed)
+    after = F.when(new["_set_aside"] | old["content"].eqNullSafe(new["content"]), old).otherwise(changed)
     return (
-        extract.join(before, key, "left")
-        .where(~F.col("_set_aside") | old.isNotNull())
+        aligned.where(new.isNotNull() & (old.isNotNull() | ~new["_set_aside"]))
         .withColumn("_after", after)
         .select(*map(column, key), "_after.content.*", f"_after.{LOAD_KEY}", f"_after.{CHANGED_ON}")
     )

@@ -10,7 +10,7 @@ from loadwarden.functions.logs import ERROR, Status, has_status, is_event
 from loadwarden.functions.names import fold
 from loadwarden.functions.times import since_week_start
 from loadwarden.monitoring.status import EVERY, MASTER_PACKAGES, latest_runs, newest_first, status_report
-from loadwarden.operators.joins import lookup, matching
+from loadwarden.operators.joins import lookup, matching, within_range
 from loadwarden.operators.ordered import descending, with_row_number
 from loadwarden.scratch import materialize, temporary_copy
 
@@ -41,11 +41,13 @@ def run_monitor(
 
     If a reported run failed this week, the errors of all reported runs that ended this week are listed,
     since a failure's cause often shows in a neighbour. Otherwise there are none. The run log is read
-    once, so the two results agree even while it grows.
+    once, so the two results agree even while it grows. Of the message log, only the files that can hold
+    these runs are read, and none if nothing failed.
     """
     report = materialize(status_report(executions, project_pattern, package_pattern, execution_id), view)
     recent = report.where(since_week_start("end_time", now or datetime.now()))
-    alerted = recent.where(recent.where(has_status(Status.FAILED)).exists())
+    alerted = recent.limit(0) if recent.where(has_status(Status.FAILED)).isEmpty() else recent
+    messages = messages.where(within_range("operation_id", alerted.select("exec_id")))
     columns = ["exec_id", "package_name", "message_time", "message"]
     # Sorting reads its input twice, so the few errors are taken out of the large message log first.
     errors = materialize(errors_of(alerted, messages).select(*columns, "event_message_id"))
@@ -62,7 +64,7 @@ def errors_of_failing_projects(
         .select("exec_id", "project_name", "package_name", "status", fold("project_name").alias("project"))
     )
     alerted = matching(recent, recent.where(has_status(Status.FAILED)), "project")
-    return errors_of(alerted, messages).select(
+    return errors_of(alerted, messages.where(within_range("operation_id", recent.select("exec_id")))).select(
         "event_message_id", "exec_id", "project_name", "package_name", "message_time", "message"
     )
 

@@ -6,24 +6,42 @@ passes that grows with the logarithm of their length. Only the much smaller grap
 walked step by step. No depth is too great: every loop runs until nothing changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.operators.joins import flag_matches, lookup, tiled_join
+from loadwarden.operators.joins import flag_matches, lookup, matching, tiled_join
 from loadwarden.scratch import iterate, materialize
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``hops`` of the longest path to it; null on a cycle or downstream of one."""
+    # A path straight from an unfed node is never longer than any other. Leaving those edges out of the
+    # search keeps chains whole where a hub, such as a calendar table, also feeds every node on them.
+    onward = materialize(matching(edges, edges.select(F.col("target").alias("source")), "source"))
+    ends = [("source", 0), ("target", 1)]
+    at_least = F.array(*(F.struct(F.col(end).alias("node"), F.lit(hops).alias("hops")) for end, hops in ends))
+    return (
+        edges.select(F.inline(at_least))
+        .unionByName(_depths(onward).withColumn("hops", F.col("hops") + 1))
+        .groupBy("node")
+        .agg(_greatest_if_known(F.col("hops")).alias("hops"))
+    )
+
+
+def _greatest_if_known(value: Column) -> Column:
+    return F.when(F.count(value) == F.count("*"), F.max(value))
+
+
+def _depths(edges: DataFrame) -> DataFrame:
+    """``longest_paths``, searching all of the edges."""
     chains = _chains(edges)
     links = _anchor_links(edges, chains)
     starts = chains.where(F.col("sources") == 0).select("node", F.lit(0).alias("depth"))
 
     def settle(fed: DataFrame) -> DataFrame:
         arriving = lookup(links, starts.unionByName(fed).withColumnRenamed("node", "source"), "source")
-        complete = F.count("depth") == F.count("*")
         return arriving.groupBy(F.col("target").alias("node")).agg(
-            F.when(complete, F.max(F.col("depth") + F.col("length"))).alias("depth")
+            _greatest_if_known(F.col("depth") + F.col("length")).alias("depth")
         )
 
     anchors = starts.unionByName(iterate(starts.limit(0), settle, F.col("depth").isNull(), until_stuck=True))

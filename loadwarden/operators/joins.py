@@ -57,6 +57,16 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: str | Sequence[str],
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def within_range(name: str, values: DataFrame) -> Column:
+    """Whether a column lies between the least and the greatest of a one-column table of ``values``.
+
+    Filtering on it ahead of a join to those values changes no result, but lets the scan skip all files
+    outside the range. Ids rise with time, so a join to recent ones then reads only the end of a log.
+    """
+    [value] = map(column, values.columns)
+    return column(name).between(*values.agg(F.min(value), F.max(value)).first())
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 

@@ -1,6 +1,7 @@
 """Key order as a layout of files."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,26 @@ def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def align_by_key(key: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """A full outer join of tables with one row per key, arranged as by ``cluster_by_key``.
+
+    Each table's other columns become one struct, which is named like its argument and is null where the
+    table lacks the key. A single shuffle both joins and orders the rows.
+    """
+    order = [column(name) for name in key]
+    sides = (
+        rows.select(*order, F.struct(*(column(name) for name in rows.columns if name not in key)).alias(side))
+        for side, rows in tables.items()
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+        .repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(*(F.any_value(side, ignoreNulls=True).alias(side) for side in tables))
+        .sortWithinPartitions(*order)
+    )
+
+
 def with_file_positions(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Show where each row of a Parquet table lies.
 

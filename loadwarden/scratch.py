@@ -31,11 +31,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/loadwarden-{purpose}-{unique_token()}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A new folder in the shared folder that is removed when the application ends."""
+    folder = NewFolder(spark, scratch_path(spark, purpose))
+    folder.remove_at_exit()
+    return folder
+
+
 def _store(
     rows: DataFrame, reader: SparkSession, partition_by: str | None = None
 ) -> tuple[DataFrame, NewFolder]:
-    folder = NewFolder(reader, scratch_path(reader, "step"))
-    folder.remove_at_exit()
+    folder = scratch_folder(reader, "step")
     rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
     return reader.read.schema(rows.schema).parquet(folder.path), folder
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from loadwarden.functions.logs import ERROR, WARNING, is_event
 from loadwarden.functions.names import fold
 from loadwarden.functions.times import floor_to_minutes
-from loadwarden.operators.joins import lacking, matching
+from loadwarden.operators.joins import lacking, matching, within_range
 from loadwarden.scratch import temporary_copy
 from loadwarden.streaming.sinks import DAY, accumulate, days_in, per_batch, writer_for
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
@@ -26,11 +26,6 @@ def _daily_table(columns: str) -> TableSpec:
     return TableSpec.of(StructType.fromDDL(f"{columns}, {DAY} date"), partition_by=[DAY])
 
 
-def _within_ids_of(batch: DataFrame) -> Column:
-    """The batch's range of operations. Ids rise with time, so it lets a scan skip older files."""
-    return F.col("operation_id").between(*batch.agg(F.min("operation_id"), F.max("operation_id")).first())
-
-
 def maintain_hourly_counts(
     warehouse: Warehouse,
     messages: DataFrame,
@@ -50,7 +45,7 @@ def maintain_hourly_counts(
         projects = (
             read_executions()
             .select(F.col("execution_id").alias("operation_id"), fold("project_name").alias("project_name"))
-            .where(_within_ids_of(batch))
+            .where(within_range("operation_id", batch.select("operation_id")))
         )
         partials = (
             batch.groupBy("operation_id", "hour_start", F.col("hour_start").cast("date").alias(DAY))
@@ -91,7 +86,7 @@ def maintain_error_bursts(
         ).agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("errors"))
         accumulate(warehouse, slots, partials, batch_id, first_time=F.min, last_time=F.max, errors=F.sum)
 
-        in_range = _within_ids_of(batch)
+        in_range = within_range("operation_id", batch.select("operation_id"))
         touched = matching(warehouse.read(slots).where(in_range), batch, "operation_id")
         with temporary_copy(_bursts(touched, gap_minutes).where(F.col("errors") >= min_errors)) as rebuilt:
             stored = warehouse.read(table)

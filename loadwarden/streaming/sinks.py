@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadwarden.functions.names import column
 from loadwarden.operators.joins import lacking
+from loadwarden.operators.layout import align_by_key
 from loadwarden.scratch import temporary_copy
 from loadwarden.session import shuffle_partitions, temporary_settings
 from loadwarden.warehouse import TableName, Warehouse
@@ -58,8 +60,10 @@ def state_settings(spark: SparkSession, partitions: int | None) -> AbstractConte
 def upsert(warehouse: Warehouse, table: TableName, changes: DataFrame) -> None:
     """Insert or overwrite rows by the table's key, all or nothing. ``changes`` has one row per key."""
     if not changes.isEmpty():
-        kept = lacking(warehouse.read(table), changes, warehouse.describe(table).spec.key)
-        warehouse.replace(table, kept.unionByName(changes))
+        spec = warehouse.describe(table).spec
+        aligned = align_by_key(spec.key, _old=warehouse.read(table), _new=changes.select(*map(column, spec.names)))
+        merged = aligned.withColumn("_row", F.coalesce("_new", "_old")).select(*map(column, spec.key), "_row.*")
+        warehouse.replace(table, merged, arranged=True)
 
 
 def days_in(rows: DataFrame) -> list:

@@ -20,7 +20,7 @@ from loadwarden.errors import DefinitionError
 from loadwarden.folders import NewFolder, subfolders, unique_token
 from loadwarden.functions.names import MAX_NAME_CHARS, backticked, column, fold_argument
 from loadwarden.operators.layout import cluster_by_key
-from loadwarden.scratch import scratch_path
+from loadwarden.scratch import scratch_folder
 from loadwarden.warehouse.definitions import TableName, TableSpec
 from loadwarden.warehouse.properties import TABLE_ID, from_properties, to_properties
 
@@ -64,8 +64,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse of its own in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{unique_token()}")
+        """An empty warehouse of its own in the cluster's shared folder. Its files go when the application ends."""
+        return cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{unique_token()}")
 
     def identifier(self, table: TableName) -> str:
         """The name under which Spark SQL finds the table."""

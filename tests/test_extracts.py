@@ -3,6 +3,8 @@
 import pytest
 
 from loadwarden.loading import jobs
+from loadwarden.operators.layout import with_file_positions
+from loadwarden.session import temporary_settings
 from loadwarden.warehouse import TableName, Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
@@ -15,11 +17,11 @@ BAD_KEYS = """
 def test_a_stopped_merge_goes_on_with_the_first_unmerged_extract(spark, warehouse, odd_dir, monkeypatch):
     replace, attempts = Warehouse.replace, []
 
-    def stop_once(self, table, rows, label):
+    def stop_once(self, table, rows, label, **options):
         attempts.append(label[-2:])
         if len(attempts) == 3:
             raise InterruptedError
-        replace(self, table, rows, label=label)
+        replace(self, table, rows, label=label, **options)
 
     monkeypatch.setattr(Warehouse, "replace", stop_once)
     with pytest.raises(InterruptedError):
@@ -36,3 +38,11 @@ def test_every_row_lands_once_and_the_quarantine_keeps_raw_values(spark, warehou
     assert good.count() == report.where("bad_columns = ''").count()
     assert [(good.count() + bad.count(),)] == run_sql("SELECT count(*) FROM account_extracts", odd_dir)[1]
     assert {row.bad_columns for row in bad.where("balance = '9999999999.995'").collect()} == {"balance"}
+
+
+def test_a_merged_target_is_stored_in_key_order(spark, warehouse, sample_dir):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merged = jobs.upsert_extracts(spark, sample_dir, warehouse)
+    placed = with_file_positions(merged, ["account_code"]).orderBy("file_no", "row_in_file").collect()
+    assert placed[-1].file_no > 1
+    assert [row.account_code for row in placed] == sorted(row.account_code for row in placed)

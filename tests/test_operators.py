@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadwarden import scratch
 from loadwarden.operators.graph import longest_paths, shortest_paths
-from loadwarden.operators.joins import flag_matches, lacking, lookup, matching, tiled_join
+from loadwarden.operators.joins import flag_matches, lacking, lookup, matching, tiled_join, within_range
+from loadwarden.operators.layout import align_by_key
 from loadwarden.operators.ordered import GroupTotal, Latest, Total, descending, with_preceding, with_row_number
 from loadwarden.operators.similarity import similar_sets
 from loadwarden.session import temporary_settings
@@ -132,6 +134,31 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark):
     assert_same_rows(longest_paths(chain), [(node, node) for node in range(5001)])
 
 
+def test_a_hub_that_feeds_a_whole_chain_adds_no_passes(spark, monkeypatch):
+    store, stored = scratch._store, []
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: stored.append(1) or store(*arguments))
+    chain = spark.range(60).select(F.col("id").alias("source"), (F.col("id") + 1).alias("target"))
+    depths = longest_paths(chain.union(chain.withColumn("source", F.lit(-1))))
+    assert_same_rows(depths, [(-1, 0), *((node, node) for node in range(61))])
+    assert len(stored) < 15
+
+
+def test_aligned_tables_are_joined_and_put_in_key_order_by_one_shuffle(spark):
+    old, new = skewed(spark, 3000).where("id % 5 > 0"), skewed(spark, 4000).where("id % 7 > 0").drop("sparse")
+    expected = old.select("id", F.struct("key", "sparse")).join(new.select("id", F.struct("key")), "id", "full")
+    with temporary_settings(spark, MANY_TASKS):
+        aligned = align_by_key(["id"], old=old, new=new)
+        assert physical_plan(aligned).count("Exchange") == 1
+        assert aligned.collect() == expected.orderBy("id").collect()
+
+
+def test_the_range_of_wanted_ids_reaches_the_scan(spark):
+    log = scratch.materialize(spark.range(100))
+    recent = log.where(within_range("id", spark.range(90, 95)))
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,94)" in physical_plan(recent)
+    assert "FileScan" not in physical_plan(log.where(within_range("id", spark.range(0))))
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_similar_sets_finds_exactly_the_pairs_of_brute_force(spark, threshold):
     random = Random(7)
