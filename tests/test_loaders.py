@@ -7,10 +7,15 @@ from pyspark.sql.types import BinaryType, DecimalType, ShortType, StringType, Ti
 
 from loadwarden import loading
 from loadwarden.catalog import CatalogSnapshot
+from loadwarden.catalog.audits import dangling_rows
+from loadwarden.catalog.dictionary import column_lists
+from loadwarden.catalog.inventory import list_tables
+from loadwarden.catalog.warehouses import warehouse_snapshot
 from loadwarden.errors import DefinitionError, RowsRejected, SourceNotFound, TableTaken
 from loadwarden.functions.datatypes import declared_type, max_chars, spark_type
+from loadwarden.plans.provisioning import missing_load_objects
 from loadwarden.warehouse import ColumnSpec, Loader, TableName, TableSpec, Warehouse, declared_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 RAW, PRICES = TableName("raw", "prices"), TableName("dbo", "prices")
 DEFINITIONS = "id int NOT NULL,\r\nprice decimal(4,2) NULL,\r\nnote nvarchar(5) NULL,\r\n"
@@ -116,3 +121,19 @@ def test_a_mirrors_target_is_refilled_from_its_stage_and_a_plain_table_not_at_al
     assert loading.run_loader(warehouse, PRICES).rows == warehouse.read(PRICES).count() == 3
     with pytest.raises(DefinitionError, match="no loader"):
         loading.run_loader(warehouse, RAW)
+
+
+def test_catalog_jobs_see_what_setup_has_made(spark, warehouse, loader):
+    definitions = DEFINITIONS + "a char(2), b text, c tinyint, d datetime, e image, f bit, g money, h float"
+    loading.set_up_load(warehouse, PRICES, definitions, loader, "price, id", execute=True)
+    snapshot = warehouse_snapshot(warehouse, Warehouse.scratch(spark))
+    assert_same_rows(list_tables(snapshot), [(warehouse.name, *table) for table in (PRICES, RAW)])
+    assert dangling_rows(snapshot).isEmpty()
+
+    [listed] = column_lists(snapshot).where("key_columns = 'price,id'").collect()
+    assert tuple(declared_columns(listed.definitions)) == warehouse.describe(PRICES).spec.columns
+
+    load = {"kind": "load", "target_database": warehouse.name, "target_object": "prices"}
+    requests = [load | {"request_id": 1, "target_schema": "DBO"}, load | {"request_id": 2, "target_schema": "raw"}]
+    missing = missing_load_objects(frame(spark, "load_requests", requests), snapshot)
+    assert_same_rows(missing, [(2, "P", "FullLoad_prices"), (2, "PK", "PK_raw_prices")])
