@@ -9,20 +9,26 @@ walked step by step. No depth is too great: every loop runs until nothing change
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.operators.joins import flag_matches, lookup, matching, tiled_join
+from loadwarden.operators.joins import lookup, matching, stack, tiled_join
 from loadwarden.scratch import iterate, materialize
 
 
+def onward_edges(edges: DataFrame) -> DataFrame:
+    """The edges whose source is itself fed.
+
+    Without the others, chains stay whole even where a hub, such as a calendar table, feeds every node on them.
+    """
+    return materialize(matching(edges, edges.select(F.col("target").alias("source")), "source"))
+
+
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``hops`` of the longest path to it; null on a cycle or downstream of one."""
-    # A path straight from an unfed node is never longer than any other. Leaving those edges out of the
-    # search keeps chains whole where a hub, such as a calendar table, also feeds every node on them.
-    onward = materialize(matching(edges, edges.select(F.col("target").alias("source")), "source"))
+    # A longest path is one edge from an unfed node, followed by onward edges.
     ends = [("source", 0), ("target", 1)]
     at_least = F.array(*(F.struct(F.col(end).alias("node"), F.lit(hops).alias("hops")) for end, hops in ends))
     return (
         edges.select(F.inline(at_least))
-        .unionByName(_depths(onward).withColumn("hops", F.col("hops") + 1))
+        .unionByName(_depths(onward_edges(edges)).withColumn("hops", F.col("hops") + 1))
         .groupBy("node")
         .agg(_greatest_if_known(F.col("hops")).alias("hops"))
     )
@@ -53,8 +59,8 @@ def _depths(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` and ``origin`` that reaches it, with the ``hops`` of the shortest path.
 
-    ``starts`` gives distinct pairs of a ``node`` of the graph and an ``origin``. Nodes that share an
-    origin are searched as one, giving the distance from the nearest of them.
+    ``starts`` gives distinct pairs of a ``node``, with or without edges, and an ``origin``. Nodes that
+    share an origin are searched as one, giving the distance from the nearest of them.
     """
     starts = materialize(starts.select("node", "origin", F.lit(0).alias("hops")))
     chains = _chains(edges, starts)
@@ -89,20 +95,19 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
     Nodes that are ``pinned`` or do not have exactly one source are their own anchor. A chain that comes
     out of a ring of single-source nodes has none, and its ``anchor`` is null.
     """
+    ends = [edges.select(F.col("target").alias("node"), "source"), edges.select(F.col("source").alias("node"))]
+    pins = (ends[1].limit(0) if pinned is None else pinned).select("node", F.lit(True).alias("pinned"))
     nodes = (
-        edges.select(F.col("target").alias("node"), "source")
-        .unionByName(edges.select(F.col("source").alias("node")), allowMissingColumns=True)
+        stack(*ends, pins)
         .groupBy("node")
         .agg(
             F.count("source").alias("sources"),
             F.max("source").alias("parent"),
             F.bool_or(F.col("source").isNull()).alias("feeds"),
+            F.bool_or(F.col("pinned").isNotNull()).alias("pinned"),
         )
     )
-    is_anchor = F.col("sources") != 1
-    if pinned is not None:
-        nodes = flag_matches(nodes, pinned, "node", "pinned")
-        is_anchor |= F.col("pinned")
+    is_anchor = (F.col("sources") != 1) | F.col("pinned")
     pointers = materialize(
         nodes.select(
             "node",

@@ -1,7 +1,7 @@
 """Joins whose busiest key is spread over many tasks."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     return joined.drop("_height", "_width")
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, with null in the columns that a row's own table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def union_sources(sources: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """Stack tables with the same columns, keeping repeats. ``tag`` tells which source a row is from."""
     return reduce(DataFrame.unionByName, (rows.withColumn(tag, F.lit(name)) for name, rows in sources.items()))

@@ -1,12 +1,12 @@
 """Key order as a layout of files."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwarden.functions.names import column
+from loadwarden.operators.joins import stack
 from loadwarden.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def align_by_key(key: Sequence[str], **tables: DataFrame) -> DataFrame:
         for side, rows in tables.items()
     )
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+        stack(*sides)
         .repartitionByRange(*order)
         .groupBy(*order)
         .agg(*(F.any_value(side, ignoreNulls=True).alias(side) for side in tables))

@@ -11,7 +11,7 @@ from loadwarden.functions.logs import ERROR, is_event
 from loadwarden.functions.names import fold, qualified_name
 from loadwarden.functions.times import since_week_start
 from loadwarden.monitoring.messages import load_reports
-from loadwarden.operators.graph import longest_paths, shortest_paths
+from loadwarden.operators.graph import longest_paths, onward_edges, shortest_paths
 from loadwarden.operators.joins import lacking, lookup, matching
 from loadwarden.plans.column_lists import paired_items
 from loadwarden.plans.requests import MIRROR, local_source, named_target
@@ -108,4 +108,4 @@ def downstream_of_errors(requests: DataFrame, messages: DataFrame, now: datetime
     named = errors.select(F.lower(F.regexp_extract("message", r"(?s)\A[^\[]*+(\[.*\])", 1)).alias("quoted"))
     targets = edges.select(F.col("target").alias("node"), _quoted("target").alias("quoted")).distinct()
     hit = matching(targets, named, "quoted").select("node", F.lit(0).alias("origin"))
-    return shortest_paths(edges, hit).select("node.*", "hops")
+    return shortest_paths(onward_edges(edges), hit).select("node.*", "hops")

@@ -1,5 +1,8 @@
 """Every job against the SQL that states its result, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from loadwarden.cli import all_jobs
@@ -33,10 +36,26 @@ def test_an_empty_catalog_has_no_source_to_mirror(spark, empty_dir):
         JOBS["mirror_from_catalog"](spark, empty_dir)
 
 
-@pytest.mark.parametrize(("name", "folder"), CASES)
-def test_job(spark, request, name, folder):
-    job, data_dir = JOBS[name], request.getfixturevalue(folder)
+def check_job(spark, name: str, data_dir: str, may_be_empty: bool) -> None:
+    job = JOBS[name]
     result = job(spark, data_dir)
     rows = len(result.collect()) if name in WITHOUT_SQL else assert_matches_sql(job, result, data_dir)
-    assert rows > 0 or folder == "empty_dir"
+    assert rows > 0 or may_be_empty
     assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running several at a time, since a job on small tables keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test_job]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, folder): pool.submit(check_job, spark, name, request.getfixturevalue(folder), folder == "empty_dir")
+        for name, folder in map(itemgetter("name", "folder"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_job(checks, name, folder):
+    checks[name, folder].result()
