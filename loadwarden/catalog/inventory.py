@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.catalog.snapshot import OBJECT_ID, TABLE, CatalogSnapshot, is_online
 from loadwarden.functions.names import fold
+from loadwarden.sources import summary_table
 from loadwarden.sources.schemas import SCHEMAS
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
@@ -45,7 +46,7 @@ def gather_objects(
     if folders:
         objects = spark.read.schema(SCHEMAS["cat_objects"]).option("basePath", exports_root).parquet(*folders)
     else:
-        objects = spark.createDataFrame([], SCHEMAS["cat_objects"])
+        objects = summary_table(spark, [], SCHEMAS["cat_objects"])
     gathered = online.join(objects, "database_id")
     warehouse.ensure_table(table, TableSpec.of(gathered.schema, order_by=OBJECT_ID))
     warehouse.replace(table, gathered)

@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from typing import get_args
@@ -16,7 +17,7 @@ from loadwarden.warehouse import Warehouse
 
 AREAS = ("loading", "quality", "catalog", "plans", "monitoring", "streaming")
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

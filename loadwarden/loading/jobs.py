@@ -4,7 +4,7 @@ Each returns what it reads back from the stored tables. Without a ``warehouse``
 one in the cluster's shared folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 
@@ -48,7 +48,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> Source:
     return Source(LEDGER, read_table(spark, data_dir, LEDGER.table), LEDGER_KEY)
 
 
-def _in_dbo(spark: SparkSession, data_dir: str, table: str, key: tuple[str, ...] = ()) -> Source:
+def _in_dbo(spark: SparkSession, data_dir: str, table: str, key: Sequence[str] = ()) -> Source:
     return Source(TableName("dbo", table), read_table(spark, data_dir, table), key)
 
 
@@ -104,11 +104,15 @@ def mirror_from_catalog(
 
 
 def mirror_many_tables(
-    spark: SparkSession, data_dir: str, load_time: datetime = CLOCK, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keys: Mapping = BATCH_KEYS,
+    load_time: datetime = CLOCK,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Mirror five sources in one run and count the stored rows. A failure's cause is logged."""
+    """Mirror a batch of tables, each given with its key, and count the stored rows. A failure's cause is logged."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sources = [_in_dbo(spark, data_dir, table, key) for table, key in BATCH_KEYS.items()]
+    sources = [_in_dbo(spark, data_dir, table, list_argument(key)) for table, key in keys.items()]
 
     def stored_rows(table: TableName) -> int:
         return warehouse.read(table).count() if warehouse.exists(table) else 0

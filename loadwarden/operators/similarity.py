@@ -63,7 +63,7 @@ def _times_rounded_up(size: Column, ratio: Fraction) -> Column:
 
 
 def _rarest_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set's ``size`` and, as ``items``, the hashes of as many of its rarest items as a signature can use.
+    """Each set's ``size`` and, as ``items``, the hashes of its rarest items, as many as signatures use.
 
     Items with equal hashes only add candidates, so they cannot cost a match.
     """

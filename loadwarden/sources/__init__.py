@@ -1,4 +1,4 @@
-"""Readers for Parquet folders, file streams and other relational databases."""
+"""Readers for Parquet folders, file streams, other relational databases and small summaries."""
 
 from loadwarden.sources.files import read_table, stream_table
 from loadwarden.sources.remote import RemoteDatabase

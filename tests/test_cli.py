@@ -36,3 +36,4 @@ def test_jobs_take_a_table_of_the_users_own(spark, tmp_path):
 
     assert result("key_violations", "--key", "id", "--per", "") == [{"id": 1, "row_count": 2, "violation": "duplicate"}]
     assert [row["name"] for row in result("mirror_table", "--key", "id, name")] == ["a", "b"]
+    assert [row["outcome"] for row in result("mirror_many_tables", "--keys", '{"parts": "id"}')] == ["failed"]
