@@ -31,9 +31,10 @@ def test_jobs_take_a_table_of_the_users_own(spark, tmp_path):
     spark.sql("VALUES (1, 'a'), (1, 'b') AS parts(id, name)").write.parquet(str(tmp_path / "parts.parquet"))
 
     def result(job: str, *options: str) -> list[dict]:
-        main([job, str(tmp_path), "--table", "parts", *options, "--output", str(tmp_path / job)])
+        main([job, str(tmp_path), *options, "--output", str(tmp_path / job)])
         return pq.read_table(tmp_path / job).to_pylist()
 
-    assert result("key_violations", "--key", "id", "--per", "") == [{"id": 1, "row_count": 2, "violation": "duplicate"}]
-    assert [row["name"] for row in result("mirror_table", "--key", "id, name")] == ["a", "b"]
+    violations = result("key_violations", "--table", "parts", "--key", "id", "--per", "")
+    assert violations == [{"id": 1, "row_count": 2, "violation": "duplicate"}]
+    assert [row["name"] for row in result("mirror_table", "--table", "parts", "--key", "id, name")] == ["a", "b"]
     assert [row["outcome"] for row in result("mirror_many_tables", "--keys", '{"parts": "id"}')] == ["failed"]
