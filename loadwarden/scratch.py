@@ -5,14 +5,24 @@ optimizer true sizes, so it broadcasts a result only when it really is small.
 """
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.folders import NewFolder, unique_token
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITERS: Counter[SparkSession] = Counter()
+_CHANGING_SESSION = threading.Lock()
+_STEPS: ContextVar[list[NewFolder]] = ContextVar("steps")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -22,7 +32,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadwarden-"))
+    local = NewFolder(spark, Path(tempfile.gettempdir(), f"loadwarden-{unique_token()}").as_uri())
+    local.remove_at_exit()
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
@@ -38,18 +50,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     return folder
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a write's shuffle files when it ends, unless the session has made its own choice.
+
+    Nothing reads them again, yet they would fill the executors' disks until a garbage collection.
+    """
+    with _CHANGING_SESSION:
+        is_ours = spark in _WRITERS or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _WRITERS[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _CHANGING_SESSION:
+            if is_ours:
+                _WRITERS[spark] -= 1
+                if not _WRITERS[spark]:
+                    del _WRITERS[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)
+
+
 def _store(
     rows: DataFrame, reader: SparkSession, partition_by: str | None = None
 ) -> tuple[DataFrame, NewFolder]:
     folder = scratch_folder(reader, "step")
-    rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    _STEPS.get([]).append(folder)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
     return reader.read.schema(rows.schema).parquet(folder.path), folder
 
 
 def materialize(rows: DataFrame, name: str | None = None) -> DataFrame:
-    """Compute ``rows`` once for several readers; the copy lasts until the application ends.
+    """Compute ``rows`` once for several readers.
 
-    With ``name`` it also becomes a temporary view, replacing an earlier one.
+    The copy lasts until the application ends, or until the ``condensed`` operator that made it does. With
+    ``name`` it also becomes a temporary view, replacing an earlier one.
     """
     stored, _ = _store(rows, rows.sparkSession)
     if name:
@@ -57,6 +94,26 @@ def materialize(rows: DataFrame, name: str | None = None) -> DataFrame:
     return stored
 
 
+def condensed(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove all intermediate results that it stored on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        steps: list[NewFolder] = []
+        outer = _STEPS.set(steps)
+        try:
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _STEPS.reset(outer)
+            return materialize(result)
+        finally:
+            for folder in steps:
+                folder.remove()
+
+    return run
+
+
 @contextmanager
 def temporary_copy(
     rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
