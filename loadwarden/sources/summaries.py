@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of text, numbers, flags and dates as a DataFrame.
+    """A few rows of text, numbers, flags, dates and zone-less times as a DataFrame.
 
     They become a constant in the plan, whereas ``createDataFrame`` would start a Python worker on every
     core of the cluster to read them.
     """
     columns = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=date.isoformat)
+    text = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=methodcaller("isoformat"))
     return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(columns), {"mode": "FAILFAST"}))
