@@ -2,7 +2,7 @@
 
 Words that many operations log are the fixed wording of some error; names and values are rare. So each
 error becomes a unit vector that favours widespread words. Errors whose heaviest words are the same share
-a *wording*. Frequent wordings that resemble no larger one become cluster centres, and every wording
+a *wording*. Wordings that resemble no larger one become cluster centres, and every wording
 joins the nearest centre. A wording that resembles none is a cluster of its own.
 """
 
@@ -10,26 +10,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwarden.functions.logs import ERROR, is_event
-from loadwarden.operators.joins import lacking, lookup
-from loadwarden.scratch import materialize
+from loadwarden.operators.cosine import nearest_centres
+from loadwarden.operators.joins import lookup
+from loadwarden.scratch import condensed, materialize
 
 # The length, in words of the first line, that all later lines together may add to a vector. Unrelated
 # errors carry the same kind of stack trace, which must not outweigh what they say.
 DETAIL_WEIGHT = 0.5
 # The share of a vector's squared length that its heaviest words must cover to define the wording.
 CORE_SHARE = 0.75
-# A wording's mean vector keeps the words of at least this weight, of which there can be at most 400.
-MIN_WORD_WEIGHT = 0.05
 # The share of a cluster's errors that must hold a word for it to be one of the keywords.
 KEYWORD_SHARE = 0.75
 
 
-def cluster_errors(messages: DataFrame, min_similarity: float = 0.6, min_share: float = 0.001) -> DataFrame:
+@condensed
+def cluster_errors(messages: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """One row per error with its ``cluster_id``, the ``cluster_size`` and the cluster's ``keywords``.
 
     A cluster's id is that of its first error. Errors without text form one cluster. ``min_similarity``
-    is the cosine from which two wordings count as alike. A centre needs ``min_share`` of all errors, so
-    no wording is compared with more than 1/``min_share`` others.
+    is the cosine from which two wordings count as alike. Any wording can be a centre, however rare, and
+    wordings are compared on all their words.
     """
     words = materialize(_weighted_words(messages.where(is_event(ERROR))))
     errors = words.where(F.col("place") == 0).select("event_message_id", "operation_id", "wording")
@@ -40,9 +40,12 @@ def cluster_errors(messages: DataFrame, min_similarity: float = 0.6, min_share:
     profiles = materialize(
         lookup(sums, sizes, "wording").withColumn("weight", F.col("weight").cast("double") / F.col("size"))
     )
-    nearest = _nearest_centres(profiles, errors.count() * min_share, min_similarity)
+    entries = profiles.select("wording", F.struct("size", "wording"), F.xxhash64("word"), "weight")
+    nearest = nearest_centres(entries.toDF("vector", "rank", "term", "weight"), min_similarity)
     assigned = materialize(
-        lookup(profiles, nearest, "wording").withColumn("centre", F.coalesce("centre", "wording"))
+        lookup(profiles, nearest.withColumnRenamed("vector", "wording"), "wording").withColumn(
+            "centre", F.coalesce("centre", "wording")
+        )
     )
     return lookup(errors, _describe_clusters(assigned), "wording").drop("wording")
 
@@ -97,26 +100,6 @@ def _weighted_words(errors: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_centres(profiles: DataFrame, min_size: float, min_similarity: float) -> DataFrame:
-    """Each ``wording`` that resembles a centre, with the nearest ``centre``."""
-    vectors = profiles.where(F.col("weight") >= MIN_WORD_WEIGHT).select(
-        "word", "wording", F.struct("size", "wording").alias("rank"), "weight"
-    )
-    frequent = vectors.where(F.col("rank.size") >= min_size).toDF("word", "centre", "centre_rank", "centre_weight")
-    alike = (
-        vectors.join(frequent, "word")
-        .groupBy("wording", "rank", "centre", "centre_rank")
-        .agg(F.sum(_exact(F.col("weight") * F.col("centre_weight"))).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    outranked = alike.where(F.col("rank") < F.col("centre_rank")).select(F.col("wording").alias("centre"))
-    return (
-        lacking(alike, outranked, "centre")
-        .groupBy("wording")
-        .agg(F.max_by("centre", F.struct("similarity", "centre_rank")).alias("centre"))
-    )
-
-
 def _describe_clusters(assigned: DataFrame) -> DataFrame:
     """Each ``wording`` with the id, size and keywords of its cluster."""
     wordings = assigned.select("wording", "centre", "size", "first_id").distinct()

@@ -157,6 +157,26 @@ def test_clusters_recover_the_causes_behind_varied_texts(spark):
     assert_same_rows(cluster_errors(messages.repartition(7)), clustered)
 
 
+def test_a_rare_cause_and_very_long_errors_merge_however_large_the_log(spark):
+    # These messages are made up for the test.
+    rare = [f"Certificate of {'abcdefgh'[number % 8]} expired {number} days ago" for number in range(20)]
+    words = [f"word{number}" for number in range(1000)]
+    texts = [*rare, " ".join(words), " ".join(["a", "few", "others", *words[3:]])]
+    rows = [
+        {"event_message_id": number, "operation_id": number, "event_name": "OnError", "message": text}
+        for number, text in enumerate(texts)
+    ]
+    unrelated = spark.range(100, 60_100).selectExpr(
+        "id AS event_message_id",
+        "id AS operation_id",
+        "'OnError' AS event_name",
+        "concat(if(id % 2 = 0, 'Timeout while waiting for lock ', 'Disk is full on volume '), id) AS message",
+    )
+    clustered = cluster_errors(frame(spark, "event_messages", rows).unionByName(unrelated, allowMissingColumns=True))
+    sizes = clustered.select("cluster_id", "cluster_size").distinct()
+    assert_same_rows(sizes, [(0, 20), (20, 2), (100, 30_000), (101, 30_000)])
+
+
 def test_every_error_gets_exactly_one_cluster(spark, data_dir):
     clustered = jobs.cluster_error_messages(spark, data_dir).where("cluster_id IS NOT NULL")
     errors = run_sql("SELECT event_message_id FROM event_messages WHERE event_name = 'OnError'", data_dir)[1]
