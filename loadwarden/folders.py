@@ -37,6 +37,10 @@ class NewFolder:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one subfolder that was written to the folder, if there is one."""
+        self._file_system.delete(self._hadoop_path.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -3,14 +3,15 @@
 Most nodes of a load graph have exactly one source. Such a node hangs on a chain below an *anchor*, and
 whatever reaches it comes through that anchor. Chains are collapsed by pointer jumping, in a number of
 passes that grows with the logarithm of their length. Only the much smaller graph of the anchors is
-walked step by step. No depth is too great: every loop runs until nothing changes.
+walked step by step, and what is settled leaves the walk. No depth is too great: every loop runs until
+nothing changes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.operators.joins import lookup, matching, stack, tiled_join
-from loadwarden.scratch import iterate, materialize
+from loadwarden.operators.joins import fan_out, lookup, matching, stack, tiled_join
+from loadwarden.scratch import condensed, gather, iterate, materialize, retire
 
 
 def onward_edges(edges: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     at_least = F.array(*(F.struct(F.col(end).alias("node"), F.lit(hops).alias("hops")) for end, hops in ends))
     return (
         edges.select(F.inline(at_least))
-        .unionByName(_depths(onward_edges(edges)).withColumn("hops", F.col("hops") + 1))
+        .union(heaviest_paths(_unit_lengths(onward_edges(edges))).select("node", (F.col("total") + 1).cast("int")))
         .groupBy("node")
         .agg(_greatest_if_known(F.col("hops")).alias("hops"))
     )
@@ -38,50 +39,87 @@ def _greatest_if_known(value: Column) -> Column:
     return F.when(F.count(value) == F.count("*"), F.max(value))
 
 
-def _depths(edges: DataFrame) -> DataFrame:
-    """``longest_paths``, searching all of the edges."""
-    chains = _chains(edges)
-    links = _anchor_links(edges, chains)
-    starts = chains.where(F.col("sources") == 0).select("node", F.lit(0).alias("depth"))
+def _unit_lengths(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("length", F.lit(1))
+
+
+def heaviest_paths(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the greatest ``total`` of the edges' ``length`` on a path to it from an unfed node.
 
-    def settle(fed: DataFrame) -> DataFrame:
-        arriving = lookup(links, starts.unionByName(fed).withColumnRenamed("node", "source"), "source")
-        return arriving.groupBy(F.col("target").alias("node")).agg(
-            _greatest_if_known(F.col("depth") + F.col("length")).alias("depth")
+    The total is null on a cycle or downstream of one.
+    """
+    chains = _chains(edges)
+    starts = chains.where(F.col("sources") == 0).select("node", F.lit(0).cast("long").alias("depth"))
+
+    # A link's source turns null once it has arrived, and a node is settled when all its links have. The arrived
+    # links of a node that still waits are kept as one.
+    def settle(links: DataFrame) -> DataFrame:
+        has_arrived = F.col("source").isNull()
+        targets = links.groupBy("target").agg(
+            F.max(F.when(has_arrived, F.col("length"))).alias("length"), F.bool_and(has_arrived).alias("is_settled")
         )
+        frontier = targets.where("is_settled").select("target", "length")
+        waiting = _arrived(links.where(~has_arrived), frontier).withColumn("is_settled", F.lit(False))
+        return stack(waiting, targets.where(F.col("length").isNotNull()))
+
+    settled = retire(materialize(_arrived(_anchor_links(edges, chains), starts)), settle, F.col("is_settled"))
+    anchors = starts.union(settled.select("target", "length")).withColumnRenamed("node", "anchor")
+    return lookup(chains, anchors, "anchor").select("node", (F.col("depth") + F.col("below")).alias("total"))
 
-    anchors = starts.unionByName(iterate(starts.limit(0), settle, F.col("depth").isNull(), until_stuck=True))
-    return lookup(chains, anchors.withColumnRenamed("node", "anchor"), "anchor").select(
-        "node", (F.col("depth") + F.col("below")).alias("hops")
+
+def _arrived(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Add to each link the depth of its source, if that is in the ``frontier`` of nodes and depths."""
+    return lookup(links, frontier.toDF("source", "depth"), "source").select(
+        F.when(F.col("depth").isNull(), F.col("source")).alias("source"),
+        "target",
+        (F.col("length") + F.zeroifnull("depth")).alias("length"),
     )
 
 
+@condensed
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` and ``origin`` that reaches it, with the ``hops`` of the shortest path.
 
     ``starts`` gives distinct pairs of a ``node``, with or without edges, and an ``origin``. Nodes that
-    share an origin are searched as one, giving the distance from the nearest of them.
+    share an origin are searched as one, giving the distance from the nearest of them. The search itself
+    carries 16-byte digests in place of their names.
     """
-    starts = materialize(starts.select("node", "origin", F.lit(0).alias("hops")))
+    starts = materialize(starts.select("node", "origin"))
+    found = _fewest_hops(_unit_lengths(_digests(edges, "source", "target")), _digests(starts, "node", "origin"))
+    for role, names in {"node": starts.select("node").union(edges.select("target")), "origin": starts}.items():
+        named = names.select(_digest(role).alias(role), F.col(role).alias("name")).distinct()
+        found = lookup(found, named, role).withColumn(role, F.col("name")).drop("name")
+    return found
+
+
+def _digest(name: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.array(name))))
+
+
+def _digests(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(*(_digest(name).alias(name) for name in names))
+
+
+def _fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    starts = starts.withColumn("hops", F.lit(0))
     chains = _chains(edges, starts)
-    links = _anchor_links(edges, chains)
+    step = fan_out(materialize(_anchor_links(edges, chains)), "source")
 
     def onward(reached: DataFrame) -> DataFrame:
-        stepped = reached.withColumnRenamed("node", "source").join(links, "source")
-        return stepped.select(F.col("target").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
-
-    def relax(reached: DataFrame) -> DataFrame:
         return (
-            reached.select("node", "origin", "hops", F.col("hops").alias("before"))
-            .unionByName(onward(reached.where("improved")), allowMissingColumns=True)
-            .groupBy("node", "origin")
-            .agg(F.min("hops").alias("hops"), (~F.min("hops").eqNullSafe(F.min("before"))).alias("improved"))
+            step(reached.withColumnRenamed("node", "source"))
+            .groupBy(F.col("target").alias("node"), "origin")
+            .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
         )
 
+    def improved(newest: DataFrame, known: DataFrame) -> DataFrame:
+        earlier = known.toDF("known_node", "known_origin", "known_hops")
+        as_good = "node = known_node AND origin = known_origin AND hops >= known_hops"
+        return onward(newest).join(earlier, F.expr(as_good), "left_anti")
+
     # The starts are most of the anchors and cannot improve, so the passes do not carry them along.
-    beyond = iterate(onward(starts).distinct().withColumn("improved", F.lit(True)), relax, F.col("improved"))
     anchors = materialize(
-        starts.unionByName(beyond.drop("improved"))
+        starts.unionByName(gather(onward(starts), improved))
         .groupBy(F.col("node").alias("anchor"), "origin")
         .agg(F.min("hops").alias("hops"))
     )
@@ -89,13 +127,27 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return members.select("node", "origin", (F.col("hops") + F.col("below")).alias("hops"))
 
 
+def paths_from_roots(tree: DataFrame) -> DataFrame:
+    """Each ``target`` of a forest's edges with its ``path``: the array of the edges' ``label``, from the root down."""
+
+    def jump(pointers: DataFrame) -> DataFrame:
+        is_open = F.col("source").isNotNull()
+        moved = lookup(pointers.where(is_open), pointers.toDF("above", "source", "before"), "source").select(
+            "above", "target", F.coalesce(F.concat("before", "path"), "path")
+        )
+        return pointers.where(~is_open).union(moved)
+
+    pointers = tree.select("source", "target", F.array("label").alias("path"))
+    return iterate(pointers, jump, F.col("source").isNotNull()).drop("source")
+
+
 def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
-    """Each ``node`` with its number of ``sources``, its ``anchor`` and how many hops ``below`` that it is.
+    """Each ``node`` with its number of ``sources``, its ``anchor`` and how far ``below`` that it is.
 
     Nodes that are ``pinned`` or do not have exactly one source are their own anchor. A chain that comes
     out of a ring of single-source nodes has none, and its ``anchor`` is null.
     """
-    ends = [edges.select(F.col("target").alias("node"), "source"), edges.select(F.col("source").alias("node"))]
+    ends = [edges.withColumnRenamed("target", "node"), edges.select(F.col("source").alias("node"))]
     pins = (ends[1].limit(0) if pinned is None else pinned).select("node", F.lit(True).alias("pinned"))
     nodes = (
         stack(*ends, pins)
@@ -103,6 +155,7 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
         .agg(
             F.count("source").alias("sources"),
             F.max("source").alias("parent"),
+            F.max("length").alias("length"),
             F.bool_or(F.col("source").isNull()).alias("feeds"),
             F.bool_or(F.col("pinned").isNotNull()).alias("pinned"),
         )
@@ -114,7 +167,7 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
             "sources",
             "feeds",
             F.when(is_anchor, F.col("node")).otherwise(F.col("parent")).alias("anchor"),
-            F.when(is_anchor, 0).otherwise(1).alias("below"),
+            F.when(is_anchor, 0).otherwise(F.col("length")).alias("below"),
             is_anchor.alias("found"),
         )
     )
@@ -141,11 +194,12 @@ def _jump(pointers: DataFrame, inner: DataFrame) -> DataFrame:
 
 
 def _anchor_links(edges: DataFrame, chains: DataFrame) -> DataFrame:
-    """The edges into anchors, each extended back to the anchor above its source, with their ``length``."""
-    anchors = chains.where((F.col("below") == 0) & (F.col("sources") > 0)).select(F.col("node").alias("target"))
-    into_anchors = lookup(edges, anchors, "target", "left_semi")
-    return materialize(
-        lookup(into_anchors, chains.withColumnRenamed("node", "source"), "source")
-        .select(F.col("anchor").alias("source"), "target", (F.col("below") + 1).alias("length"))
-        .distinct()
+    """The edges into anchors, each extended back to the anchor above its source, with their ``length``.
+
+    An edge that comes out of a ring has no anchor above it, and becomes a loop on its target.
+    """
+    is_fed_anchor = (F.col("node") == F.col("anchor")) & (F.col("sources") > 0)
+    into_anchors = lookup(edges, chains.where(is_fed_anchor).select("node").toDF("target"), "target", "left_semi")
+    return lookup(into_anchors, chains.withColumnRenamed("node", "source"), "source").select(
+        F.coalesce("anchor", "target").alias("source"), "target", (F.col("below") + F.col("length")).alias("length")
     )

@@ -1,6 +1,6 @@
 """Joins whose busiest key is spread over many tasks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +101,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     return joined.drop("_height", "_width")
 
 
+def fan_out(links: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """An inner join to ``links`` for a loop that joins many tables to them.
+
+    If no key has more than a tile of links, no row can grow into much, and adaptive execution splits what is large
+    going in. Otherwise every join is a ``tiled_join``. The links are counted only once.
+    """
+    if links.groupBy(key).count().where(F.col("count") > tile_rows).isEmpty():
+        return lambda rows: lookup(rows, links, key, "inner")
+    return lambda rows: tiled_join(rows, links, key, tile_rows)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with null in the columns that a row's own table lacks."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

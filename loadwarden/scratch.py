@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadwarden.folders import NewFolder, unique_token
+from loadwarden.folders import NewFolder, subfolders, unique_token
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITERS: Counter[SparkSession] = Counter()
@@ -144,3 +144,35 @@ def iterate(
         if not still_open or (until_stuck and still_open == previously_open):
             return state
         previous_folder, previously_open = folder, still_open
+
+
+def retire(start: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Column) -> DataFrame:
+    """Apply ``step`` to the rows that are still open until it makes no more final, and return the final rows.
+
+    A final row is written once and takes no part in later passes. Of the open rows, only the newest stay on disk.
+    """
+    spark, state, folders = start.sparkSession, start, []
+    while True:
+        written, rows = Observation(), step(state)
+        counted = rows.observe(written, F.count_if(is_final).alias("final"), F.count("*").alias("all"))
+        stored, folder = _store(counted.withColumn("_final", is_final), spark, "_final")
+        if folders:
+            folders[-1].remove_part("_final=false")
+        folders.append(folder)
+        if written.get["final"] in (0, written.get["all"]):
+            finals = [f"{done.path}/_final=true" for done in folders if "_final=true" in subfolders(spark, done.path)]
+            return spark.read.schema(rows.schema).parquet(*finals)
+        state = stored.where(~F.col("_final")).drop("_final")
+
+
+def gather(first: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``first`` and all that ``step(newest, all so far)`` adds until it adds nothing. No row is written twice."""
+    spark, rows, paths = first.sparkSession, first, []
+    while True:
+        written = Observation()
+        newest, folder = _store(rows.observe(written, F.count("*").alias("rows")), spark)
+        paths.append(folder.path)
+        gathered = spark.read.schema(first.schema).parquet(*paths)
+        if not written.get["rows"]:
+            return gathered
+        rows = step(newest, gathered)

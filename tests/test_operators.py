@@ -9,8 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadwarden import scratch
-from loadwarden.operators.graph import longest_paths, shortest_paths
-from loadwarden.operators.joins import flag_matches, lacking, lookup, matching, tiled_join, within_range
+from loadwarden.operators import graph
+from loadwarden.operators.cosine import nearest_centres
+from loadwarden.operators.graph import heaviest_paths, longest_paths, shortest_paths
+from loadwarden.operators.joins import fan_out, flag_matches, lacking, lookup, matching, tiled_join, within_range
 from loadwarden.operators.layout import align_by_key
 from loadwarden.operators.ordered import GroupTotal, Latest, Total, descending, with_preceding, with_row_number
 from loadwarden.operators.similarity import similar_sets
@@ -120,11 +122,11 @@ def test_paths_equal_a_plain_search(spark, seed):
                 depths[node] = max((depths[source] + 1 for source in sources), default=0)
     starts = {"one": [0], "several": [3, 40, 41, 200]}
 
-    graph = spark.createDataFrame(list(edges), "source int, target int")
+    links = spark.createDataFrame(list(edges), "source int, target int")
     begin = spark.createDataFrame([(node, name) for name in starts for node in starts[name]], "node int, origin string")
-    assert_same_rows(longest_paths(graph), [(node, depths.get(node)) for node in nodes])
+    assert_same_rows(longest_paths(links), [(node, depths.get(node)) for node in nodes])
     assert_same_rows(
-        shortest_paths(graph, begin),
+        shortest_paths(links, begin),
         [(node, name, hops) for name in starts for node, hops in distances(edges, starts[name]).items()],
     )
 
@@ -143,6 +145,50 @@ def test_a_hub_that_feeds_a_whole_chain_adds_no_passes(spark, monkeypatch):
     assert len(stored) < 15
 
 
+def test_settled_links_leave_the_walk(spark, monkeypatch):
+    retire, sizes = graph.retire, []
+
+    def counting(start, step, is_final):
+        return retire(start, lambda links: sizes.append(links.count()) or step(links), is_final)
+
+    monkeypatch.setattr(graph, "retire", counting)
+    edges = [(node - back, node, 3 * back - 2) for node in range(2, 9) for back in (1, 2)]
+    totals = heaviest_paths(spark.createDataFrame(edges, "source int, target int, length int"))
+    assert_same_rows(totals, enumerate([0, 0, 4, 5, 8, 9, 12, 13, 16]))
+    assert sizes == sorted(set(sizes), reverse=True) and sizes[-1] <= 2
+
+
+def test_a_hub_with_thousands_of_arrivals_and_links_spreads_over_many_tasks(spark):
+    links, arrivals = (spark.range(3000).selectExpr("0 AS hub", f"id AS {name}") for name in ("target", "origin"))
+    with temporary_settings(spark, MANY_TASKS):
+        assert largest_task_share(fan_out(links, "hub", tile_rows=300)(arrivals)) < 0.1
+
+
+def test_paths_through_a_hub_are_all_found(spark):
+    edges = spark.range(-3, 1200).where("id != 0").selectExpr("least(id, 0) AS source", "greatest(id, 0) AS target")
+    edges = edges.union(edges.where("source = 0").selectExpr("-9L", "target"))
+    found = shortest_paths(edges, spark.range(-3, 0).selectExpr("id AS node", "id AS origin"))
+    assert_same_rows(found.groupBy("hops").count(), [(0, 3), (1, 3), (2, 3 * 1199)])
+
+
+def test_nearest_centres_equal_comparing_all_pairs(spark):
+    random, vectors = Random(1), []
+    for _ in range(150):
+        terms = [min(random.randrange(40), random.randrange(40)) for _ in range(random.randint(1, 6))]
+        weights = {term: random.random() for term in terms}
+        length = sum(weight**2 for weight in weights.values()) ** 0.5
+        vectors.append({term: weight / length for term, weight in weights.items()})
+
+    def alike(own: int, others) -> list[tuple[float, int]]:
+        products = ((sum(w * vectors[other].get(t, 0) for t, w in vectors[own].items()), other) for other in others)
+        return [(product, other) for product, other in products if product >= 0.6 and other != own]
+
+    centres = [own for own in range(150) if not alike(own, range(own, 150))]
+    rows = [(own, own, term, weight) for own, vector in enumerate(vectors) for term, weight in vector.items()]
+    found = nearest_centres(spark.createDataFrame(rows, "vector int, rank int, term int, weight double"), 0.6)
+    assert_same_rows(found, [(own, max(alike(own, centres))[1]) for own in range(150) if alike(own, centres)])
+
+
 def test_aligned_tables_are_joined_and_put_in_key_order_by_one_shuffle(spark):
     old, new = skewed(spark, 3000).where("id % 5 > 0"), skewed(spark, 4000).where("id % 7 > 0").drop("sparse")
     expected = old.select("id", F.struct("key", "sparse")).join(new.select("id", F.struct("key")), "id", "full")

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from loadwarden.folders import NewFolder
-from loadwarden.scratch import materialize, shared_root, temporary_copy
+from loadwarden.scratch import condensed, materialize, shared_root, temporary_copy
 from loadwarden.session import build_session, shuffle_partitions, sibling_session, temporary_settings
 
 
@@ -34,6 +34,21 @@ def test_a_temporary_copy_is_removed_after_its_block(spark):
     assert not file.parent.exists()
 
 
+def test_a_condensed_operator_leaves_only_its_result(spark):
+    steps = []
+
+    @condensed
+    def doubled(rows):
+        steps.append(materialize(rows.selectExpr("2 * id AS id")))
+        return steps[0]
+
+    given = materialize(spark.range(3))
+    result = doubled(given)
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (given, *steps, result)]
+    assert [file.exists() for file in files] == [True, False, True]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None
+
+
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
