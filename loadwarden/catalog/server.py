@@ -13,15 +13,17 @@ from loadwarden.sources import RemoteDatabase
 from loadwarden.sources.schemas import SCHEMAS
 
 SYSTEM_SCHEMA = "sys"
+RANGE_ROWS = 50_000
 
 
 def server_snapshot(
-    spark: SparkSession, server: RemoteDatabase, connect: Callable[[str], RemoteDatabase]
+    spark: SparkSession, server: RemoteDatabase, connect: Callable[[str], RemoteDatabase], range_rows: int = RANGE_ROWS
 ) -> CatalogSnapshot:
     """The catalogs of a server's online databases. ``connect`` gives the address of a database by name.
 
     Table ``cat_objects`` stacks each database's ``sys.objects``, and so on. A table is fetched once, when
-    a job first needs it, with one task per database. Only the list of databases is collected.
+    a job first needs it. A large database is divided on each view's leading id, into ranges of at least ``range_rows``.
+    Only the list of databases is collected.
     """
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
@@ -38,7 +40,10 @@ def server_snapshot(
             return databases
         view = name.removeprefix("cat_")
         columns = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column != "database_id"]
-        parts = {number: remote.read(spark, SYSTEM_SCHEMA, view, columns) for number, remote in online.items()}
+        parts = {
+            number: remote.read(spark, SYSTEM_SCHEMA, view, columns, columns[:1], range_rows)
+            for number, remote in online.items()
+        }
         return stored(name, union_sources(parts, "database_id"))
 
     return CatalogSnapshot(load)

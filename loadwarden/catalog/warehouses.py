@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import types
 
 from loadwarden.catalog.snapshot import LAST_SYSTEM_DATABASE, ONLINE, PRIMARY_KEY, PROCEDURE, TABLE, CatalogSnapshot
-from loadwarden.functions.datatypes import SPARK_TYPES, UNLIMITED
+from loadwarden.functions.datatypes import SOURCE_TYPES, TWO_BYTE_TEXT, UNLIMITED
 from loadwarden.functions.names import fold_argument
 from loadwarden.sources import summary_table
 from loadwarden.sources.schemas import SCHEMAS
@@ -52,15 +52,17 @@ def _catalog_rows(warehouse: Warehouse) -> Iterator[tuple]:
 
 
 def _source_type(item: ColumnSpec) -> tuple[str, int, int, int]:
-    """The name, length, precision and scale of a source type that holds the column. Unused sizes are 0."""
+    """The name, length, precision and scale of the column's source type, or else of one that holds it."""
+    holding = [name for name, kind in SOURCE_TYPES.items() if kind.stored_as == item.data_type]
+    name, length, precision, scale = (holding or [item.data_type.simpleString()])[-1], 0, 0, 0
     match item.data_type:
         case types.StringType():
-            length = UNLIMITED if item.max_chars is None else 2 * item.max_chars
-            return "nchar" if item.padded else "nvarchar", length, 0, 0
+            name = item.source_type or ("nchar" if item.padded else "nvarchar")
+            length = UNLIMITED if item.max_chars is None else item.max_chars * (2 if name in TWO_BYTE_TEXT else 1)
         case types.DecimalType(precision=precision, scale=scale):
-            return "decimal", 0, precision, scale
+            name = "decimal"
         case types.TimestampNTZType():
-            return "datetime2", 0, 0, 6
+            scale = 6
         case types.BinaryType():
-            return "varbinary", UNLIMITED, 0, 0
-    return SPARK_TYPES.get(item.data_type, [item.data_type.simpleString()])[-1], 0, 0, 0
+            name, length = "varbinary", item.max_bytes or UNLIMITED
+    return item.source_type or name, length, precision, scale if item.time_scale is None else max(item.time_scale, 0)

@@ -1,8 +1,11 @@
-"""A source catalog's column types, as declared there and as they are stored by Spark.
+"""A source catalog's column types: how they are declared, which values they take, and how Spark stores them.
 
 The expressions read the columns ``type_name``, ``max_length``, ``precision`` and ``scale``.
 """
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import Column, types
 from pyspark.sql import functions as F
 
@@ -11,28 +14,62 @@ EXACT_NUMBERS = ("decimal", "numeric")
 ONE_BYTE_TEXT = ("char", "varchar")
 TWO_BYTE_TEXT = ("nchar", "nvarchar")
 PADDED_TEXT = ("char", "nchar")
+SIZED_BINARY = ("binary", "varbinary")
+SCALED_TIMES = ("datetime2", "datetimeoffset", "time")
 UNLIMITED = -1
 
+# The whole numbers from narrow to wide, and the types that hold any Unicode text.
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+UNICODE_TEXT = (*TWO_BYTE_TEXT, "ntext")
+
 # The most digits of an exact number, and the most bytes of a text whose length is declared.
 MAX_DIGITS = 38
 MAX_TEXT_BYTES = 8000
 
-# The source types that each Spark type holds. A source "tinyint" is unsigned and a source "timestamp"
-# is a row version, not a time.
-SPARK_TYPES = {
-    types.BooleanType(): ("bit",),
-    types.ShortType(): ("tinyint", "smallint"),
-    types.IntegerType(): ("int",),
-    types.LongType(): ("bigint",),
-    types.FloatType(): ("real",),
-    types.DoubleType(): ("float",),
-    types.DecimalType(19, 4): ("money",),
-    types.DecimalType(10, 4): ("smallmoney",),
-    types.DateType(): ("date",),
-    types.TimestampNTZType(): ("datetime", "datetime2", "smalldatetime"),
-    types.TimestampType(): ("datetimeoffset",),
-    types.BinaryType(): ("binary", "varbinary", "image", "timestamp"),
-    types.StringType(): (*ONE_BYTE_TEXT, *TWO_BYTE_TEXT, "text", "ntext", "xml", "uniqueidentifier", "time"),
+# The scale of a time that keeps no seconds at all.
+WHOLE_MINUTES = -1
+
+
+class SourceType(NamedTuple):
+    """The rules of a source type, as far as they do not depend on a declared size.
+
+    Types of one ``family`` differ only in size. Values lie between ``low`` and ``high``, keep ``scale`` digits
+    of a unit or a second, take up to ``chars`` as text, and if stored as text must match ``spelling``.
+    """
+
+    stored_as: types.DataType | None
+    family: str
+    low: str | None = None
+    high: str | None = None
+    scale: int | None = None
+    chars: int | None = None
+    spelling: str | None = None
+
+
+_TEXT, _BYTES, _LOCAL_TIME = types.StringType(), types.BinaryType(), types.TimestampNTZType()
+
+# The source system's types with their limits. Its "timestamp" is a row version, not a time.
+SOURCE_TYPES = {
+    "bit": SourceType(types.BooleanType(), "bit", chars=1),
+    "tinyint": SourceType(types.ShortType(), "exact", "0", "255", 0, 3),
+    "smallint": SourceType(types.ShortType(), "exact", "-32768", "32767", 0, 6),
+    "int": SourceType(types.IntegerType(), "exact", "-2147483648", "2147483647", 0, 11),
+    "bigint": SourceType(types.LongType(), "exact", "-9223372036854775808", "9223372036854775807", 0, 20),
+    "smallmoney": SourceType(types.DecimalType(10, 4), "exact", "-214748.3648", "214748.3647", 4, 12),
+    "money": SourceType(types.DecimalType(19, 4), "exact", "-922337203685477.5808", "922337203685477.5807", 4, 21),
+    **dict.fromkeys(EXACT_NUMBERS, SourceType(None, "exact")),
+    "real": SourceType(types.FloatType(), "approximate", "-3.4028235e38", "3.4028235e38", 7, 14),
+    "float": SourceType(types.DoubleType(), "approximate", "-1.7976931348623157e308", "1.7976931348623157e308", 15, 24),
+    "date": SourceType(types.DateType(), "date", "0001-01-01", "9999-12-31", chars=10),
+    "smalldatetime": SourceType(_LOCAL_TIME, "datetime", "1900-01-01", "2079-06-06 23:59", WHOLE_MINUTES, 19),
+    "datetime": SourceType(_LOCAL_TIME, "datetime", "1753-01-01", "9999-12-31 23:59:59.997", 3, 19),
+    "datetime2": SourceType(_LOCAL_TIME, "datetime", "0001-01-01", "9999-12-31 23:59:59.999999", chars=19),
+    "datetimeoffset": SourceType(types.TimestampType(), "datetimeoffset", chars=26),
+    "time": SourceType(_TEXT, "time", chars=8, spelling=r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"),
+    "uniqueidentifier": SourceType(_TEXT, "guid", chars=36, spelling=r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
+    "xml": SourceType(_TEXT, "xml"),
+    **dict.fromkeys((*ONE_BYTE_TEXT, "text", *UNICODE_TEXT), SourceType(_TEXT, "text")),
+    **dict.fromkeys((*SIZED_BINARY, "image", "timestamp"), SourceType(_BYTES, "binary")),
 }
 
 
@@ -72,14 +109,42 @@ def declared_type(required: Column) -> Column:
 
 def spark_type() -> Column:
     """The Spark type that holds the column; null for a type without a mapping."""
-    mapped = F.when(_is_type(*EXACT_NUMBERS), F.concat(F.lit("decimal("), _digits(), F.lit(")")))
-    for target, sources in SPARK_TYPES.items():
-        mapped = mapped.when(_is_type(*sources), target.simpleString())
-    return mapped
-
-
-def type_family() -> Column:
-    """A name shared by the types that differ only in size: ``exact`` for numbers, else the Spark type."""
-    mapped = spark_type()
-    is_exact = mapped.endswith("int") | mapped.startswith("decimal")
-    return F.when(is_exact, "exact").otherwise(F.coalesce(mapped, "type_name"))
+    decimal = F.concat(F.lit("decimal("), _digits(), F.lit(")"))
+    return F.when(_is_type(*EXACT_NUMBERS), decimal).otherwise(_rules()["stored_as"])
+
+
+def _rules() -> Column:
+    """The column's ``SourceType`` as a struct; null for a type without a mapping."""
+    rules = {
+        name: kind._asdict() | {"stored_as": kind.stored_as and kind.stored_as.simpleString()}
+        for name, kind in SOURCE_TYPES.items()
+    }
+    fields = "stored_as string, family string, low string, high string, scale int, chars int"
+    return F.try_element_at(F.from_json(F.lit(json.dumps(rules)), f"map<string, struct<{fields}>>"), "type_name")
+
+
+def capacity() -> Column:
+    """What a column can hold, as a struct to compare with another column's.
+
+    It has the type's ``family``, the ``low`` and ``high`` end of a number or the ``earliest`` time, the ``scale``, the
+    ``width`` in characters or bytes, which is infinite without a limit, and whether it ``is_unicode``. A type
+    without a mapping is a family of its own, of which nothing else is known.
+    """
+    rules, is_decimal = _rules(), _is_type(*EXACT_NUMBERS)
+    scale = F.when(_is_type(*EXACT_NUMBERS, *SCALED_TIMES), F.col("scale")).otherwise(rules["scale"])
+    largest = F.pow(10, F.col("precision") - scale) - F.pow(10, -scale)
+    fraction = F.when(rules["family"].contains("time") & (scale > 0), scale + 1).otherwise(0)
+    width = (
+        F.when(is_decimal, F.col("precision") + 1 + (scale > 0).cast("int"))
+        .when(_is_type(*SIZED_BINARY, "timestamp"), F.nullif("max_length", F.lit(UNLIMITED)))
+        .otherwise(F.coalesce(max_chars(), rules["chars"] + fraction))
+    )
+    return F.struct(
+        F.coalesce(rules["family"], F.concat(F.lit("unmapped "), "type_name")).alias("family"),
+        F.when(is_decimal, -largest).otherwise(rules["low"].try_cast("double")).alias("low"),
+        F.when(is_decimal, largest).otherwise(rules["high"].try_cast("double")).alias("high"),
+        F.when(rules["family"] == "datetime", rules["low"]).alias("earliest"),
+        scale.alias("scale"),
+        F.when(rules.isNotNull(), F.coalesce(width.cast("double"), F.lit(float("inf")))).alias("width"),
+        _is_type(*UNICODE_TEXT).alias("is_unicode"),
+    )

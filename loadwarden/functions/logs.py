@@ -43,6 +43,7 @@ WARNING = "OnWarning"
 INFORMATION = "OnInformation"
 TASK_BEGIN = "OnPreExecute"
 TASK_END = "OnPostExecute"
+TASK_FAILED = "OnTaskFailed"
 
 PACKAGE_COLUMNS = ("folder_name", "project_name", "package_name")
 

@@ -57,6 +57,11 @@ def first_quoted_name(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\A[^\[]*+({_QUOTED_PART}(?:\.{_QUOTED_PART})*+)"), 1)
 
 
+def is_quoted_name(text: Column | str) -> Column:
+    """Whether a text is one dotted name of quoted parts and nothing else."""
+    return F.rlike(text, F.lit(rf"\A{_QUOTED_PART}(?:\.{_QUOTED_PART})*+\z"))
+
+
 def name_parts(quoted_name: Column | str) -> Column:
     """The plain parts of a dotted name: the inverse of ``qualified_name``."""
     parts = F.regexp_extract_all(quoted_name, F.lit(rf"\[({_QUOTED_TEXT})\]"), 1)

@@ -3,7 +3,8 @@
 from loadwarden.loading.full_loads import add_primary_key, full_load, load_by_position
 from loadwarden.loading.loaders import ensure_loader, run_loader, set_up_load
 from loadwarden.loading.mirrors import load_stage, mirror, mirror_many, promote_stage, resume_mirror, set_up_mirror
-from loadwarden.loading.origins import Source, catalog_source, remote_source
+from loadwarden.loading.nightly import refresh_warehouse
+from loadwarden.loading.origins import Source, catalog_source, remote_source, served_source
 
 __all__ = [
     "Source",
@@ -16,9 +17,11 @@ __all__ = [
     "mirror",
     "mirror_many",
     "promote_stage",
+    "refresh_warehouse",
     "remote_source",
     "resume_mirror",
     "run_loader",
+    "served_source",
     "set_up_load",
     "set_up_mirror",
 ]

@@ -62,16 +62,27 @@ def load_by_position(
 
     Either list may be typed as comma-separated text, with outer white space and one trailing comma.
     """
+    names = warehouse.describe(table).spec.names
+    return full_load(warehouse, table, rows_by_position(source, expressions, target_columns, table, names))
+
+
+def rows_by_position(
+    source: DataFrame,
+    expressions: str | Sequence[str | Column],
+    target_columns: str | Sequence[str],
+    table: TableName,
+    names: Sequence[str],
+) -> DataFrame:
+    """The rows that ``load_by_position`` loads into a table with the columns ``names``."""
     if isinstance(expressions, str):
         values = source.select(F.expr(f"struct({clean_argument(expressions)})").alias("row")).select("row.*")
     else:
         values = source.select(*(F.expr(value) if isinstance(value, str) else value for value in expressions))
-    names = warehouse.describe(table).spec.names
     targets = resolve_names(list_argument(target_columns), names, str(table))
     if not targets or len(targets) != len(values.columns):
         raise DefinitionError(f"{len(values.columns)} expressions cannot fill {len(targets)} columns of {table}")
     unlisted = (F.lit(None).alias(name) for name in names if name not in targets)
-    return full_load(warehouse, table, values.toDF(*targets).select("*", *unlisted))
+    return values.toDF(*targets).select("*", *unlisted)
 
 
 def add_primary_key(

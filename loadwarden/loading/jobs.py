@@ -1,11 +1,12 @@
 """Load jobs over the sources in a data folder.
 
 Each returns what it reads back from the stored tables. Without a ``warehouse`` it works in a new, empty
-one in the cluster's shared folder.
+one in the cluster's shared folder. A mirror that is not to ``execute`` returns its setup steps instead.
 """
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,18 @@ from loadwarden.defaults import (
 from loadwarden.functions.audit import AUDIT_COLUMNS, LOAD_TIME
 from loadwarden.functions.text import list_argument
 from loadwarden.loading import extracts, full_loads, loaders, mirrors
-from loadwarden.loading.origins import Source, catalog_source
+from loadwarden.loading.origins import Source, catalog_source, served_source
 from loadwarden.loading.quarantine import load_with_quarantine
+from loadwarden.loading.steps import steps_table
 from loadwarden.operators.joins import union_sources
 from loadwarden.operators.layout import with_file_positions
 from loadwarden.quality.conversion import BAD_COLUMNS, conform
 from loadwarden.sources import read_table, summary_table
-from loadwarden.warehouse import ColumnSpec, Loader, TableName, TableSpec, Warehouse
+from loadwarden.sources.servers import FolderServer
+from loadwarden.warehouse import Address, ColumnSpec, Loader, TableName, TableSpec, Warehouse
+
+# The server name by which the stored loaders of these jobs' mirrors refer to the data folder.
+DATA_SERVER = "data"
 
 BATCH_KEYS = {
     "ledger_lines": LEDGER_KEY,
@@ -42,23 +48,24 @@ BATCH_KEYS = {
     "event_messages": ("event_message_id",),
     "cat_columns": ("database_id", "object_id", "column_id"),
 }
+DESCRIBED_KEYS = {"gl.ledger_lines": "line_no, journal_id", "dbo.executions": "execution_id", f"dbo.{EXTRACTS}": ""}
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> Source:
-    return Source(LEDGER, read_table(spark, data_dir, LEDGER.table), LEDGER_KEY)
+    return Source(LEDGER, read_table(spark, data_dir, LEDGER.table), LEDGER_KEY, server=DATA_SERVER)
 
 
 def _in_dbo(spark: SparkSession, data_dir: str, table: str, key: Sequence[str] = ()) -> Source:
-    return Source(TableName("dbo", table), read_table(spark, data_dir, table), key)
+    return Source(TableName("dbo", table), read_table(spark, data_dir, table), key, server=DATA_SERVER)
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXTRACTS)
 
 
-def _mirrored(warehouse: Warehouse, source: Source, load_time: datetime) -> DataFrame:
-    mirrors.mirror(warehouse, source, load_time, execute=True)
-    return warehouse.read(source.name)
+def _mirrored(warehouse: Warehouse, source: Source, load_time: datetime, execute: bool) -> DataFrame:
+    steps = mirrors.mirror(warehouse, replace(source, server=DATA_SERVER), load_time, execute)
+    return warehouse.read(source.name) if execute else steps_table(warehouse.spark, steps)
 
 
 def mirror_table(
@@ -69,10 +76,11 @@ def mirror_table(
     key: str | Sequence[str] = LEDGER_KEY,
     load_time: datetime = CLOCK,
     warehouse: Warehouse | None = None,
+    execute: bool = True,
 ) -> DataFrame:
     """Mirror a table through its stage into a keyed target with audit columns."""
     source = Source(TableName(schema, table), read_table(spark, data_dir, table), list_argument(key))
-    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time)
+    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time, execute)
 
 
 def mirror_keyless_source(
@@ -82,9 +90,10 @@ def mirror_keyless_source(
     table: str = EXTRACTS,
     load_time: datetime = CLOCK,
     warehouse: Warehouse | None = None,
+    execute: bool = True,
 ) -> DataFrame:
     """Mirror a table that has no key, keeping repeated rows."""
-    return mirror_table(spark, data_dir, schema, table, (), load_time, warehouse)
+    return mirror_table(spark, data_dir, schema, table, (), load_time, warehouse, execute)
 
 
 def mirror_from_catalog(
@@ -96,11 +105,12 @@ def mirror_from_catalog(
     force_nullability: bool = True,
     load_time: datetime = CLOCK,
     warehouse: Warehouse | None = None,
+    execute: bool = True,
 ) -> DataFrame:
     """Mirror a source given only its name, with the columns, types and key that the catalog lists."""
     snapshot, rows = CatalogSnapshot.read(spark, data_dir), read_table(spark, data_dir, table)
     source = catalog_source(snapshot, database, TableName(schema, table), rows, force_nullability)
-    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time)
+    return _mirrored(warehouse or Warehouse.scratch(spark), source, load_time, execute)
 
 
 def mirror_many_tables(
@@ -109,10 +119,13 @@ def mirror_many_tables(
     keys: Mapping = BATCH_KEYS,
     load_time: datetime = CLOCK,
     warehouse: Warehouse | None = None,
+    execute: bool = True,
 ) -> DataFrame:
     """Mirror a batch of tables, each given with its key, and count the stored rows. A failure's cause is logged."""
     warehouse = warehouse or Warehouse.scratch(spark)
     sources = [_in_dbo(spark, data_dir, table, list_argument(key)) for table, key in keys.items()]
+    if not execute:
+        return steps_table(spark, (step for source in sources for step in mirrors.mirror(warehouse, source)))
 
     def stored_rows(table: TableName) -> int:
         return warehouse.read(table).count() if warehouse.exists(table) else 0
@@ -193,7 +206,7 @@ def reload_by_stored_loader(
     postings = TableName("rpt", "postings")
     definitions = """
         journal_no bigint NOT NULL, line_no int NOT NULL, account nvarchar(MAX) NULL,
-        debit money NULL, credit money NULL, loaded_at datetime2(3) NOT NULL,
+        debit decimal(19,4) NULL, credit decimal(19,4) NULL, loaded_at datetime2(3) NOT NULL,
     """
     loader = Loader(
         warehouse.identifier(LEDGER),
@@ -231,15 +244,14 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, report, "call_no int, outcome string, column_names string, row_count bigint")
 
 
-def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up three mirrors without loading them, and list the columns and keys that the warehouse then has."""
-    warehouse = Warehouse.scratch(spark)
-    for source in (
-        Source(LEDGER, _ledger(spark, data_dir).rows, ("line_no", "journal_id")),
-        _in_dbo(spark, data_dir, "executions", ("execution_id",)),
-        _in_dbo(spark, data_dir, EXTRACTS),
-    ):
-        mirrors.set_up_mirror(warehouse, source)
+def warehouse_dictionary(
+    spark: SparkSession, data_dir: str, keys: Mapping = DESCRIBED_KEYS, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Set up mirrors with their sources' own columns, unloaded, and list the warehouse's columns and keys."""
+    warehouse, servers = warehouse or Warehouse.scratch(spark), {DATA_SERVER: FolderServer.of_data_folder(data_dir)}
+    for name, key in keys.items():
+        origin = Address(DATA_SERVER, None, *name.split(".", 1))
+        mirrors.set_up_mirror(warehouse, served_source(spark, origin, servers, list_argument(key)))
     return warehouse_columns(warehouse)
 
 

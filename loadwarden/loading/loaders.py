@@ -1,16 +1,24 @@
-"""Loads that are set up once from typed lists and from then on run by the name of their target."""
+"""Loads that are set up once from typed lists and from then on run by name alone."""
 
 import logging
+from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 
 from loadwarden.errors import DefinitionError, SourceNotFound
-from loadwarden.functions.names import fold_argument
+from loadwarden.functions.audit import is_audit_column, stamp_audit_columns
+from loadwarden.functions.names import column, fold_argument
 from loadwarden.functions.text import list_argument
-from loadwarden.loading.full_loads import add_primary_key, load_by_position
+from loadwarden.loading.full_loads import add_primary_key, full_load, rows_by_position
 from loadwarden.loading.mirrors import promote_stage
 from loadwarden.loading.steps import Step, setup_steps, stored_spec
 from loadwarden.quality.inspection import Inspection
-from loadwarden.warehouse import Loader, TableName, TableSpec, Warehouse, declared_columns
+from loadwarden.scratch import temporary_copy
+from loadwarden.sources.servers import Servers, current_rows, find_server
+from loadwarden.warehouse import Address, Loader, TableName, TableSpec, Warehouse, declared_columns
 from loadwarden.warehouse.definitions import resolve_names
 
 log = logging.getLogger(__name__)
@@ -45,22 +53,50 @@ def set_up_load(
 def ensure_loader(warehouse: Warehouse, target: TableName, loader: Loader) -> bool:
     """Store the loader with its target and return true. If the target has one already, that one stays."""
     spec = warehouse.describe(target).spec
-    if spec.source:
+    if spec.loader:
         log.info("%s exists and is left as it is", target.loader_name)
         return False
-    warehouse.record_rules(target, replace(spec, source=loader.source, loader=loader))
+    warehouse.record_rules(target, replace(spec, source=str(loader.source), loader=loader))
     return True
 
 
-def run_loader(warehouse: Warehouse, target: TableName) -> Inspection:
-    """Refill a table from what is stored with it, all or nothing. A mirror's target is filled from its stage."""
-    spec, spark = warehouse.describe(target).spec, warehouse.spark
-    if spec.loader:
-        source, expressions, columns = spec.loader
-        if not spark.catalog.tableExists(source):
-            raise SourceNotFound(f"{target.loader_name} reads {source}, which does not exist")
-        spark.catalog.refreshTable(source)
-        return load_by_position(warehouse, target, spark.table(source), expressions, columns)
-    if not (spec.source and warehouse.exists(target.stage)):
-        raise DefinitionError(f"{target} has no loader that runs from stored tables")
-    return promote_stage(warehouse, target)
+def run_loader(
+    warehouse: Warehouse, name: TableName | str, load_time: datetime | None = None, servers: Servers | None = None
+) -> Inspection:
+    """Refill a table by its stored loader, all or nothing. ``name`` is the table's, or the loader's as text.
+
+    The source is read anew. A server that the loader names is looked up in ``servers`` only now.
+    """
+    target = TableName.of_loader(name) if isinstance(name, str) else name
+    spec = stored_spec(warehouse, target)
+    if not spec.loader:
+        raise DefinitionError(f"{target} has no loader")
+    # A mirror's target belongs to the mirrored source rather than to the stage that its loader reads.
+    is_mirror_target = isinstance(spec.loader.source, TableName) and spec.source not in (None, str(spec.loader.source))
+    if is_mirror_target and warehouse.exists(target.stage):
+        return promote_stage(warehouse, target)
+
+    _, expressions, columns, stamps = spec.loader
+    copied = [] if expressions else [own for own in spec.names if not (stamps and is_audit_column(own))]
+    rows, is_live = _source_rows(warehouse, spec.loader, servers, copied, [own for own in spec.key if own in copied])
+    if expressions:
+        rows = rows_by_position(rows, expressions, columns, target, spec.names)
+    else:
+        rows = rows.select(*map(column, resolve_names(copied, rows.columns, str(spec.loader.source))))
+    with temporary_copy(rows) if is_live else nullcontext(rows) as rows:
+        return full_load(warehouse, target, stamp_audit_columns(rows, load_time or datetime.now()) if stamps else rows)
+
+
+def _source_rows(
+    warehouse: Warehouse, loader: Loader, servers: Servers | None, columns: Sequence[str], key: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """A loader's source, and whether it may change while it is being read."""
+    match loader.source:
+        case Address() as address:
+            server = find_server(address.server, servers)
+            return server.read(warehouse.spark, address, columns, key), server.live
+        case TableName() as table:
+            if not warehouse.exists(table):
+                raise SourceNotFound(f"the warehouse has no table {table}")
+            return warehouse.read(table), False
+    return current_rows(warehouse.spark, loader.source), False

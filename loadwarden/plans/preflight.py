@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwarden.catalog.snapshot import OBJECT_ID, CatalogSnapshot
-from loadwarden.functions.datatypes import UNLIMITED, declared_type, max_chars, type_family
+from loadwarden.functions.datatypes import UNLIMITED, capacity, declared_type
 from loadwarden.functions.names import fold
 from loadwarden.functions.text import labels_where, list_items
 from loadwarden.operators.joins import lookup
@@ -109,16 +109,13 @@ def check_keys(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
 def check_types(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """One row per load, pair of known columns and ``risk`` that their declarations leave open.
 
-    Values may be ``too_long`` for the target, ``overflow`` it, be ``rounded``, need a ``conversion`` to
-    another kind of type, or be ``null`` where the target takes none.
+    Values may be ``too_long`` for a text or binary target, ``overflow`` its range, be ``rounded``, or be ``null``
+    where it takes none. They need a ``conversion`` to another family of types, or from Unicode to a code page.
     """
-    profile = F.struct(
-        declared_type(~F.col("is_nullable")).alias("declared"),
-        type_family().alias("family"),
-        max_chars().alias("chars"),
-        (F.col("precision") - F.col("scale")).alias("whole_digits"),
-        "scale",
-        "is_nullable",
+    profile = (
+        capacity()
+        .withField("declared", declared_type(~F.col("is_nullable")))
+        .withField("is_nullable", F.col("is_nullable"))
     )
     catalog = materialize(
         _requested_columns(requests, snapshot, local_source(), named_target())
@@ -131,18 +128,18 @@ def check_types(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
         named = pairs.withColumns({"address": table, "column_name": fold(f"{side}_column")})
         pairs = lookup(named, catalog.withColumnRenamed("profile", side), _COLUMN, "inner")
 
-    def exceeds(measure: str) -> Column:
-        return F.col("source")[measure] > F.col("target")[measure]
+    source, target = F.col("source"), F.col("target")
 
-    def both(family: str) -> Column:
-        return (F.col("source.family") == family) & (F.col("target.family") == family)
+    def exceeds(measure: str) -> Column:
+        return source[measure] > target[measure]
 
+    related = source["family"] == target["family"]
+    starts_lower = (source["low"] < target["low"]) | (source["earliest"] < target["earliest"])
     risks = {
-        "too_long": both("string")
-        & (exceeds("chars") | (F.col("source.chars").isNull() & F.col("target.chars").isNotNull())),
-        "overflow": both("exact") & exceeds("whole_digits"),
-        "rounded": (both("exact") | both("timestamp_ntz")) & exceeds("scale"),
-        "conversion": F.col("source.family") != F.col("target.family"),
+        "too_long": ((target["family"] == "text") | (related & (target["family"] == "binary"))) & exceeds("width"),
+        "overflow": related & (exceeds("high") | starts_lower),
+        "rounded": related & exceeds("scale"),
+        "conversion": ~related | exceeds("is_unicode"),
         "null": exceeds("is_nullable"),
     }
     return pairs.select(

@@ -1,18 +1,24 @@
 """Converting values to a table's declared types. A value that does not fit is never cut or guessed at."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
+from loadwarden.functions.datatypes import SOURCE_TYPES, WHOLE_MINUTES
 from loadwarden.functions.names import column
 from loadwarden.functions.text import list_where
+from loadwarden.functions.times import MICROS_PER_SECOND
 from loadwarden.warehouse.definitions import ColumnSpec, TableSpec, resolve_names
 
 BAD_COLUMNS = "bad_columns"
 
+_SPARK_TIME_SCALE = 6
 # The only spellings of numbers and dates that convert. Spark's casts alone would also take "1e3" or "2024".
 _SPELLINGS = {
     IntegralType: r"[+-]?[0-9]++",
@@ -31,7 +37,7 @@ class Conversion(NamedTuple):
 
     @property
     def unfit(self) -> Column:
-        """Whether the raw value breaks the column's type or length."""
+        """Whether the raw value breaks the column's type, range or length."""
         return self.raw.isNotNull() & self.value.isNull()
 
     @property
@@ -44,12 +50,7 @@ def conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Conversion]:
     """How each of the table's columns is filled from the source column of the same name."""
     types = {item.name: item.dataType for item in rows.schema}
     return {
-        item.name: Conversion(
-            item,
-            column(source),
-            _converted(column(source), types[source], item),
-            types[source] != item.data_type or item.max_chars is not None,
-        )
+        item.name: conversion(column(source), types[source], item)
         for item, source in zip(spec.columns, resolve_names(spec.names, types, "the source"))
     }
 
@@ -68,13 +69,44 @@ def text_as(text: Column, data_type: DataType) -> Column:
     return value
 
 
-def _converted(raw: Column, raw_type: DataType, spec: ColumnSpec) -> Column:
-    value = raw
+def conversion(raw: Column, raw_type: DataType, spec: ColumnSpec) -> Conversion:
+    """How values of one type fill a column. Rounding comes before the range is checked, as it does for decimals."""
+    value, checks, kind = raw, [], SOURCE_TYPES.get(spec.source_type)
     if raw_type != spec.data_type:
         value = text_as(raw, spec.data_type) if isinstance(raw_type, StringType) else raw.try_cast(spec.data_type)
-    if spec.max_chars is None:
-        return value
-    return F.when(F.length(value) <= spec.max_chars, F.rpad(value, spec.max_chars, " ") if spec.padded else value)
+    if kind and kind.spelling:
+        checks.append(value.rlike(rf"\A(?:{kind.spelling})\z"))
+    if _length_limit(spec) is not None:
+        checks.append(F.length(value) <= _length_limit(spec))
+    if spec.padded:
+        value = F.rpad(value, spec.max_chars, " ")
+    if spec.time_scale is not None and spec.time_scale < _SPARK_TIME_SCALE:
+        rounded = _rounded_clock_text if isinstance(spec.data_type, StringType) else _rounded_time
+        value = rounded(value, spec.time_scale)
+    if kind and kind.low:
+        checks.append(value.between(F.lit(kind.low).cast(spec.data_type), F.lit(kind.high).cast(spec.data_type)))
+    if checks:
+        value = F.when(reduce(and_, checks), value)
+    return Conversion(spec, raw, value, can_fail=bool(checks) or raw_type != spec.data_type)
+
+
+def _length_limit(spec: ColumnSpec) -> int | None:
+    return spec.max_bytes if spec.max_chars is None else spec.max_chars
+
+
+def _rounded_time(time: Column, scale: int) -> Column:
+    """A time rounded half up to ``scale`` digits of a second."""
+    unit = 60 * MICROS_PER_SECOND if scale == WHOLE_MINUTES else 10 ** (_SPARK_TIME_SCALE - scale)
+    rest = (F.extract(F.lit("second"), time) * MICROS_PER_SECOND).cast("long") % unit
+    shift = F.when(2 * rest >= unit, unit - rest).otherwise(-rest)
+    return time + shift * F.lit(timedelta(microseconds=1))
+
+
+def _rounded_clock_text(text: Column, scale: int) -> Column:
+    """``_rounded_time`` for a time of day, which is stored as text. One that needs no rounding keeps its spelling."""
+    day = "1970-01-01 "
+    rounded = _rounded_time(F.concat(F.lit(day), text).try_cast("timestamp_ntz"), scale).cast("string")
+    return F.when(text.rlike(rf"\.[0-9]{{{scale + 1}}}"), F.substr(rounded, F.lit(len(day) + 1))).otherwise(text)
 
 
 def convert(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -106,7 +138,7 @@ def type_violations(rows: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -
             F.struct(
                 F.lit(name).alias("column_name"),
                 item.raw.cast("string").alias("raw_value"),
-                F.lit("not_convertible" if item.spec.max_chars is None else "too_long").alias("problem"),
+                F.lit("not_convertible" if _length_limit(item.spec) is None else "too_long").alias("problem"),
             ),
         )
         for name, item in conversions(rows, spec).items()

@@ -5,14 +5,15 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
+from pyspark.sql.types import DecimalType, StringType
 
-from loadwarden.functions.datatypes import MAX_DIGITS, MAX_TEXT_BYTES, nullability
+from loadwarden.functions.datatypes import MAX_DIGITS, MAX_TEXT_BYTES, WHOLE_NUMBERS, nullability
 from loadwarden.functions.names import column
 from loadwarden.functions.text import trim_whitespace
 from loadwarden.quality.constraints import any_null
-from loadwarden.quality.conversion import is_spelled_as, text_as
+from loadwarden.quality.conversion import conversion, is_spelled_as
 from loadwarden.sources import summary_table
+from loadwarden.warehouse import declared_columns
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per column.
 SKETCH_BITS = 14
@@ -42,13 +43,14 @@ def profile_text(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def suggest_types(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """For each text column, the narrowest ``declared_type`` with which a load would take all its values.
 
-    The choices are int, bigint, decimal, date, varchar and nvarchar, in that order. It takes one scan and
-    shuffles only a few numbers per column.
+    The choices are tinyint, smallint, int, bigint, decimal, date, varchar and nvarchar, in that order. It takes
+    one scan and shuffles only a few numbers per column.
     """
     value = F.col("value")
 
-    def all_fit(data_type: DataType) -> Column:
-        return F.count(text_as(value, data_type)) == F.count(value)
+    def all_fit(type_name: str) -> Column:
+        [declared] = declared_columns(f"value {type_name}")
+        return F.count(conversion(value, StringType(), declared).value) == F.count(value)
 
     def most_digits(pattern: str) -> Column:
         return F.max(F.length(F.regexp_extract(value, pattern, 1)))
@@ -57,9 +59,8 @@ def suggest_types(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         (F.count(value) == F.count("*")).alias("required"),
         F.max(F.length(value)).alias("chars"),
         F.bool_or(F.octet_length(value) > F.length(value)).alias("is_wide"),
-        all_fit(IntegerType()).alias("is_int"),
-        all_fit(LongType()).alias("is_bigint"),
-        all_fit(DateType()).alias("is_date"),
+        F.coalesce(*(F.when(all_fit(name), name) for name in WHOLE_NUMBERS)).alias("whole_type"),
+        all_fit("date").alias("is_date"),
         F.bool_and(is_spelled_as(value, DecimalType)).alias("is_number"),
         most_digits(r"\A *+[+-]?0*+([0-9]*+)").alias("whole_digits"),
         most_digits(r"\.([0-9]*+)").alias("scale"),
@@ -72,8 +73,7 @@ def suggest_types(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     digits = F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
     narrowest = (
         F.when(F.col("chars").isNull(), text_type("varchar", MAX_TEXT_BYTES))
-        .when(F.col("is_int"), "int")
-        .when(F.col("is_bigint"), "bigint")
+        .when(F.col("whole_type").isNotNull(), F.col("whole_type"))
         .when(F.col("is_number") & (digits <= MAX_DIGITS), F.format_string("decimal(%d,%d)", digits, "scale"))
         .when(F.col("is_date"), "date")
         .when(F.col("is_wide"), text_type("nvarchar", MAX_TEXT_BYTES // 2))

@@ -7,6 +7,7 @@ WITH cells AS (
 measured AS (
   SELECT extract_date, column_name, count(raw) = count(*) AS required, greatest(max(length(raw)), 1) AS chars,
          bool_or(regexp_matches(raw, '[^\x00-\x7F]')) AS is_wide,
+         min(TRY_CAST(raw AS INT)) AS lowest, max(TRY_CAST(raw AS INT)) AS highest,
          bool_and(is_whole AND TRY_CAST(raw AS INT) IS NOT NULL) FILTER (raw IS NOT NULL) AS is_int,
          bool_and(is_whole AND TRY_CAST(raw AS BIGINT) IS NOT NULL) FILTER (raw IS NOT NULL) AS is_bigint,
          bool_and(regexp_full_match(raw, ' *[+-]?[0-9]+(\.[0-9]+)? *')) AS is_number,
@@ -18,7 +19,9 @@ measured AS (
   GROUP BY extract_date, column_name
 )
 SELECT extract_date, column_name,
-       CASE WHEN is_int THEN 'int'
+       CASE WHEN is_int AND lowest >= 0 AND highest <= 255 THEN 'tinyint'
+            WHEN is_int AND lowest >= -32768 AND highest <= 32767 THEN 'smallint'
+            WHEN is_int THEN 'int'
             WHEN is_bigint THEN 'bigint'
             WHEN is_number AND digits <= 38 THEN 'decimal(' || digits || ',' || scale || ')'
             WHEN is_date THEN 'date'

@@ -23,6 +23,7 @@ SCHEMAS = {
         target_database string, target_schema string, target_object string,
         source_columns string, target_columns string, key_columns string,
         key_prefix string, key_suffix string, force_nullability boolean""",
+    "load_tasks": "request_id bigint, folder_name string, project_name string, package_name string, task_name string",
     "ledger_lines": """
         journal_id bigint, line_no int, account_code string, amount decimal(19,4), currency string,
         fx_rate double, posted_on date, entered_at timestamp_ntz, is_reversal boolean, memo string,

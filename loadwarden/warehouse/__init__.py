@@ -1,7 +1,7 @@
 """Parquet tables in Spark's catalog that are replaced all or nothing."""
 
 from loadwarden.warehouse.declarations import declared_columns
-from loadwarden.warehouse.definitions import ColumnSpec, Loader, TableName, TableSpec
+from loadwarden.warehouse.definitions import Address, ColumnSpec, Loader, TableName, TableSpec
 from loadwarden.warehouse.tables import StoredTable, Warehouse
 
-__all__ = ["ColumnSpec", "Loader", "StoredTable", "TableName", "TableSpec", "Warehouse", "declared_columns"]
+__all__ = ["Address", "ColumnSpec", "Loader", "StoredTable", "TableName", "TableSpec", "Warehouse", "declared_columns"]

@@ -2,18 +2,18 @@
 
 import re
 
-from pyspark.sql import types
+from pyspark.sql import Row, types
 
 from loadwarden.errors import DefinitionError
-from loadwarden.functions.datatypes import EXACT_NUMBERS, ONE_BYTE_TEXT, PADDED_TEXT, SPARK_TYPES, TWO_BYTE_TEXT
+from loadwarden.functions import datatypes
 from loadwarden.functions.text import clean_argument
 from loadwarden.warehouse.definitions import ColumnSpec
 
 # The sizes that a declaration stands for if it gives none.
 DEFAULT_LENGTH = 1
 DEFAULT_PRECISION = 18
+DEFAULT_TIME_SCALE = 7
 
-_UNSIZED = {name: data_type for data_type, names in SPARK_TYPES.items() for name in names}
 _DECLARATION = re.compile(
     r"""\s* (?: \[ (?P<quoted> (?: [^\]] | \]\] )++ ) \] | (?P<plain> [^\s,\[]++ ) ) \s*
         (?P<type> \w++ ) \s*
@@ -41,14 +41,42 @@ def declared_columns(definitions: str) -> list[ColumnSpec]:
 
 
 def _column(declared: re.Match) -> ColumnSpec:
-    name = declared["plain"] or declared["quoted"].replace("]]", "]")
-    type_name, required = declared["type"].lower(), bool(declared["required"])
-    if type_name in EXACT_NUMBERS:
-        digits = int(declared["size"] or DEFAULT_PRECISION), int(declared["scale"] or 0)
-        return ColumnSpec(name, types.DecimalType(*digits), required)
-    if type_name in (*ONE_BYTE_TEXT, *TWO_BYTE_TEXT) and not declared["unlimited"]:
-        length = int(declared["size"] or DEFAULT_LENGTH)
-        return ColumnSpec(name, types.StringType(), required, length, padded=type_name in PADDED_TEXT)
-    if type_name not in _UNSIZED:
+    name, type_name = declared["plain"] or declared["quoted"].replace("]]", "]"), declared["type"].lower()
+    if type_name not in datatypes.SOURCE_TYPES:
         raise DefinitionError(f"the column {name} has the unmapped type {type_name}")
-    return ColumnSpec(name, _UNSIZED[type_name], required)
+    size = datatypes.UNLIMITED if declared["unlimited"] else declared["size"] and int(declared["size"])
+    return _typed_column(name, type_name, bool(declared["required"]), size, int(declared["scale"] or 0))
+
+
+def catalog_column(name: str, listed: Row, required: bool) -> ColumnSpec:
+    """The column that a catalog lists with a ``type_name``, ``max_length``, ``precision`` and ``scale``.
+
+    One whose type has no mapping keeps the type's name, and holds its values as text.
+    """
+    if listed.type_name not in datatypes.SOURCE_TYPES:
+        return ColumnSpec(name, types.StringType(), required, source_type=listed.type_name)
+    size = listed.max_length
+    if listed.type_name in datatypes.EXACT_NUMBERS:
+        size = listed.precision
+    elif listed.type_name in datatypes.SCALED_TIMES:
+        size = listed.scale
+    elif listed.type_name in datatypes.TWO_BYTE_TEXT and size != datatypes.UNLIMITED:
+        size //= 2
+    return _typed_column(name, listed.type_name, required, size, listed.scale)
+
+
+def _typed_column(name: str, type_name: str, required: bool, size: int | None, scale: int) -> ColumnSpec:
+    kind, limit = datatypes.SOURCE_TYPES[type_name], None if size == datatypes.UNLIMITED else size
+    rules = {"data_type": kind.stored_as}
+    if type_name in datatypes.EXACT_NUMBERS:
+        rules["data_type"] = types.DecimalType(size or DEFAULT_PRECISION, scale)
+    elif type_name in (*datatypes.ONE_BYTE_TEXT, *datatypes.TWO_BYTE_TEXT) and size != datatypes.UNLIMITED:
+        rules |= {"max_chars": DEFAULT_LENGTH if size is None else size, "padded": type_name in datatypes.PADDED_TEXT}
+    elif type_name in datatypes.SIZED_BINARY:
+        # The dictionary spells binary types without their length, so a bare one has no limit.
+        rules["max_bytes"] = limit
+    elif type_name in datatypes.SCALED_TIMES:
+        rules["time_scale"] = DEFAULT_TIME_SCALE if size is None else size
+    elif kind.family == "datetime":
+        rules["time_scale"] = kind.scale
+    return ColumnSpec(name, required=required, source_type=type_name, **rules)

@@ -1,5 +1,6 @@
 """What a table is called and which rules its rows must keep."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -30,6 +31,14 @@ class TableName(NamedTuple):
         """The name of the loader that refills the table."""
         return f"{LOADER_PREFIX}{self.table}"
 
+    @classmethod
+    def of_loader(cls, loader_name: str) -> "TableName":
+        """The table that a loader named like ``gl.FullLoad_ledger_lines`` refills, whatever the case."""
+        parts = re.split(rf"\.{LOADER_PREFIX}", loader_name, maxsplit=1, flags=re.IGNORECASE)
+        if len(parts) != 2:
+            raise DefinitionError(f"a loader is named schema.{LOADER_PREFIX}table, unlike {loader_name!r}")
+        return cls(*parts)
+
     def key_name(self, prefix: str = KEY_PREFIX, suffix: str = "") -> str:
         """A name for the table's primary key. A non-empty prefix or suffix is set off by an underscore."""
         start = prefix and f"{prefix.removesuffix('_')}_"
@@ -39,24 +48,53 @@ class TableName(NamedTuple):
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A column. Text may be limited to ``max_chars`` and, if ``padded``, is filled up to it with spaces."""
+    """A column. Text may be limited to ``max_chars`` and, if ``padded``, is filled up to it with spaces.
+
+    With a ``source_type``, values must also keep that type's range and spelling. Binary values may be limited to
+    ``max_bytes``, and times are rounded to ``time_scale`` digits of a second.
+    """
 
     name: str
     data_type: DataType
     required: bool = False
     max_chars: int | None = None
     padded: bool = False
+    source_type: str | None = None
+    max_bytes: int | None = None
+    time_scale: int | None = None
+
+
+class Address(NamedTuple):
+    """A table outside the warehouse. The ``server`` is only a name, which is looked up when the table is read."""
+
+    server: str | None
+    database: str | None
+    schema: str
+    table: str
+
+    def __str__(self) -> str:
+        return ".".join(part for part in self if part is not None)
 
 
 class Loader(NamedTuple):
     """How a table is refilled: the nth of the ``expressions`` over ``source`` fills the nth of the ``columns``.
 
-    ``source`` is the name of any table or view that Spark SQL finds. The lists are comma-separated.
+    ``source`` is a table of the same warehouse, an address outside it, or any name that Spark SQL finds. The lists
+    are comma-separated. Without them, each column is copied from the source's column of the same name. A loader
+    that ``stamps`` sets the audit values itself.
     """
 
-    source: str
-    expressions: str
-    columns: str
+    source: TableName | Address | str
+    expressions: str = ""
+    columns: str = ""
+    stamps: bool = False
+
+    @classmethod
+    def restored(cls, source: Sequence, *settings) -> "Loader":
+        """A loader from its stored form, in which names of several parts are lists."""
+        if isinstance(source, str):
+            return cls(source, *settings)
+        return cls((TableName if len(source) == len(TableName._fields) else Address)(*source), *settings)
 
 
 def resolve_names(wanted: Iterable[str], available: Iterable[str], owner: str) -> list[str]:
@@ -78,7 +116,7 @@ class TableSpec:
 
     Key columns are always required, and compare exactly unless ``key_ignores_case``, which also ignores
     trailing spaces. Rows are stored in key order, or else by ``order_by``. ``source`` names the source
-    that the table belongs to, and ``loader`` says how it is refilled if it is no mirror.
+    that the table belongs to, and ``loader`` says how it is refilled.
     """
 
     columns: Sequence[ColumnSpec]
@@ -96,7 +134,7 @@ class TableSpec:
             object.__setattr__(self, setting, tuple(resolve_names(getattr(self, setting), names, "the table")))
         columns = (replace(item, required=item.required or item.name in self.key) for item in self.columns)
         object.__setattr__(self, "columns", tuple(columns))
-        object.__setattr__(self, "loader", self.loader and Loader(*self.loader))
+        object.__setattr__(self, "loader", self.loader and Loader.restored(*self.loader))
 
     @classmethod
     def of(cls, schema: StructType, required: Sequence[str] = (), **settings) -> Self:

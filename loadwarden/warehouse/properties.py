@@ -1,9 +1,12 @@
 """A table's name and rules as table properties, since Parquet tables have no constraints of their own."""
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwarden.warehouse.definitions import ColumnSpec, TableName, TableSpec
@@ -19,9 +22,8 @@ def to_properties(name: TableName, spec: TableSpec) -> dict[str, str]:
         "name": name,
         "schema": spec.schema.toDDL(),
         "rules": {
-            item.name: {"required": item.required, "max_chars": item.max_chars, "padded": item.padded}
+            item.name: dict(sorted(vars(item).items() - vars(ColumnSpec(item.name, item.data_type)).items()))
             for item in spec.columns
-            if item != ColumnSpec(item.name, item.data_type)
         },
         "table": {item.name: getattr(spec, item.name) for item in fields(spec) if item.name != "columns"},
     }
@@ -33,6 +35,13 @@ def to_properties(name: TableName, spec: TableSpec) -> dict[str, str]:
     return properties
 
 
+def shown_definition(information: Column) -> Column:
+    """From what ``SHOW TABLE EXTENDED`` says of a table: its ``name``, its columns' ``rules`` and its ``table.key``."""
+    encoded = F.regexp_extract(information, rf"{re.escape(DEFINITION)}=([0-9a-f]+)", 1)
+    shape = "name array<string>, rules map<string, struct<required: boolean>>, table struct<key: array<string>>"
+    return F.from_json(F.unhex(encoded).cast("string"), shape)
+
+
 def from_properties(
     properties: Mapping[str, str], column_names: Sequence[str], read_schema: Callable[[], StructType]
 ) -> tuple[TableName | None, TableSpec]:

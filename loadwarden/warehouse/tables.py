@@ -5,6 +5,7 @@ folder, and one ``ALTER TABLE ... SET LOCATION`` makes them the table. Readers s
 new ones, and a reader that is under way keeps its folder. A table takes one writer at a time.
 """
 
+import atexit
 import dataclasses
 import hashlib
 import json
@@ -23,6 +24,7 @@ from loadwarden.operators.layout import cluster_by_key
 from loadwarden.scratch import scratch_folder
 from loadwarden.warehouse.definitions import TableName, TableSpec
 from loadwarden.warehouse.properties import TABLE_ID, from_properties, to_properties
+from loadwarden.warehouse.versions import OwnVersions
 
 log = logging.getLogger(__name__)
 
@@ -53,19 +55,32 @@ class StoredTable:
 
 
 class Warehouse:
-    """Tables whose files lie under ``root``. Schema ``gl`` of warehouse ``dw`` is the database ``dw__gl``."""
+    """Tables whose files lie under ``root``. Schema ``gl`` of warehouse ``dw`` is the database ``dw__gl``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "dw"):
+    Of the versions of a table or partition that this object wrote and then replaced, the newest ``keep_replaced``
+    stay for readers that are under way and older ones are removed. Files that others wrote are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "dw", keep_replaced: int = 2):
         if not re.fullmatch(r"[a-z0-9]+(_[a-z0-9]+)*", name):
             raise ValueError("a warehouse is named with lower-case letters, digits and single underscores")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.name = name
+        self._versions = OwnVersions(keep_replaced)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse of its own in the cluster's shared folder. Its files go when the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{unique_token()}")
+        """An empty warehouse of its own in the cluster's shared folder. It goes when the application ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{unique_token()}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._leave_metastore)
+        return warehouse
+
+    def _leave_metastore(self) -> None:
+        if self.spark.sparkContext._jsc:
+            for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect():
+                self.spark.sql(f"DROP DATABASE {database} CASCADE")
 
     def identifier(self, table: TableName) -> str:
         """The name under which Spark SQL finds the table."""
@@ -114,12 +129,15 @@ class Warehouse:
         version, label = folder.groups() if folder else (None, None)
         return StoredTable(name or table, spec, details["location"], version, label)
 
+    def databases(self) -> list[str]:
+        """The databases in Spark's catalog that hold the warehouse's schemas."""
+        return [database for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.name}__*'").collect()]
+
     def tables(self) -> list[StoredTable]:
         """All tables of the warehouse."""
-        prefix = f"{self.name}__"
         return [
-            self.describe(TableName(database.removeprefix(prefix), found.tableName))
-            for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{prefix}*'").collect()
+            self.describe(TableName(database.removeprefix(f"{self.name}__"), found.tableName))
+            for database in self.databases()
             for found in self.spark.sql(f"SHOW TABLES IN {database}").collect()
             if not found.isTemporary
         ]
@@ -142,13 +160,18 @@ class Warehouse:
         if spec.partition_by:
             raise DefinitionError(f"{table} is partitioned, so it is replaced partition by partition")
         folder = self._write(table, spec, rows, label, arranged, approve)
-        self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET LOCATION {_text(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET LOCATION {_text(folder.path)}")
+        self._versions.published(self.identifier(table), folder)
 
     def partitions(self, table: TableName) -> list[Partition]:
         """The values of the partition columns, as text, for each partition."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
         return [_partition(path) for (path,) in listed]
 
+    def next_partition(self, table: TableName) -> int:
+        """The next number, from 1, for a table that gets one numbered partition per run."""
+        return 1 + max((int(number) for (number,) in self.partitions(table)), default=0)
+
     def replace_partitions(
         self, table: TableName, rows: DataFrame, *, covering: Iterable[Sequence] = (), arranged: bool = False
     ) -> None:
@@ -160,8 +183,8 @@ class Warehouse:
         folder = self._write(table, spec, rows, arranged=arranged)
         paths = [""]
         for _ in spec.partition_by:
-            paths = [f"{path}/{name}" for path in paths for name in subfolders(self.spark, folder + path)]
-        written = {_partition(path): _text(folder + path) for path in paths}
+            paths = [f"{path}/{name}" for path in paths for name in subfolders(self.spark, folder.path + path)]
+        written = {_partition(path): _text(folder.path + path) for path in paths}
         existing = set(self.partitions(table))
         emptied = (existing & {tuple(map(str, values)) for values in covering}) - written.keys()
 
@@ -176,6 +199,7 @@ class Warehouse:
             self.spark.sql(f"{alter} {clause(values)} SET LOCATION {written[values]}")
         if emptied:
             self.spark.sql(f"{alter} DROP {', '.join(map(clause, sorted(emptied)))}")
+        self._versions.published(self.identifier(table), folder, paths)
 
     def progress_folder(self, table: TableName) -> str:
         """Where the stream that feeds a table keeps its checkpoint. A table made anew starts afresh."""
@@ -184,7 +208,8 @@ class Warehouse:
     def unused_folders(self, table: TableName) -> list[str]:
         """The folders of a table's replaced versions and of killed loads, for a retention job to clear.
 
-        They are not removed here, since a reader may still use them. Ask while no load is running.
+        They are not removed here, since another run made them or a reader may use them.
+        Ask while no load is running.
         """
         stored = self.describe(table)
         in_use = [stored.location, *(self.read(table).inputFiles() if stored.spec.partition_by else [])]
@@ -219,7 +244,7 @@ class Warehouse:
         label: str | None = None,
         arranged: bool = False,
         approve: Callable[[DataFrame], None] | None = None,
-    ) -> str:
+    ) -> NewFolder:
         """Write rows to a folder that no table points at yet. A failed attempt leaves nothing behind."""
         rows = rows.select(*(column(item.name).cast(item.data_type).alias(item.name) for item in spec.columns))
         folder = self._new_version(table, label)
@@ -231,7 +256,7 @@ class Warehouse:
         except Exception:
             folder.remove()
             raise
-        return folder.path
+        return folder
 
 
 def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -42,13 +42,13 @@ def test_definitions_give_types_lengths_and_required_columns():
         t varchar(max) NOT NULL, v varbinary(8),
     """
     assert declared_columns(text) == [
-        ColumnSpec("a], b", ShortType(), required=True),
-        ColumnSpec("čas", TimestampNTZType()),
-        ColumnSpec("n", DecimalType(5, 2)),
-        ColumnSpec("d", DecimalType(18, 0)),
-        ColumnSpec("c", StringType(), max_chars=1, padded=True),
-        ColumnSpec("t", StringType(), required=True),
-        ColumnSpec("v", BinaryType()),
+        ColumnSpec("a], b", ShortType(), required=True, source_type="tinyint"),
+        ColumnSpec("čas", TimestampNTZType(), source_type="datetime2", time_scale=3),
+        ColumnSpec("n", DecimalType(5, 2), source_type="numeric"),
+        ColumnSpec("d", DecimalType(18, 0), source_type="decimal"),
+        ColumnSpec("c", StringType(), max_chars=1, padded=True, source_type="nchar"),
+        ColumnSpec("t", StringType(), required=True, source_type="varchar"),
+        ColumnSpec("v", BinaryType(), source_type="varbinary", max_bytes=8),
     ]
 
 

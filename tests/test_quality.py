@@ -48,6 +48,9 @@ def test_loads_inspected_together_get_the_verdicts_they_get_alone(spark, odd_dir
 
 def test_suggested_types_are_the_narrowest_and_take_every_row(spark):
     columns = {
+        "tinyint NOT NULL": ["0", " 255"],
+        "smallint NOT NULL": ["0", "399"],
+        "smallint NULL": ["-1", None],
         "int NOT NULL": [" +007 ", "-2147483648"],
         "bigint NULL": ["2147483648", None],
         "decimal(5,3) NOT NULL": ["0012.5", "-0.125"],
@@ -58,7 +61,7 @@ def test_suggested_types_are_the_narrowest_and_take_every_row(spark):
         "varchar(38) NOT NULL": ["9" * 38, "0.1"],
         "nvarchar(MAX) NOT NULL": ["é", "x" * 4001],
     }
-    schema = ", ".join(f"c{place} string" for place in range(len(columns)))
+    schema = ", ".join(f"c{place:02} string" for place in range(len(columns)))
     rows = spark.createDataFrame(list(zip(*columns.values())), schema)
     suggested = sorted(suggest_types(rows).collect())
     assert [row.declared_type for row in suggested] == list(columns)
