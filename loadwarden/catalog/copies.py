@@ -15,12 +15,13 @@ from loadwarden.operators.similarity import similar_sets
 from loadwarden.scratch import materialize
 
 
-def copy_groups(snapshot: CatalogSnapshot, min_columns: int = 5) -> DataFrame:
+def copy_groups(snapshot: CatalogSnapshot) -> DataFrame:
     """Each table that shares its layout, with the first table of that layout and the number of ``copies``.
 
-    Unlike the pairs, this has at most one row per table however large a group is.
+    Every table with a business column takes part. Unlike the pairs, this has at most one row per table however
+    large a group is.
     """
-    tables = _table_layouts(snapshot, min_columns)
+    tables = _table_layouts(snapshot, min_columns=1)
     groups = tables.groupBy("layout").agg(F.min("table").alias("first"), F.count("*").alias("copies"))
     return lookup(tables, groups.where(F.col("copies") > 1), "layout", "inner").select(
         "table.*", *(F.col("first")[part].alias(f"first_{part}") for part in OBJECT_ID), "copies"
@@ -63,6 +64,7 @@ def _table_layouts(snapshot: CatalogSnapshot, min_columns: int) -> DataFrame:
 
 def _layout_links(tables: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of layouts, and each layout that several tables have paired with itself."""
-    layouts = tables.groupBy(F.col("layout").alias("set_id")).agg(F.first("items").alias("items"))
-    shared = tables.groupBy("layout").count().where(F.col("count") > 1)
-    return similar_sets(layouts, threshold).union(shared.select("layout", "layout", F.lit(1.0)))
+    layouts = materialize(
+        tables.groupBy(F.col("layout").alias("set_id")).agg(F.first("items").alias("items"), F.count("*").alias("uses"))
+    )
+    return similar_sets(layouts, threshold).union(layouts.where("uses > 1").select("set_id", "set_id", F.lit(1.0)))

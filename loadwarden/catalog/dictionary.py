@@ -7,8 +7,10 @@ from loadwarden.catalog.snapshot import OBJECT_ID, TABLE, VIEW, CatalogSnapshot
 from loadwarden.functions.audit import AUDIT_COLUMNS, names_audit_column
 from loadwarden.functions.datatypes import declared_type, max_chars, nullability, sized_type, spark_type
 from loadwarden.functions.names import is_named
+from loadwarden.operators.joins import stack
 from loadwarden.sources import summary_table
 from loadwarden.warehouse import Warehouse
+from loadwarden.warehouse.properties import shown_definition
 
 # The dictionary's headings for the catalog's columns.
 _HEADINGS = {
@@ -36,8 +38,13 @@ def columns_of_known_type(snapshot: CatalogSnapshot, objects: DataFrame) -> Data
 def schema_dictionary(
     snapshot: CatalogSnapshot, schema: str | None = None, name: str | None = None, force_nullability: bool = True
 ) -> DataFrame:
-    """One row per column of the objects with this schema and name in any database. ``None`` means all."""
+    """One row per column of the objects with this schema and name in any database. ``None`` means all.
+
+    With a name, the objects' ids are looked up first, so that the scans of the far larger tables can skip files.
+    """
     objects = _named(_named(snapshot.objects_in_schemas(), "SchemaName", schema), "ObjectName", name)
+    if name is not None:
+        snapshot = snapshot.narrowed_to(objects.select(OBJECT_ID))
     return columns_of_known_type(snapshot, objects).select(
         *OBJECT_ID,
         "SchemaName",
@@ -57,6 +64,8 @@ def column_dictionary(
 ) -> DataFrame:
     """``schema_dictionary`` with database names in place of ids, optionally for one database."""
     databases = _named(snapshot.databases(), "DbName", database).select("database_id", "DbName")
+    if database is not None:
+        snapshot = snapshot.narrowed_to(databases.select("database_id"))
     columns = schema_dictionary(snapshot, schema, name, force_nullability)
     return databases.join(columns, "database_id").drop(*OBJECT_ID)
 
@@ -111,22 +120,26 @@ def type_mapping(snapshot: CatalogSnapshot) -> DataFrame:
 
 
 def warehouse_columns(warehouse: Warehouse) -> DataFrame:
-    """One row per column of the warehouse's own tables, as its catalog holds them, with lower-cased names."""
-    rows = [
-        (
-            table.name.schema.lower(),
-            table.name.table.lower(),
-            number,
-            item.name.lower(),
-            table.spec.key.index(item.name) + 1 if item.name in table.spec.key else None,
-            item.required,
-        )
-        for table in warehouse.tables()
-        for number, item in enumerate(table.spec.columns, 1)
-    ]
-    return summary_table(
-        warehouse.spark,
-        rows,
-        "schema_name string, table_name string, column_no int, column_name string, key_ordinal int, "
-        "required boolean",
+    """One row per column of the warehouse's own tables, as its catalog holds them, with lower-cased names.
+
+    The catalog is asked once per schema. Spark then reads each table's answer and expands it to columns.
+    """
+    spark, information = warehouse.spark, F.col("information")
+    none = summary_table(spark, [], "namespace string, tableName string, isTemporary boolean, information string")
+    shown = stack(none, *(spark.sql(f"SHOW TABLE EXTENDED IN {name} LIKE '*'") for name in warehouse.databases()))
+    names = F.regexp_extract_all(information, F.lit(r"(?m)^ \|-- (.*): [^:]* \(nullable = \w+\)$"), 1)
+    columns = (
+        shown.where(~F.col("isTemporary"))
+        .repartition("namespace", "tableName")
+        .withColumn("definition", shown_definition(information))
+        .select("namespace", "tableName", "definition.*", F.posexplode(names).alias("place", "column_name"))
+    )
+    own_schema = F.substr("namespace", F.lit(len(f"{warehouse.name}__") + 1))
+    return columns.select(
+        F.lower(F.coalesce(F.col("name")[0], own_schema)).alias("schema_name"),
+        F.lower(F.coalesce(F.col("name")[1], "tableName")).alias("table_name"),
+        (F.col("place") + 1).alias("column_no"),
+        F.lower("column_name").alias("column_name"),
+        F.nullifzero(F.array_position("table.key", F.col("column_name"))).cast("int").alias("key_ordinal"),
+        F.coalesce(F.try_element_at("rules", "column_name")["required"], F.lit(False)).alias("required"),
     )

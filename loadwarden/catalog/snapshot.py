@@ -26,6 +26,7 @@ ONLINE = 0
 LAST_SYSTEM_DATABASE = 4
 
 OBJECT_ID = ["database_id", "object_id"]
+MAX_LISTED_IDS = 1000
 
 
 def is_online(user_only: bool = True) -> Column:
@@ -56,17 +57,24 @@ class CatalogSnapshot:
         """The snapshot stored in a data folder."""
         return cls(lambda name: read_table(spark, data_dir, name))
 
-    def narrowed(self, **ids: int) -> Self:
+    def narrowed(self, **ids: int | list[int]) -> Self:
         """The snapshot with every table filtered on those of the given id columns that it has."""
 
         def load(name: str) -> DataFrame:
             rows = self.table(name)
             for id_column in ids.keys() & rows.columns:
-                rows = rows.where(F.col(id_column) == ids[id_column])
+                rows = rows.where(F.col(id_column).isin(ids[id_column]))
             return rows
 
         return type(self)(load)
 
+    def narrowed_to(self, ids: DataFrame) -> Self:
+        """``narrowed`` to the values in a table of id columns. If they are too many to list, nothing is left out."""
+        few = ids.head(MAX_LISTED_IDS + 1)
+        if len(few) > MAX_LISTED_IDS:
+            return self
+        return self.narrowed(**{name: sorted({row[name] for row in few}) for name in ids.columns})
+
     def databases(self) -> DataFrame:
         """Each database's ``database_id``, ``DbName`` and ``state``."""
         return self.table("cat_databases").withColumnRenamed("name", "DbName")

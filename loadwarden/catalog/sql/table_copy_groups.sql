@@ -7,6 +7,5 @@ WITH layouts AS (
 SELECT database_id, object_id, first(database_id) OVER ordered AS first_database_id,
        first(object_id) OVER ordered AS first_object_id, count(*) OVER (PARTITION BY layout) AS copies
 FROM layouts
-WHERE len(layout) >= 5
 WINDOW ordered AS (PARTITION BY layout ORDER BY database_id, object_id)
 QUALIFY copies > 1

@@ -21,12 +21,13 @@ LARGEST_SMALL_SET = 64
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``set_a``, ``set_b`` whose Jaccard ``similarity`` reaches ``threshold``, each once.
 
-    ``sets`` has a unique ``set_id`` and an array of distinct ``items``. Collapse equal sets first.
+    ``sets`` has a unique ``set_id`` and an array of distinct ``items``. Collapse equal sets first, and
+    materialize the result, since it is read several times.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    contents = materialize(sets.select("set_id", "items"))
+    contents = sets.select("set_id", "items")
     ordered = materialize(_rarest_first(contents, ratio))
 
     size = F.col("size")

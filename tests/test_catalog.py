@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from loadwarden.catalog import jobs
+from loadwarden.catalog.copies import copy_groups, similar_table_pairs
 from loadwarden.catalog.inventory import GATHERED_OBJECTS, export_folder, gather_objects
 from loadwarden.plans.jobs import register_mirror_objects
 from loadwarden.plans.provisioning import REGISTRY
-from tests.support import assert_same_rows
+from loadwarden.session import temporary_settings
+from tests.builders import catalog
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -48,3 +51,20 @@ def test_registering_again_adds_and_alters_nothing(spark, warehouse, odd_dir):
     entries = warehouse.read(REGISTRY).collect()
     assert register_mirror_objects(spark, odd_dir, warehouse).count() == 0
     assert_same_rows(warehouse.read(REGISTRY), entries)
+
+
+def test_asking_for_one_table_pushes_its_ids_into_the_scan_of_the_columns(spark, odd_dir):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(jobs.column_dictionary(spark, odd_dir, "Finance", "gl", "ledger_lines"))
+    [scan] = [line for line in plan.splitlines() if "cat_columns" in line]
+    assert "EqualTo(database_id,5)" in scan and "EqualTo(object_id,500)" in scan
+
+
+def test_narrow_tables_form_groups_but_only_wide_ones_are_similar(spark):
+    def columns(names: str) -> str:
+        return ";".join(f"{name} int" for name in names.split())
+
+    layouts = ["a b c", "C b a CreateETLKey", "a b", "a b c d e", "a b c d e f", "a b c d x", "e d c b a"]
+    snapshot = catalog(spark, {f"d.s.t{number}": columns(names) for number, names in enumerate(layouts)})
+    assert_same_rows(copy_groups(snapshot), [(5, 1, 5, 1, 2), (5, 2, 5, 1, 2), (5, 4, 5, 4, 2), (5, 7, 5, 4, 2)])
+    assert_same_rows(similar_table_pairs(snapshot), [(5, 4, 5, 5, 5 / 6), (5, 5, 5, 7, 5 / 6), (5, 4, 5, 7, 1)])

@@ -1,11 +1,13 @@
 """Creating and replacing tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType
 
+from loadwarden.catalog.dictionary import warehouse_columns
 from loadwarden.errors import DefinitionError
 from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, Warehouse
 from tests.support import assert_same_rows
@@ -79,3 +81,34 @@ def test_partitions_are_replaced_and_dropped_one_by_one(spark, warehouse):
     assert len(warehouse.unused_folders(TABLE)) == 1
     with pytest.raises(DefinitionError, match="partitioned"):
         warehouse.replace(TABLE, rows())
+
+
+def test_a_writer_frees_its_own_old_versions_but_no_one_elses(spark, warehouse):
+    warehouse.ensure_table(TABLE, NUMBERS)
+    warehouse.replace(TABLE, spark.range(9))
+    foreign, writer = warehouse.read(TABLE), Warehouse(spark, warehouse.root, warehouse.name, keep_replaced=1)
+    for rows in range(1, 5):
+        under_way = writer.read(TABLE)
+        writer.replace(TABLE, spark.range(rows))
+    assert (foreign.count(), under_way.count(), writer.read(TABLE).count()) == (9, 3, 4)
+    assert len(writer.unused_folders(TABLE)) == 3
+
+
+def test_a_replaced_partition_is_freed_while_its_neighbours_live_on(spark, warehouse):
+    writer = Warehouse(spark, warehouse.root, warehouse.name, keep_replaced=0)
+    rows = spark.range(2).selectExpr("id", "id AS part")
+    writer.ensure_table(TABLE, TableSpec.of(rows.schema, partition_by=["part"]))
+    for changed in (rows, rows.where("part = 1"), rows.where("part = 1")):
+        writer.replace_partitions(TABLE, changed)
+    assert_same_rows(writer.read(TABLE), rows)
+    assert len(list(Path(writer.root).rglob("*.parquet"))) == 2
+
+
+def test_the_dictionary_shows_hand_made_tables_and_columns_too(spark, warehouse):
+    odd = TableSpec([ColumnSpec("a: b", StringType(), required=True), *NUMBERS.columns], key=["id"])
+    warehouse.ensure_table(TableName("dbo", "Odd Name"), odd)
+    spark.sql(f"ALTER TABLE {warehouse.identifier(TableName('dbo', 'Odd Name'))} ADD COLUMN Added struct<x: int>")
+    spark.sql(f"CREATE TABLE {warehouse.identifier(TABLE)} (n int) USING parquet")
+    columns = [(1, "a: b", None, True), (2, "id", 1, True), (3, "added", None, False)]
+    expected = [("dbo", "odd name", *column) for column in columns] + [("dbo", "numbers", 1, "n", None, False)]
+    assert_same_rows(warehouse_columns(warehouse), expected)
