@@ -9,6 +9,7 @@ from loadwarden.warehouse import ColumnSpec, TableName, TableSpec, declared_colu
 # A fixed clock makes a job's result repeatable. The functions behind the jobs default to the present.
 CLOCK = datetime(2024, 1, 31, 12)
 FIRST_LOGGED_DAY = date(2023, 12, 4)
+ARCHIVE_CUTOFF = datetime(2024, 1, 1)
 TRAINING_CUTOFF = datetime(2024, 1, 17)
 
 LEDGER = TableName("gl", "ledger_lines")

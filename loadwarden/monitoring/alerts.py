@@ -28,6 +28,13 @@ def errors_of(runs: DataFrame, messages: DataFrame) -> DataFrame:
     return errors.join(runs, "exec_id")
 
 
+def messages_of(runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages of some stored runs, each with its ``execution_id``. Files outside the runs' ids are skipped."""
+    ids = runs.select("execution_id")
+    near = messages.where(within_range("operation_id", ids)).withColumnRenamed("operation_id", "execution_id")
+    return lookup(near, ids, "execution_id", "left_semi")
+
+
 def run_monitor(
     executions: DataFrame,
     messages: DataFrame,
@@ -72,12 +79,13 @@ def errors_of_failing_projects(
 def first_errors(executions: DataFrame, messages: DataFrame) -> DataFrame:
     """Each failed run with its number of errors and the earliest of them, which is the likely cause."""
     error = F.struct("message_time", "event_message_id", "message_source_name", "message")
+    failed = materialize(executions.where(has_status(Status.FAILED)).select("execution_id", "package_name"))
     per_run = (
-        messages.where(is_event(ERROR))
-        .groupBy(F.col("operation_id").alias("execution_id"))
+        messages_of(failed, messages.where(is_event(ERROR)))
+        .groupBy("execution_id")
         .agg(F.count("*").alias("error_count"), F.min(error).alias("first"))
     )
-    return lookup(executions.where(has_status(Status.FAILED)), per_run, "execution_id").select(
+    return lookup(failed, per_run, "execution_id").select(
         "execution_id",
         "package_name",
         F.zeroifnull("error_count").alias("error_count"),
@@ -94,6 +102,7 @@ def export_error_log(executions: DataFrame, messages: DataFrame, folder: str) ->
     columns = ["exec_id", "package_name", "event_message_id", "message_time", "message"]
     with temporary_copy(errors_of(runs, messages).select(*columns)) as errors:
         numbered = with_row_number(errors, [], [descending("exec_id"), "event_message_id"], "line_no")
-        lines = numbered.select("line_no", *columns)
-        lines.orderBy("line_no").write.parquet(folder)
+        # Sorting reads its input twice, and would number the errors again each time.
+        with temporary_copy(numbered.select("line_no", *columns)) as lines:
+            lines.orderBy("line_no").write.parquet(folder)
     return executions.sparkSession.read.schema(lines.schema).parquet(folder).orderBy("line_no")

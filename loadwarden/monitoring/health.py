@@ -18,7 +18,9 @@ from loadwarden.functions.logs import (
 )
 from loadwarden.functions.text import labels_where
 from loadwarden.functions.times import minute_boundaries, since_week_start, wall_clock, week_boundaries
+from loadwarden.monitoring.alerts import messages_of
 from loadwarden.operators.joins import lookup
+from loadwarden.scratch import materialize
 
 
 def stale_packages(executions: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -64,12 +66,12 @@ def stuck_runs(
     """Unfinished runs that have been silent for over ``patience``, and whether a later run exists."""
     now = now or datetime.now()
     runs = executions.withColumn("package", package())
-    last_messages = messages.groupBy(F.col("operation_id").alias("execution_id")).agg(
-        F.max("message_time").alias("last_message")
+    unfinished = materialize(runs.where(has_status(*UNFINISHED)))
+    last_messages = (
+        messages_of(unfinished, messages).groupBy("execution_id").agg(F.max("message_time").alias("last_message"))
     )
     silent = (
-        runs.where(has_status(*UNFINISHED))
-        .join(last_messages, "execution_id", "left")
+        unfinished.join(last_messages, "execution_id", "left")
         .withColumn("last_activity", F.greatest("start_time", "last_message"))
         .where(F.col("last_activity").isNull() | (F.col("last_activity") < wall_clock(now - patience)))
     )

@@ -4,13 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwarden.defaults import CLOCK, FIRST_LOGGED_DAY, TRAINING_CUTOFF
+from loadwarden.defaults import ARCHIVE_CUTOFF, CLOCK, FIRST_LOGGED_DAY, TRAINING_CUTOFF
 from loadwarden.functions.logs import ERROR, PACKAGE_COLUMNS, is_event
 from loadwarden.functions.text import register_trim
-from loadwarden.monitoring import alerts, clustering, durations, forecasts, health, history, messages, status
+from loadwarden.monitoring import alerts, archive, clustering, durations, forecasts, health, history, messages, status
 from loadwarden.scratch import scratch_path
 from loadwarden.sources import read_table
-from loadwarden.warehouse import Warehouse
+from loadwarden.warehouse import TableSpec, Warehouse
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,19 @@ def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.audit_logs(_runs(spark, data_dir), _messages(spark, data_dir))
 
 
+def archive_run_log(
+    spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Move old runs and their messages from the live logs to an archive, and show where each operation is."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for table, rows in zip(archive.LIVE, (_runs(spark, data_dir), _messages(spark, data_dir))):
+        warehouse.ensure_table(table, TableSpec.of(rows.schema))
+        if not warehouse.describe(table).was_loaded:
+            warehouse.replace(table, rows)
+    archive.archive_logs(warehouse, cutoff)
+    return archive.whereabouts(warehouse)
+
+
 def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes that took over three times their package's median."""
     return durations.slow_runs(_runs(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwarden.functions.logs import package, status_label, succeeded, success_id
 from loadwarden.functions.patterns import matches_pattern
-from loadwarden.functions.times import minute_boundaries, wall_clock
+from loadwarden.functions.times import wall_clock
+from loadwarden.monitoring.zones import OFFSETS, elapsed_minutes, localized
 from loadwarden.operators.joins import matching
 from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
@@ -29,8 +30,13 @@ def select_runs(executions: DataFrame, project_pattern: str, package_pattern: st
 
 
 def latest_runs(executions: DataFrame) -> DataFrame:
-    """Each package's latest run, with the struct ``success`` of its last success, in one aggregation."""
-    run = F.struct("project_name", "package_name", "status", "start_time", "end_time")
+    """Each package's latest run, with the struct ``success`` of its last success, in one aggregation.
+
+    Times with a zone become local ones.
+    """
+    executions = localized(executions)
+    offsets = [name for name in OFFSETS.values() if name in executions.columns]
+    run = F.struct("project_name", "package_name", "status", "start_time", "end_time", *offsets)
     success = F.struct("execution_id", "start_time", "end_time")
     return (
         executions.groupBy(package())
@@ -77,7 +83,7 @@ def _report(latest: DataFrame) -> DataFrame:
         status_label().alias("status_desc"),
         "start_time",
         "end_time",
-        minute_boundaries("start_time", "end_time").alias("elapsed_time_min"),
+        elapsed_minutes(latest).alias("elapsed_time_min"),
         _unless_succeeded("success.execution_id", F.lit(NO_SUCCESS_ID)).alias("ls_exec_id"),
         _unless_succeeded("success.start_time", wall_clock(NO_SUCCESS_TIME)).alias("ls_start_time"),
         _unless_succeeded("success.end_time", wall_clock(NO_SUCCESS_TIME)).alias("ls_end_time"),
