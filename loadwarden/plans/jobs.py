@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwarden.catalog import CatalogSnapshot
 from loadwarden.defaults import CLOCK
-from loadwarden.plans import column_lists, lineage, preflight, provisioning, requests, upkeep
+from loadwarden.plans import column_lists, lineage, preflight, provisioning, requests, schedule, upkeep
+from loadwarden.plans.estate import Estate
 from loadwarden.sources import read_table
 from loadwarden.warehouse import Warehouse
 
@@ -68,6 +69,14 @@ def register_mirror_objects(spark: SparkSession, data_dir: str, warehouse: Wareh
     return provisioning.mirror_requests(_requests(spark, data_dir), snapshot, warehouse, execute=True)
 
 
+def execute_mirror_requests(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, execute: bool = True
+) -> DataFrame:
+    """Create the stage and target tables of all mirror requests, with their keys and loaders, and list them."""
+    estate = Estate(warehouse or Warehouse.scratch(spark))
+    return estate.set_up_mirrors(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir), execute)
+
+
 def mirror_table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each requested mirror's stage and target get."""
     return provisioning.mirror_columns(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
@@ -85,7 +94,7 @@ def stage_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loader_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that would never take effect, because their target's loader reads another source."""
-    return upkeep.shadowed_requests(_requests(spark, data_dir))
+    return upkeep.shadowed_requests(_requests(spark, data_dir), CatalogSnapshot.read(spark, data_dir))
 
 
 def mirror_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +112,20 @@ def load_order_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.load_waves(_requests(spark, data_dir))
 
 
+def _schedule(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("load_tasks", "executions", "event_messages")]
+
+
+def load_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each requested load last went, when it last succeeded and how often it failed."""
+    return schedule.load_status(_requests(spark, data_dir), *_schedule(spark, data_dir))
+
+
+def load_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain of loads that decides when each table is ready, by the loads' usual durations."""
+    return schedule.critical_paths(_requests(spark, data_dir), schedule.usual_durations(*_schedule(spark, data_dir)))
+
+
 def load_lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original tables that each loaded table's data comes from."""
     return lineage.origins(_requests(spark, data_dir))

@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwarden.catalog.snapshot import CatalogSnapshot
+from loadwarden.catalog.snapshot import CatalogSnapshot, address
 from loadwarden.functions.audit import names_audit_column
 from loadwarden.functions.logs import ERROR, is_event
-from loadwarden.functions.names import fold, qualified_name
+from loadwarden.functions.names import fold, is_quoted_name, name_parts, qualified_name
 from loadwarden.functions.times import since_week_start
 from loadwarden.monitoring.messages import load_reports
 from loadwarden.operators.graph import longest_paths, onward_edges, shortest_paths
-from loadwarden.operators.joins import lacking, lookup, matching
+from loadwarden.operators.joins import fan_out, lacking, lookup, matching
 from loadwarden.plans.column_lists import paired_items
 from loadwarden.plans.requests import MIRROR, local_source, named_target
-from loadwarden.scratch import materialize
+from loadwarden.scratch import condensed, gather, materialize
 
 
 def feeds(requests: DataFrame) -> DataFrame:
@@ -50,43 +50,48 @@ def origins(requests: DataFrame) -> DataFrame:
     return _from_origins(feeds(requests))
 
 
+@condensed
 def column_origins(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """``origins`` for columns.
 
-    A load feeds the columns that its lists pair. A mirror feeds each business column that the catalog
-    lists for its source to the column of the same name.
+    A load feeds the columns that its lists pair. A mirror feeds each business column of its source to the column
+    of the same name. Those are the ones that the catalog lists, and all that are loaded or mirrored into the source.
     """
     tables = [local_source().alias("source"), named_target().alias("target")]
-    loaded = (
+    loaded = materialize(
         paired_items(requests)
         .select(*tables, fold("source_column").alias("source_column"), fold("target_column").alias("target_column"))
         .where((F.col("source_column") != "") & (F.col("target_column") != ""))
     )
-    mirrors = requests.where(F.col("kind") == MIRROR).select(*tables).distinct()
-    mirrored = (
-        snapshot.columns_at(mirrors.select("source"))
-        .where(~names_audit_column("column_name"))
-        .select(F.col("address").alias("source"), "column_name")
-        .distinct()
-        .join(mirrors, "source")
-        .select("source", "target", "column_name", "column_name")
+    mirrors = materialize(requests.where(F.col("kind") == MIRROR).select(*tables).distinct())
+    through_mirrors = fan_out(mirrors, "source")
+
+    def carried(columns: DataFrame) -> DataFrame:
+        held = columns.toDF("source", "column_name").where(~names_audit_column("column_name")).distinct()
+        return through_mirrors(held).select("source", "target", "column_name")
+
+    listed = snapshot.columns_at(mirrors.select("source")).select("address", "column_name")
+    mirrored = gather(
+        carried(listed.union(loaded.select("target", "target_column"))),
+        lambda newest, known: lacking(carried(newest.select("target", "column_name")), known, known.columns),
     )
     nodes = [
         F.col(side).withField("column_name", F.col(f"{side}_column")).alias(side) for side in ("source", "target")
     ]
-    return _from_origins(materialize(loaded.union(mirrored).select(*nodes).distinct()))
+    return _from_origins(materialize(loaded.union(mirrored.select("*", "column_name")).select(*nodes).distinct()))
 
 
 def behind_sources(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Targets with a source that was reloaded after them, by the load reports in the message log.
 
-    ``loaded_at`` is null for a target that never reported a load. No run need have failed for this.
+    A report names its table by its last three parts, since a server is only a route. One that gives no database
+    counts for the target of that schema and name if there is exactly one, and otherwise for none. ``loaded_at`` is
+    null for a target that never reported a load. No run need have failed for this.
     """
-    last_loads = materialize(load_reports(messages).groupBy("table_name").agg(F.max("message_time").alias("at")))
     edges = feeds(requests)
+    last_loads = materialize(_last_loads(messages, edges.select("target").distinct()))
     for side in ("source", "target"):
-        named = edges.withColumn("table_name", _quoted(side))
-        edges = lookup(named, last_loads.toDF("table_name", f"{side}_loaded_at"), "table_name")
+        edges = lookup(edges, last_loads.toDF(side, f"{side}_loaded_at"), side)
     source_loaded, target_loaded = F.col("source_loaded_at"), F.col("target_loaded_at")
     return (
         edges.where(source_loaded.isNotNull() & (target_loaded.isNull() | (source_loaded > target_loaded)))
@@ -96,6 +101,24 @@ def behind_sources(requests: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _last_loads(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    """The address of each table that reported a load, and when it last did."""
+    in_database = ["schema_name", "object_name"]
+    parts = {name: F.try_element_at("parts", F.lit(place)) for place, name in enumerate(["given", *in_database], -3)}
+    reports = (
+        load_reports(messages)
+        .groupBy("table_name")
+        .agg(F.max("message_time").alias("at"))
+        .where(is_quoted_name("table_name"))
+        .withColumn("parts", F.transform(name_parts("table_name"), fold))
+        .withColumns(parts)
+    )
+    only_database = F.when(F.count("*") == 1, F.max("database_name")).alias("only")
+    located = lookup(reports, targets.select("target.*").groupBy(in_database).agg(only_database), in_database)
+    table = address(F.coalesce("given", "only"), *in_database).alias("table")
+    return located.groupBy(table).agg(F.max("at").alias("at"))
+
+
 def _quoted(address: str) -> Column:
     """An address as log messages spell it, in lower case."""
     return qualified_name(f"{address}.database_name", f"{address}.schema_name", f"{address}.object_name")

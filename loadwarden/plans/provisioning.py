@@ -111,7 +111,7 @@ def register_mirrors(
     warehouse.ensure_table(registry, TableSpec.of(seed.schema, partition_by=["run_no"]))
     if not warehouse.partitions(registry):
         warehouse.replace_partitions(registry, seed)
-    run_no = 1 + max((int(number) for (number,) in warehouse.partitions(registry)), default=0)
+    run_no = warehouse.next_partition(registry)
 
     mirrors = matching(_mirrors(requests), snapshot.located_objects(TABLE, VIEW), "address")
     wanted = _mirror_objects(mirrors).where(F.col("object_type") != PRIMARY_KEY)

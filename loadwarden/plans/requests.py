@@ -34,6 +34,16 @@ def named_target() -> Column:
     return address("target_database", "target_schema", "target_object")
 
 
+def is_refused() -> Column:
+    """Whether the request gives a server without a database, so that the server's name would read as a database's."""
+    return F.col("source_server").isNotNull() & F.col("source_database").isNull()
+
+
+def request_order() -> Column:
+    """The order in which requests are carried out: by time, those without one last, and then by id."""
+    return F.struct(F.col("requested_at").isNull().alias("is_undated"), "requested_at", "request_id").alias("order")
+
+
 def requested_stage() -> Column:
     """The name of the stage table for the request's source."""
     return stage_name("source_schema", "source_object")
@@ -45,11 +55,8 @@ def requested_key() -> Column:
 
 
 def quoted_names(requests: DataFrame) -> DataFrame:
-    """Each request's source and target as quoted, dotted names.
-
-    A server without a database is ``refused``, because the server's name would read as a database's.
-    """
-    refused = F.col("source_server").isNotNull() & F.col("source_database").isNull()
+    """Each request's source and target as quoted, dotted names. A ``refused`` request's source has none."""
+    refused = is_refused()
     source = qualified_name("source_server", "source_database", "source_schema", "source_object")
     return each_once(requests).select(
         "request_id",

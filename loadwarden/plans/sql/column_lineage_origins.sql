@@ -20,13 +20,19 @@ pairs AS (
   FROM requests
   WHERE kind = 'load'
 ),
+held(holder, item) AS (
+  (SELECT address, lower(rtrim(c.name, ' '))
+   FROM objects JOIN cat_columns c USING (database_id, object_id) WHERE type IN ('U', 'V')
+   UNION
+   SELECT target, target_item FROM pairs WHERE source_item <> '' AND target_item <> '')
+  UNION
+  SELECT target, item FROM held JOIN requests ON source = holder WHERE kind = 'mirror'
+),
 edges(source, target) AS (
   SELECT source || [source_item], target || [target_item] FROM pairs WHERE source_item <> '' AND target_item <> ''
   UNION ALL
   SELECT source || [item], target || [item]
-  FROM requests
-  JOIN objects ON address = source AND type IN ('U', 'V')
-  JOIN (SELECT *, lower(rtrim(name, ' ')) AS item FROM cat_columns) USING (database_id, object_id)
+  FROM requests JOIN held ON source = holder
   WHERE kind = 'mirror' AND item NOT IN ('createetldate', 'createetlkey')
 ),
 paths(origin, node, hops) USING KEY (origin, node) AS (

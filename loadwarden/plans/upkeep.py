@@ -6,8 +6,18 @@ from pyspark.sql import functions as F
 from loadwarden.catalog.audits import business_columns
 from loadwarden.catalog.snapshot import OBJECT_ID, PROCEDURE, TABLE, VIEW, CatalogSnapshot, address, is_online
 from loadwarden.functions.names import STAGE_SCHEMA, fold, is_named, loader_name
-from loadwarden.operators.joins import flag_matches, lacking, lookup
-from loadwarden.plans.requests import MIRROR, each_once, local_source, named_source, named_target, requested_stage
+from loadwarden.operators.joins import flag_matches, lacking, lookup, matching
+from loadwarden.plans.requests import (
+    LOAD,
+    MIRROR,
+    each_once,
+    is_refused,
+    local_source,
+    named_source,
+    named_target,
+    request_order,
+    requested_stage,
+)
 from loadwarden.scratch import materialize
 
 
@@ -25,17 +35,25 @@ def stage_clashes(requests: DataFrame) -> DataFrame:
     )
 
 
-def shadowed_requests(requests: DataFrame) -> DataFrame:
-    """Requests whose source is not that of the first request for their target.
+def shadowed_requests(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
+    """Requests whose source is not that of the request that first gave their target a loader.
 
-    A target has one loader and setup leaves an existing one alone, so these are skipped without an error.
+    A target has one loader and setup leaves an existing one alone, so these are skipped without an error. Only
+    requests that would make a loader count, on either side: loads that are not refused, and mirrors whose source is
+    in the catalog.
     """
-    feeds = each_once(requests).select("request_id", named_target().alias("target"), local_source().alias("source"))
-    firsts = feeds.groupBy("target").agg(F.min(F.struct("request_id", "source")).alias("first"))
+    mirrors = each_once(requests, MIRROR).withColumn("address", named_source())
+    able = matching(mirrors, snapshot.located_objects(TABLE, VIEW), "address").drop("address")
+    feeds = materialize(
+        able.union(each_once(requests, LOAD).where(~is_refused())).select(
+            request_order(), named_target().alias("target"), local_source().alias("source")
+        )
+    )
+    firsts = feeds.groupBy("target").agg(F.min(F.struct("order", "source")).alias("first"))
     return (
         lookup(feeds, firsts, "target")
         .where(F.col("source") != F.col("first.source"))
-        .select("request_id", "target.*", F.col("first.request_id").alias("first_request_id"))
+        .select("order.request_id", "target.*", F.col("first.order.request_id").alias("first_request_id"))
     )
 
 
@@ -96,7 +114,7 @@ def schema_drift(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
         .select(*pair, "side", "object.*")
     )
     compared = (
-        sides.join(business_columns(snapshot), OBJECT_ID)
+        lookup(sides, business_columns(snapshot), OBJECT_ID, "inner")
         .groupBy(*pair, "column_name")
         .agg(
             F.min_by("declared", F.when(F.col("side") == 0, F.col("column_id"))).alias("source"),
@@ -109,7 +127,7 @@ def schema_drift(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
         .when(F.col("source").isNull(), "missing_in_source")
         .otherwise("type_changed")
     )
-    return mirrors.join(compared, pair).select(
+    return lookup(mirrors, compared, pair, "inner").select(
         "request_id",
         "column_name",
         drift.alias("drift"),

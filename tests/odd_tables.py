@@ -38,6 +38,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "load_requests": requests,
         "ledger_lines": _ledger(random),
         "account_extracts": _extracts(random),
+        "load_tasks": _tasks(random, runs),
     }
 
 
@@ -112,6 +113,8 @@ def _messages(random: Random, runs: list[dict], requests: list[dict]) -> list[di
         }
         for message_id in random.sample(range(-100, 9000), 3000)
     ]
+    for row in rows[::25]:
+        row["event_name"] = row["event_name"] and "OnTaskFailed"
     rows[0] |= {"event_name": "OnError", "message": "[" + "]]x" * 30_000 + "]" + ".[a]" * 50 + " " * 30_000 + "."}
     return rows
 
@@ -234,6 +237,17 @@ def _requests(random: Random, catalog: dict[str, list[dict]]) -> list[dict]:
     return rows + random.sample(rows, 20)
 
 
+def _tasks(random: Random, runs: list[dict]) -> list[dict]:
+    return [
+        {
+            "request_id": random.randrange(240),
+            **{name: _respelled(random, run[name]) for name in ("folder_name", "project_name", "package_name")},
+            "task_name": random.choice(["Load", "Load", "load", "Load "]),
+        }
+        for run in random.choices(runs, k=400)
+    ]
+
+
 def _ledger(random: Random) -> list[dict]:
     keys = [(7, line) for line in range(120)] + [(journal, -1) for journal in range(-90, 90)]
     amounts = ["0.005", "-0.005", "1.0049", "999999999999999.9999", "-999999999999999.9949", "0"]

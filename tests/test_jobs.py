@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadwarden.cli import all_jobs
 from loadwarden.errors import SourceNotFound
@@ -41,19 +42,32 @@ def check_job(spark, name: str, data_dir: str, may_be_empty: bool) -> None:
     result = job(spark, data_dir)
     rows = len(result.collect()) if name in WITHOUT_SQL else assert_matches_sql(job, result, data_dir)
     assert rows > 0 or may_be_empty
-    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+    assert_no_slow_operator(result)
+
+
+def assert_no_slow_operator(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="module")
 def checks(spark, request):
     """The selected cases, running several at a time, since a job on small tables keeps only one core busy."""
     selected = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test_job]
-    pool = ThreadPoolExecutor(6)
+    pool, patch, write = ThreadPoolExecutor(6), pytest.MonkeyPatch(), DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_no_slow_operator(writer._df)
+        write(writer, *arguments, **options)
+
+    # Every stored step and table goes through this method, in streams too.
+    patch.setattr(DataFrameWriter, "parquet", checked_write)
     yield {
         (name, folder): pool.submit(check_job, spark, name, request.getfixturevalue(folder), folder == "empty_dir")
         for name, folder in map(itemgetter("name", "folder"), selected)
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize(("name", "folder"), CASES)
