@@ -27,11 +27,17 @@ LIVE_ACCOUNTS_SPEC = TableSpec(
 )
 
 
-def stream_package_status(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_package_status(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    state_partitions: int | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Keep every package's latest run, last success and number of runs."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    runs.maintain_package_status(warehouse, stream_table(spark, data_dir, "executions")).awaitTermination()
-    return warehouse.read(runs.PACKAGE_STATUS)
+    warehouse, sizes = warehouse or Warehouse.scratch(spark), {"state_partitions": state_partitions, "buckets": buckets}
+    runs.maintain_package_status(warehouse, stream_table(spark, data_dir, "executions"), **sizes).awaitTermination()
+    return warehouse.read(runs.PACKAGE_STATUS).drop(*warehouse.describe(runs.PACKAGE_STATUS).spec.partition_by)
 
 
 def stream_failed_run_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -39,7 +45,7 @@ def stream_failed_run_errors(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse = warehouse or Warehouse.scratch(spark)
     logs = stream_table(spark, data_dir, "executions"), stream_table(spark, data_dir, "event_messages")
     runs.alert_on_failed_runs(warehouse, *logs).awaitTermination()
-    return warehouse.read(runs.ALERTS)
+    return warehouse.read(runs.ALERTS).drop(BATCH_ID)
 
 
 def stream_hourly_error_counts(

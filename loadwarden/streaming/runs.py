@@ -6,8 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwarden.functions.logs import ERROR, PACKAGE_COLUMNS, Status, has_status, is_event, package, success_id
 from loadwarden.monitoring.status import NO_SUCCESS_ID
-from loadwarden.streaming.sinks import per_batch, state_settings, upsert, writer_for
-from loadwarden.warehouse import TableName, TableSpec, Warehouse
+from loadwarden.operators.joins import lacking, lookup, matching, stack, within_range
+from loadwarden.session import shuffle_partitions
+from loadwarden.streaming.sinks import (
+    BATCH_ID,
+    append_once,
+    batch_table,
+    bucketed_table,
+    per_batch,
+    state_settings,
+    upsert,
+    writer_for,
+)
+from loadwarden.warehouse import TableName, Warehouse
 
 PACKAGE_STATUS = TableName("monitor", "package_status")
 ALERTS = TableName("monitor", "alerts")
@@ -19,10 +30,12 @@ def maintain_package_status(
     table: TableName = PACKAGE_STATUS,
     every: str | None = None,
     state_partitions: int | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep one row per package with its latest run, last success and number of runs.
 
-    The state is one row per package. Each batch upserts the new totals of the packages that it touched.
+    The state is one row per package. Each batch upserts the new totals of the packages that it touched, which
+    rewrites only their hash buckets of the table. A new table gets ``buckets``, or one per shuffle partition.
     """
     status = (
         executions.groupBy(package())
@@ -34,7 +47,8 @@ def maintain_package_status(
         )
         .select("package.*", "exec_id", "status", "end_time", "last_success_id", "runs")
     )
-    warehouse.ensure_table(table, TableSpec.of(status.schema, key=PACKAGE_COLUMNS))
+    buckets = buckets or shuffle_partitions(warehouse.spark)
+    warehouse.ensure_table(table, bucketed_table(status.schema, PACKAGE_COLUMNS, buckets))
     writer = writer_for(status, warehouse, table, every).outputMode("update")
     with state_settings(executions.sparkSession, state_partitions):
         return writer.foreachBatch(per_batch(warehouse, lambda rows, _: upsert(warehouse, table, rows))).start()
@@ -46,30 +60,44 @@ def alert_on_failed_runs(
     messages: DataFrame,
     table: TableName = ALERTS,
     every: str | None = None,
-    state_partitions: int | None = None,
-    spread: int = 16,
 ) -> StreamingQuery:
     """Append one alert per error of a failed run, whichever of the two arrives first and however late.
 
-    Since neither side ever expires, only errors and failed runs enter the state. A run's errors are
-    salted over ``spread`` keys, so that a looping run does not fill one task's state. The salt is
-    part of the state, so ``spread`` must stay the same across restarts.
+    An error is kept, in ``waiting_errors(table)``, only until its run has been logged: then it is alerted or let go.
+    Of a run, only its id is kept, and its package's name if it failed. Each of the three tables takes a batch's
+    rows once, so a replay neither loses an alert nor repeats one.
     """
     errors = messages.where(is_event(ERROR)).select(
-        F.col("operation_id").alias("exec_id"),
-        F.pmod(F.hash("event_message_id"), F.lit(spread)).alias("salt"),
-        "event_message_id",
-        "message_time",
-        "message",
+        "event_message_id", F.col("operation_id").alias("exec_id"), "message_time", "message"
     )
-    failed = executions.where(has_status(Status.FAILED)).select(
+    has_failed = has_status(Status.FAILED)
+    runs = executions.select(
         F.col("execution_id").alias("exec_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt"),
-        "package_name",
-    )
-    alerts = errors.join(failed, ["exec_id", "salt"]).select(
-        "event_message_id", "exec_id", "package_name", "message_time", "message"
+        F.coalesce(has_failed, F.lit(False)).alias("failed"),
+        F.when(has_failed, F.col("package_name")).alias("package_name"),
     )
-    warehouse.ensure_table(table, TableSpec.of(alerts.schema))
-    with state_settings(messages.sparkSession, state_partitions):
-        return writer_for(alerts, warehouse, table, every).format("parquet").toTable(warehouse.identifier(table))
+    arrivals, alert = stack(errors, runs), ["event_message_id", "exec_id", "package_name", "message_time", "message"]
+    logged, waiting = TableName(table.schema, f"{table.table}_runs"), waiting_errors(table)
+    for name, rows in {table: arrivals.select(alert), logged: runs, waiting: errors}.items():
+        warehouse.ensure_table(name, batch_table(rows.schema))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        is_run = F.col("failed").isNotNull()
+        new_runs, new_errors = batch.where(is_run).select(runs.columns), batch.where(~is_run).select(errors.columns)
+        append_once(warehouse, logged, new_runs, batch_id)
+        is_near = within_range("exec_id", batch.select("exec_id"))
+        known, held = warehouse.read(logged).where(is_near).drop(BATCH_ID), warehouse.read(waiting)
+        released = matching(held.where(is_near), new_runs, "exec_id")
+        answered = lookup(new_errors.union(released.select(errors.columns)), known.where("failed"), "exec_id", "inner")
+        append_once(warehouse, table, answered.select(alert), batch_id)
+        append_once(warehouse, waiting, lacking(new_errors, known, "exec_id"), batch_id)
+        if touched := released.select(BATCH_ID).distinct().collect():
+            rest = lacking(held.where(F.col(BATCH_ID).isin([number for (number,) in touched])), new_runs, "exec_id")
+            warehouse.replace_partitions(waiting, rest, covering=touched)
+
+    return writer_for(arrivals, warehouse, table, every).foreachBatch(per_batch(warehouse, match)).start()
+
+
+def waiting_errors(alerts: TableName = ALERTS) -> TableName:
+    """The table of the errors whose run has not been logged yet."""
+    return TableName(alerts.schema, f"{alerts.table}_waiting")

@@ -1,28 +1,28 @@
 """Writing micro-batches to warehouse tables so that a replayed batch changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from loadwarden.functions.names import column
-from loadwarden.operators.joins import lacking
-from loadwarden.operators.layout import align_by_key
+from loadwarden.operators.joins import lacking, lookup
 from loadwarden.scratch import temporary_copy
 from loadwarden.session import shuffle_partitions, temporary_settings
-from loadwarden.warehouse import TableName, Warehouse
+from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
 BATCH_ID = "batch_id"
 DAY = "day"
 
+_BUCKET = "bucket_of_"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State lives on disk, a commit uploads only its changes, and a join opens one store per task, not four.
+# State lives on disk, and a commit uploads only its changes.
 _ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -49,21 +49,42 @@ def per_batch(warehouse: Warehouse, apply: Callable[[DataFrame, int], None]) ->
 def state_settings(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
     """The settings under which to start a stateful stream.
 
-    State goes to RocksDB unless the session names a store. Every batch opens all of the state's
-    ``partitions``, so by default there are no more than two per core. The first start fixes the number.
+    State goes to RocksDB unless the session names a store. It has as many ``partitions`` as the session's
+    shuffles unless told otherwise. The first start fixes the number.
     """
-    partitions = partitions or min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     store = {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK
+    partitions = partitions or shuffle_partitions(spark)
     return temporary_settings(spark, store | {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def bucketed_table(columns: StructType, key: Sequence[str], buckets: int) -> TableSpec:
+    """A table for ``upsert``. The name of its partition column records the number of buckets for good."""
+    bucket = f"{_BUCKET}{buckets}"
+    return TableSpec.of(StructType([*columns]).add(bucket, "integer"), key=key, partition_by=[bucket])
+
+
 def upsert(warehouse: Warehouse, table: TableName, changes: DataFrame) -> None:
-    """Insert or overwrite rows by the table's key, all or nothing. ``changes`` has one row per key."""
-    if not changes.isEmpty():
-        spec = warehouse.describe(table).spec
-        aligned = align_by_key(spec.key, _old=warehouse.read(table), _new=changes.select(*map(column, spec.names)))
-        merged = aligned.withColumn("_row", F.coalesce("_new", "_old")).select(*map(column, spec.key), "_row.*")
-        warehouse.replace(table, merged, arranged=True)
+    """Insert or overwrite rows by the key of a ``bucketed_table``. ``changes`` has one row per key.
+
+    Only the buckets that the changes fall in are rewritten, each all or nothing.
+    """
+    spec = warehouse.describe(table).spec
+    [bucket], key = spec.partition_by, list(map(column, spec.key))
+    changes = changes.withColumn(bucket, F.pmod(F.hash(*key), F.lit(int(bucket.removeprefix(_BUCKET)))))
+    if touched := [number for (number,) in changes.select(bucket).distinct().collect()]:
+        kept = lookup(warehouse.read(table).where(F.col(bucket).isin(touched)), changes, spec.key, "left_anti")
+        warehouse.replace_partitions(table, kept.unionByName(changes).hint("rebalance", bucket), arranged=True)
+
+
+def batch_table(columns: StructType) -> TableSpec:
+    """A table for ``append_once``, with one partition per batch."""
+    return TableSpec.of(StructType([*columns]).add(BATCH_ID, "long"), partition_by=[BATCH_ID])
+
+
+def append_once(warehouse: Warehouse, table: TableName, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a ``batch_table``, unless an earlier attempt at the batch has."""
+    if (str(batch_id),) not in warehouse.partitions(table):
+        warehouse.replace_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
 
 def days_in(rows: DataFrame) -> list:

@@ -56,7 +56,13 @@ def test_replayed_batches_in_any_order_give_the_batch_result(spark, warehouse, t
 
 @pytest.mark.parametrize(
     ("job", "switches_before_stop"),
-    [(jobs.stream_package_status, 0), (jobs.stream_hourly_error_counts, 3), (jobs.stream_error_bursts, 3)],
+    [
+        (jobs.stream_package_status, 0),
+        (jobs.stream_package_status, 3),
+        (jobs.stream_failed_run_errors, 0),
+        (jobs.stream_hourly_error_counts, 3),
+        (jobs.stream_error_bursts, 3),
+    ],
 )
 def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(
     spark, warehouse, tmp_path, monkeypatch, job, switches_before_stop
@@ -77,6 +83,31 @@ def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(
     assert assert_matches_sql(job, job(spark, data_dir, warehouse), data_dir) > 0
 
 
+def test_a_batch_of_one_package_leaves_the_other_buckets_untouched(spark, warehouse, tmp_path):
+    def files_after(ids) -> set[str]:
+        names = {"folder_name": "f", "project_name": "p"}
+        rows = [names | {"execution_id": number, "package_name": str(number % 50)} for number in ids]
+        data_dir = write_tables(tmp_path / "data", executions=rows)
+        return set(jobs.stream_package_status(spark, data_dir, warehouse, state_partitions=3, buckets=4).inputFiles())
+
+    before, after = files_after(range(50)), files_after([50])
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+
+
+def test_an_error_is_kept_only_until_its_run_is_logged(spark, warehouse, tmp_path):
+    def after(statuses: dict, operations) -> list[list[int]]:
+        logged = [{"execution_id": number, "status": status} for number, status in statuses.items()]
+        raised = [{"event_message_id": own, "operation_id": own, "event_name": "OnError"} for own in operations]
+        data_dir = write_tables(tmp_path / "data", executions=logged, event_messages=raised)
+        tables = jobs.stream_failed_run_errors(spark, data_dir, warehouse), warehouse.read(runs.waiting_errors())
+        return [sorted(row.exec_id for row in table.collect()) for table in tables]
+
+    assert after({1: 4, 2: 7, 6: 4}, range(1, 6)) == [[1], [3, 4, 5]]
+    assert after({3: 4, 4: None}, [6]) == [[1, 3, 6], [5]]
+    forget_last_commit(warehouse)
+    assert after({5: 4}, []) == [[1, 3, 5, 6], []]
+
+
 def test_a_late_error_unites_two_bursts_across_midnight(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", event_messages=errors(-7, -6, -5, 5, 5, 6, 11.001))
     assert jobs.stream_error_bursts(spark, data_dir, warehouse).count() == 2
