@@ -1,4 +1,4 @@
-"""The command line: ``python -m loadwarden JOB DATA_DIR [options]``."""
+"""The command line: ``python -m loadwarden COMMAND [arguments]``."""
 
 import argparse
 import inspect
@@ -20,46 +20,56 @@ AREAS = ("loading", "quality", "catalog", "plans", "monitoring", "streaming")
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each area's ``jobs`` module, by name."""
-    modules = [import_module(f"loadwarden.{area}.jobs") for area in AREAS]
+def _functions(*module_names: str) -> dict[str, Callable[..., DataFrame]]:
     return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        name: function
+        for module in map(import_module, module_names)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's own arguments. Clocks default to now."""
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of each area's ``jobs`` module, by name."""
+    return _functions(*(f"loadwarden.{area}.jobs" for area in AREAS))
+
+
+def build_parser(*modules: str) -> argparse.ArgumentParser:
+    """One command per public function of the modules, by default the jobs and the warehouse commands.
+
+    A function's arguments become the command's. Clocks default to now, and ``execute`` to a dry run.
+    """
     parser = argparse.ArgumentParser(prog="loadwarden", description="Load, check and monitor a data warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, job in (_functions(*modules) or _functions("loadwarden.commands") | all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_required = parameter.default is parameter.empty
+    flag = parameter.name if is_required else f"--{parameter.name.replace('_', '-')}"
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is Warehouse:
-        command.add_argument(flag, metavar="FOLDER", help="keep the tables here and in the Hive metastore")
+        command.add_argument(flag, metavar="WAREHOUSE", help="the folder of the tables, which the Hive metastore lists")
         command.add_argument("--warehouse-name", default="dw", help="the prefix of its databases (default: dw)")
-        return
-    reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
-    default = datetime.now() if parameter.default is CLOCK else parameter.default
-    command.add_argument(flag, default=default, help="default: %(default)s", **reading)
+    elif is_required:
+        command.add_argument(flag, help="the folder that holds the input tables" if flag == "data_dir" else None)
+    elif parameter.name == "execute":
+        command.add_argument(flag, action="store_true", help="make the changes; without it, this is a dry run")
+    else:
+        reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
+        default = datetime.now() if parameter.default is CLOCK else parameter.default
+        command.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, *modules: str) -> None:
+    """Run one command."""
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, output, warehouse_name = options.pop("job"), options.pop("output"), options.pop("warehouse_name", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("loadwarden").setLevel(logging.INFO)

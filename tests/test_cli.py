@@ -1,10 +1,14 @@
 """The command line."""
 
+import json
 from datetime import datetime
 
 import pyarrow.parquet as pq
 
+from loadwarden import cli
 from loadwarden.cli import all_jobs, build_parser, main
+from loadwarden.warehouse import TableName, Warehouse
+from tests.support import assert_same_rows
 
 
 def test_help_describes_every_job():
@@ -36,5 +40,29 @@ def test_jobs_take_a_table_of_the_users_own(spark, tmp_path):
 
     violations = result("key_violations", "--table", "parts", "--key", "id", "--per", "")
     assert violations == [{"id": 1, "row_count": 2, "violation": "duplicate"}]
-    assert [row["name"] for row in result("mirror_table", "--table", "parts", "--key", "id, name")] == ["a", "b"]
-    assert [row["outcome"] for row in result("mirror_many_tables", "--keys", '{"parts": "id"}')] == ["failed"]
+    mirrored = result("mirror_table", "--table", "parts", "--key", "id, name", "--execute")
+    assert [row["name"] for row in mirrored] == ["a", "b"]
+    outcomes = result("mirror_many_tables", "--keys", '{"parts": "id"}', "--execute")
+    assert [row["outcome"] for row in outcomes] == ["failed"]
+    steps = result("mirror_keyless_source", "--table", "parts")
+    assert {row["planned_action"] for row in steps} == {"create", "no_key"}
+
+
+def test_commands_set_up_and_refresh_a_warehouse_only_when_told_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    warehouse = Warehouse(spark, tmp_path / "warehouse", Warehouse.scratch(spark).name)
+    servers = "--servers", json.dumps({"shop": {"path": f"{tmp_path}/{{table}}"}})
+
+    def run(command: str, *arguments: str) -> None:
+        main([command, warehouse.root, *arguments, "--warehouse-name", warehouse.name])
+
+    spark.range(2).write.parquet(str(tmp_path / "parts"))
+    for execute in ([], ["--execute"]):
+        assert warehouse.tables() == []
+        run("mirror", "dbo", "parts", "--server", "shop", "--key", "id", *servers, *execute)
+        run("set_up_load", "rpt", "doubled", "n int", "dbo", "parts", "--expressions=2 * id", "--columns=n", *execute)
+    spark.range(2, 3).write.parquet(str(tmp_path / "parts"), mode="append")
+    run("run_loader", "rpt.FullLoad_doubled")
+    assert warehouse.read(TableName("rpt", "doubled")).count() == 2
+    run("refresh_warehouse", *servers)
+    assert_same_rows(warehouse.read(TableName("rpt", "doubled")), [(0,), (2,), (4,)])
