@@ -80,9 +80,9 @@ def _resembling(candidates: DataFrame, entries: DataFrame, threshold: float) ->
     is_member_shorter = F.col("member.terms") <= F.col("centre.terms")
     sides = F.col("member.vector"), F.col("centre.vector")
     shorter, longer = (F.when(is_member_shorter, one).otherwise(other) for one, other in (sides, sides[::-1]))
-    pairs = materialize(candidates.select("member", "centre", shorter.alias("vector"), longer.alias("other")).distinct())
+    pairs = candidates.select("member", "centre", shorter.alias("vector"), longer.alias("other")).distinct()
     weights = entries.select("vector", "term", "weight")
-    terms = tiled_join(pairs, weights, "vector")
+    terms = tiled_join(materialize(pairs), weights, "vector")
     return (
         lookup(terms, weights.toDF("other", "term", "theirs"), ["other", "term"], "inner")
         .groupBy("member", "centre")
