@@ -6,11 +6,10 @@ repeated runs are removed, and the article is the part of the page where the uni
 
 Repetition cannot see everything. A host may have one page, adverts and comments differ from page to page, and
 real articles quote each other. So markup that names a part as navigation, advert, comment and so on is believed
-as well, and within a declared article only text that nearly all of the host's pages carry counts as template.
+as well, and a declared article loses a paragraph of its own style only if nearly all of the host's pages carry it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwarden.functions.names import column
+from loadwarden.llm.articles import Repetition, main_blocks
 from loadwarden.llm.batches import changes, flat_bytes, owners_of, pieces, unpacked
-from loadwarden.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, Block, Page, Region, read_page
+from loadwarden.llm.markup import Block, Page, Region, read_page
 from loadwarden.llm.rows import bytes_of, text_of, unboxed
 from loadwarden.llm.suffixes import suffix_ranks
 from loadwarden.llm.words import NOT_SPACE, word_bounds, word_hashes
 from loadwarden.operators.joins import lookup
 from loadwarden.scratch import materialize
 
-# The least number and share of a host's different pages that make a block part of its template.
-TEMPLATE_PAGES = 2, 0.5
-TEMPLATE_PAGES_IN_DECLARED_ARTICLE = 5, 0.75
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _ROW_BYTES = 2048
 
@@ -101,8 +97,12 @@ def _extract_group(group: pa.Table, min_tokens: int) -> pa.Table:
     regions, region_offsets = _records(group["regions"], Region)
     different = {text: number for number, text in enumerate(dict.fromkeys(filter(None, texts)))}
     page_of_block = np.repeat([different.get(text, 0) for text in texts], np.diff(block_offsets))
-    visible = pa.array(list(filter(None, texts)), pa.binary())
-    sharing = _pages_sharing(visible, blocks[:, Block._fields.index("style")], page_of_block, min_tokens).tolist()
+    visible, paths = pa.array(list(filter(None, texts)), pa.binary()), blocks[:, Block._fields.index("path")]
+    sharing = _pages_sharing(visible, paths, page_of_block, min_tokens)
+    # A place in the layout that is mostly filled with repeated text is part of the template, whatever fills it.
+    known_paths, path_of_block = np.unique(paths, return_inverse=True)
+    slots = set(known_paths[2 * np.bincount(path_of_block, sharing > 1) > np.bincount(path_of_block)].tolist())
+    sharing = sharing.tolist()
 
     results = []
     for number, text in enumerate(texts):
@@ -112,7 +112,7 @@ def _extract_group(group: pa.Table, min_tokens: int) -> pa.Table:
             list(map(Block._make, blocks[own].tolist())),
             list(map(Region._make, regions[region_offsets[number] : region_offsets[number + 1]].tolist())),
         )
-        kept = main_blocks(page, sharing[own], len(different))
+        kept = main_blocks(page, Repetition(len(different), sharing[own], slots))
         removed = set(range(len(page.texts))).difference(kept)
         repeated = sum(sharing[own.start + place] > 1 for place in removed)
         results.append(("\n".join(page.texts[place] for place in kept), len(page.texts), len(removed), repeated))
@@ -124,15 +124,15 @@ def _records(packed: pa.Array, kind: type) -> tuple[np.ndarray, list[int]]:
     return values.reshape(-1, len(kind._fields)), (offsets // len(kind._fields)).tolist()
 
 
-def _pages_sharing(texts: pa.Array, styles: np.ndarray, page_of_block: np.ndarray, min_tokens: int) -> np.ndarray:
+def _pages_sharing(texts: pa.Array, paths: np.ndarray, page_of_block: np.ndarray, min_tokens: int) -> np.ndarray:
     """For each block, on how many different pages the runs occur that cover at least two thirds of its words."""
-    if not len(styles):
+    if not len(paths):
         return np.zeros(0, int)
     data, page_bytes = flat_bytes(texts)
     starts, ends = word_bounds(data, NOT_SPACE)
     block_words = np.searchsorted(starts, np.append(0, np.flatnonzero(data == ord("\n"))))
     # Each block starts with a token for its element, and each page ends with one that occurs nowhere else.
-    tokens = np.insert(word_hashes(data, starts, ends).view(np.int64), block_words[:-1], styles)
+    tokens = np.insert(word_hashes(data, starts, ends).view(np.int64), block_words[:-1], paths)
     block_of_token = owners_of(block_words + np.arange(len(block_words)))
     page_blocks = np.searchsorted(block_words, np.searchsorted(starts, page_bytes[1:]))
     page_ends = block_words[page_blocks] + page_blocks
@@ -148,56 +148,3 @@ def _pages_sharing(texts: pa.Array, styles: np.ndarray, page_of_block: np.ndarra
         np.maximum(covering[distance:], pages[:-distance], out=covering[distance:])
     ascending = np.sort((block_of_token * (len(texts) + 1) + covering)[~changes(block_of_token)]) % (len(texts) + 1)
     return ascending[block_words[:-1] + np.diff(block_words) // 3]
-
-
-def main_blocks(page: Page, sharing: Sequence[int], host_pages: int) -> list[int]:
-    """The places of the article's blocks, given how many of the host's different pages share each block."""
-    weights = [
-        0 if block.marks & (FURNITURE | LINKS) else len(text) / pages
-        for text, block, pages in zip(page.texts, page.blocks, sharing)
-    ]
-    if not any(weights):
-        return []
-    places, is_declared = _article(page, weights)
-    least, share = TEMPLATE_PAGES_IN_DECLARED_ARTICLE if is_declared else TEMPLATE_PAGES
-    places = [place for place in places if weights[place]]
-    unique = [place for place in places if sharing[place] < max(least, share * host_pages)]
-    # An article that is nearly all repeated is a copy of another, not template.
-    length, unique_length = (sum(len(page.texts[place]) for place in chosen) for chosen in (places, unique))
-    return unique if 5 * unique_length >= length else places
-
-
-def _article(page: Page, weights: Sequence[float]) -> tuple[list[int], bool]:
-    """The blocks of the part of the page with the most unique text, and whether markup declares it the article."""
-    before = [0, *accumulate(weights)]
-    headlines = [place for place, block in enumerate(page.blocks) if block.marks == HEADLINE]
-    headline = max(headlines, key=weights.__getitem__, default=None)
-
-    def weight(region: Region) -> float:
-        return before[region.end] - before[region.first]
-
-    def favour(region: Region) -> int:
-        return 10 if headline is not None and region.first - 3 <= headline < region.end else 1
-
-    def heaviest(kind: int) -> Region | None:
-        declared = (region for region in page.regions if region.kind == kind and weight(region))
-        return max(declared, key=lambda region: weight(region) * favour(region), default=None)
-
-    main, core = heaviest(MAIN), heaviest(ARTICLE)
-    bounds = main or page.regions[-1]
-    if core and 3 * weight(core) * favour(core) >= weight(bounds):
-        parts = [core]
-    else:
-        own = [0.0] * len(page.regions)
-        for place in range(bounds.first, bounds.end):
-            own[page.blocks[place].region] += weights[place] / (100 if place == headline else 1)
-        core = max(zip(own, page.regions), key=lambda pair: pair[0] * favour(pair[1]))[1]
-        # An article may be split over several containers of one style.
-        parts = [region for region in page.regions if (region.parent, region.style) == (core.parent, core.style)]
-
-    places = list(range(parts[0].first, parts[-1].end))
-    if headline is not None and headline < places[0]:
-        near = () if core.kind else (page.blocks[headline].region, core.parent)
-        lead = [place for place in range(headline + 1, places[0]) if page.blocks[place].region in near]
-        places = [headline, *lead, *places]
-    return places, bool(main or core.kind)

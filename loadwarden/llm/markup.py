@@ -7,7 +7,8 @@ from collections import Counter
 from typing import NamedTuple
 
 # What markup says of a block of text; one block can have several marks.
-FURNITURE, LINKS, HEADLINE = 1, 2, 4
+# WRITTEN is for the elements that authors write in: paragraphs, headings, lists and tables without a class.
+FURNITURE, LINKS, HEADLINE, WRITTEN = 1, 2, 4, 8
 # What markup says of a region.
 PLAIN, MAIN, ARTICLE = 0, 1, 2
 
@@ -49,10 +50,10 @@ _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name
 
 
 class Block(NamedTuple):
-    """A block's ``marks``, a hash of its element's tag and class, and the number of its innermost region."""
+    """A block's ``marks``, a hash of the tags and classes on the ``path`` to it, and its innermost ``region``."""
 
     marks: int
-    style: int
+    path: int
     region: int
 
 
@@ -62,7 +63,7 @@ class Region(NamedTuple):
     first: int
     end: int
     kind: int
-    style: int
+    path: int
     parent: int
 
 
@@ -99,9 +100,13 @@ def _element(name: str, attribute_text: str) -> _Element:
     )
 
 
+_BARE = {name: _element(name, "") for name in _BLOCKS | {"a", "b", "em", "i", "span", "strong"}}
+_WRITING_STYLES = frozenset(_BARE[name].style for name in _PROSE | _LISTS_AND_TABLES | _OTHER_BLOCKS)
+
+
 def read_page(source: str) -> Page:
     """Split a page at its block elements and line breaks, decoding references and collapsing white space."""
-    reader, position = _Reader(), 0
+    reader, position, title = _Reader(), 0, ""
     while markup := _MARKUP.search(source, position):
         if markup.start() > position:
             reader.add_text(source[position : markup.start()])
@@ -112,21 +117,22 @@ def read_page(source: str) -> Page:
         if closes:
             reader.close(name)
         elif name in _RAW:
-            position = _RAW_ENDS[name].search(source, position).end()
+            end = _RAW_ENDS[name].search(source, position)
+            if name == "title" and not title:
+                title = " ".join(html.unescape(source[position : end.start()]).split())
+            position = end.end()
         else:
             reader.open(name, attributes)
     reader.add_text(source[position:])
-    return reader.finish()
+    return reader.finish(title)
 
 
 class _Reader:
     """Follows the open elements, and forgives end tags that are missing or stray."""
 
-    _BARE = {name: _element(name, "") for name in _BLOCKS | {"a", "b", "em", "i", "span", "strong"}}
-
     def __init__(self):
-        self._texts, self._marks, self._styles, self._regions, self._furniture = [], [], [], [], []
-        self._open, self._open_blocks, self._open_names = [], [self._BARE["body"]], Counter()
+        self._texts, self._marks, self._paths, self._regions, self._furniture = [], [], [], [], []
+        self._open, self._open_blocks, self._open_names = [], [(_BARE["body"], 0)], Counter()
         self._parts, self._linked, self._unseen = [], 0, 0
 
     def add_text(self, text: str) -> None:
@@ -139,38 +145,39 @@ class _Reader:
         if name in _BLOCKS or name == "br":
             self._end_block()
         if name in _BLOCKS:
-            while (inner := self._open_blocks[-1].name) == "p" or inner in _ENDED_BY.get(name, ()):
+            while (inner := self._open_blocks[-1][0].name) == "p" or inner in _ENDED_BY.get(name, ()):
                 self.close(inner)
         if name in _VOID or (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
             return
-        element = (not attributes and self._BARE.get(name)) or _element(name, attributes)
+        element = (not attributes and _BARE.get(name)) or _element(name, attributes)
         self._open.append((element, len(self._texts)))
         self._open_names[name] += 1
         self._unseen += element.is_unseen
         if name in _BLOCKS:
-            self._open_blocks.append(element)
+            self._open_blocks.append((element, (self._open_blocks[-1][1] * 48_271 + element.style) % (2**31 - 1)))
 
     def close(self, name: str) -> None:
         while self._open_names[name] and self._close_innermost() != name:
             pass
 
-    def finish(self) -> Page:
+    def finish(self, title: str) -> Page:
         while self._open:
             self._close_innermost()
         self._end_block()
         self._regions.append((0, len(self._texts), PLAIN, 0))
         self._mark_furniture()
+        self._mark_title(title)
 
         holders, parents, unplaced = [0] * len(self._texts), [-1] * len(self._regions), []
-        for number, (first, end, _, _) in enumerate(self._regions):
+        for number, (first, end, *_) in enumerate(self._regions):
             while unplaced and self._regions[unplaced[-1]][0] >= first:
                 inner = unplaced.pop()
-                parents[inner], (inner_first, inner_end, _, _) = number, self._regions[inner]
+                parents[inner], (inner_first, inner_end, *_) = number, self._regions[inner]
                 holders[inner_end:end], end = [number] * (end - inner_end), inner_first
             holders[first:end] = [number] * (end - first)
             unplaced.append(number)
         regions = [Region(*region, parent) for region, parent in zip(self._regions, parents)]
-        return Page(self._texts, list(map(Block, self._marks, self._styles, holders)), regions)
+        return Page(self._texts, list(map(Block, self._marks, self._paths, holders)), regions)
 
     def _close_innermost(self) -> str:
         element, first = self._open.pop()
@@ -178,25 +185,32 @@ class _Reader:
         self._unseen -= element.is_unseen
         if element.name in _BLOCKS:
             self._end_block()
-            self._open_blocks.pop()
-            end = len(self._texts)
+            (_, path), end = self._open_blocks.pop(), len(self._texts)
             if element.is_furniture and end > first:
                 self._furniture.append((first, end, any(self._open_names[name] for name in ("article", "main"))))
             # A container with a single block is only a paragraph by another name.
             if element.name in _CONTAINERS and end - first >= (1 if element.kind else 2):
-                self._regions.append((first, end, element.kind, element.style))
+                self._regions.append((first, end, element.kind, path))
         return element.name
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                element = self._open_blocks[-1]
+                element, path = self._open_blocks[-1]
                 is_links = self._linked > len(text) * (0.8 if element.name in _PROSE else 0.5)
                 self._texts.append(text)
-                self._marks.append(HEADLINE if element.name == "h1" else LINKS if is_links else 0)
-                self._styles.append(element.style)
+                plain = WRITTEN if element.style in _WRITING_STYLES else 0
+                self._marks.append(HEADLINE if element.name == "h1" else LINKS if is_links else plain)
+                self._paths.append(path)
             self._parts, self._linked = [], 0
 
+    def _mark_title(self, title: str) -> None:
+        """The first block that makes up most of the page's title is a headline, whatever its element."""
+        matching = (place for place, text in enumerate(self._texts) if 2 * len(text) > len(title) and text in title)
+        places = [place for place in matching if not self._marks[place] & (FURNITURE | LINKS)]
+        if places and not any(self._marks[place] == HEADLINE for place in places):
+            self._marks[places[0]] = HEADLINE
+
     def _mark_furniture(self) -> None:
         """Mark what furniture holds, except an article's own headline. A wrapper of the article is not furniture."""
         mains = [(first, end) for first, end, kind, _ in self._regions if kind == MAIN][:1]

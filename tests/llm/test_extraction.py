@@ -4,7 +4,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loadwarden.llm.extraction import extract_main_text, main_blocks
+from loadwarden.llm.articles import Repetition, main_blocks
+from loadwarden.llm.extraction import extract_main_text
 from loadwarden.llm.markup import read_page
 from tests.llm import plain
 from tests.llm.plain import prose
@@ -26,6 +27,8 @@ LAYOUTS = {
         </div><div class="g">{advert}</div>""",
     "table": """<form><table><tr><td colspan=2>{notice}<tr><td class=l>{menu}<td class=m><h1>{title}</h1>{body}
         <td class=r>{advert}<tr><td>{footer}</table></form>""",
+    "nameless": """<div>{menu}</div><div><h1>{title}</h1><span>1 May</span>{body}<div><h3>Replies</h3>
+        <div><b>reader</b><p>{comment}</p></div></div></div><div><div>{menu}<p>{advert}</p></div></div>{footer}""",
     "flat": "<p>{notice}<p>Home<p>About<h1>{title}</h1>{body}<p>{footer}",
 }
 
@@ -56,7 +59,7 @@ def laid_out(layout: str, number: int, blocks: list[str]) -> str:
 
 def text_alone(source: str) -> str:
     page = read_page(source)
-    return "\n".join(page.texts[place] for place in main_blocks(page, [1] * len(page.texts), 1))
+    return "\n".join(page.texts[place] for place in main_blocks(page, Repetition(1, [1] * len(page.texts))))
 
 
 @pytest.mark.parametrize(("per_host", "options"), [(2, {}), (120, {"group_bytes": 100_000})])
@@ -80,6 +83,15 @@ def test_articles_keep_quotes_and_copies_but_lose_what_every_page_has(spark):
     assert texts_of(spark, rows) == ["\n".join(blocks) for blocks in articles]
 
 
+def test_a_box_inside_the_article_goes_even_if_few_pages_have_it(spark):
+    def with_box(number: int) -> str:
+        box = f'<div class="q7">{prose(f"offer {number % 10}", 12)}</div>'
+        return laid_out("semantic", number, article(number)).replace("</p><p>", f"</p>{box}<p>", 1)
+
+    rows = [(number, "http://a.test/", with_box(number)) for number in range(20)]
+    assert texts_of(spark, rows) == ["\n".join(article(number)) for number in range(20)]
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
@@ -90,6 +102,7 @@ def test_articles_keep_quotes_and_copies_but_lose_what_every_page_has(spark):
         ('<p title="a > b">seen<span hidden>no</span><i style="display: none">no</i><svg><text>no</svg>', "seen"),
         ("<article><h2>head</h2><ul><li>1<li>2</ul><p>see <a href=x>it</a></article>x", "head\n1\n2\nsee it"),
         ("</div></p><p>stray</span> ends<script>never closed", "stray ends"),
+        ("<div><h1>h</h1><p>lead<div><p>one<p>two</div><div>ad</div><div><h2>x</h2><p>y", "h\nlead\none\ntwo\nx\ny"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
