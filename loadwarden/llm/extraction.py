@@ -28,7 +28,6 @@ from loadwarden.operators.joins import lookup
 from loadwarden.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_ROW_BYTES = 2048
 
 
 def extract_main_text(
@@ -37,16 +36,17 @@ def extract_main_text(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
-    group_bytes: int = 1 << 21,
+    group_pages: int = 128,
+    group_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Replace each page's HTML by its main ``text``: the article's blocks in order, one to a line.
 
     A repeated run has at least ``min_tokens``, which are words and the starts of blocks. ``n_blocks`` counts the
     page's visible blocks, ``n_removed`` those left out, and ``n_repeated`` those of them that other pages share.
 
-    Pages are parsed where they are read, so only visible text is shuffled. A host with more than ``group_bytes``
-    of HTML is dealt by hash into groups of that size. Each group has its own suffix array, and since a template
-    is defined by a share of the pages, it shows in every group alike.
+    Pages are parsed where they are read, so only visible text is shuffled. A host with more than ``group_pages``,
+    or ``group_bytes`` of HTML, is dealt by hash into groups of that size. Each group has its own suffix array, and
+    since a template is defined by a share of the pages, it shows in every group alike.
 
     Every row is returned. Null HTML is empty and gives an empty text. Pages without a host in their URL are one
     host. Pages with equal text count as one, so a repeated row never turns its own article into template.
@@ -59,7 +59,8 @@ def extract_main_text(
         F.xxhash64(column(id_column), column(url_column), column(html_column)).alias("draw"),
         bytes_of(html_column).alias("html"),
     )
-    groups = rows.groupBy("host").agg(F.ceil(F.sum(F.length("html") + _ROW_BYTES) / group_bytes).alias("groups"))
+    needed = F.greatest(F.count("*") / group_pages, F.sum(F.length("html")) / group_bytes)
+    groups = rows.groupBy("host").agg(F.ceil(needed).alias("groups"))
 
     def with_row(columns: str) -> StructType:
         return StructType([rows.schema.toNullable()["row"], *StructType.fromDDL(columns)])
