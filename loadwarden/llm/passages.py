@@ -30,6 +30,7 @@ from loadwarden.llm.suffixes import BlockwiseSorter
 from loadwarden.llm.words import eight_bytes_at
 from loadwarden.operators.joins import lookup
 from loadwarden.scratch import condensed, materialize
+from loadwarden.session import shuffle_partitions
 
 _STRETCH = 1 << 15
 _BUCKET_SUFFIXES = 1 << 15
@@ -95,11 +96,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
     candidates = materialize(lookup(fragments.drop("uses"), reused.select("anchor"), "anchor", "left_semi"))
 
     distinct = _distinct_fragments(texts, candidates)
-    can_split = F.lit(anchor_bytes < window)
-    crowded = materialize(
-        distinct.groupBy("anchor").agg(F.sum("length").alias("bytes")).where(can_split & (F.col("bytes") > block_bytes))
-    )
-    is_split = not crowded.isEmpty()
+    crowded = _crowded_anchors(distinct, block_bytes)
+    is_split = anchor_bytes < window and not crowded.isEmpty()
     found = (
         (lookup(distinct, crowded, "anchor", "left_anti") if is_split else distinct)
         .repartition("anchor")
@@ -115,11 +113,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
     return (
         lookup(candidates.select("key", "start", "digest"), found, "digest", "inner")
         .groupBy("key")
-        .agg(F.collect_list(span).alias("spans"))
+        .agg(F.collect_set(span).alias("spans"))
         .withColumn("spans", merged_spans(F.col("spans")))
     )
 
 
+def _crowded_anchors(fragments: DataFrame, block_bytes: int) -> DataFrame:
+    """The anchors with more text than a block, or than twice a task's share unless that is too little to matter."""
+    share = (fragments.agg(F.sum("length")).first()[0] or 0) / shuffle_partitions(fragments.sparkSession)
+    limit = min(block_bytes, max(2 * share, block_bytes / 16))
+    return materialize(fragments.groupBy("anchor").agg(F.sum("length").alias("bytes")).where(F.col("bytes") > limit))
+
+
 @condensed
 def _distinct_fragments(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     """Each different fragment once, with its ``text`` and its number of ``copies``."""
