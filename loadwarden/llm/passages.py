@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwarden.llm.batches import changes, flat_bytes, pieces, ranges, whole_runs
-from loadwarden.llm.rows import boxed, bytes_of, covered_length, merged_spans, row_key, type_of, unboxed
+from loadwarden.llm.rows import boxed, bytes_of, computed_once, covered_length, merged_spans, row_key, type_of, unboxed
 from loadwarden.llm.suffixes import BlockwiseSorter
 from loadwarden.llm.words import eight_bytes_at
 from loadwarden.operators.joins import lookup
@@ -82,9 +82,16 @@ def remove_repeated_passages(
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
-    # Strings are joined byte for byte, valid or not, and in linear time.
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat_ws("", gaps).cast("binary"))
+    # Strings are joined byte for byte, valid or not.
+    gaps = F.concat_ws("", _cut(text, starts, ends).cast("array<string>"))
+    return F.when(F.size(spans) == 0, text).otherwise(gaps.cast("binary"))
+
+
+def _cut(text: Column, starts: Column, ends: Column) -> Column:
+    """The parts of a text between each start and end."""
+    return computed_once(
+        text, lambda whole: F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start))
+    )
 
 
 @condensed
@@ -128,17 +135,17 @@ def _crowded_anchors(fragments: DataFrame, block_bytes: int) -> DataFrame:
 @condensed
 def _distinct_fragments(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     """Each different fragment once, with its ``text`` and its number of ``copies``."""
+    end = (F.col("first.start") + F.col("length")).alias("end")
     wanted = materialize(
         fragments.groupBy("anchor", "length", "digest")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
         .groupBy("first.key")
-        .agg(F.collect_list(F.struct("first.start", "length", "anchor", "digest", "copies")).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.start", end, "length", "anchor", "digest", "copies")).alias("wanted"))
     )
-    cut = lookup(texts.drop("copies"), wanted, "key", "inner").select("text", F.inline("wanted"))
+    parts = _cut(F.col("text"), F.col("wanted.start"), F.col("wanted.end")).alias("text")
+    cut = lookup(texts.drop("copies"), wanted, "key", "inner").select(F.inline(F.arrays_zip("wanted", parts)))
     # Rows that repeat under one key would each hand in the same fragments.
-    return cut.select(
-        "anchor", "digest", "length", "copies", F.substr("text", F.col("start") + 1, "length").alias("text")
-    ).distinct()
+    return cut.select("wanted.*", "text").drop("start", "end").distinct()
 
 
 def _fragments(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:

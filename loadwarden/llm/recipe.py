@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwarden.llm.mixing import source_sizes, source_targets, take_budgets, weigh_in_turn
+from loadwarden.llm.mixing import (
+    repeat_documents,
+    source_sizes,
+    source_targets,
+    take_budgets,
+    weigh_in_turn,
+    word_count,
+)
 from loadwarden.llm.quality import QualityModel, fit_quality_model
+from loadwarden.llm.rows import boxed, unboxed
 from loadwarden.sources import read_table
 
 SHARDS = 512
@@ -27,3 +35,18 @@ def planned_mix(sized: DataFrame, seed: int = 0) -> DataFrame:
     """What a mix as large as the corpus takes of each document with a ``doc_id``, a ``source`` and a ``size``."""
     targets = source_targets(weigh_in_turn(source_sizes(sized), SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return take_budgets(sized, targets, seed)
+
+
+def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The ``planned_mix`` by words, written out as rows with the columns of ``docs``.
+
+    A document that is cut gets its new ``n_chars``. Documents without words, null ones too, are left out.
+    """
+    # The text travels outside the box, so that it is shuffled only once.
+    rows = boxed(docs, F.col("doc_id"), F.col("source"), F.col("text"), word_count().alias("size"))
+    mixed = repeat_documents(planned_mix(rows.withColumn("row", F.col("row").withField("text", F.lit(""))), seed))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        is_cut = F.col("taken") < (F.col("epoch") + 1) * F.col("size")
+        row = row.withField("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars")))
+    return unboxed(mixed.withColumn("row", row))

@@ -4,7 +4,7 @@ All operators follow one rule for names: a column that an operator adds replaces
 name, and every other input column is passed on untouched.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ def type_of(rows: DataFrame, name: str) -> str:
     return rows.schema[name].dataType.simpleString()
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a loop over an array, Spark would compute or copy the value anew for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def merged_spans(spans: Column) -> Column:
     """The maximal runs that an array of ``start``, ``end`` structs covers, in order. Touching spans merge."""
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
@@ -67,8 +72,7 @@ def merged_spans(spans: Column) -> Column:
             F.filter(pairs, lambda _, place: is_gap(place))["end"].alias("end"),
         )
 
-    # As the argument of a lambda, the sorted pairs are computed once instead of once per element.
-    return F.transform(F.array(F.arrays_zip(starts.alias("start"), ends.alias("end"))), runs)[0]
+    return computed_once(F.arrays_zip(starts.alias("start"), ends.alias("end")), runs)
 
 
 def covered_length(spans: Column) -> Column:

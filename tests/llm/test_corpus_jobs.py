@@ -2,9 +2,11 @@
 
 import hashlib
 import html
+import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,9 +29,26 @@ def corpus(sample_dir):
     return tuple(zip(*rows_of(sample_dir, "documents", "doc_id", "text")))
 
 
+@pytest.fixture(scope="module")
+def odd_corpus_dir(tmp_path_factory):
+    line, folder = "A line that is just long enough to count", tmp_path_factory.mktemp("corpus")
+    texts = [None, "", "x" * 99, "x" * 99, *[f" {line}\r\n{line.upper()}\n{'é' * 10}"] * 6]
+    vectors = [[0.5, -0.001], None, [1.0, None], [math.inf, 0.0], [0.25, 0.0], [0.2501, 0.0], [math.nan, 1.0]]
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "pages": {"page_id": range(len(texts), 0, -1), "url": texts, "html": texts},
+        "embeddings": {"vec_id": range(0, 25 * len(vectors), 25), "embedding": vectors},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus_dir"])
 @pytest.mark.parametrize("job", [jobs.embedding_neighbours, jobs.archived_pages, jobs.common_lines])
-def test_against_sql(spark, sample_dir, job):
-    assert assert_matches_sql(job, job(spark, sample_dir), sample_dir) > 0
+def test_against_sql(spark, request, job, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_matches_sql(job, job(spark, data_dir), data_dir) > 0
 
 
 def test_document_shards(spark, sample_dir, corpus):
