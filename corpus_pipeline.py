@@ -1,16 +1,19 @@
-"""From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix, shard."""
+"""From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix, shard.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwarden.llm.decontamination import remove_contaminated
-from loadwarden.llm.mixing import repeat_documents, word_count
 from loadwarden.llm.near_duplicates import drop_near_duplicates
 from loadwarden.llm.quality import keep_good_documents
-from loadwarden.llm.recipe import SHARDS, planned_mix, quality_model
-from loadwarden.llm.rows import boxed, unboxed
-from loadwarden.llm.sharding import assign_shards
+from loadwarden.llm.recipe import SHARDS, mixed_documents, quality_model
+from loadwarden.llm.sharding import assign_shards, write_shards
 from loadwarden.scratch import condensed
+from loadwarden.session import build_session
 from loadwarden.sources import read_table
 
 
@@ -31,14 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words, cutting one per source to fit."""
-    rows = boxed(docs, F.col("doc_id"), F.col("source"), F.col("text"), word_count().alias("size"))
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    mixed = repeat_documents(planned_mix(rows))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        is_cut = F.col("taken") < (F.col("epoch") + 1) * F.col("size")
-        row = row.withField("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars")))
-    return unboxed(mixed.withColumn("row", row))
+    return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(spark, through(earlier) if earlier else read_table(spark, sf_dir, "documents"), sf_dir)
 
     return through(STAGES)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.output_dir).summary().show()
