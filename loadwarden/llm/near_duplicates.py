@@ -10,8 +10,10 @@
 
 The min-hashes only decide the groups, and a poor grouping costs time but no link. A huge family of near copies
 fills many cells, but they share a few pivots and so become one group, whose members are never paired again.
+If many stragglers remain around it, they are merged into it first, so that they are not paired with each other.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from loadwarden.llm.components import connected_components
 from loadwarden.llm.rows import boxed, bytes_of, row_key, unboxed
 from loadwarden.llm.shingles import summarize_sets
-from loadwarden.llm.token_groups import BLOCK_TYPE, find_fronts, form_groups, linked_groups, linked_sets
-from loadwarden.operators.joins import lacking, lookup, tiled_join
+from loadwarden.llm.token_groups import BLOCK_TYPE, FRONT_TYPE, find_fronts, form_groups, linked_groups, linked_sets
+from loadwarden.operators.joins import lacking, lookup, stack, tiled_join
 from loadwarden.scratch import condensed, materialize
 
 SHINGLE_WORDS = 5
@@ -30,8 +32,9 @@ THRESHOLD = 0.8
 CELL_SETS = 128
 
 _CELL_TOKENS = 1 << 19
-_PIVOTS = 4
+_PAIRS_PER_ENTRY = 8
 _TILE_BLOCKS = 64
+_WIDENING = 32
 
 
 def near_duplicate_classes(
@@ -117,8 +120,9 @@ def _first_key() -> Column:
 
 
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """Each ``set`` that may link, with its ``size``, its ``bands`` and the ``key`` of its first document."""
-    return materialize(summaries.where("may_link").groupBy("set", "size", "bands").agg(_first_key().alias("key")))
+    """Each ``set`` that may link, with its summary and the ``key`` of its first document."""
+    equal = summaries.where("may_link").groupBy("set", "size", "bands", "unshared")
+    return materialize(equal.agg(_first_key().alias("key")))
 
 
 @condensed
@@ -139,15 +143,17 @@ def _classes(texts: DataFrame, threshold: Fraction, width: int, cell_sets: int)
 
 def _blocks(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int, cell_sets: int) -> DataFrame:
     """The groups, each stored as one ``block`` per cell that it has members in, with a ``number`` of its own."""
-    bands = sets.select("set", "size", "key", F.explode("bands").alias("family"))
+    bands = sets.select("set", "size", "unshared", "key", F.explode("bands").alias("family"))
     popular = bands.groupBy("family").count().where("count > 1")
     members = materialize(
         lookup(bands, popular, "family")
-        .groupBy("set", "size", "key")
-        .agg(F.max(F.struct("count", "family"))["family"].alias("family"))
+        .groupBy("set", "size", "unshared", "key")
+        .agg(F.max(F.struct("count", "family"))["family"].alias("family"), (-F.sum("count")).alias("oddness"))
     )
     load = F.sum(F.greatest(F.lit(1 / cell_sets), F.least(F.col("size") / _CELL_TOKENS, F.lit(0.25))))
-    pivots = F.array(*(F.min_by("set", F.xxhash64("set", F.lit(draw))) for draw in range(_PIVOTS)))
+    # The members that most others link with are those with the least of their own, by one measure or another.
+    measures = [("unshared", "oddness", "size"), ("unshared", -F.col("size")), ("oddness", "unshared"), ()]
+    pivots = F.array(*(F.min_by("set", F.struct(*measure, "set")) for measure in measures))
     large = members.groupBy("family").agg(F.ceil(load).alias("cells"), pivots.alias("pivots")).where("cells > 1")
 
     home = F.zeroifnull(F.pmod(F.xxhash64("set"), "cells"))
@@ -173,8 +179,8 @@ def _blocks(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int,
     )
 
 
-def _qualifying(blocks: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The pairs of groups ``a`` and ``b`` that the matrix cannot rule out, and the blocks needed to open them."""
+def _fronts(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """Build the matrix, and from it the blocks that may link to other groups, each with its ``front``."""
     matrix = blocks.select("number", F.xxhash64("group").alias("holder"), F.explode("block.tokens").alias("token"))
     shared = materialize(
         matrix.groupBy("token")
@@ -183,24 +189,38 @@ def _qualifying(blocks: DataFrame, threshold: Fraction) -> tuple[DataFrame, Data
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("blocks", "token")))["token"].alias("shared")
     of_blocks = lookup(matrix.drop("holder"), shared, "token", "inner").groupBy("number").agg(rarest_first)
-    fronts = materialize(
+    return materialize(
         blocks.join(of_blocks, "number")
-        .where(F.size("shared") * threshold.denominator >= F.array_min("block.sizes") * threshold.numerator)
-        .mapInArrow(
-            partial(find_fronts, threshold=threshold),
-            f"group binary, block {BLOCK_TYPE}, as_larger array<long>, as_smaller array<long>",
-        )
+        .where(F.size("shared") + 1 > F.array_min("block.sizes") * float(threshold))
+        .mapInArrow(partial(find_fronts, threshold=threshold), f"group binary, block {BLOCK_TYPE}, front {FRONT_TYPE}")
         .withColumn("number", F.monotonically_increasing_id())
     )
-    asking, offering = (
-        fronts.select(F.col("group").alias(side), F.explode(role).alias("token")).distinct()
-        for side, role in (("a", "as_larger"), ("b", "as_smaller"))
-    )
-    pairs = tiled_join(asking, offering, "token").where("a != b")
-    return (
-        materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()),
-        fronts.select("group", "block", "number"),
+
+
+def _entries(fronts: DataFrame) -> DataFrame:
+    """Each ``token`` of each group's front, with an ``entry`` that bounds what the group can do from there.
+
+    Of two linked sets, the smaller must reach one at least as large, so only some entries are ``offered``.
+    """
+    entries = (
+        fronts.select("group", F.size("block.members").alias("members"), F.inline("front"))
+        .groupBy("token", "group")
+        .agg(F.sum("members").alias("members"), F.min("smallest").alias("smallest"), F.max("reach").alias("reach"))
     )
+    entry, offered = F.struct("members", "group", "smallest", "reach"), F.col("reach") >= F.col("smallest")
+    return materialize(entries.select("token", entry.alias("entry"), offered.alias("offered")))
+
+
+def _qualifying(met: DataFrame) -> DataFrame:
+    """The groups ``a`` and ``b`` of those pairs of an ``entry`` and an ``offer`` that are within each other's reach."""
+    groups = F.col("entry.group"), F.col("offer.group")
+    fitting = met.where("entry.reach >= offer.smallest AND offer.reach >= entry.smallest").where(groups[0] != groups[1])
+    return materialize(fitting.select(F.least(*groups).alias("a"), F.greatest(*groups).alias("b")).distinct())
+
+
+def _all_qualifying(entries: DataFrame) -> DataFrame:
+    offers = entries.where("offered").select("token", F.col("entry").alias("offer"))
+    return _qualifying(tiled_join(entries, offers, "token"))
 
 
 def _opened(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -220,17 +240,60 @@ def _with_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 @condensed
 def _group_links(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of groups between whose members there is a link."""
-    pairs, blocks = _qualifying(blocks, threshold)
+    """Pairs of groups that links between their members connect, enough to give all components."""
+    fronts, found = _fronts(blocks, threshold), []
     verify = partial(linked_groups, threshold=threshold), "a binary, b binary"
 
-    # One link joins two groups, so each pair tries a single block of either before all the others.
-    groups = materialize(blocks.groupBy("group").agg(F.min("number").alias("number"), F.count("*").alias("blocks")))
+    # While tokens would pair too many groups, each group tries only the largest on its tokens, and merges with it.
+    entries, before = _entries(fronts), math.inf
+    while 0 < (excess := _excess_pairs(entries)) < 0.8 * before:
+        largest = entries.where("offered").groupBy("token").agg(F.max("entry").alias("offer"))
+        tries = _with_groups(_qualifying(lookup(entries, largest, "token")), _groups(fronts, draw=len(found) + 1))
+        found.append(materialize(_with_blocks(tries, fronts).mapInArrow(*verify)))
+        merged = lookup(fronts, connected_components(found[-1]).toDF("group", "root"), "group")
+        fronts = materialize(merged.withColumn("group", F.coalesce("root", "group")).drop("root"))
+        entries, before = _entries(fronts), excess
+
+    # One link joins two groups, so a pair opens one block of either, then ever more, until it links or has seen all.
+    groups, budget = _groups(fronts, draw=0), 1
+    pairs = _with_groups(_all_qualifying(entries), groups)
+    opened = _with_blocks(pairs, fronts)
+    while True:
+        found.append(materialize(opened.mapInArrow(*verify)))
+        pairs = materialize(lacking(pairs.where(F.greatest("blocks_a", "blocks_b") > budget), found[-1], ["a", "b"]))
+        if pairs.isEmpty():
+            return stack(*found)
+        budget *= _WIDENING
+        is_due = (F.col("blocks") <= budget) | (_wait(budget) * F.col("members") < budget)
+        opened = _opened(pairs.select("a", "b"), lookup(fronts, groups.drop("number"), "group").where(is_due))
+
+
+def _excess_pairs(entries: DataFrame) -> float:
+    """By how much joining the entries on their tokens would exceed a few pairs for each."""
+    tokens = entries.groupBy("token").agg(F.count("*").alias("entries"), F.count_if("offered").alias("offers"))
+    return tokens.agg(F.sum(F.col("entries").cast("double") * (F.col("offers") - _PAIRS_PER_ENTRY))).first()[0] or 0
+
+
+def _wait(draw: int) -> Column:
+    """A block's place in a random order in which full blocks tend to come first."""
+    return F.pmod(F.hash("number", F.lit(draw)), F.lit(1 << 30)) / (1 << 30) / F.size("block.members")
+
+
+def _groups(blocks: DataFrame, draw: int) -> DataFrame:
+    """Each ``group`` with the ``number`` of one block drawn from it, and how many ``blocks`` and ``members`` it has."""
+    return materialize(
+        blocks.groupBy("group").agg(
+            F.min_by("number", _wait(draw)).alias("number"),
+            F.count("*").alias("blocks"),
+            F.sum(F.size("block.members")).alias("members"),
+        )
+    )
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     for side in "ab":
-        pairs = lookup(pairs, groups.toDF(side, f"number_{side}", f"blocks_{side}"), side)
-    linked = materialize(_with_blocks(pairs, blocks).mapInArrow(*verify))
-    unsettled = materialize(lacking(pairs.where("blocks_a + blocks_b > 2").select("a", "b"), linked, ["a", "b"]))
-    return linked if unsettled.isEmpty() else linked.union(_opened(unsettled, blocks).mapInArrow(*verify))
+        pairs = lookup(pairs, groups.drop("members").toDF(side, f"number_{side}", f"blocks_{side}"), side)
+    return pairs
 
 
 @condensed
@@ -238,5 +301,6 @@ def _all_links(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: in
     """Every link between sets. Each block is a group of its own here, and is also opened by its own members."""
     blocks = _blocks(texts, sets, threshold, width, cell_sets).withColumn("group", F.col("block.members")[0])
     own = blocks.where(F.size("block.members") > 1).select("block", "block")
-    opened = _opened(*_qualifying(blocks, threshold)).select("block_a", "block_b").union(own)
+    fronts = _fronts(blocks, threshold)
+    opened = _opened(_all_qualifying(_entries(fronts)), fronts).select("block_a", "block_b").union(own)
     return opened.mapInArrow(partial(linked_sets, threshold=threshold), "set_a binary, set_b binary, similarity double")

@@ -45,8 +45,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each ``key`` and ``text``: the ``size`` of its set, a digest of the ``set``, and its min-hash ``bands``.
 
-    ``may_link`` is false if so many of its shingles occur in no other row that it cannot reach the threshold with
-    any. That spares most documents all further work. Shingles are counted over all rows, but only in the slice of
+    ``may_link`` is false if so many of its shingles are ``unshared`` that it cannot reach the threshold with any other
+    row. That spares most documents all further work. Shingles are counted over all rows, but only in the slice of
     the hash range that it takes to show this for an ordinary text. An uncounted shingle is assumed to be shared.
     """
     summarize = partial(_summarize, width=width, counted=min(256, math.ceil(256 * 1.7 * (1 - threshold)) + 1))
@@ -65,7 +65,9 @@ def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
     )
     size, shared = F.col("size"), F.col("size") - F.zeroifnull("unshared")
     may_link = (size > 0) & (shared * threshold.denominator >= size * threshold.numerator)
-    return summaries.join(unshared, "slot", "left").select("key", "size", "set", "bands", may_link.alias("may_link"))
+    return summaries.join(unshared, "slot", "left").select(
+        "key", "size", "set", "bands", F.zeroifnull("unshared").alias("unshared"), may_link.alias("may_link")
+    )
 
 
 def _summarize(batches: Iterable[pa.RecordBatch], width: int, counted: int) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Groups of similar token sets as one task holds them: a token union and a bit for each member and token."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from loadwarden.llm.batches import PIECE_BYTES, runs_of, whole_runs
 from loadwarden.llm.shingles import shingle_sets
 
 BLOCK_TYPE = "struct<members: array<binary>, sizes: array<long>, tokens: array<long>, holds: binary>"
+FRONT_TYPE = "array<struct<token: long, smallest: long, reach: long>>"
 
 _LONGS = pa.list_(pa.int64())
 _BLOCK = pa.struct({"members": pa.list_(pa.binary()), "sizes": _LONGS, "tokens": _LONGS, "holds": pa.binary()})
@@ -122,33 +124,33 @@ def find_fronts(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Itera
     """Cut blocks down to the members and tokens that can link to other groups, and name the tokens to look up.
 
     ``shared`` lists the tokens that other groups hold too, rarest first. If a token is the first that two sets
-    have in common, their overlap is at most the tokens from it on. It is in ``as_larger`` if that would do for some
-    member against a smaller set, and in ``as_smaller`` if it would do against an equal or larger one.
+    have in common, their overlap is at most the tokens from it on. The ``front`` has each ``token`` from which that
+    is enough for some member, with the ``smallest`` such member and the largest set that any of them could ``reach``.
     """
 
     def blocks() -> Iterator[dict]:
         for batch in batches:
             for group, stored, shared in zip(batch["group"].to_pylist(), batch["block"], batch["shared"]):
                 block, shared = Block.unpack(stored), shared.values.to_numpy()
-                columns = np.searchsorted(block.tokens, shared)
-                as_larger, as_smaller, members = np.zeros(len(shared), bool), np.zeros(len(shared), bool), []
-                for member, size in enumerate(block.sizes):
+                columns, members = np.searchsorted(block.tokens, shared), []
+                smallest, reach = np.full(len(shared), block.sizes.max()), np.zeros(len(shared), np.int64)
+                for member, size in enumerate(block.sizes.tolist()):
                     held = np.flatnonzero(block.holds[member, columns])
-                    onward = np.arange(len(held), 0, -1)
-                    if _reaches(len(held), size, len(held), threshold):
+                    onward = np.arange(len(held), math.ceil(size * threshold) - 1, -1)
+                    if len(onward):
                         members.append(member)
-                        as_larger[held[_reaches(onward, size, onward, threshold)]] = True
-                        as_smaller[held[_reaches(onward, size, size, threshold)]] = True
+                        front, union = held[: len(onward)], onward * threshold.denominator // threshold.numerator
+                        smallest[front] = np.minimum(smallest[front], size)
+                        reach[front] = np.maximum(reach[front], union + onward - size)
                 if members:
                     yield {
                         "group": group,
                         "block": block.only(np.array(members), np.sort(columns)).pack(),
-                        "as_larger": shared[as_larger],
-                        "as_smaller": shared[as_smaller],
+                        "front": list(map(tuple, np.column_stack((shared, smallest, reach))[reach > 0].tolist())),
                     }
 
-    schema = pa.schema({"group": pa.binary(), "block": _BLOCK, "as_larger": _LONGS, "as_smaller": _LONGS})
-    return _batches_of(blocks(), schema)
+    entries = pa.list_(pa.struct(dict.fromkeys(("token", "smallest", "reach"), pa.int64())))
+    return _batches_of(blocks(), pa.schema({"group": pa.binary(), "block": _BLOCK, "front": entries}))
 
 
 def linked_groups(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

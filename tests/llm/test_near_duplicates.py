@@ -75,19 +75,24 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 7, 8, 9] and plain.keeps_clashing_columns(kept)
 
 
-def test_a_huge_family_is_one_group_whose_members_are_never_paired(spark, monkeypatch):
-    qualifying, opened = near_duplicates._qualifying, []
+def filled_form(number: int) -> str:
+    words = prose(1, 150).split()
+    words[20::40] = prose(number, 4, vocabulary=100).split()
+    return " ".join(words)
 
-    def counting(blocks, threshold):
-        pairs, fronts = qualifying(blocks, threshold)
-        opened.append((blocks.count(), pairs.count()))
-        return pairs, fronts
 
-    monkeypatch.setattr(near_duplicates, "_qualifying", counting)
-    classes = near_duplicate_classes(documents(spark, [edited(prose(1, 150), n, 1) for n in range(3000)]), cell_sets=30)
+@pytest.mark.parametrize("member", [lambda number: edited(prose(1, 150), number, number % 4), filled_form])
+def test_the_members_of_a_huge_family_are_not_all_paired(spark, monkeypatch, member):
+    with_blocks, opened = near_duplicates._with_blocks, []
+
+    def counting(pairs, blocks):
+        opened.append(pairs.count())
+        return with_blocks(pairs, blocks)
+
+    monkeypatch.setattr(near_duplicates, "_with_blocks", counting)
+    classes = near_duplicate_classes(documents(spark, map(member, range(2000))), cell_sets=30)
     assert {row.component_id for row in classes.collect()} == {0}
-    [(blocks, pairs)] = opened
-    assert blocks >= 100 > pairs
+    assert sum(opened) < 3 * 2000
 
 
 def test_an_empty_table_stays_empty(spark):
