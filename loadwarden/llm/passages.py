@@ -126,9 +126,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
 
 
 def _crowded_anchors(fragments: DataFrame, block_bytes: int) -> DataFrame:
-    """The anchors with more text than a block, or than twice a task's share unless that is too little to matter."""
+    """The anchors with more text than a block, or than a task's share unless that is too little to matter."""
     share = (fragments.agg(F.sum("length")).first()[0] or 0) / shuffle_partitions(fragments.sparkSession)
-    limit = min(block_bytes, max(2 * share, block_bytes / 16))
+    limit = min(block_bytes, max(share, block_bytes / 32))
     return materialize(fragments.groupBy("anchor").agg(F.sum("length").alias("bytes")).where(F.col("bytes") > limit))
 
 
