@@ -1,6 +1,9 @@
 """From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix, shard.
 
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+
+Every stage reads whole texts, however long, and passes all columns on, whatever their names; only the last adds any.
+Nulls in columns that a stage does not read make no difference, and an empty table stays empty.
 """
 
 import argparse
@@ -18,27 +21,42 @@ from loadwarden.sources import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier, trained on the folder's labelled documents, accepts."""
+    """Keep the documents that the classifier, trained on the folder's labelled documents, accepts.
+
+    A score of exactly one half stays. Null and empty texts go. Repeated rows are judged alike.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A null id comes last. Null and empty texts are no one's copy and stay. Of a repeated row, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the folder's benchmark."""
+    """Keep the documents that hold no passage of the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows are judged alike.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words, cutting one per source to fit."""
+    """Repeat or leave out documents until each source has its share of the words, cutting one per source to fit.
+
+    A null source is a source. Null and empty texts have no words and go. Repeated rows count as so many documents.
+    """
     return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's slot and shard."""
+    """Add each document's ``slot`` and ``shard``, replacing columns of those names.
+
+    Every row stays. Rows with one id, null too, share a shard.
+    """
     return assign_shards(docs, SHARDS)
 
 
