@@ -166,7 +166,7 @@ def _search_tile(
 def _survivors(
     asked: _Block, offered: _Block, to_beat: np.ndarray, is_distance: bool, skip_own_id: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bound reaches the query's score ``to_beat`` at every resolution."""
+    """The pairs whose bound at every resolution, and then whose true score, reaches the query's ``to_beat``."""
     norms = np.add.outer(asked.norms, offered.norms)
     # The inner product that a pair needs, less a margin that covers all rounding.
     needed = ((to_beat[:, None] + norms) / 2 if is_distance else to_beat[:, None]) - 1e-9 * norms
@@ -174,7 +174,7 @@ def _survivors(
     if skip_own_id:
         is_open &= asked.ids[:, None] != offered.ids
     (rows, columns), needed = np.nonzero(is_open), needed[is_open]
-    # The finest resolution is the vectors themselves: segments of one component.
+    # Those that survive all bounds get their true products, which leaves few to be scored without rounding.
     for ours, theirs in zip([*asked.statistics[1:], asked.reals], [*offered.statistics[1:], offered.reals]):
         stays = _products(ours, theirs, rows, columns) >= needed
         rows, columns, needed = rows[stays], columns[stays], needed[stays]

@@ -163,7 +163,8 @@ def _read_header(source: _Bytes, offset: int) -> tuple[dict[str, str], int]:
     if _BLANK_LINE not in start:
         start = source.read(offset, _MAX_HEADER_BYTES)
     length = start.find(_BLANK_LINE)
-    if length < 0 or _VERSION_LINE.search(start, 1, length) and start.count(b"\r\nWARC-Type:", 0, length) > 1:
+    runs_into_next = _VERSION_LINE.search(start, 1, length) and start[:length].lower().count(b"\nwarc-type:") > 1
+    if length < 0 or runs_into_next:
         raise _Damage("the header is cut off")
     lines = _FOLDED_LINE.sub(" ", start[:length].decode(errors="replace")).split("\r\n")[1:]
     pairs = [line.partition(":") for line in lines]

@@ -7,6 +7,10 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 
+from hypothesis import settings
+
+repeatable = settings(deadline=None, derandomize=True, max_examples=300)
+
 DOCUMENT_COLUMNS = "doc_id long, text string"
 # Names that the operators use while they work.
 WORKING_NAMES = ("row", "key", "spans", "set", "draw", "lines", "places", "host", "group", "range", "start", "a.b")

@@ -110,6 +110,7 @@ def test_sloppy_markup(source, expected):
     assert text_alone(source) == expected
 
 
+@plain.repeatable
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_is_read(parts):
     assert "  " not in text_alone("".join(parts))

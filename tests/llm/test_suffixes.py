@@ -1,11 +1,12 @@
 """Suffix sorting and word hashing inside one task, against Python's own sort."""
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loadwarden.llm.suffixes import COVER, PERIOD, BlockwiseSorter, suffix_ranks
 from loadwarden.llm.words import NOT_SPACE, word_bounds, word_hashes
+from tests.llm.plain import repeatable
 
 REPETITIVE = st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xff\0", b"abcdefg"]), st.integers(1, 150)))
 
@@ -14,6 +15,7 @@ def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
+@repeatable
 @given(st.lists(st.integers(-2, 2), max_size=60), st.none() | st.integers(1, 9))
 def test_prefix_doubling_ranks_suffixes_to_any_depth(symbols, depth):
     suffixes = [symbols[start:][:depth] for start in range(len(symbols))]
@@ -22,7 +24,7 @@ def test_prefix_doubling_ranks_suffixes_to_any_depth(symbols, depth):
     assert ranks.tolist() == [sorted(suffixes).index(suffix) for suffix in suffixes]
 
 
-@settings(deadline=None, max_examples=60)
+@repeatable
 @given(REPETITIVE, st.integers(4, 200), st.integers(1, 3))
 def test_buckets_make_up_the_suffix_array_despite_long_ties(parts, size, step):
     text = b"".join(unit * times for unit, times in parts[:6]) + b"a"
@@ -32,6 +34,7 @@ def test_buckets_make_up_the_suffix_array_despite_long_ties(parts, size, step):
     assert np.concatenate(buckets).tolist() == sorted(positions, key=lambda start: text[start:])
 
 
+@repeatable
 @given(st.lists(st.text("ab\0é", min_size=1, max_size=30), min_size=1))
 def test_words_hash_alike_only_if_they_are_equal(words):
     data = np.frombuffer(" \t".join(words).encode(), np.uint8)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loadwarden.llm.warc import quarantined, read_warc, with_originals, write_warc
@@ -32,7 +32,7 @@ def pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
-@settings(max_examples=300, deadline=None)
+@plain.repeatable
 @given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=20))
 def test_damage_to_one_record_costs_no_other_and_every_byte_is_accounted_for(compress, victim, where, cut, noise):
     parts = [record(number, compress) for number in range(5)]
