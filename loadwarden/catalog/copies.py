@@ -12,7 +12,7 @@ from loadwarden.functions.audit import names_audit_column
 from loadwarden.functions.names import fold
 from loadwarden.operators.joins import lookup, tiled_join
 from loadwarden.operators.similarity import similar_sets
-from loadwarden.scratch import materialize
+from loadwarden.scratch import condensed, materialize
 
 
 def copy_groups(snapshot: CatalogSnapshot) -> DataFrame:
@@ -35,7 +35,7 @@ def similar_table_pairs(snapshot: CatalogSnapshot, threshold: float = 0.8, min_c
     """
     tables = _table_layouts(snapshot, min_columns)
     members = tables.select("layout", "table")
-    links = materialize(_layout_links(tables, threshold))
+    links = _layout_links(tables, threshold)
     half = materialize(tiled_join(links, members.toDF("set_a", "a"), "set_a"))
     pairs = tiled_join(half, members.toDF("set_b", "b"), "set_b").where(
         (F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))
@@ -62,6 +62,7 @@ def _table_layouts(snapshot: CatalogSnapshot, min_columns: int) -> DataFrame:
     )
 
 
+@condensed
 def _layout_links(tables: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of layouts, and each layout that several tables have paired with itself."""
     layouts = materialize(

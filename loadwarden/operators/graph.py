@@ -141,6 +141,7 @@ def paths_from_roots(tree: DataFrame) -> DataFrame:
     return iterate(pointers, jump, F.col("source").isNotNull()).drop("source")
 
 
+@condensed
 def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
     """Each ``node`` with its number of ``sources``, its ``anchor`` and how far ``below`` that it is.
 
@@ -177,7 +178,7 @@ def _chains(edges: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
     inner = iterate(pointers.where(is_inner), lambda state: _jump(state, state), ~F.col("found"), until_stuck=True)
     chains = inner.unionByName(_jump(pointers.where(~is_inner), inner))
     anchor = F.when(F.col("found"), F.col("anchor"))
-    return materialize(chains.select("node", "sources", anchor.alias("anchor"), "below"))
+    return chains.select("node", "sources", anchor.alias("anchor"), "below")
 
 
 def _jump(pointers: DataFrame, inner: DataFrame) -> DataFrame:
