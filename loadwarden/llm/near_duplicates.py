@@ -71,8 +71,7 @@ def drop_near_duplicates(
     Of rows that are equal in id and text, one stays.
     """
     classes = _classes(_texts(docs, id_column, text_column), _ratio(threshold), shingle_words, CELL_SETS)
-    once = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
-    rows = boxed(docs, row_key(id_column, text_column)).withColumn("once", once).where("once")
+    rows = _one_per_key(boxed(docs, row_key(id_column, text_column)))
     later = materialize(classes.where(F.col("key") != F.col("first")).select("key").distinct())
     return unboxed(rows.join(later, "key", "left_anti"))
 
@@ -114,6 +113,11 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(row_key(id_column, text_column), bytes_of(text_column).alias("text"))
 
 
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    once = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
+    return rows.withColumn("once", once).where("once").drop("once")
+
+
 def _first_key() -> Column:
     """The least ``key`` of a group of rows, with null ids last."""
     return F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
@@ -141,8 +145,9 @@ def _classes(texts: DataFrame, threshold: Fraction, width: int, cell_sets: int)
     )
 
 
-def _blocks(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int, cell_sets: int) -> DataFrame:
-    """The groups, each stored as one ``block`` per cell that it has members in, with a ``number`` of its own."""
+@condensed
+def _cells(sets: DataFrame, cell_sets: int) -> DataFrame:
+    """Each set's ``family``, which is its most popular band, its ``cell`` in that, and whether it ``is_pivot``."""
     bands = sets.select("set", "size", "unshared", "key", F.explode("bands").alias("family"))
     popular = bands.groupBy("family").count().where("count > 1")
     members = materialize(
@@ -156,23 +161,21 @@ def _blocks(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int,
     pivots = F.array(*(F.min_by("set", F.struct(*measure, "set")) for measure in measures))
     large = members.groupBy("family").agg(F.ceil(load).alias("cells"), pivots.alias("pivots")).where("cells > 1")
 
-    home = F.zeroifnull(F.pmod(F.xxhash64("set"), "cells"))
-    is_pivot = F.coalesce(F.array_contains("pivots", F.col("set")), F.lit(False))
-    parts = F.when(is_pivot, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(home))
-    seats = F.transform(
-        parts, lambda part: F.struct(F.xxhash64("family", part).alias("cell"), (part != home).alias("is_guest"))
-    )
-    placed = materialize(
-        lookup(members, large, "family").select("key", "set", is_pivot.alias("is_pivot"), seats.alias("seats"))
-    )
-    # Rows that repeat under one key would each take the same seat.
-    once = F.row_number().over(Window.partitionBy("cell", "set").orderBy("is_guest")) == 1
-    return materialize(
-        lookup(texts, placed, "key", "inner")
-        .select("set", "is_pivot", "text", F.inline("seats"))
+    cell = F.xxhash64("family", F.zeroifnull(F.pmod(F.xxhash64("set"), "cells"))).alias("cell")
+    is_pivot = F.coalesce(F.array_contains("pivots", F.col("set")), F.lit(False)).alias("is_pivot")
+    return lookup(members, large, "family").select("key", "set", "family", cell, is_pivot)
+
+
+@condensed
+def _blocks(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: int, cell_sets: int) -> DataFrame:
+    """The groups, each stored as one ``block`` per cell that it has members in, with a ``number`` of its own."""
+    members = materialize(_one_per_key(lookup(texts, _cells(sets, cell_sets), "key", "inner")).drop("key"))
+    pivots = members.where("is_pivot").withColumnRenamed("cell", "home")
+    guests = tiled_join(members.select("family", "cell").distinct(), pivots, "family").where("cell != home")
+    return (
+        stack(members, guests)
+        .select("cell", "set", "is_pivot", F.col("home").isNotNull().alias("is_guest"), "text")
         .repartition("cell")
-        .withColumn("once", once)
-        .where("once")
         .sortWithinPartitions("cell", F.desc("is_pivot"), "set")
         .mapInArrow(partial(form_groups, width=width, threshold=threshold), f"group binary, block {BLOCK_TYPE}")
         .withColumn("number", F.monotonically_increasing_id())
@@ -215,7 +218,7 @@ def _qualifying(met: DataFrame) -> DataFrame:
     """The groups ``a`` and ``b`` of those pairs of an ``entry`` and an ``offer`` that are within each other's reach."""
     groups = F.col("entry.group"), F.col("offer.group")
     fitting = met.where("entry.reach >= offer.smallest AND offer.reach >= entry.smallest").where(groups[0] != groups[1])
-    return materialize(fitting.select(F.least(*groups).alias("a"), F.greatest(*groups).alias("b")).distinct())
+    return fitting.select(F.least(*groups).alias("a"), F.greatest(*groups).alias("b")).distinct()
 
 
 def _all_qualifying(entries: DataFrame) -> DataFrame:
@@ -232,9 +235,10 @@ def _opened(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _with_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the blocks that stored pairs name. One that many pairs name is spread over many tasks."""
     for side in "ab":
         numbered = blocks.select("number", "block").toDF(f"number_{side}", f"block_{side}")
-        pairs = lookup(pairs, numbered, f"number_{side}")
+        pairs = tiled_join(pairs, numbered, f"number_{side}")
     return pairs
 
 
@@ -293,7 +297,7 @@ def _groups(blocks: DataFrame, draw: int) -> DataFrame:
 def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, groups.drop("members").toDF(side, f"number_{side}", f"blocks_{side}"), side)
-    return pairs
+    return materialize(pairs)
 
 
 @condensed
@@ -302,5 +306,5 @@ def _all_links(texts: DataFrame, sets: DataFrame, threshold: Fraction, width: in
     blocks = _blocks(texts, sets, threshold, width, cell_sets).withColumn("group", F.col("block.members")[0])
     own = blocks.where(F.size("block.members") > 1).select("block", "block")
     fronts = _fronts(blocks, threshold)
-    opened = _opened(_all_qualifying(_entries(fronts)), fronts).select("block_a", "block_b").union(own)
+    opened = _opened(materialize(_all_qualifying(_entries(fronts))), fronts).select("block_a", "block_b").union(own)
     return opened.mapInArrow(partial(linked_sets, threshold=threshold), "set_a binary, set_b binary, similarity double")
