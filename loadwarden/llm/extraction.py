@@ -15,19 +15,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadwarden.functions.names import column
 from loadwarden.llm.articles import Repetition, main_blocks
-from loadwarden.llm.batches import changes, flat_bytes, owners_of, pieces, unpacked
+from loadwarden.llm.batches import pieces
 from loadwarden.llm.markup import Block, Page, Region, read_page
 from loadwarden.llm.rows import bytes_of, text_of, unboxed
-from loadwarden.llm.suffixes import suffix_ranks
-from loadwarden.llm.words import NOT_SPACE, word_bounds, word_hashes
+from loadwarden.llm.streams import TokenStream, records
+from loadwarden.llm.templates import GROUP, Template, split_host_templates, template_of
 from loadwarden.operators.joins import lookup
 from loadwarden.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_RESULTS = pa.schema({"text": pa.string(), "n_blocks": pa.int64(), "n_removed": pa.int64(), "n_repeated": pa.int64()})
 
 
 def extract_main_text(
@@ -41,12 +43,13 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's HTML by its main ``text``: the article's blocks in order, one to a line.
 
-    A repeated run has at least ``min_tokens``, which are words and the starts of blocks. ``n_blocks`` counts the
-    page's visible blocks, ``n_removed`` those left out, and ``n_repeated`` those of them that other pages share.
+    A repeated run has at least ``min_tokens``, which are words and the starts of blocks, and is on at least two and
+    one in fifty of its host's pages. ``n_blocks`` counts the page's visible blocks, ``n_removed`` those left out,
+    and ``n_repeated`` those of them that repeated runs cover.
 
     Pages are parsed where they are read, so only visible text is shuffled. A host with more than ``group_pages``,
     or ``group_bytes`` of HTML, is dealt by hash into groups of that size. Each group has its own suffix array, and
-    since a template is defined by a share of the pages, it shows in every group alike.
+    their counts are summed exactly over the whole host, so neither setting changes the result.
 
     Every row is returned. Null HTML is empty and gives an empty text. Pages without a host in their URL are one
     host. Pages with equal text count as one, so a repeated row never turns its own article into template.
@@ -65,17 +68,18 @@ def extract_main_text(
     def with_row(columns: str) -> StructType:
         return StructType([rows.schema.toNullable()["row"], *StructType.fromDDL(columns)])
 
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract_group(group, min_tokens)
+    def extract(group: pa.Table, summed: pa.Table) -> pa.Table:
+        return _extract_group(group, template_of(group, summed, min_tokens), min_tokens)
 
     parsed = rows.mapInArrow(_parse, with_row("host string, draw long, text binary, blocks binary, regions binary"))
-    extracted = (
-        lookup(parsed, materialize(groups.where("groups > 1")), "host")
-        .withColumn("group", F.pmod("draw", F.coalesce("groups", F.lit(1))))
-        .drop("draw", "groups")
-        .groupBy("host", "group")
-        .applyInArrow(extract, with_row("text string, n_blocks long, n_removed long, n_repeated long"))
-    )
+    split_hosts = materialize(groups.where("groups > 1"))
+    dealt = lookup(parsed, split_hosts, "host").fillna({"groups": 1}).withColumn("group", F.pmod("draw", "groups"))
+    grouped, schema = dealt.groupBy(*GROUP), with_row(from_arrow_schema(_RESULTS).toDDL())
+    if split_hosts.isEmpty():
+        extracted = grouped.applyInArrow(lambda group: extract(group, group[:0]), schema)
+    else:
+        templates = split_host_templates(dealt, min_tokens)
+        extracted = grouped.cogroup(templates.groupBy(*GROUP)).applyInArrow(extract, schema)
     return unboxed(extracted, {name: F.col(name) for name in extracted.columns[1:]})
 
 
@@ -92,60 +96,24 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _extract_group(group: pa.Table, min_tokens: int) -> pa.Table:
-    texts = group["text"].to_pylist()
-    blocks, block_offsets = _records(group["blocks"], Block)
-    regions, region_offsets = _records(group["regions"], Region)
-    different = {text: number for number, text in enumerate(dict.fromkeys(filter(None, texts)))}
-    page_of_block = np.repeat([different.get(text, 0) for text in texts], np.diff(block_offsets))
-    visible, paths = pa.array(list(filter(None, texts)), pa.binary()), blocks[:, Block._fields.index("path")]
-    sharing = _pages_sharing(visible, paths, page_of_block, min_tokens)
+def _extract_group(group: pa.Table, template: Template, min_tokens: int) -> pa.Table:
+    blocks, block_offsets = records(group["blocks"], Block)
+    regions, region_offsets = records(group["regions"], Region)
+    sharing = TokenStream(group, min_tokens).sharing(template.runs, template.counts).tolist()
     # A place in the layout that is mostly filled with repeated text is part of the template, whatever fills it.
-    known_paths, path_of_block = np.unique(paths, return_inverse=True)
-    slots = set(known_paths[2 * np.bincount(path_of_block, sharing > 1) > np.bincount(path_of_block)].tolist())
-    sharing = sharing.tolist()
+    slots = set(template.slots.tolist())
 
     results = []
-    for number, text in enumerate(texts):
+    for number, text in enumerate(group["text"].to_pylist()):
         own = slice(block_offsets[number], block_offsets[number + 1])
         page = Page(
             text.decode().split("\n") if text else [],
             list(map(Block._make, blocks[own].tolist())),
             list(map(Region._make, regions[region_offsets[number] : region_offsets[number + 1]].tolist())),
         )
-        kept = main_blocks(page, Repetition(len(different), sharing[own], slots))
+        kept = main_blocks(page, Repetition(template.pages, sharing[own], slots))
         removed = set(range(len(page.texts))).difference(kept)
         repeated = sum(sharing[own.start + place] > 1 for place in removed)
         results.append(("\n".join(page.texts[place] for place in kept), len(page.texts), len(removed), repeated))
-    return pa.table([group["row"], *map(list, zip(*results))], ["row", "text", "n_blocks", "n_removed", "n_repeated"])
-
-
-def _records(packed: pa.Array, kind: type) -> tuple[np.ndarray, list[int]]:
-    values, offsets = unpacked(packed, np.int32)
-    return values.reshape(-1, len(kind._fields)), (offsets // len(kind._fields)).tolist()
-
-
-def _pages_sharing(texts: pa.Array, paths: np.ndarray, page_of_block: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each block, on how many different pages the runs occur that cover at least two thirds of its words."""
-    if not len(paths):
-        return np.zeros(0, int)
-    data, page_bytes = flat_bytes(texts)
-    starts, ends = word_bounds(data, NOT_SPACE)
-    block_words = np.searchsorted(starts, np.append(0, np.flatnonzero(data == ord("\n"))))
-    # Each block starts with a token for its element, and each page ends with one that occurs nowhere else.
-    tokens = np.insert(word_hashes(data, starts, ends).view(np.int64), block_words[:-1], paths)
-    block_of_token = owners_of(block_words + np.arange(len(block_words)))
-    page_blocks = np.searchsorted(block_words, np.searchsorted(starts, page_bytes[1:]))
-    page_ends = block_words[page_blocks] + page_blocks
-    stream = np.insert(tokens, page_ends, -1 - np.arange(len(page_ends)))
-
-    # Suffixes that agree on min_tokens are one interval of the suffix array, named by its first place.
-    interval = np.delete(suffix_ranks(stream, min_tokens)[1], page_ends + np.arange(len(page_ends)))
-    visits = np.sort(interval * len(texts) + page_of_block[block_of_token])
-    pages = np.bincount(visits[changes(visits)] // len(texts))[interval]
-
-    covering = pages.copy()
-    for distance in range(1, min(min_tokens, len(pages))):
-        np.maximum(covering[distance:], pages[:-distance], out=covering[distance:])
-    ascending = np.sort((block_of_token * (len(texts) + 1) + covering)[~changes(block_of_token)]) % (len(texts) + 1)
-    return ascending[block_words[:-1] + np.diff(block_words) // 3]
+    columns = pa.array(results, pa.struct(_RESULTS)).flatten()
+    return pa.table([group["row"], *columns], ["row", *_RESULTS.names])

@@ -125,3 +125,28 @@ def test_odd_rows(spark):
     clashing = plain.with_clashing_columns(pages(spark, [(None, "u", "x")]))
     assert plain.keeps_clashing_columns(extract_main_text(clashing))
     assert texts_of(spark, []) == []
+
+
+def test_a_large_host_is_counted_as_a_whole_however_it_is_dealt(spark):
+    # Of 300 different pages, six are one in fifty and five are not. Page 10 has many copies, which count as one.
+    offers = {number: prose("common" if number < 6 else "rare", 12) for number in range(11)}
+
+    def source(number: int, copy: int) -> str:
+        box = f'<div class="q{number < 6}">{offers[number]}</div>' if number in offers else ""
+        return laid_out("semantic", number, article(number)).replace("</p><p>", f"</p>{box}<!-- {copy} --><p>", 1)
+
+    numbers = [*range(300), *[10] * 150]
+    rows = [(page, "http://a.test/", source(number, page)) for page, number in enumerate(numbers)]
+    rows += [(page, "http://a.test/", None) for page in range(450, 460)]
+    expected = [article(n)[:2] + [offers.get(n)] * (6 <= n < 11) + article(n)[2:] for n in numbers] + [[]] * 10
+    whole, *split = (sorted(extract_main_text(pages(spark, rows), group_pages=n).collect()) for n in (1000, 160, 3))
+    assert [row.text for row in whole] == ["\n".join(blocks) for blocks in expected]
+    assert split == [whole, whole]
+
+
+def test_pages_are_parsed_once_for_all_counting_steps(spark):
+    rows = [(number, "http://a.test/", laid_out("flat", number, article(number))) for number in range(12)]
+    extracted = extract_main_text(pages(spark, rows), group_pages=4)
+    extracted.collect()
+    executed = extracted._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("MapInArrow") == 1
