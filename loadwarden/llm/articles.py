@@ -126,13 +126,15 @@ class _Search:
 
     def _appended_records(self, last_paragraph: int) -> set[int]:
         """The blocks of comments and teasers after the body: regions that open with a label, and lists of those."""
-        in_records, places = Counter(), set()
+        in_records, outermost = Counter(), []
         for number, region in enumerate(self._regions):
             if region.first > last_paragraph:
                 if self._is_label(region.first) or 2 * in_records[number] > region.end - region.first:
                     in_records[region.parent] += region.end - region.first
-                    places.update(range(region.first, region.end))
-        return places
+                    while outermost and outermost[-1].first >= region.first:
+                        outermost.pop()
+                    outermost.append(region)
+        return {place for region in outermost for place in range(region.first, region.end)}
 
     def _is_template(self, place: int, heaviest: int, scope: Region) -> bool:
         (pages, sharing, slots), (marks, path, _) = self._repetition, self._blocks[place]

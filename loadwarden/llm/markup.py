@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 # What markup says of a block of text; one block can have several marks.
@@ -46,6 +47,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _RAW}
 
 
@@ -104,6 +106,14 @@ _BARE = {name: _element(name, "") for name in _BLOCKS | {"a", "b", "em", "i", "s
 _WRITING_STYLES = frozenset(_BARE[name].style for name in _PROSE | _LISTS_AND_TABLES | _OTHER_BLOCKS)
 
 
+def _unescaped(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses numbers of thousands of digits. Eight are already beyond the last code point.
+        return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def read_page(source: str) -> Page:
     """Split a page at its block elements and line breaks, decoding references and collapsing white space."""
     reader, position, title = _Reader(), 0, ""
@@ -119,7 +129,7 @@ def read_page(source: str) -> Page:
         elif name in _RAW:
             end = _RAW_ENDS[name].search(source, position)
             if name == "title" and not title:
-                title = " ".join(html.unescape(source[position : end.start()]).split())
+                title = " ".join(_unescaped(source[position : end.start()]).split())
             position = end.end()
         else:
             reader.open(name, attributes)
@@ -137,7 +147,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._unseen:
-            self._parts.append(html.unescape(text))
+            self._parts.append(_unescaped(text))
             if self._open_names["a"]:
                 self._linked += len(" ".join(self._parts[-1].split()))
 
@@ -214,12 +224,13 @@ class _Reader:
     def _mark_furniture(self) -> None:
         """Mark what furniture holds, except an article's own headline. A wrapper of the article is not furniture."""
         mains = [(first, end) for first, end, kind, _ in self._regions if kind == MAIN][:1]
-        half, marked_from = sum(map(len, self._texts)) / 2, len(self._texts)
+        chars = [0, *accumulate(map(len, self._texts))]
+        headlines = [0, *accumulate(marks == HEADLINE for marks in self._marks)]
+        marked_from = len(self._texts)
         for first, end, is_in_article in reversed(self._furniture):
             if first >= marked_from or any(first <= start and stop <= end for start, stop in mains):
                 continue
-            has_headline = HEADLINE in self._marks[first:end]
-            if has_headline and not is_in_article and sum(map(len, self._texts[first:end])) > half:
+            if headlines[end] > headlines[first] and not is_in_article and 2 * (chars[end] - chars[first]) > chars[-1]:
                 continue
             marked_from = first
             for place in range(first, end):

@@ -110,6 +110,17 @@ def test_sloppy_markup(source, expected):
     assert text_alone(source) == expected
 
 
+def test_references_with_thousands_of_digits():
+    assert text_alone(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &amp;") == "\N{REPLACEMENT CHARACTER} A &"
+
+
+def test_thousands_of_unclosed_comments_and_wrappers():
+    title, *body = article(1)
+    source = f"<h1>{title}</h1>" + "".join(f"<p>{block}</p>" for block in body)
+    assert text_alone(f"<article>{source}" + "<div><b>reader</b><p>yes</p>" * 20_000) == "\n".join([title, *body])
+    assert text_alone('<div class="sidebar">' * 20_000 + source + "<p>more" * 20_000).count("\n") == 20_003
+
+
 @plain.repeatable
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_is_read(parts):
