@@ -81,7 +81,8 @@ def read_warc(
 
     Each row has a ``path``, ``offset`` and ``length``. A gap also has its ``problem`` and nothing else. A record has
     a null problem and the other ``ENTRY_COLUMNS``. Together they cover every byte, so nothing is lost silently. A
-    record or gzip member of over ``max_record_bytes`` is a gap too. Empty files and folders give no rows.
+    record of over ``max_record_bytes`` is a gap too. Records salvaged from a damaged gzip member have the length 0:
+    digests vouch for their content, but no checksum for their fields. Empty files and folders give no rows.
 
     Tasks stream their files through a small buffer. For a store that only Spark can open, ``through_spark`` lets
     Spark read each file whole instead.

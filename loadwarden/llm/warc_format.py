@@ -2,12 +2,16 @@
 
 A record is accepted only if its gzip checksum, header, length, closing line breaks and digest all hold. After
 any failure the scan searches for the next gzip member or version line and tries again from there.
+
+A gzip member may hold many records, or a whole archive of any size. If such a member is damaged, the records
+ahead of the damage are still salvaged, provided that their own digests vouch for them.
 """
 
 import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -17,17 +21,26 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
+_MEMBER_START = re.compile(re.escape(_GZIP_START))
+_ANY_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
+_FIELD_LINE = rb"(?:[ \t]|[^\r:]*+:)(?:[^\r]++|\r(?!\n))*+\r\n"
+_MAX_HEADER_LINES = 1000
+_HEADER_LINES = re.compile(rb"%s(?:%s){0,%d}+" % (_VERSION_LINE.pattern, _FIELD_LINE, _MAX_HEADER_LINES))
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 22
 _BUFFER_BYTES = 1 << 22
+# Deflate expands about a thousandfold at most, so this also bounds the content that one step gives.
+_STEP_BYTES = 1 << 13
 
 
 class Record(NamedTuple):
-    """A sound record, with lower-case field names. In a gzip file, the place is that of its member."""
+    """A sound record, with lower-case field names. In a gzip file, the place is that of its member.
+
+    One salvaged from a damaged member has the length 0, since that member's bytes are logged as a gap.
+    """
 
     offset: int
     length: int
@@ -72,7 +85,7 @@ def scan(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
 class _Bytes:
     """Random access to a file through one buffer."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _Member"):
         self._file, self._start, self._buffer = file, 0, b""
         self.size = file.size()
 
@@ -85,48 +98,101 @@ class _Bytes:
 
     def find(self, pattern: re.Pattern, offset: int) -> int:
         """Where a pattern of up to 16 bytes next matches, or the end of the file."""
-        step = 1 << 16
+        step = 1 << 13
         for start in range(offset, self.size, step):
             if found := pattern.search(self.read(start, step + 16)):
                 return start + found.start()
         return self.size
 
 
+class _Member:
+    """Random access to a gzip member's content, as far as it inflates. It has an ``end``, or else a ``problem``.
+
+    Only the first buffer of content is kept. Later ones are inflated again from saved states.
+    """
+
+    def __init__(self, source: _Bytes, offset: int):
+        self._source, self._size, self._states, self.end, self.problem = source, 0, [], offset, None
+        inflater, opening = zlib.decompressobj(_GZIP_FRAMING), []
+        while not inflater.eof:
+            if self._size >= (self._states[-1][0] if self._states else 0) + _BUFFER_BYTES:
+                self._states.append((self._size, self.end, inflater.copy()))
+            if not (chunk := source.read(self.end, _STEP_BYTES)):
+                self.problem = "the gzip member is cut off"
+                break
+            try:
+                part = inflater.decompress(chunk)
+            except zlib.error:
+                self.problem = "the gzip member is corrupt"
+                break
+            self._size += len(part)
+            self.end += len(chunk) - len(inflater.unused_data)
+            if not self._states:
+                opening.append(part)
+        self._opening = b"".join(opening)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        parts = [self._opening[offset : offset + count]]
+        if len(parts[0]) < count:
+            nearest = max(bisect_right(self._states, offset, key=lambda state: state[0]) - 1, 0)
+            start, position, saved = self._states[nearest]
+            inflater = saved.copy()
+            while start < offset + count:
+                part = inflater.decompress(self._source.read(position, _STEP_BYTES))
+                parts.append(part[max(offset - start, 0) : offset + count - start])
+                start, position = start + len(part), position + _STEP_BYTES
+        return b"".join(parts)
+
+
 def _scan(source: _Bytes, limit: int, starts: re.Pattern) -> Iterator[Record | Gap]:
     offset, gap = 0, None
     while offset < source.size:
         is_member = starts is _ANY_START and source.read(offset, len(_GZIP_START)) == _GZIP_START
         try:
-            entries = _read_member(source, offset, limit) if is_member else [_read_record(source, offset, limit)]
+            for entry in _read_member(source, offset, limit) if is_member else [_read_record(source, offset, limit)]:
+                if gap:
+                    yield gap._replace(length=offset - gap.offset)
+                    gap = None
+                yield entry
+            offset += entry.length
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = damage.end or source.find(starts, offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from entries
-        offset, gap = offset + entries[0].length, None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
-def _read_member(source: _Bytes, offset: int, limit: int) -> list[Record | Gap]:
-    inflater, parts, size, end, step = zlib.decompressobj(_GZIP_FRAMING), [], 0, offset, 1 << 13
-    while not inflater.eof:
-        chunk = source.read(end, step)
-        if not chunk:
-            raise _Damage("the gzip member is cut off")
-        try:
-            parts.append(inflater.decompress(chunk, limit + 1 - size))
-        except zlib.error as error:
-            raise _Damage("the gzip member is corrupt") from error
-        size, end, step = size + len(parts[-1]), end + len(chunk), min(2 * step, _BUFFER_BYTES)
-        if size > limit:
-            raise _Damage("the gzip member is too large")
-    length = end - len(inflater.unused_data) - offset
-    content = _scan(_Bytes(pa.BufferReader(b"".join(parts))), limit, _VERSION_LINE)
-    entries = [entry._replace(offset=offset, length=length) for entry in content]
-    return entries or [Gap(offset, length, "the gzip member is empty")]
+def _read_member(source: _Bytes, offset: int, limit: int) -> Iterator[Record | Gap]:
+    member = _Member(source, offset)
+    content, length = _Bytes(member), member.end - offset
+    if member.problem:
+        end = None
+        for record in _salvaged(content, limit):
+            # Records that the member stores uncompressed must not be found a second time.
+            end = end or min(source.find(_MEMBER_START, offset + 1), source.find(_ANY_START, member.end))
+            yield record._replace(offset=offset, length=0)
+        raise _Damage(member.problem, end)
+    if not content.size:
+        yield Gap(offset, length, "the gzip member is empty")
+    for entry in _scan(content, limit, _VERSION_LINE):
+        if isinstance(entry, Gap) and entry.length == content.size > limit:
+            entry = entry._replace(problem="the gzip member is too large")
+        yield entry._replace(offset=offset, length=length)
+
+
+def _salvaged(content: _Bytes, limit: int) -> Iterator[Record]:
+    """The records of a damaged member that have a digest and are followed by another."""
+    for entry in _scan(content, limit, _VERSION_LINE):
+        if isinstance(entry, Record):
+            digest = entry.fields.get("warc-block-digest") or entry.fields.get("warc-payload-digest", "")
+            if _algorithm(digest) and _VERSION_LINE.match(content.read(entry.offset + entry.length, 16)):
+                yield entry
+        elif entry.offset == 0:
+            # What looks like records after a broken first one may be its payload.
+            return
 
 
 def _read_record(source: _Bytes, offset: int, limit: int) -> Record:
@@ -157,28 +223,37 @@ def _read_record(source: _Bytes, offset: int, limit: int) -> Record:
 
 def _read_header(source: _Bytes, offset: int) -> tuple[dict[str, str], int]:
     """A record's fields, and where its block starts."""
-    start = source.read(offset, 1 << 11)
-    if not _VERSION_LINE.match(start):
-        raise _Damage("there is no version line")
-    if _BLANK_LINE not in start:
-        start = source.read(offset, _MAX_HEADER_BYTES)
-    length = start.find(_BLANK_LINE)
+    # Reading stops at the first line that is no field, so that a false start costs little.
+    size = 1 << 11
+    while True:
+        start = source.read(offset, size)
+        if not (header := _HEADER_LINES.match(start)):
+            raise _Damage("there is no version line")
+        line_end = start.find(b"\r\n", header.end())
+        if line_end >= 0 or len(start) < size or size >= _MAX_HEADER_BYTES:
+            break
+        size *= 2
+    length = header.end() - 2
     runs_into_next = _VERSION_LINE.search(start, 1, length) and start[:length].lower().count(b"\nwarc-type:") > 1
-    if length < 0 or runs_into_next:
+    if line_end < 0 or runs_into_next:
         raise _Damage("the header is cut off")
+    if line_end > header.end():
+        raise _Damage("the header is malformed")
     lines = _FOLDED_LINE.sub(" ", start[:length].decode(errors="replace")).split("\r\n")[1:]
-    pairs = [line.partition(":") for line in lines]
-    fields = {name.lower(): value.strip() for name, _, value in pairs}
-    if not all(colon for _, colon, _ in pairs) or not all(name in fields for name in _REQUIRED_FIELDS):
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not all(name in fields for name in _REQUIRED_FIELDS):
         raise _Damage("the header is malformed")
     return fields, offset + length + len(_BLANK_LINE)
 
 
+def _algorithm(digest: str) -> str | None:
+    name = digest.lower().partition(":")[0].replace("-", "")
+    return name if name in _DIGESTS else None
+
+
 def _digest_holds(stated: str, content: bytes) -> bool:
     """Whether a digest in hex or base 32 fits. One by an unknown algorithm cannot be refuted."""
-    label, _, value = stated.lower().partition(":")
-    algorithm = label.replace("-", "")
-    if algorithm not in _DIGESTS:
+    if not (algorithm := _algorithm(stated)):
         return True
-    digest = hashlib.new(algorithm, content).digest()
+    value, digest = stated.lower().partition(":")[2], hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

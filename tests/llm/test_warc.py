@@ -74,6 +74,32 @@ def test_other_writers_formats_and_oversized_members():
     assert scanned(bomb + record(2, True), limit=1000) == [Gap(0, len(bomb), "the gzip member is too large"), "2"]
 
 
+def test_an_archive_in_one_member_may_be_larger_than_the_limit_on_records():
+    blocks = [prose(number, 50).encode() * (20_000 if number == 7 else 1000) for number in range(40)]
+    whole = gzip.compress(b"".join(record(number, False, block) for number, block in enumerate(blocks)), 1)
+    entries = scan(pa.BufferReader(whole + record(40, True, b"last")), 1 << 23)
+    assert [entry.payload for entry in entries] == [*blocks, b"last"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_records_ahead_of_the_damage_in_one_member_are_salvaged_once(level):
+    cut = gzip.compress(b"".join(record(number, False) for number in range(50)), level)[:-30]
+    assert scanned(cut) == [*map(str, range(49)), Gap(0, len(cut), "the gzip member is cut off")]
+    assert scanned(cut + record(50, True))[-1] == "50"
+
+
+def test_a_damaged_member_gives_up_neither_its_payload_nor_records_without_a_digest():
+    inner = b"".join(record(number, False) for number in range(5))
+    for member in (record(9, True, inner), gzip.compress(inner.replace(b"WARC-Block-Digest", b"Note"))):
+        assert scanned(member[:-30]) == [Gap(0, len(member) - 30, "the gzip member is cut off")]
+
+
+def test_many_false_starts_and_a_very_long_header():
+    noise = b"WARC/1.1\r\n" * 30_000
+    long = record(1, False).replace(b"WARC-Date", b"WARC-Target-URI: " + b"u" * 100_000 + b"\r\nWARC-Date")
+    assert scanned(noise + long) == [Gap(0, len(noise), "the header is malformed"), "1"]
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_come_back_whole(spark, tmp_path, compress):
     shared, framing = "é" * 50, "\r\n\r\nWARC/1.1\r\n\0"
