@@ -47,6 +47,7 @@ def find_benchmark_matches(
     ``n_words``, ``n_hit`` (words in any match), ``longest_match`` and ``contaminated``.
 
     The benchmark is broadcast in parts of about ``benchmark_bytes``, with one pass over the corpus for each part.
+    Every shard is searched for the whole part, so shards grow beyond ``shard_bytes`` to be as large as it is.
 
     Every row is returned and judged on its own, so ids and repeated rows do not matter. Null and empty texts have
     no words, and items without words match nothing. Repeated items count once; a null item id is an id like any
@@ -95,7 +96,8 @@ def _searched(
     for part in range(parts):
         of_part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
         tests = docs.sparkSession.sparkContext.broadcast(_numbered_items(of_part))
-        search = partial(_search, tests=tests, min_words=min_words, text=text_column, shard_bytes=shard_bytes)
+        shard = max(shard_bytes, of_part["text"].nbytes)
+        search = partial(_search, tests=tests, min_words=min_words, text=text_column, shard_bytes=shard)
         rows = (materialize(rows) if part else rows).select("row", "matches").mapInArrow(search, schema)
         rows = rows.select("row", "n_words", F.concat("matches", "found").alias("matches"))
     return rows
