@@ -10,7 +10,7 @@ from loadwarden.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, WRI
 
 # The least number and share of a host's different pages that make a block part of its template. The more a
 # block looks like the article around it, the more it takes.
-TEMPLATE_PAGES = {"set apart": (2, 0.02), "like the article": (2, 0.5), "like a declared article": (5, 0.75)}
+TEMPLATE_PAGES = {"set apart": (2, 0), "like the article": (2, 0.5), "like a declared article": (5, 0.75)}
 # How much more the text that follows the headline counts than any other.
 HEADLINE_FAVOUR = 20
 # The most words of a label, such as a date or the name above a comment.

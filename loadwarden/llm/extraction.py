@@ -9,6 +9,7 @@ real articles quote each other. So markup that names a part as navigation, adver
 as well, and a declared article loses a paragraph of its own style only if nearly all of the host's pages carry it.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from loadwarden.llm.articles import Repetition, main_blocks
 from loadwarden.llm.batches import pieces
 from loadwarden.llm.markup import Block, Page, Region, read_page
 from loadwarden.llm.rows import bytes_of, text_of, unboxed
-from loadwarden.llm.streams import TokenStream, records
-from loadwarden.llm.templates import GROUP, Template, split_host_templates, template_of
+from loadwarden.llm.streams import TokenStream, inflated, records
+from loadwarden.llm.templates import GROUP, split_host_templates, template_of
 from loadwarden.operators.joins import lookup
 from loadwarden.scratch import materialize
 
@@ -43,9 +44,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's HTML by its main ``text``: the article's blocks in order, one to a line.
 
-    A repeated run has at least ``min_tokens``, which are words and the starts of blocks, and is on at least two and
-    one in fifty of its host's pages. ``n_blocks`` counts the page's visible blocks, ``n_removed`` those left out,
-    and ``n_repeated`` those of them that repeated runs cover.
+    A repeated run has at least ``min_tokens``, which are words and the starts of blocks, and is on at least two of
+    its host's pages, however many it has. ``n_blocks`` counts the page's visible blocks, ``n_removed`` those left
+    out, and ``n_repeated`` those of them that repeated runs cover.
 
     Pages are parsed where they are read, so only visible text is shuffled. A host with more than ``group_pages``,
     or ``group_bytes`` of HTML, is dealt by hash into groups of that size. Each group has its own suffix array, and
@@ -69,7 +70,9 @@ def extract_main_text(
         return StructType([rows.schema.toNullable()["row"], *StructType.fromDDL(columns)])
 
     def extract(group: pa.Table, summed: pa.Table) -> pa.Table:
-        return _extract_group(group, template_of(group, summed, min_tokens), min_tokens)
+        if not len(group):
+            return pa.table([group["row"], *_RESULTS.empty_table().columns], ["row", *_RESULTS.names])
+        return _extract_group(inflated(group), summed, min_tokens)
 
     parsed = rows.mapInArrow(_parse, with_row("host string, draw long, text binary, blocks binary, regions binary"))
     split_hosts = materialize(groups.where("groups > 1"))
@@ -78,7 +81,7 @@ def extract_main_text(
     if split_hosts.isEmpty():
         extracted = grouped.applyInArrow(lambda group: extract(group, group[:0]), schema)
     else:
-        templates = split_host_templates(dealt, min_tokens)
+        templates = split_host_templates(dealt, min_tokens, group_bytes)
         extracted = grouped.cogroup(templates.groupBy(*GROUP)).applyInArrow(extract, schema)
     return unboxed(extracted, {name: F.col(name) for name in extracted.columns[1:]})
 
@@ -89,17 +92,19 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 **{name: piece[name] for name in ("row", "host", "draw")},
-                "text": ["\n".join(page.texts).encode() for page in pages],
+                "text": [zlib.compress("\n".join(page.texts).encode()) for page in pages],
                 "blocks": [np.array(page.blocks, np.int32).tobytes() for page in pages],
                 "regions": [np.array(page.regions, np.int32).tobytes() for page in pages],
             }
         )
 
 
-def _extract_group(group: pa.Table, template: Template, min_tokens: int) -> pa.Table:
+def _extract_group(group: pa.Table, summed: pa.Table, min_tokens: int) -> pa.Table:
     blocks, block_offsets = records(group["blocks"], Block)
     regions, region_offsets = records(group["regions"], Region)
-    sharing = TokenStream(group, min_tokens).sharing(template.runs, template.counts).tolist()
+    stream = TokenStream(group, min_tokens)
+    template = template_of(group, stream, summed, min_tokens)
+    sharing = stream.sharing(template.runs, template.counts).tolist()
     # A place in the layout that is mostly filled with repeated text is part of the template, whatever fills it.
     slots = set(template.slots.tolist())
 

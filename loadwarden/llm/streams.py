@@ -1,5 +1,7 @@
 """The token stream of the parsed pages that one task holds, and the long runs of tokens in it."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,12 @@ def records(packed: pa.Array, kind: type) -> tuple[np.ndarray, list[int]]:
     return values.reshape(-1, len(kind._fields)), (offsets // len(kind._fields)).tolist()
 
 
+def inflated(pages: pa.Table) -> pa.Table:
+    """Parsed pages with their plain ``text``, which travels between tasks compressed."""
+    texts = pa.array(map(zlib.decompress, pages["text"].to_pylist()), pa.binary())
+    return pages.drop_columns("text").append_column("text", texts)
+
+
 class TokenStream:
     """Pages one after the other. Each block is a token for its path in the layout, followed by its words.
 
@@ -81,3 +89,9 @@ class TokenStream:
         """With how many different pages each number below ``size`` is paired."""
         visits = np.sort(numbers * self.pages + pages)
         return np.bincount(visits[changes(visits)] // max(self.pages, 1), minlength=size)
+
+
+def different_runs(*streams: TokenStream) -> np.ndarray:
+    """Every run of the streams once, in the order of the hashes read without a sign."""
+    runs = np.sort(np.concatenate([stream._runs for stream in streams]).view(np.uint64))
+    return runs[changes(runs)].view(np.int64)

@@ -1,18 +1,19 @@
 """Finding what a host's pages share, with exact counts however many tasks the host is spread over.
 
-A run of tokens is shared if it is on two of the host's different pages and on one in fifty. A host that fits one
-task reads that off its suffix array. A larger one is dealt into groups, and is counted in steps:
+A run of tokens is shared if it is on two of the host's different pages, however many others there are. A host that
+fits one task reads that off its suffix array. A larger one is dealt into groups, and is counted in steps:
 
 1. Of pages with equal text, in whatever groups, one is chosen to count.
-2. Each group's suffix array reports the runs that are on more than one in 64 of its pages. All groups together
-   can then have hidden only a 64th of the host's pages for any run, so a run that still falls short is not shared.
-   The runs that remain are at most as many as about 230 average pages have tokens, whatever the host's size.
-3. Every group counts those runs, and the sums decide.
+2. Each group's suffix array gives the pages of every run, and these are summed over the host by a short prefix of
+   the run's hash. Such a sum is never too low, so a run that falls short is not shared. That settles most runs at a
+   fraction of the bytes that their hashes would take.
+3. The runs that remain are summed by their whole hashes, and each group learns the sums for the runs that it holds.
 4. Every group says which places in its layout the shared runs fill, and the sums decide again.
 
 All steps belong to one query and read one shuffle of the pages, so each page is parsed and shuffled once.
 """
 
+import zlib
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,27 +21,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadwarden.llm.batches import flat_values
-from loadwarden.llm.streams import TokenStream
-from loadwarden.operators.joins import lookup
-from loadwarden.session import shuffle_partitions
+from loadwarden.llm.batches import flat_values, offsets_of, runs_of
+from loadwarden.llm.streams import TokenStream, different_runs, inflated
+from loadwarden.operators.joins import stack
 
 GROUP = ["host", "group"]
-SHARED_ONE_IN = 50
+SHARED_PAGES = 2
 
-_REPORTED_ONE_IN = 64
-_COPIES_PER_TILE = 256
-_HOST = ["host", "groups", "host_pages"]
-# A key is a run, or a path if it has a majority.
-_TALLY = pa.schema({"host": pa.string()} | dict.fromkeys([*_HOST[1:], "key", "pages", "majority"], pa.int64()))
+# Prefixes per byte of a host's text. Fewer are shorter but leave more runs to step 3; the result is the same.
+_PREFIXES_PER_BYTE = 5
+_SENDER = {"host": pa.string(), "group": pa.int64()}
+# A group knows its runs by their places in the order of their hashes. Places and keys travel as differences.
+_COUNTS = pa.schema(_SENDER | {"bucket": pa.int64()} | dict.fromkeys(["places", "keys", "counts"], pa.binary()))
+_SUMS = pa.schema(_SENDER | dict.fromkeys(["places", "counts"], pa.binary()))
+_VOTES = pa.schema(_SENDER | dict.fromkeys(["path", "pages", "majority"], pa.int64()))
 
 
 class Template(NamedTuple):
-    """A host's shared ``runs``, their ``counts`` out of its different ``pages``, and the paths they mostly fill."""
+    """A group's shared ``runs``, their ``counts`` of the host's different ``pages``, and the paths they mostly fill."""
 
     pages: int
     runs: np.ndarray
@@ -48,61 +50,139 @@ class Template(NamedTuple):
     slots: np.ndarray
 
 
-def template_of(group: pa.Table, summed: pa.Table, min_tokens: int) -> Template:
-    """The template of a group's host: what was ``summed`` for it if the host is split, else the group's own."""
-    if len(summed) or group["groups"][0].as_py() > 1:
-        lists = (flat_values(summed[name])[0] for name in ("runs", "counts", "slots"))
-        return Template(max(summed["host_pages"].to_pylist(), default=0), *lists)
-    stream = TokenStream(_different(group), min_tokens)
-    least, (runs, counts) = max(2, stream.pages / SHARED_ONE_IN), stream.runs()
-    runs, counts = runs[counts >= least], counts[counts >= least]
-    paths, pages, majority = stream.paths(runs)
-    return Template(stream.pages, runs, counts, paths[(pages >= least) & (majority > 0)])
+def template_of(group: pa.Table, stream: TokenStream, summed: pa.Table, min_tokens: int) -> Template:
+    """The template for a group and its ``stream``: what was ``summed`` if the host is split, else the group's own."""
+    if group["groups"][0].as_py() > 1:
+        places, counts = _shared(summed)
+        slots = flat_values(summed["slots"])[0]
+        return Template(pc.max(summed["host_pages"]).as_py() or 0, different_runs(stream)[places], counts, slots)
+    counted = TokenStream(_different(group), min_tokens)
+    runs, counts = counted.runs()
+    runs, counts = runs[counts >= SHARED_PAGES], counts[counts >= SHARED_PAGES]
+    paths, pages, majority = counted.paths(runs)
+    return Template(counted.pages, runs, counts, paths[(pages >= SHARED_PAGES) & (majority > 0)])
 
 
-def split_host_templates(dealt: DataFrame, min_tokens: int) -> DataFrame:
-    """For every group of a host that has several and shares any run, one row with the whole host's template.
+def split_host_templates(dealt: DataFrame, min_tokens: int, bucket_bytes: int) -> DataFrame:
+    """For every group of a host that has several, rows with the host's sums for the runs and paths that it holds.
 
-    A page of ``dealt`` lies in the ``group`` that is its ``draw`` modulo its host's ``groups``.
+    A page of ``dealt`` lies in the ``group`` that is its ``draw`` modulo its host's ``groups``. Runs are summed in
+    buckets that each stand for ``bucket_bytes`` of the host's text.
     """
-    texts = dealt.groupBy(*GROUP).applyInArrow(_digests, "host string, groups long, draw long, digest binary")
-    chosen = texts.groupBy("host", "groups", "digest").agg(F.min("draw").alias("draw"))
+    texts = dealt.groupBy(*GROUP).applyInArrow(_digests, "host string, groups long, draw long, digest binary, size int")
+    chosen = texts.groupBy("host", "groups", "digest", "size").agg(F.min("draw").alias("draw"))
     counted = chosen.groupBy("host", F.pmod("draw", "groups").alias("group")).agg(F.collect_list("draw").alias("draws"))
-    hosts = chosen.groupBy("host", "groups").agg(F.count("draw").alias("host_pages"))
-
-    def summed(measure: Callable[..., pa.Table], notes: DataFrame, is_enough: Column) -> DataFrame:
-        """Measure every group, and tell them all the runs and slots whose sums over the host are enough."""
-
-        def tally(group: pa.Table, note: pa.Table) -> pa.Table:
-            return _tally(group, note, measure, min_tokens)
-
-        runs = F.collect_list(F.when(F.col("majority").isNull(), F.struct("key", "pages")))
-        slots = F.collect_list(F.when(F.col("majority") > 0, F.col("key")))
-        return _to_every_group(
-            dealt.groupBy(*GROUP)
-            .cogroup(notes.groupBy(*GROUP))
-            .applyInArrow(tally, from_arrow_schema(_TALLY))
-            .groupBy(*_HOST, "key")
-            .agg(F.sum("pages").alias("pages"), F.sum("majority").alias("majority"))
-            .where(is_enough)
-            .groupBy(*_HOST)
-            .agg(runs["key"].alias("runs"), runs["pages"].alias("counts"), slots.alias("slots"))
-        )
-
-    pages, least = F.col("pages"), F.greatest(F.lit(2), F.col("host_pages") / SHARED_ONE_IN)
-    hidden = F.floor(F.col("host_pages") / _REPORTED_ONE_IN)
-    found = summed(_frequent_runs, lookup(counted, hosts, "host"), pages + hidden >= least)
-    for measure in (_noted_runs, _noted_runs_and_paths):
-        found = summed(measure, found.drop("counts", "slots").join(counted, GROUP, "left"), pages >= least)
-    return found
-
-
-def _to_every_group(of_hosts: DataFrame) -> DataFrame:
-    """Copy each host's row to all its groups, in many tasks if they are many."""
-    firsts = F.explode(F.sequence(F.lit(0), F.col("groups") - 1, F.lit(_COPIES_PER_TILE)))
-    tiles = of_hosts.withColumn("first", firsts).repartition(shuffle_partitions(of_hosts.sparkSession), "host", "first")
-    group = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_TILE, "groups") - 1))
-    return tiles.select(*of_hosts.columns, group.alias("group"))
+    sizes = (
+        chosen.groupBy("host", "groups")
+        .agg(F.count("draw").alias("host_pages"), F.sum("size").alias("host_bytes"))
+        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        .drop("groups")
+    )
+
+    def measured(measure: Callable[[_Group], pa.Table], schema: pa.Schema, *sums: DataFrame) -> DataFrame:
+        def of_group(group: pa.Table, notes: pa.Table) -> pa.Table:
+            if not len(group) or not len(notes):
+                return schema.empty_table()
+            return measure(_Group(inflated(group), notes, min_tokens, bucket_bytes))
+
+        noted = dealt.groupBy(*GROUP).cogroup(stack(counted, sizes, *sums).groupBy(*GROUP))
+        return noted.applyInArrow(of_group, from_arrow_schema(schema))
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("host", "bucket").applyInArrow(_sum_bucket, from_arrow_schema(_SUMS))
+
+    remaining = summed(measured(_Group.prefix_counts, _COUNTS))
+    shared = summed(measured(_Group.run_counts, _COUNTS, remaining))
+    slots = (
+        measured(_Group.votes, _VOTES, shared)
+        .groupBy("host", "path")
+        .agg(F.sum("pages").alias("pages"), F.sum("majority").alias("majority"), F.collect_set("group").alias("groups"))
+        .where((F.col("pages") >= SHARED_PAGES) & (F.col("majority") > 0))
+        .select("host", F.explode("groups").alias("group"), F.array("path").alias("slots"))
+    )
+    return stack(sizes, shared, slots)
+
+
+class _Group:
+    """What one group of a split host adds to the sums. Copies of pages that count elsewhere add zeros, to get them."""
+
+    def __init__(self, group: pa.Table, notes: pa.Table, min_tokens: int, bucket_bytes: int):
+        self._sender, self._notes = {name: group[name][0].as_py() for name in GROUP}, notes
+        pages = _different(group)
+        counts = np.isin(pages["draw"].to_numpy(), flat_values(notes["draws"])[0])
+        self._counted, self._copies = (TokenStream(pages.filter(wanted), min_tokens) for wanted in (counts, ~counts))
+        self._runs = different_runs(self._counted, self._copies)
+        prefixes = _PREFIXES_PER_BYTE * pc.max(notes["host_bytes"]).as_py()
+        self._prefixes = (self._runs.view(np.uint64) // np.uint64(2**64 // prefixes)).view(np.int64)
+        self._buckets = self._prefixes // _PREFIXES_PER_BYTE // bucket_bytes
+
+    def prefix_counts(self) -> pa.Table:
+        runs, pages = self._counted.runs()
+        counts = np.zeros(len(self._runs), np.int64)
+        counts[pc.index_in(runs, pa.array(self._runs)).to_numpy()] = pages
+        return self._in_buckets(np.arange(len(counts)), self._prefixes, counts)
+
+    def run_counts(self) -> pa.Table:
+        places = np.sort(_shared(self._notes)[0])
+        return self._in_buckets(places, self._runs[places], self._counted.pages_with(self._runs[places]))
+
+    def votes(self) -> pa.Table:
+        runs = self._runs[_shared(self._notes)[0]]
+        (paths, *votes), copied = self._counted.paths(runs), self._copies.paths(runs)[0]
+        columns = [np.append(paths, copied), *(np.pad(values, (0, len(copied))) for values in votes)]
+        sender = (pa.repeat(value, len(columns[0])) for value in self._sender.values())
+        return pa.table([*sender, *columns], schema=_VOTES)
+
+    def _in_buckets(self, places: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        buckets = self._buckets[places]
+        rows = [
+            {
+                **self._sender,
+                "bucket": int(buckets[start]),
+                "places": _packed(np.diff(places[start:end], prepend=0)),
+                "keys": _packed(np.diff(keys[start:end], prepend=0)),
+                "counts": _packed(counts[start:end]),
+            }
+            for start, end in runs_of(buckets)
+        ]
+        return pa.Table.from_pylist(rows, _COUNTS)
+
+
+def _sum_bucket(bucket: pa.Table) -> pa.Table:
+    """Add up the groups' counts by key, and tell each group those of its sums that are enough."""
+    sent = bucket.to_pylist()
+    keys = [_unpacked(row["keys"]).cumsum() for row in sent]
+    numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    sums = np.bincount(numbers, np.concatenate([_unpacked(row["counts"]) for row in sent])).astype(np.int64)
+    answers = []
+    for row, own in zip(sent, np.split(sums[numbers], offsets_of(list(map(len, keys)))[1:-1])):
+        if (is_enough := own >= SHARED_PAGES).any():
+            places = _unpacked(row["places"]).cumsum()[is_enough]
+            answers.append(row | {"places": _packed(np.diff(places, prepend=0)), "counts": _packed(own[is_enough])})
+    return pa.Table.from_pylist(answers, _SUMS)
+
+
+def _shared(notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a group's runs whose sums were enough, and those sums."""
+    places, counts = (map(_unpacked, notes[name].drop_null().to_pylist()) for name in ("places", "counts"))
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *map(np.cumsum, places)]), np.concatenate([none, *counts])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed one byte position at a time, so that small ones take only a few bits."""
+    width = int(numbers.view(np.uint64).max()).bit_length() // 8 + 1
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    packer = zlib.compressobj(strategy=zlib.Z_RLE)
+    parts = [packer.compress(plane.tobytes()) + packer.flush(zlib.Z_BLOCK) for plane in planes]
+    return b"".join([bytes([len(planes)]), *parts, packer.flush()])
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<i8").ravel()
 
 
 def _different(group: pa.Table) -> pa.Table:
@@ -113,34 +193,7 @@ def _different(group: pa.Table) -> pa.Table:
 
 
 def _digests(group: pa.Table) -> pa.Table:
-    pages = _different(group.filter(pc.greater(group["groups"], 1)))
+    pages = _different(inflated(group.filter(pc.greater(group["groups"], 1))))
     digests = pa.array(map(xxhash.xxh3_128_digest, pages["text"].to_pylist()), pa.binary())
-    return pages.select(["host", "groups", "draw"]).append_column("digest", digests)
-
-
-def _tally(group: pa.Table, note: pa.Table, measure: Callable[..., pa.Table], min_tokens: int) -> pa.Table:
-    if not len(note) or not note["draws"][0].is_valid:
-        return _TALLY.empty_table()
-    counted = _different(group.filter(pc.is_in(group["draw"], note["draws"][0].values)))
-    measured = measure(TokenStream(counted, min_tokens), note)
-    return pa.table([*(pa.repeat(note[name][0], len(measured)) for name in _HOST), *measured.columns], schema=_TALLY)
-
-
-def _measures(keys: np.ndarray, pages: np.ndarray, majority: np.ndarray | None = None) -> pa.Table:
-    majority = pa.nulls(len(keys), pa.int64()) if majority is None else majority
-    return pa.table({"key": keys, "pages": pages, "majority": majority})
-
-
-def _frequent_runs(stream: TokenStream, _note: pa.Table) -> pa.Table:
-    runs, pages = stream.runs()
-    return _measures(runs, pages).filter(pages * _REPORTED_ONE_IN > stream.pages)
-
-
-def _noted_runs(stream: TokenStream, note: pa.Table) -> pa.Table:
-    runs = flat_values(note["runs"])[0]
-    pages = stream.pages_with(runs)
-    return _measures(runs, pages).filter(pages > 0)
-
-
-def _noted_runs_and_paths(stream: TokenStream, note: pa.Table) -> pa.Table:
-    return pa.concat_tables([_noted_runs(stream, note), _measures(*stream.paths(flat_values(note["runs"])[0]))])
+    named = pages.select(["host", "groups", "draw"]).append_column("digest", digests)
+    return named.append_column("size", pc.binary_length(pages["text"]))

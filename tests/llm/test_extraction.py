@@ -139,22 +139,42 @@ def test_odd_rows(spark):
 
 
 def test_a_large_host_is_counted_as_a_whole_however_it_is_dealt(spark):
-    # Of 300 different pages, six are one in fifty and five are not. Page 10 has many copies, which count as one.
-    offers = {number: prose("common" if number < 6 else "rare", 12) for number in range(11)}
+    # Of 300 different pages, six share one box and five another. Page 11 alone has a third: its copies count as one.
+    kinds = dict(enumerate(["common"] * 6 + ["rare"] * 5 + ["single"]))
+    offers = {number: prose(kind, 12) for number, kind in kinds.items()}
 
     def source(number: int, copy: int) -> str:
-        box = f'<div class="q{number < 6}">{offers[number]}</div>' if number in offers else ""
+        box = f'<div class="q{kinds[number]}">{offers[number]}</div>' if number in offers else ""
         return laid_out("semantic", number, article(number)).replace("</p><p>", f"</p>{box}<!-- {copy} --><p>", 1)
 
-    numbers = [*range(300), *[10] * 150]
+    numbers = [*range(300), *[10] * 150, *[11] * 150]
     rows = [(page, "http://a.test/", source(number, page)) for page, number in enumerate(numbers)]
-    rows += [(page, "http://a.test/", None) for page in range(450, 460)]
-    expected = [article(n)[:2] + [offers.get(n)] * (6 <= n < 11) + article(n)[2:] for n in numbers] + [[]] * 10
+    rows += [(page, "http://a.test/", None) for page in range(600, 610)]
+    expected = [article(n)[:2] + [offers.get(n)] * (n == 11) + article(n)[2:] for n in numbers] + [[]] * 10
     whole, *split = (sorted(extract_main_text(pages(spark, rows), group_pages=n).collect()) for n in (1000, 160, 3))
     assert [row.text for row in whole] == ["\n".join(blocks) for blocks in expected]
     assert split == [whole, whole]
 
 
+@pytest.mark.parametrize("options", [{"group_pages": 5000, "group_bytes": 1 << 30}, {"group_bytes": 500_000}])
+def test_repeated_boxes_still_go_after_thousands_of_unrelated_pages_join_their_host(spark, options):
+    # A notice on two pages, and a box that rotates among sixty texts and once holds a text of its own.
+    boxes = [("q1", "section")] * 2 + [("q2", f"offer {number % 60}") for number in range(120)] + [("q2", "once")]
+
+    def source(number: int) -> str:
+        box = "".join(f'<div class="{name}">{prose(seed, 12)}</div>' for name, seed in boxes[number : number + 1])
+        return laid_out("semantic", number, article(number)).replace("</p><p>", f"</p>{box}<p>", 1)
+
+    for count in (len(boxes), 3000):
+        rows = [(number, "http://a.test/", source(number)) for number in range(count)]
+        assert texts_of(spark, rows, **options) == ["\n".join(article(number)) for number in range(count)]
+
+
+def test_split_hosts_with_no_text_or_no_runs(spark):
+    rows = [(n, "http://blank.test/", None) for n in range(6)] + [(n, "http://a.test/", f"<p>{n}") for n in range(6, 9)]
+    assert texts_of(spark, rows, group_pages=1) == [""] * 6 + ["6", "7", "8"]
+
+
 def test_pages_are_parsed_once_for_all_counting_steps(spark):
     rows = [(number, "http://a.test/", laid_out("flat", number, article(number))) for number in range(12)]
     extracted = extract_main_text(pages(spark, rows), group_pages=4)
