@@ -1,68 +1,187 @@
 """A snapshot of Spark warehouses, so that inventories, dictionaries and dry runs cover them as well."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import types
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwarden.catalog.snapshot import LAST_SYSTEM_DATABASE, ONLINE, PRIMARY_KEY, PROCEDURE, TABLE, CatalogSnapshot
+from loadwarden.catalog.snapshot import (
+    LAST_SYSTEM_DATABASE,
+    ONLINE,
+    PRIMARY_KEY,
+    PROCEDURE,
+    TABLE,
+    VIEW,
+    CatalogSnapshot,
+)
 from loadwarden.functions.datatypes import SOURCE_TYPES, TWO_BYTE_TEXT, UNLIMITED
-from loadwarden.functions.names import fold_argument
+from loadwarden.functions.names import backticked, fold, loader_name
+from loadwarden.operators.joins import lookup, stack
+from loadwarden.operators.ordered import with_row_number
+from loadwarden.scratch import materialize
 from loadwarden.sources import summary_table
 from loadwarden.sources.schemas import SCHEMAS
-from loadwarden.warehouse import ColumnSpec, Warehouse
+from loadwarden.warehouse import Warehouse
+from loadwarden.warehouse.properties import shown_rules
 
 _PRIMARY_INDEX = 1
+_SHOWN = """
+    database_id bigint, answer int, place bigint,
+    namespace string, tableName string, isTemporary boolean, information string"""
+_SHOWN_NAME = ["namespace", "tableName"]
+# The types that a schema's tree spells differently from SQL.
+_SQL_TYPES = {"byte": "tinyint", "short": "smallint", "integer": "int", "long": "bigint"}
+_TREE_LINE = r"(?s)\A((?:    \|)*)-- (.*): ([^:]*?)(?: \((\w+) = \w+\))?\z"
 
 
 def warehouse_snapshot(first: Warehouse, *others: Warehouse) -> CatalogSnapshot:
     """Each warehouse as an online user database of its name, with its tables, keys and loaders.
 
-    Only definitions are read, from Spark's catalog; no table is scanned.
+    Only definitions are read; no table is scanned. The catalog is asked once per schema, and Spark expands its
+    answers into rows.
     """
-    tables = defaultdict(list)
-    for database_id, warehouse in enumerate((first, *others), LAST_SYSTEM_DATABASE + 1):
-        for name, *values in _catalog_rows(warehouse):
-            tables[name].append((database_id, *values))
-    return CatalogSnapshot(lambda name: summary_table(first.spark, tables[name], SCHEMAS[name]))
-
-
-def _catalog_rows(warehouse: Warehouse) -> Iterator[tuple]:
-    """The name of a catalog table followed by one of its rows, less the ``database_id``."""
-    schemas, type_ids, object_ids = {}, {}, count(1)
-    for table in warehouse.tables():
-        name, spec, object_id = table.name, table.spec, next(object_ids)
-        schema_id, _ = schemas.setdefault(fold_argument(name.schema), (len(schemas) + 1, name.schema))
-        yield "cat_objects", object_id, schema_id, name.table, TABLE
-        if spec.key:
-            yield "cat_objects", next(object_ids), schema_id, spec.key_name, PRIMARY_KEY
-            yield "cat_indexes", object_id, _PRIMARY_INDEX, True
-        if spec.source:
-            yield "cat_objects", next(object_ids), schema_id, name.loader_name, PROCEDURE
-        for column_id, item in enumerate(spec.columns, 1):
-            type_name, *size = _source_type(item)
-            type_id = type_ids.setdefault(type_name, len(type_ids) + 1)
-            yield "cat_columns", object_id, column_id, item.name, type_id, *size, None, not item.required
-            if item.name in spec.key:
-                yield "cat_index_columns", object_id, _PRIMARY_INDEX, column_id, spec.key.index(item.name) + 1
-    yield "cat_databases", warehouse.name, ONLINE
-    yield from (("cat_schemas", *schema) for schema in schemas.values())
-    yield from (("cat_types", type_id, type_name) for type_name, type_id in type_ids.items())
-
-
-def _source_type(item: ColumnSpec) -> tuple[str, int, int, int]:
-    """The name, length, precision and scale of the column's source type, or else of one that holds it."""
-    holding = [name for name, kind in SOURCE_TYPES.items() if kind.stored_as == item.data_type]
-    name, length, precision, scale = (holding or [item.data_type.simpleString()])[-1], 0, 0, 0
-    match item.data_type:
-        case types.StringType():
-            name = item.source_type or ("nchar" if item.padded else "nvarchar")
-            length = UNLIMITED if item.max_chars is None else item.max_chars * (2 if name in TWO_BYTE_TEXT else 1)
-        case types.DecimalType(precision=precision, scale=scale):
-            name = "decimal"
-        case types.TimestampNTZType():
-            scale = 6
-        case types.BinaryType():
-            name, length = "varbinary", item.max_bytes or UNLIMITED
-    return item.source_type or name, length, precision, scale if item.time_scale is None else max(item.time_scale, 0)
+    warehouses = dict(enumerate((first, *others), LAST_SYSTEM_DATABASE + 1))
+    answers = (
+        warehouse.spark.sql(f"SHOW TABLE EXTENDED IN {name} LIKE '*'").withColumns(
+            {"database_id": F.lit(number), "answer": F.lit(answer), "place": F.monotonically_increasing_id()}
+        )
+        for number, warehouse in warehouses.items()
+        for answer, name in enumerate(warehouse.databases())
+    )
+    shown = stack(summary_table(first.spark, [], _SHOWN), *answers).where(~F.col("isTemporary"))
+    tables = materialize(_tables(materialize(shown.repartition(*_SHOWN_NAME))))
+    keyed = tables.where(F.size("key") > 0).withColumn("index_id", F.lit(_PRIMARY_INDEX))
+    columns = _columns(tables)
+    type_id = F.row_number().over(Window.partitionBy("database_id").orderBy("type_name"))
+    types = columns.select("database_id", "type_name").distinct().withColumn("user_type_id", type_id)
+
+    def objects(owners: DataFrame, offset: int, name: Column, kind: Column | str) -> DataFrame:
+        return owners.withColumns({"object_id": F.col("object_id") + offset, "name": name, "type": F.lit(kind)})
+
+    databases = [(number, warehouse.name, ONLINE) for number, warehouse in warehouses.items()]
+    catalog = {
+        "cat_databases": summary_table(first.spark, databases, SCHEMAS["cat_databases"]),
+        "cat_schemas": tables.groupBy("database_id", "schema_id").agg(F.min_by("schema", "object_id").alias("name")),
+        "cat_types": types.withColumnRenamed("type_name", "name"),
+        "cat_objects": stack(
+            objects(tables, 0, F.col("table"), F.col("type")),
+            objects(keyed, 1, F.col("key_name"), PRIMARY_KEY),
+            objects(tables.where(F.col("source") != ""), 2, loader_name("table"), PROCEDURE),
+        ),
+        "cat_columns": lookup(columns, types, ["database_id", "type_name"]),
+        "cat_indexes": keyed.withColumn("is_primary_key", F.lit(True)),
+        "cat_index_columns": columns.where(F.col("key_ordinal") > 0).withColumn("index_id", F.lit(_PRIMARY_INDEX)),
+    }
+
+    def load(name: str) -> DataFrame:
+        declared = StructType.fromDDL(SCHEMAS[name])
+        return catalog[name].select(*(F.col(item.name).cast(item.dataType) for item in declared))
+
+    return CatalogSnapshot(load)
+
+
+def _tables(shown: DataFrame) -> DataFrame:
+    """Each table with its names, columns and rules. The two ids after its own are for its key and its loader."""
+    numbered = with_row_number(shown, ["database_id"], ["answer", "place"], "number")
+    tables = _with_columns(numbered, shown).withColumn("definition", shown_rules(F.col("information")))
+    recorded_name, own_schema = F.col("definition.name"), F.regexp_extract("namespace", "__(.*)", 1)
+    named = tables.select(
+        "database_id",
+        (3 * F.col("number") - 2).alias("object_id"),
+        F.coalesce(recorded_name[0], own_schema).alias("schema"),
+        F.coalesce(recorded_name[1], "tableName").alias("table"),
+        F.when(F.col("information").contains("\nType: VIEW\n"), VIEW).otherwise(TABLE).alias("type"),
+        "columns",
+        "definition.rules",
+        "definition.table.*",
+    ).withColumn("folded", fold("schema"))
+    schemas = named.groupBy("database_id", "folded").agg(F.min("object_id").alias("schema_id"))
+    return lookup(named, schemas, ["database_id", "folded"])
+
+
+def _with_columns(tables: DataFrame, shown: DataFrame) -> DataFrame:
+    """Add the names and types of the ``columns``, from the tree that ends the catalog's answer."""
+    tree = F.substring_index("information", "\nSchema: root", -1)
+    branches = F.regexp_extract_all(tree, F.lit(r"\n \|(-- [^\n]*+(?:\n \|    [^\n]*+)*+)"), 1)
+    columns = F.transform(branches, lambda branch: _column_of(F.split(branch, r"\n \|")))
+
+    # A tree shows a tab just like a backslash and a "t", so a table with either in a name is asked for its schema.
+    def schema_of(name: Sequence[str]) -> list[dict]:
+        schema = shown.sparkSession.table(".".join(map(backticked, name))).schema
+        return [{"name": item.name, "type": item.dataType.simpleString()} for item in schema]
+
+    unclear = shown.where(tree.rlike(r"\\[abfnrtv]")).select(_SHOWN_NAME).distinct().collect()
+    shape = "namespace string, tableName string, columns array<struct<name: string, type: string>>"
+    asked = summary_table(shown.sparkSession, [(*name, schema_of(name)) for name in unclear], shape)
+    return lookup(tables, asked, _SHOWN_NAME).withColumn("columns", F.coalesce("columns", columns))
+
+
+def _column_of(lines: Column) -> Column:
+    """A column's name and its type as SQL spells it, from its own line of a tree and those of its nested parts."""
+
+    def part(line: Column, number: int) -> Column:
+        return F.regexp_extract(line, _TREE_LINE, number)
+
+    def depth(line: Column) -> Column:
+        return F.coalesce(F.regexp_count(part(line, 1), F.lit(r"\|")), F.lit(0))
+
+    def spelled(line: Column, place: Column) -> Column:
+        own, following = depth(line), depth(F.get(lines, place + 1))
+        return F.concat_ws(
+            "",
+            F.when((own > 0) & (part(line, 4) == "nullable"), F.concat(part(line, 2), F.lit(":"))),
+            _renamed(part(line, 3), _SQL_TYPES),
+            F.when(following > own, "<").otherwise(F.repeat(F.lit(">"), own - following)),
+            F.when(following.between(1, own), ","),
+        )
+
+    return F.struct(part(lines[0], 2).alias("name"), F.array_join(F.transform(lines, spelled), "").alias("type"))
+
+
+def _renamed(name: Column, names: Mapping[str, str]) -> Column:
+    return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), name), name)
+
+
+def _columns(tables: DataFrame) -> DataFrame:
+    """One row per column. The recorded order holds while the names do, as the catalog puts partition columns last."""
+    recorded, names = F.map_keys("rules"), F.col("columns")["name"]
+    is_unchanged = F.sort_array(recorded) == F.sort_array(names)
+    ordered = tables.withColumn("order", F.when(is_unchanged, recorded).otherwise(names))
+
+    def described(item: Column) -> Column:
+        return F.struct(
+            item["name"].alias("name"),
+            item["type"].alias("type"),
+            F.array_position("order", item["name"]).alias("column_id"),
+            F.array_position("key", item["name"]).alias("key_ordinal"),
+            F.try_element_at("rules", item["name"]).alias("rule"),
+        )
+
+    columns = ordered.select("database_id", "object_id", F.inline(F.transform("columns", described)))
+    is_nullable = ~F.col("rule.required").eqNullSafe(True)
+    return columns.withColumns(
+        _source_type(F.col("type"), F.col("rule")) | {"collation_name": F.lit(None), "is_nullable": is_nullable}
+    )
+
+
+def _source_type(stored: Column, rule: Column) -> dict[str, Column]:
+    """The name, length, precision and scale of a column's source type, or else of one that holds it."""
+    is_text, is_binary = stored.rlike("^(string|char|varchar)"), stored == "binary"
+    precision, scale = (F.regexp_extract(stored, r"^decimal\((\d+),(\d+)\)", part).try_cast("int") for part in (1, 2))
+    holding = {kind.stored_as.simpleString(): name for name, kind in SOURCE_TYPES.items() if kind.stored_as}
+    name = F.coalesce(
+        rule["source_type"],
+        F.when(is_text, F.when(rule["padded"], "nchar").otherwise("nvarchar")),
+        F.when(precision.isNotNull(), "decimal"),
+        _renamed(stored, holding | {"binary": "varbinary"}),
+    )
+    text_bytes = rule["max_chars"] * F.when(name.isin(*TWO_BYTE_TEXT), 2).otherwise(1)
+    length = F.when(is_text, text_bytes).when(is_binary, F.nullifzero(rule["max_bytes"])).otherwise(0)
+    time_scale = F.when(rule["time_scale"] < 0, 0).otherwise(rule["time_scale"])
+    return {
+        "type_name": name,
+        "max_length": F.coalesce(length, F.lit(UNLIMITED)),
+        "precision": F.coalesce(precision, F.lit(0)),
+        "scale": F.coalesce(time_scale, scale, F.when(stored == "timestamp_ntz", 6).otherwise(0)),
+    }

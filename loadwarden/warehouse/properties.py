@@ -37,8 +37,19 @@ def to_properties(name: TableName, spec: TableSpec) -> dict[str, str]:
 
 def shown_definition(information: Column) -> Column:
     """From what ``SHOW TABLE EXTENDED`` says of a table: its ``name``, its columns' ``rules`` and its ``table.key``."""
-    encoded = F.regexp_extract(information, rf"{re.escape(DEFINITION)}=([0-9a-f]+)", 1)
     shape = "name array<string>, rules map<string, struct<required: boolean>>, table struct<key: array<string>>"
+    return _shown(information, shape)
+
+
+def shown_rules(information: Column) -> Column:
+    """``shown_definition`` with all rules of the columns, and with ``table.key_name`` and ``table.source``."""
+    rule = "required: boolean, max_chars: int, padded: boolean, source_type: string, max_bytes: int, time_scale: int"
+    table = "key: array<string>, key_name: string, source: string"
+    return _shown(information, f"name array<string>, rules map<string, struct<{rule}>>, table struct<{table}>")
+
+
+def _shown(information: Column, shape: str) -> Column:
+    encoded = F.regexp_extract(information, rf"{re.escape(DEFINITION)}=([0-9a-f]+)", 1)
     return F.from_json(F.unhex(encoded).cast("string"), shape)
 
 

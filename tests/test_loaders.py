@@ -137,3 +137,27 @@ def test_catalog_jobs_see_what_setup_has_made(spark, warehouse, loader):
     requests = [load | {"request_id": 1, "target_schema": "DBO"}, load | {"request_id": 2, "target_schema": "raw"}]
     missing = missing_load_objects(frame(spark, "load_requests", requests), snapshot)
     assert_same_rows(missing, [(2, "P", "FullLoad_prices"), (2, "PK", "PK_raw_prices")])
+
+
+def test_a_snapshot_asks_the_catalog_once_per_schema(spark, warehouse, monkeypatch):
+    for number in range(6):
+        warehouse.ensure_table(TableName(f"s{number % 2}", f"t{number}"), TableSpec(declared_columns("id int")))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    listed = list_tables(warehouse_snapshot(warehouse))
+    assert_same_rows(listed, [(warehouse.name, f"s{number % 2}", f"t{number}") for number in range(6)])
+    assert len([statement for statement in statements if not statement.startswith("SHOW DATABASES")]) == 2
+
+
+def test_a_snapshot_spells_out_partitioned_nested_and_oddly_named_columns(spark, warehouse):
+    warehouse.ensure_table(PRICES, TableSpec(declared_columns("day date, [a: b] int"), partition_by=["day"]))
+    warehouse.ensure_table(RAW, TableSpec([ColumnSpec("a\tb", ShortType()), ColumnSpec(r"a\tb", StringType())]))
+    nested, foreign = "map<string,array<struct<x:bigint,y:array<int>,z:decimal(4,2)>>>", TableName("dbo", "foreign")
+    spark.sql(f"CREATE TABLE {warehouse.identifier(foreign)} (deep {nested}, code varchar(3)) USING parquet")
+    spark.sql(f"CREATE VIEW {warehouse.identifier(TableName('dbo', 'ones'))} AS SELECT 1 AS one")
+    snapshot = warehouse_snapshot(warehouse)
+    assert_same_rows(snapshot.table("cat_objects").where("type = 'V'").select("name"), [("ones",)])
+    columns = snapshot.typed_columns().select("column_id", "ColumnName", "type_name")
+    expected = [(1, "day", "date"), (2, "a: b", "int"), (1, "a\tb", "smallint"), (2, r"a\tb", "nvarchar")]
+    assert_same_rows(columns, [*expected, (1, "deep", nested), (2, "code", "nvarchar"), (1, "one", "int")])
+    assert list_tables(warehouse_snapshot(Warehouse.scratch(spark))).isEmpty()
