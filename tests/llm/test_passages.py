@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from loadwarden.llm import passages
 from loadwarden.llm.passages import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.plain import documents, prose
@@ -69,6 +70,25 @@ def test_a_passage_in_most_documents_is_split_until_it_fits_the_tasks(spark):
     assert_matches_plain(spark, texts + texts[:10], 400, block_bytes=2000)
 
 
+def test_near_copies_are_not_joined_back_a_few_windows_at_a_time(spark, monkeypatch):
+    lookup, joined = passages.lookup, []
+
+    def counted(rows, per_key, key, *how):
+        result = lookup(rows, per_key, key, *how)
+        if key == "digest":
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(passages, "lookup", counted)
+    text, chooser = prose(1, 250), random.Random(1)
+    # These edits are made up for the test. The last ten texts each share one with an earlier text.
+    places = [chooser.randrange(len(text)) for _ in range(300)]
+    texts = [f"{text[:place]}<{number}>{text[place:]}" for number, place in enumerate(places)]
+    texts += [f"{copy[:place]}!{copy[place:]}" for copy, place in zip(texts, places[-10:])]
+    assert_matches_plain(spark, texts, 400, block_bytes=30_000)
+    assert sum(joined) < sum(map(len, texts)) / 100
+
+
 def test_other_columns_pass_through_and_added_ones_replace_their_namesakes(spark):
     docs = plain.with_clashing_columns(documents(spark, ["x" * 500])).selectExpr("*", "'old' AS kept")
     result = remove_repeated_passages(docs)
