@@ -77,14 +77,16 @@ def _arrived(links: DataFrame, frontier: DataFrame) -> DataFrame:
 
 
 @condensed
-def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame, numbered: bool = False) -> DataFrame:
     """Each ``node`` and ``origin`` that reaches it, with the ``hops`` of the shortest path.
 
     ``starts`` gives distinct pairs of a ``node``, with or without edges, and an ``origin``. Nodes that
     share an origin are searched as one, giving the distance from the nearest of them. The search itself
-    carries 16-byte digests in place of their names.
+    carries 16-byte digests in place of their names, unless they are ``numbered``: whole numbers, never null.
     """
     starts = materialize(starts.select("node", "origin"))
+    if numbered:
+        return _fewest_hops(_unit_lengths(edges.select("source", "target")), starts)
     found = _fewest_hops(_unit_lengths(_digests(edges, "source", "target")), _digests(starts, "node", "origin"))
     for role, names in {"node": starts.select("node").union(edges.select("target")), "origin": starts}.items():
         named = names.select(_digest(role).alias(role), F.col(role).alias("name")).distinct()
@@ -112,10 +114,12 @@ def _fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
             .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
         )
 
+    # Once stored, a pass's few pairs are known to be small. They are then broadcast, and ``known`` is only scanned.
     def improved(newest: DataFrame, known: DataFrame) -> DataFrame:
-        earlier = known.toDF("known_node", "known_origin", "known_hops")
+        found, pair = materialize(onward(newest)), ["node", "origin"]
+        earlier = lookup(known, found.select(pair), pair, "left_semi").toDF("known_node", "known_origin", "known_hops")
         as_good = "node = known_node AND origin = known_origin AND hops >= known_hops"
-        return onward(newest).join(earlier, F.expr(as_good), "left_anti")
+        return found.join(earlier, F.expr(as_good), "left_anti")
 
     # The starts are most of the anchors and cannot improve, so the passes do not carry them along.
     anchors = materialize(

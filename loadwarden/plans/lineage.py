@@ -13,6 +13,7 @@ from loadwarden.functions.times import since_week_start
 from loadwarden.monitoring.messages import load_reports
 from loadwarden.operators.graph import longest_paths, onward_edges, shortest_paths
 from loadwarden.operators.joins import fan_out, lacking, lookup, matching
+from loadwarden.operators.numbering import Numbering
 from loadwarden.plans.column_lists import paired_items
 from loadwarden.plans.requests import MIRROR, local_source, named_target
 from loadwarden.scratch import condensed, gather, materialize
@@ -33,21 +34,25 @@ def load_waves(requests: DataFrame) -> DataFrame:
     )
 
 
-def _from_origins(edges: DataFrame) -> DataFrame:
-    """Each fed node's fields with those of every unfed node that reaches it, and the fewest ``hops``."""
+def _from_origins(edges: DataFrame, numbered: bool = False) -> DataFrame:
+    """Each fed ``node`` with every unfed ``origin`` that reaches it, and the fewest ``hops``."""
     sources = edges.select(F.col("source").alias("node")).distinct()
     unfed = lacking(sources, edges.select(F.col("target").alias("node")), "node")
+    return shortest_paths(edges, unfed.withColumn("origin", F.col("node")), numbered).where(F.col("hops") > 0)
+
+
+def _spelled_out(reached: DataFrame) -> DataFrame:
+    """The fields of each ``node`` and ``origin`` as columns, and the ``hops``."""
     origin = [
         F.col("origin")[name].alias(f"origin_{name.removesuffix('_name')}")
-        for name in edges.schema["source"].dataType.names
+        for name in reached.schema["origin"].dataType.names
     ]
-    reached = shortest_paths(edges, unfed.withColumn("origin", F.col("node")))
-    return reached.where(F.col("hops") > 0).select("node.*", *origin, "hops")
+    return reached.select("node.*", *origin, "hops")
 
 
 def origins(requests: DataFrame) -> DataFrame:
     """Each loaded table with every unfed table that its data comes from, and the fewest loads between."""
-    return _from_origins(feeds(requests))
+    return _spelled_out(_from_origins(feeds(requests)))
 
 
 @condensed
@@ -57,28 +62,55 @@ def column_origins(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     A load feeds the columns that its lists pair. A mirror feeds each business column of its source to the column
     of the same name. Those are the ones that the catalog lists, and all that are loaded or mirrored into the source.
     """
-    tables = [local_source().alias("source"), named_target().alias("target")]
+    sides = [local_source().alias("source"), named_target().alias("target")]
+    paired = ["source_column", "target_column"]
     loaded = materialize(
         paired_items(requests)
-        .select(*tables, fold("source_column").alias("source_column"), fold("target_column").alias("target_column"))
+        .select(*sides, *(fold(name).alias(name) for name in paired))
         .where((F.col("source_column") != "") & (F.col("target_column") != ""))
+        .withColumn("is_business", ~names_audit_column("target_column"))
+    )
+    mirrors = requests.where(F.col("kind") == MIRROR).select(*sides)
+    listed = snapshot.columns_at(mirrors.select("source")).select("address", "column_name")
+    listed = materialize(listed.where(~names_audit_column("column_name")))
+
+    # A column has four names. The search carries one number instead, made of its table's and its own name's.
+    tables = Numbering(requests.select(F.explode(F.array(*sides))))
+    names = Numbering(listed.select("column_name").union(loaded.select(F.explode(F.array(*paired)))))
+    loaded = materialize(names.encode(tables.encode(loaded, "source", "target"), *paired))
+    listed = names.encode(tables.encode(listed, "address"), "column_name")
+    mirrored = _mirrored_columns(
+        materialize(tables.encode(mirrors, "source", "target").distinct()),
+        materialize(listed.union(loaded.where("is_business").select("target", "target_column"))),
     )
-    mirrors = materialize(requests.where(F.col("kind") == MIRROR).select(*tables).distinct())
+    pairs = loaded.drop("is_business").union(mirrored.select("*", "column"))
+    nodes = [(F.col(side) * names.limit + F.col(f"{side}_column")).alias(side) for side in ("source", "target")]
+    reached = _from_origins(materialize(pairs.select(*nodes).distinct()), numbered=True)
+    return _spelled_out(_with_names(reached, tables, names))
+
+
+def _mirrored_columns(mirrors: DataFrame, held: DataFrame) -> DataFrame:
+    """Each mirror with every ``column`` that it carries, given the pairs of a table and a column ``held`` at first."""
     through_mirrors = fan_out(mirrors, "source")
 
     def carried(columns: DataFrame) -> DataFrame:
-        held = columns.toDF("source", "column_name").where(~names_audit_column("column_name")).distinct()
-        return through_mirrors(held).select("source", "target", "column_name")
+        return through_mirrors(columns.toDF("source", "column").distinct()).select("source", "target", "column")
 
-    listed = snapshot.columns_at(mirrors.select("source")).select("address", "column_name")
-    mirrored = gather(
-        carried(listed.union(loaded.select("target", "target_column"))),
-        lambda newest, known: lacking(carried(newest.select("target", "column_name")), known, known.columns),
-    )
-    nodes = [
-        F.col(side).withField("column_name", F.col(f"{side}_column")).alias(side) for side in ("source", "target")
-    ]
-    return _from_origins(materialize(loaded.union(mirrored.select("*", "column_name")).select(*nodes).distinct()))
+    # Once stored, a pass's few rows are known to be small. They are then broadcast, and ``known`` is only scanned.
+    def further(newest: DataFrame, known: DataFrame) -> DataFrame:
+        found = materialize(carried(newest.select("target", "column")))
+        return lacking(found, lookup(known, found, found.columns, "left_semi"), found.columns)
+
+    return gather(carried(held), further)
+
+
+def _with_names(reached: DataFrame, tables: Numbering, names: Numbering) -> DataFrame:
+    """Turn the number of each ``node`` and ``origin`` back into its table's address with a ``column_name``."""
+    roles = {"origin": "origin_column", "node": "node_column"}
+    for role, own in roles.items():
+        reached = reached.withColumns({role: F.expr(f"{role} DIV {names.limit}"), own: F.col(role) % names.limit})
+    named = tables.decode(names.decode(reached, *roles.values()), *roles)
+    return named.withColumns({role: F.col(role).withField("column_name", F.col(own)) for role, own in roles.items()})
 
 
 def behind_sources(requests: DataFrame, messages: DataFrame) -> DataFrame:

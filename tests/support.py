@@ -5,6 +5,8 @@ import os
 import re
 import uuid
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,6 +59,26 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows) -> float:
+    """How many rows computing a result shuffles, to three digits."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
+def shuffles_by_pass(monkeypatch, module) -> list[float]:
+    """A list that gains the ``shuffled_rows`` of each pass of a module's ``gather`` loops."""
+    gather, counts = module.gather, []
+
+    def counted(rows):
+        counts.append(shuffled_rows(rows))
+        return rows
+
+    monkeypatch.setattr(module, "gather", lambda first, step: gather(first, lambda *state: counted(step(*state))))
+    return counts
+
+
 def sql_file(job) -> Path:
     return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 

@@ -14,10 +14,11 @@ from loadwarden.operators.cosine import nearest_centres
 from loadwarden.operators.graph import heaviest_paths, longest_paths, shortest_paths
 from loadwarden.operators.joins import fan_out, flag_matches, lacking, lookup, matching, tiled_join, within_range
 from loadwarden.operators.layout import align_by_key
+from loadwarden.operators.numbering import Numbering
 from loadwarden.operators.ordered import GroupTotal, Latest, Total, descending, with_preceding, with_row_number
 from loadwarden.operators.similarity import similar_sets
 from loadwarden.session import temporary_settings
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, shuffled_rows, shuffles_by_pass
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "64",
@@ -171,6 +172,35 @@ def test_paths_through_a_hub_are_all_found(spark):
     assert_same_rows(found.groupBy("hops").count(), [(0, 3), (1, 3), (2, 3 * 1199)])
 
 
+def test_a_late_pass_does_not_shuffle_the_paths_found_before(spark, monkeypatch):
+    wide = spark.range(100, 5100).selectExpr("explode(array(-id, -id - 5000)) AS source", "id AS target")
+    ladder = spark.range(1, 4).selectExpr("explode(array(id - 1, -id)) AS source", "id AS target")
+    edges = wide.union(ladder)
+    shuffled = shuffles_by_pass(monkeypatch, graph)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        found = shortest_paths(edges, edges.where("source <= 0").selectExpr("source AS node", "source AS origin"))
+    assert_same_rows(found.groupBy("hops").count(), [(0, 10_004), (1, 10_004), (2, 3), (3, 2)])
+    assert max(shuffled) < 10
+
+
+def test_a_few_arrivals_do_not_shuffle_the_links_that_they_leave_unused(spark, monkeypatch):
+    step = fan_out(spark.range(3000).selectExpr("IF(id < 1000, 0, id) AS hub", "id AS target"), "hub", tile_rows=300)
+    store, shuffled = scratch._store, []
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: shuffled.append(shuffled_rows(rows)) or store(rows, to))
+    assert_same_rows(step(spark.range(2000, 2002).toDF("hub")), [(2000, 2000), (2001, 2001)])
+    assert 0 < sum(shuffled) < 10
+
+
+def test_a_numbering_gives_each_value_its_own_number_and_back(spark):
+    rows = skewed(spark, 5000).select("id", F.col("key").cast("string"))
+    with temporary_settings(spark, MANY_TASKS):
+        numbering = Numbering(rows.select("key"))
+    encoded = numbering.encode(rows, "key")
+    numbers = {number for _, number in encoded.collect()}
+    assert len(numbers) == 998 and 0 <= min(numbers) and max(numbers) < numbering.limit < 3 * 998
+    assert_same_rows(numbering.decode(encoded, "key"), rows)
+
+
 def test_nearest_centres_equal_comparing_all_pairs(spark):
     random, vectors = Random(1), []
     for _ in range(150):

@@ -2,7 +2,7 @@
 
 from loadwarden.plans import lineage, preflight, schedule, upkeep
 from tests.builders import NOW, at, catalog, messages, request, requests, runs, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffles_by_pass
 
 
 def test_a_mirror_carries_columns_that_only_a_load_has_named(spark):
@@ -18,6 +18,21 @@ def test_a_mirror_carries_columns_that_only_a_load_has_named(spark):
     assert_same_rows(lineage.column_origins(asked, catalog(spark, {})), expected)
 
 
+def test_a_chain_of_mirrors_does_not_shuffle_the_settled_columns_again(spark, monkeypatch):
+    wide = ", ".join(f"c{number}" for number in range(500))
+    asked = requests(
+        spark,
+        request(10, "load", "d0.a.x", "d0.b.wide", wide, wide),
+        request(11, "mirror", "d0.b.wide", "d1.b.wide"),
+        request(12, "load", "d0.a.x", "d0.b.deep", "c0", "d"),
+        *(request(number, "mirror", f"d{number}.b.deep", f"d{number + 1}.b.deep") for number in range(3)),
+    )
+    shuffled = shuffles_by_pass(monkeypatch, lineage)
+    found = lineage.column_origins(asked, catalog(spark, {}))
+    assert_same_rows(found.groupBy("hops").count(), [(1, 501), (2, 501), (3, 1), (4, 1)])
+    assert max(shuffled) < 10
+
+
 def test_reports_with_a_server_or_without_a_database_count_as_loads(spark):
     targets = ["d.s.by server", "d.s.by]schema", "d.s.twice", "e.s.twice", "d.s.late"]
     asked = requests(spark, *(request(number, "load", "d.s.source", name) for number, name in enumerate(targets)))
