Group each candidate on its own in candidate_keys

Symptom: candidate_keys ran out of task memory and spilled to disk on large tables.
Evidence: One grouping-sets aggregation turned 600,000 rows into 7,277,511 groups, each as wide as all tested columns, so a task already held 285 MB.
Fix: Every combination gets its own aggregation over just its columns, with its null rows dropped first. A task now holds at most one narrow group per row that it reads.
Effect: at 1 GB of input CPU 534 -> 391 s, shuffle 1.36 -> 1.08 GB, spill 0.90 -> 0.00 GB, read 0.39 -> 0.88 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2728 -> 1350 s, shuffle 7.41 -> 6.31 GB, spill 7.06 -> 0.00 GB, read 2.33 -> 5.26 GB, longest task 79 -> 7 s, peak JVM execution memory of a task 1275 -> 1074 MB; with hot keys, at 1 GB of input CPU 533 -> 420 s, shuffle 1.32 -> 1.05 GB, spill 0.87 -> 0.00 GB, read 0.38 -> 0.87 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, StringType
 from loadwarden.functions.datatypes import MAX_DIGITS, MAX_TEXT_BYTES, WHOLE_NUMBERS, nullability
 from loadwarden.functions.names import column
 from loadwarden.functions.text import trim_whitespace
+from loadwarden.operators.joins import stack
 from loadwarden.quality.constraints import any_null
 from loadwarden.quality.conversion import conversion, is_spelled_as
 from loadwarden.sources import summary_table
@@ -104,8 +105,8 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
 def candidate_keys(rows: DataFrame, columns: Sequence[str], max_width: int = 2) -> DataFrame:
     """Test every combination of up to ``max_width`` of the columns as a primary key, exactly.
 
-    Combinations are tested from narrow to wide, each width in one aggregation. One that contains a
-    repeat-free combination is repeat-free too, and is not shuffled at all.
+    Combinations are tested from narrow to wide. One that contains a repeat-free combination is repeat-free too, and
+    is not shuffled at all. Each of the others reads its own columns, so materialize ``rows`` first if it is costly.
     """
     by_width = [list(combinations(columns, width)) for width in range(1, max_width + 1)]
     candidates = [candidate for level in by_width for candidate in level]
@@ -137,19 +138,19 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str], max_width: int = 2)
 
 
 def _surplus_rows(rows: DataFrame, candidates: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """For each candidate with repeats: its null-free rows minus their distinct values."""
+    """For each candidate with repeats: its null-free rows minus their distinct values.
+
+    Each is grouped in tasks of its own. With grouping sets, a task would hold a group per row and candidate, each as
+    wide as all candidates together.
+    """
     if not candidates:
         return {}
-    used = list(dict.fromkeys(name for candidate in candidates for name in candidate))
-    groups = rows.groupingSets([list(map(column, candidate)) for candidate in candidates], *map(column, used))
-    # Columns outside a grouping set are null, so a null-free group shows exactly its candidate's columns.
-    filled = F.array(*(column(name).isNotNull() for name in used)).alias("filled")
-    repeats = (
-        groups.agg((F.count("*") - 1).alias("_surplus"))
-        .where(F.col("_surplus") > 0)
-        .groupBy(filled)
-        .agg(F.sum("_surplus"))
-        .collect()
+    groups = (
+        rows.where(~any_null(map(column, candidate)))
+        .groupBy(*map(column, candidate))
+        .agg((F.count("*") - 1).alias("_surplus"))
+        .select(F.lit(place).alias("place"), "_surplus")
+        for place, candidate in enumerate(candidates)
     )
-    found = {frozenset(name for name, is_set in zip(used, flags) if is_set): extra for flags, extra in repeats}
-    return {candidate: found.get(frozenset(candidate), 0) for candidate in candidates}
+    repeats = stack(*groups).where(F.col("_surplus") > 0).groupBy("place").agg(F.sum("_surplus")).collect()
+    return {candidates[place]: extra for place, extra in repeats}

@@ -62,9 +62,14 @@ def physical_plan(rows) -> str:
 def shuffled_rows(rows) -> float:
     """How many rows computing a result shuffles, to three digits."""
     rows.collect()
+    return sum(rows_by_shuffle(rows))
+
+
+def rows_by_shuffle(collected) -> list[float]:
+    """The rows in each shuffle of a result that has been collected, to three digits."""
     with redirect_stdout(StringIO()) as plan:
-        rows.explain("formatted")
-    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+        collected.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
 
 
 def shuffles_by_pass(monkeypatch, module) -> list[float]:

@@ -10,7 +10,7 @@ from loadwarden.quality.inspection import inspect_each, inspect_rows
 from loadwarden.quality.profiles import candidate_keys, suggest_types
 from loadwarden.sources import read_table
 from loadwarden.warehouse import TableSpec, declared_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_by_shuffle
 
 
 def test_a_composite_key_with_a_null_part_is_a_violation(spark):
@@ -39,6 +39,24 @@ def test_keys_of_three_columns_are_found_and_a_unique_column_with_nulls_is_none(
     )
 
 
+def test_no_step_of_the_key_search_holds_more_groups_than_the_table_has_rows(spark, monkeypatch):
+    rows = spark.range(500).selectExpr(*(f"id % {size} AS c{size}" for size in (101, 103, 107, 202)))
+    collect, steps = type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", lambda step: steps.append(step) or collect(step))
+    verdicts = candidate_keys(rows, rows.columns)
+    assert max(size for step in steps for size in rows_by_shuffle(step)) == 500
+    assert verdicts.where("is_minimal").count() == 5
+
+
+def test_the_key_search_sets_nulls_aside_and_counts_repeated_rows(spark):
+    listed = [(1, "a", b""), (1, "a", b""), (1, "A", None), (2, "a ", None), (None, "", b"x"), (None, "", b"x")]
+    rows = spark.createDataFrame(listed, "place int, `a.b` string, count binary")
+    found = {"place": (2, 2), "a.b": (0, 2), "count": (2, 2), "place,a.b": (2, 1), "place,count": (4, 1)}
+    found |= {"a.b,count": (2, 2)}
+    assert_same_rows(candidate_keys(rows, rows.columns), [(key, *found[key], False, False) for key in found])
+    assert_same_rows(candidate_keys(rows.limit(0), rows.columns), [(key, 0, 0, True, "," not in key) for key in found])
+
+
 def test_loads_inspected_together_get_the_verdicts_they_get_alone(spark, odd_dir):
     extracts = read_table(spark, odd_dir, "account_extracts")
     together = inspect_each(extracts, TYPED_ACCOUNTS, "extract_date")
