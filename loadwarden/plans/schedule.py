Shuffle fewer and narrower run rows in load_status_report

Symptom: load_status_report wrote and read 137 MB of shuffle for 54 MB of input.
Evidence: Its 727,000 rows of run and task were shuffled five times and then once more as partial sums, twice with the package's three names; the join to the links alone read 39 MB.
Fix: Packages go through the joins as numbers and the outcome as one rank. A request with one task takes that task's totals, so only the runs of requests with several tasks are still tiled and merged. No broadcast hint is added.
Effect: at 1 GB of input CPU 477 -> 403 s, shuffle 1.53 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 176 MB; at 6 GB of input CPU 1486 -> 969 s, shuffle 9.29 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 505 MB; with hot keys, at 1 GB of input CPU 447 -> 376 s, shuffle 1.19 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 176 MB.

@@ -1,6 +1,6 @@
 """Load requests seen through the tasks that run them: how they went, and which of them hold the others up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwarden.functions.logs import TASK_BEGIN, TASK_END, TASK_FAILED, is_event, package, succeeded
@@ -8,23 +8,48 @@ from loadwarden.functions.times import micros_between
 from loadwarden.monitoring.status import NO_SUCCESS_ID
 from loadwarden.operators.graph import heaviest_paths, paths_from_roots
 from loadwarden.operators.joins import lookup, matching, tiled_join
+from loadwarden.operators.numbering import Numbering
 from loadwarden.operators.ordered import GroupTotal, descending, with_row_number
 from loadwarden.plans.requests import each_once, local_source, named_target
 from loadwarden.scratch import condensed, materialize
 
 _TASK = ["package", "task_name"]
 
+# The outcomes of an attempt by their ``rank``. Where its messages disagree, the highest counts.
+_OUTCOMES = ["unfinished", "succeeded", "failed"]
+_UNFINISHED, _SUCCEEDED, _FAILED = range(len(_OUTCOMES))
+
 
 def _links(tasks: DataFrame) -> DataFrame:
-    return tasks.select("request_id", package(), "task_name").distinct()
+    return tasks.select("request_id", package(), "task_name")
+
+
+def _runs(executions: DataFrame) -> DataFrame:
+    return executions.select("execution_id", package())
 
 
-def _per_run_and_task(executions: DataFrame, messages: DataFrame, links: DataFrame, *measures) -> DataFrame:
-    """Aggregates of each linked task's messages in each run. They are taken before anything is joined."""
+def _per_run_and_task(runs: DataFrame, messages: DataFrame, *measures) -> DataFrame:
+    """Aggregates of each task's messages in each run. They are taken before anything is joined."""
     logged = messages.groupBy(
         F.col("operation_id").alias("execution_id"), F.col("message_source_name").alias("task_name")
     ).agg(*measures)
-    return matching(lookup(logged, executions.select("execution_id", package()), "execution_id", "inner"), links, _TASK)
+    return lookup(logged, runs, "execution_id", "inner")
+
+
+def _schedule_id(tasks: Column | str) -> Column:
+    return F.unhex(F.md5(F.to_json(tasks)))
+
+
+def _judged(attempts: DataFrame, key: str) -> DataFrame:
+    """Each key's counts, latest attempt and last success, from one row per key and run."""
+    rank, run = F.col("rank"), F.col("execution_id")
+    return attempts.groupBy(key).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(rank == _FAILED).alias("failures"),
+        F.max(run).alias("exec_id"),
+        F.max_by(rank, run).alias("rank"),
+        F.max(F.when(rank == _SUCCEEDED, run)).alias("success"),
+    )
 
 
 @condensed
@@ -32,35 +57,33 @@ def load_status(requests: DataFrame, tasks: DataFrame, executions: DataFrame, me
     """Each request's attempts and failures, how its latest attempt went, and its last success if that is older.
 
     An attempt is a run in which one of the request's tasks logged anything. Requests with the same tasks have the
-    same attempts, so each such *schedule* is judged once, however many loads a busy task runs.
+    same attempts, so each such *schedule* is judged once, however many loads a busy task runs. Only a schedule of
+    several tasks needs their runs merged. Packages pass through the joins as numbers instead of three names.
     """
-    links = _links(tasks)
-    task_list = F.sort_array(F.collect_list(F.struct(*_TASK)))
+    packages, task = Numbering(tasks.select(package())), F.struct(*_TASK).alias("task")
+    runs = packages.encode(_runs(executions), "package").where(F.col("package").isNotNull()).distinct()
     scheduled = materialize(
-        links.groupBy("request_id")
-        .agg(task_list.alias("tasks"))
-        .withColumn("schedule", F.unhex(F.md5(F.to_json("tasks"))))
+        packages.encode(_links(tasks), "package")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_set(task)).alias("tasks"))
+        .withColumns({"schedule": _schedule_id("tasks"), "is_merged": F.size("tasks") > 1})
     )
-    schedules = scheduled.dropDuplicates(["schedule"]).select("schedule", F.explode("tasks").alias("task"))
-    events = {"failed": TASK_FAILED, "ended": TASK_END}
-    logged = _per_run_and_task(
-        executions, messages, links, *((F.count_if(is_event(event)) > 0).alias(flag) for flag, event in events.items())
-    ).select(F.struct(*_TASK).alias("task"), "execution_id", *events)
-
-    outcome, run = F.col("outcome"), F.col("execution_id")
-    judged = (
-        tiled_join(materialize(logged), materialize(schedules), "task")
-        .groupBy("schedule", run)
-        .agg(F.when(F.bool_or("failed"), "failed").when(F.bool_or("ended"), "succeeded").alias("outcome"))
-        .groupBy("schedule")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(outcome == "failed").alias("failures"),
-            F.max(run).alias("exec_id"),
-            F.max_by(F.coalesce(outcome, F.lit("unfinished")), run).alias("outcome"),
-            F.max(F.when(outcome == "succeeded", run)).alias("success"),
-        )
+    linked = scheduled.select(F.inline("tasks"), "is_merged").groupBy(_TASK).agg(F.max("is_merged").alias("is_merged"))
+    rank = F.when(is_event(TASK_FAILED), _FAILED).when(is_event(TASK_END), _SUCCEEDED).otherwise(_UNFINISHED)
+    tried = lookup(_per_run_and_task(runs, messages, F.max(rank).alias("rank")), linked, _TASK, "inner")
+    logged = materialize(tried.select(task, "execution_id", "rank", "is_merged"))
+
+    to_merge = materialize(logged.where("is_merged").drop("is_merged"))
+    members = scheduled.where("is_merged").select("schedule", F.explode("tasks").alias("task")).distinct()
+    merged = (
+        tiled_join(to_merge, materialize(matching(members, to_merge, "task")), "task")
+        .groupBy("schedule", "execution_id")
+        .agg(F.max("rank").alias("rank"))
     )
+    alone = _judged(logged, "task").withColumn("schedule", _schedule_id(F.array("task"))).drop("task")
+    judged = alone.unionByName(_judged(merged, "schedule"))
+
+    outcome = F.get(F.lit(_OUTCOMES), F.col("rank"))
     idle = F.when(F.col("schedule").isNull(), "unscheduled").otherwise("never_run")
     return lookup(each_once(requests).join(scheduled, "request_id", "left"), judged, "schedule").select(
         "request_id",
@@ -79,8 +102,8 @@ def usual_durations(tasks: DataFrame, executions: DataFrame, messages: DataFrame
     """
     links, time = _links(tasks), F.col("message_time")
     span = micros_between(F.min(F.when(is_event(TASK_BEGIN), time)), F.max(F.when(is_event(TASK_END), time)))
-    marks = messages.where(is_event(TASK_BEGIN, TASK_END))
-    timed = _per_run_and_task(executions.where(succeeded()), marks, links, span.alias("micros")).where("micros >= 0")
+    runs, marks = _runs(executions.where(succeeded())), messages.where(is_event(TASK_BEGIN, TASK_END))
+    timed = matching(_per_run_and_task(runs, marks, span.alias("micros")), links, _TASK).where("micros >= 0")
     ranked = with_row_number(materialize(timed), _TASK, ["micros", "execution_id"], "place", runs=GroupTotal(F.lit(1)))
     medians = ranked.where((2 * F.col("place") - F.col("runs")).between(0, 1)).select(*_TASK, "micros")
     return lookup(links, medians, _TASK, "inner").groupBy("request_id").agg(F.max("micros").alias("micros"))

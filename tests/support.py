@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadwarden.sources.schemas import SCHEMAS
 
@@ -72,6 +73,19 @@ def rows_by_shuffle(collected) -> list[float]:
     return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
 
 
+def shuffles_of_writes(monkeypatch) -> list[float]:
+    """A list that gains the ``rows_by_shuffle`` of each step that is stored."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def counted(writer, *arguments, **options):
+        writer._df.collect()
+        counts.extend(rows_by_shuffle(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return counts
+
+
 def shuffles_by_pass(monkeypatch, module) -> list[float]:
     """A list that gains the ``shuffled_rows`` of each pass of a module's ``gather`` loops."""
     gather, counts = module.gather, []

@@ -1,8 +1,11 @@
 """Lineage, preflight checks, upkeep and schedules on hand-made cases with hand-written results."""
 
 from loadwarden.plans import lineage, preflight, schedule, upkeep
+from loadwarden.session import temporary_settings
 from tests.builders import NOW, at, catalog, messages, request, requests, runs, table
-from tests.support import assert_same_rows, shuffles_by_pass
+from tests.support import assert_same_rows, shuffles_by_pass, shuffles_of_writes
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_mirror_carries_columns_that_only_a_load_has_named(spark):
@@ -170,6 +173,38 @@ def test_a_run_is_one_attempt_and_any_failed_task_fails_it(spark):
     )
 
 
+def test_repeated_runs_count_once_and_null_names_and_ids_match_each_other(spark):
+    asked = requests(spark, *(request(number, "load", "s.a", "d.s.b") for number in (1, 2, 3, 4, 5, None)))
+    links = [(1, "p", "x"), (2, "p", "x"), (2, "q", "x"), (3, None, None), (4, "r", "x"), (5, "", ""), (None, "p", "x")]
+    history = runs(spark, (1, "p", 7), (1, "P ", 7), (1, "q", 7), (2, "q", 7), (3, None, 7), (None, "r", 7))
+    logged = [(1, "OnPostExecute", "x"), (2, "OnTaskFailed", "x"), (3, None, None), (None, "OnTaskFailed", "x")]
+    log = messages(spark, *((run, event, 0, None, task) for run, event, task in logged * 2))
+    assert_same_rows(
+        schedule.load_status(asked, tasks(spark, *links * 2), history, log),
+        [
+            (1, 1, 0, 1, "succeeded", None),
+            (2, 2, 1, 2, "failed", 1),
+            (3, 1, 0, 3, "unfinished", 0),
+            (4, 1, 1, None, "never_run", 0),
+            (5, 0, 0, None, "never_run", 0),
+            (None, 0, 0, None, "unscheduled", 0),
+        ],
+    )
+
+
+def test_the_runs_of_a_requests_only_task_are_not_shuffled_again_to_be_merged(spark, monkeypatch):
+    asked = requests(spark, *(request(number, "load", "s.a", "d.s.b") for number in range(20)))
+    links = tasks(spark, *((number, "p", f"t{number}") for number in range(20)), (0, "p", "t1"))
+    history = runs(spark, *((run, "p", 7) for run in range(25)))
+    log = messages(spark, *((run, "OnPostExecute", 0, None, f"t{task}") for run in range(25) for task in range(20)))
+    shuffled = shuffles_of_writes(monkeypatch)
+    with temporary_settings(spark, NO_BROADCAST):
+        report = schedule.load_status(asked, links, history, log)
+    assert_same_rows(report, [(number, 25, 0, 24, "succeeded", None) for number in range(20)])
+    # Once each to sum up the messages, to find their run and to find their task.
+    assert [size for size in shuffled if size > 100] == [500] * 3
+
+
 def test_the_usual_duration_is_the_lower_middle_of_the_successful_runs(spark):
     spans = {1: 4, 2: 1, 3: 2, 4: 3, 5: -1, 6: 50}
     marks = [(run, "OnPreExecute", 0) for run in spans] + [(run, "OnPostExecute", end) for run, end in spans.items()]
