@@ -15,6 +15,7 @@ from loadwarden.warehouse import TableName, TableSpec, Warehouse
 
 REGISTRY = TableName("catalog", "registry")
 _ENTRY = ["database_name", "schema_name", "object_name", "object_type"]
+_REQUEST = ["request_id", "force_nullability"]
 
 # The audit columns' types in the source system's terms.
 _AUDIT_TYPES = {LOAD_TIME: "datetime2", LOAD_KEY: "bigint"}
@@ -137,12 +138,20 @@ def mirror_requests(
 
 
 def mirror_columns(requests: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    """The columns of each requested mirror's stage and target: the source's, then the audit columns."""
+    """The columns of each requested mirror's stage and target: the source's, then the audit columns.
+
+    A source's only request travels with its columns. Just those of a source that several requests share are
+    shuffled once more, to be joined to them.
+    """
     found = lookup(_mirrors(requests), snapshot.resolve(TABLE, VIEW), "address", "inner")
-    mirrors = materialize(found.select("request_id", "force_nullability", F.struct(*OBJECT_ID).alias("source")))
-    columns = _numbered_columns(snapshot, mirrors.select("source", "source.*").distinct())
+    mirrors = materialize(found.select(*_REQUEST, *OBJECT_ID))
+    sources = mirrors.groupBy(OBJECT_ID).agg(
+        (F.count("*") > 1).alias("is_shared"), *(F.min(name).alias(name) for name in _REQUEST)
+    )
+    columns, is_shared = _numbered_columns(snapshot, sources), F.col("is_shared")
+    shared = lookup(mirrors, columns.where(is_shared).drop(*_REQUEST), OBJECT_ID, "inner")
     required = is_required(F.coalesce("force_nullability", F.lit(True))).alias("required")
-    return lookup(mirrors, columns, "source", "inner").select(
+    return shared.unionByName(columns.where(~is_shared)).select(
         "request_id", F.col("column_no").cast("int"), "column_name", "type_name", "key_ordinal", required
     )
 
@@ -156,11 +165,12 @@ def _numbered_columns(snapshot: CatalogSnapshot, sources: DataFrame) -> DataFram
     )
     audit_types = F.map_from_arrays(F.lit(list(_AUDIT_TYPES)), F.lit(list(_AUDIT_TYPES.values())))
     audit = sources.select(
-        "source",
+        "*",
         F.lit(True).alias("is_audit"),
         F.posexplode(audit_types).alias("column_id", "column_name", "type_name"),
         F.lit(None).alias("key_ordinal"),
         F.lit(True).alias("is_nullable"),
     )
     columns = materialize(business.select(audit.columns).union(audit))
-    return with_row_number(columns, ["source"], ["is_audit", "column_id"], "column_no")
+    # As part of the group, ``is_shared`` can be filtered on before the rows are shuffled.
+    return with_row_number(columns, [*OBJECT_ID, "is_shared"], ["is_audit", "column_id"], "column_no")

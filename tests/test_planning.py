@@ -1,9 +1,9 @@
 """Lineage, preflight checks, upkeep and schedules on hand-made cases with hand-written results."""
 
-from loadwarden.plans import lineage, preflight, schedule, upkeep
+from loadwarden.plans import lineage, preflight, provisioning, schedule, upkeep
 from loadwarden.session import temporary_settings
 from tests.builders import NOW, at, catalog, messages, request, requests, runs, table
-from tests.support import assert_same_rows, shuffles_by_pass, shuffles_of_writes
+from tests.support import assert_same_rows, shuffled_rows, shuffles_by_pass, shuffles_of_writes
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -151,6 +151,34 @@ def test_clashes_orphans_coverage_and_drift(spark):
     )
 
 
+def test_each_request_gets_its_own_rules_whether_or_not_it_shares_its_source(spark):
+    snapshot = catalog(spark, {"d.s.shared": "*id int; createetlkey int; !a bit", "d.s.own": "!a bit", "d.s.bare": ""})
+    asked = [
+        request(1, "mirror", "d.s.shared", "dw.s.t", force_nullability=False),
+        request(2, "mirror", "D.s.Shared ", "dw.s.t", force_nullability=True),
+        request(3, "mirror", "d.s.shared", "dw.s.t"),
+        request(4, "mirror", "d.s.own", "dw.s.t", force_nullability=False),
+        request(None, "mirror", "d.s.bare", "dw.s.t"),
+        request(5, "mirror", "s.own", "d.s.t"),
+        request(6, "mirror", "d.s.gone", "dw.s.t"),
+    ]
+    key, free, strict = ("id", "int", 1, True), ("a", "bit", None, False), ("a", "bit", None, True)
+    audit = [("CreateETLDate", "datetime2", None, False), ("CreateETLKey", "bigint", None, False)]
+    business = {1: [key, strict], 2: [key, free], 3: [key, free], 4: [strict], None: []}
+    assert_same_rows(
+        provisioning.mirror_columns(requests(spark, *asked * 2), snapshot),
+        [(number, place, *item) for number in business for place, item in enumerate(business[number] + audit, 1)],
+    )
+
+
+def test_numbered_columns_are_not_shuffled_again_for_their_only_request(spark):
+    names, columns = [f"d.s.t{number}" for number in range(40)], ";".join(f"c{number} int" for number in range(18))
+    asked = requests(spark, *(request(number, "mirror", name, "dw.s.t") for number, name in enumerate(names)))
+    with temporary_settings(spark, NO_BROADCAST):
+        definitions = provisioning.mirror_columns(asked, catalog(spark, dict.fromkeys(names, columns)))
+        assert 800 == definitions.count() <= shuffled_rows(definitions) < 900
+
+
 def tasks(spark, *links: tuple[int, str, str]):
     names = ("request_id", "package_name", "task_name", "folder_name", "project_name")
     return table(spark, "load_tasks", [dict(zip(names, (*link, "F", "p "))) for link in links])
