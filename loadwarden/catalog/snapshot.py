@@ -145,9 +145,11 @@ class CatalogSnapshot:
         """Join distinct objects to their typed columns, each with its ``key_ordinal`` in the primary index.
 
         The keys are attached to the objects first, so the columns, by far the largest table, are
-        shuffled only once.
+        shuffled only once. They are not sorted either: a task holds just its share of the objects, one row
+        each, and the columns stream past.
         """
-        columns = lookup(self.columns(), objects.join(self.primary_keys(), OBJECT_ID, "left"), OBJECT_ID, "inner")
+        with_keys = objects.join(self.primary_keys(), OBJECT_ID, "left")
+        columns = lookup(self.columns(), with_keys.hint("shuffle_hash"), OBJECT_ID, "inner")
         keyed = columns.withColumn("key_ordinal", F.try_element_at("ordinals", "column_id")).drop("ordinals")
         return self._with_type_names(keyed)
 

@@ -68,3 +68,13 @@ def test_narrow_tables_form_groups_but_only_wide_ones_are_similar(spark):
     snapshot = catalog(spark, {f"d.s.t{number}": columns(names) for number, names in enumerate(layouts)})
     assert_same_rows(copy_groups(snapshot), [(5, 1, 5, 1, 2), (5, 2, 5, 1, 2), (5, 4, 5, 4, 2), (5, 7, 5, 4, 2)])
     assert_same_rows(similar_table_pairs(snapshot), [(5, 4, 5, 5, 5 / 6), (5, 5, 5, 7, 5 / 6), (5, 4, 5, 7, 1)])
+
+
+def test_columns_stream_past_their_objects_without_being_sorted(spark):
+    snapshot = catalog(spark, {"d.s.keyed": "*id int; note text", "d.s.keyless": "a bit", "d.s.bare": ""})
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        columns = snapshot.columns_of(snapshot.objects()).select("ObjectName", "ColumnName", "type_name", "key_ordinal")
+        [join] = [line for line in physical_plan(columns).splitlines() if "Join [xxhash64(" in line]
+    assert "ShuffledHashJoin" in join and "BuildRight" in join
+    expected = [("keyed", "id", "int", 1), ("keyed", "note", "text", None), ("keyless", "a", "bit", None)]
+    assert_same_rows(columns, expected)
